@@ -42,14 +42,22 @@ def _split(
     """Labelled rows whose following bucket ends by the cutoff, and all rows from the cutoff on."""
     settled = F.col("bucket_ms") + 2 * width_ms <= epoch_ms(cutoff)
     training = rows.where(settled & label.isNotNull()).withColumn("label", label.cast("double"))
-    if training.isEmpty():
-        raise ValueError(f"no symbol trades in two adjacent buckets before {cutoff}")
     return training, rows.where(F.col("bucket_ms") >= epoch_ms(cutoff))
 
 
 def _fit_save_load(
-    estimator: Estimator, features: Sequence[str], training: DataFrame, model_path: str
+    estimator: Estimator,
+    features: Sequence[str],
+    training: DataFrame,
+    model_path: str,
+    neutral_labels: Sequence[float] = (0.0,),
 ) -> PipelineModel:
+    """Fit a pipeline. With no history to learn from, it predicts the mean ``neutral_labels``."""
+    if training.isEmpty():
+        training = training.sparkSession.range(1).select(
+            F.explode(F.lit(list(neutral_labels))).alias("label"),
+            *(F.lit(0.0).alias(name) for name in features),
+        )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     Pipeline(stages=[assembler, estimator]).fit(training).save(model_path)
     return PipelineModel.load(model_path)
@@ -98,7 +106,7 @@ def forecast_trends(ticks: DataFrame, cutoff: datetime, model_path: str) -> Data
     )
     training, test = _split(materialize(rows), F.col("went_up"), cutoff, MINUTE)
     classifier = LogisticRegression(regParam=1e-3, tol=1e-4)
-    model = _fit_save_load(classifier, DIRECTION_FEATURES, training, model_path)
+    model = _fit_save_load(classifier, DIRECTION_FEATURES, training, model_path, (0.0, 1.0))
     forecasts = (
         model.transform(test)
         .withColumn("up_probability", vector_to_array("probability")[1])

@@ -1,12 +1,8 @@
-"""Row counts that cost no extra pass, and the log through which jobs report them."""
+"""The log through which jobs report what they did."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 log = logging.getLogger("tapeline")
 
@@ -15,10 +11,3 @@ def report(job: str, **figures: object) -> None:
     """Log a job's figures at INFO. Handlers find them in the record's ``job`` and ``figures``."""
     text = ", ".join(f"{name}={value}" for name, value in figures.items())
     log.info("%s: %s", job, text, extra={"job": job, "figures": figures})
-
-
-def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
-    """Run ``write`` on the rows and return how many passed through it."""
-    observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]

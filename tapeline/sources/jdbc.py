@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tapeline.reporting import write_counted
 from tapeline.sources.specs import TableSpec
+from tapeline.workspace import cached
 
 SETTINGS_PREFIX = "spark.tapeline.jdbc."
 SQL_TYPES = {
@@ -38,12 +38,16 @@ class Database:
         """A whole table as it stands when the result is computed."""
         return self.spark.read.jdbc(self.url, _quoted(table), properties=dict(self.options))
 
-    def insert(self, table: str, rows: DataFrame) -> int:
+    def insert(self, table: str, rows: DataFrame) -> None:
         """Insert rows from the executors, over a limited number of connections."""
-        options = {**WRITE_OPTIONS, **self.options}
-        return write_counted(
-            rows, lambda seen: seen.write.jdbc(self.url, _quoted(table), "append", options)
-        )
+        rows.write.jdbc(self.url, _quoted(table), "append", {**WRITE_OPTIONS, **self.options})
+
+    def count(self, table: str) -> int:
+        """The number of rows in a table, as counted by the database."""
+        with self._connection() as connection, closing(connection.createStatement()) as cursor:
+            result = cursor.executeQuery(f"SELECT COUNT(*) FROM {_quoted(table)}")
+            result.next()
+            return result.getLong(1)
 
     def execute(self, statement: str) -> None:
         """Run one statement in a transaction of its own."""
@@ -98,27 +102,43 @@ class JdbcTable:
         return self.database.read(self.spec.name).drop(*self._lengths.values())
 
     def append(self, rows: DataFrame) -> int:
-        """Insert rows. The database rejects a key that it already holds."""
-        return self._insert(self.spec.name, rows)
+        """Insert all rows, or none if the table already holds one of their keys."""
+        return self._load(rows, self._insert_statement)
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace rows by key, all in one transaction.
+        """Insert or replace rows by key, all in one transaction."""
+        return self._load(rows, self._merge_statement)
 
-        The executors fill a staging table that this call creates, and the database merges it. A
-        retried task may have staged its rows twice, so only the last copy of a key is merged.
-        """
+    def _load(self, rows: DataFrame, statement: Callable[[str], str]) -> int:
+        """Let the executors fill a new staging table, and the database take it in at once."""
+        lengths = (F.length(name).alias(companion) for name, companion in self._lengths.items())
+        with ExitStack() as cleanup:
+            rows = cleanup.enter_context(cached(rows.select(*self.schema.names, *lengths)))
+            stage, count = cleanup.enter_context(self._new_stage()), rows.count()
+            self.database.insert(stage, rows)
+            if self.database.count(stage) > count:
+                # A task was lost after it had sent its rows, and its retry sent them again.
+                repeated, stage = stage, cleanup.enter_context(self._new_stage())
+                self.database.execute(
+                    f"INSERT INTO {_quoted(stage)} SELECT DISTINCT * FROM {_quoted(repeated)}"
+                )
+            self.database.execute(statement(stage))
+        return count
+
+    @contextmanager
+    def _new_stage(self) -> Iterator[str]:
         stage = f"{self.spec.name}_{uuid.uuid4().hex[:12]}"
-        self._create(stage, '"copy_no" BIGINT GENERATED ALWAYS AS IDENTITY')
+        self._create(stage)
         try:
-            count = self._insert(stage, rows)
-            self._drop_repeats(stage)
-            self.database.execute(self.merge_statement(stage))
+            yield stage
         finally:
             self.database.execute(f"DROP TABLE {_quoted(stage)}")
-        return count
 
-    def merge_statement(self, stage: str) -> str:
-        """The standard SQL that merges a staging table into this one."""
+    def _insert_statement(self, stage: str) -> str:
+        table, names = _quoted(self.spec.name), ", ".join(map(_quoted, self._columns))
+        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {_quoted(stage)}"
+
+    def _merge_statement(self, stage: str) -> str:
         names = [_quoted(name) for name in self._columns]
         changing = [_quoted(name) for name in self._columns if name not in self._key]
         return (
@@ -132,18 +152,6 @@ class JdbcTable:
     def _same_key(self) -> str:
         return " AND ".join(f"t.{_quoted(name)} = s.{_quoted(name)}" for name in self._key)
 
-    def _drop_repeats(self, stage: str) -> None:
-        table, key = _quoted(stage), ", ".join(map(_quoted, self._key))
-        self.database.execute(f'CREATE INDEX {_quoted(stage + "_key")} ON {table} ({key}, "copy_no")')
-        self.database.execute(
-            f"DELETE FROM {table} AS t WHERE EXISTS "
-            f'(SELECT 1 FROM {table} s WHERE {self._same_key()} AND s."copy_no" > t."copy_no")'
-        )
-
-    def _insert(self, table: str, rows: DataFrame) -> int:
-        lengths = (F.length(name).alias(companion) for name, companion in self._lengths.items())
-        return self.database.insert(table, rows.select(*self.schema.names, *lengths))
-
     def _create(self, table: str, *extras: str) -> None:
         lengths = (
             f"{_quoted(companion)} INTEGER CHECK ({_quoted(companion)} <= {limit})"

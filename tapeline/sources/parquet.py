@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from tapeline.functions.clock import to_date
 from tapeline.operators.merge import upsert
-from tapeline.reporting import write_counted
 from tapeline.sources import files
 from tapeline.sources.specs import TableSpec
 from tapeline.workspace import cached
@@ -136,12 +135,11 @@ class ParquetTable:
             rows = rows.hint("rebalance", *layout)
         if self.spec.keys:
             rows = rows.sortWithinPartitions(*layout, *self.spec.keys)
-
-        def save(observed: DataFrame) -> None:
-            writer = observed.write.mode(mode).option("partitionOverwriteMode", partition_mode)
-            writer.partitionBy(self._partitions).parquet(self.path)
-
-        return write_counted(rows, save)
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode)
+        writer.option("partitionOverwriteMode", partition_mode)
+        writer.partitionBy(self._partitions).parquet(self.path)
+        return written.get["rows"]
 
 
 def _on_dates(dates: Sequence[date | None]) -> Column:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import epoch_ms
 from tapeline.operators.ticks import received_between
-from tapeline.reporting import write_counted
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import MESSAGES
 from tapeline.sources.tables import SCHEMAS, stream_files
+from tapeline.workspace import cached
 
 MAX_PARTITIONS = 2**16
 
@@ -80,10 +80,9 @@ class KafkaTopic:
 
     def append_batch(self, messages: DataFrame, batch_id: int) -> int:
         """Publish a batch at least once. The key and the ``seq`` header identify a repeat."""
-        options = self._with(topic=self.name)
-        return write_counted(
-            to_kafka_rows(messages), lambda rows: rows.write.format("kafka").save(**options)
-        )
+        with cached(to_kafka_rows(messages)) as rows:
+            rows.write.format("kafka").options(**self._with(topic=self.name)).save()
+            return rows.count()
 
     def _with(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
