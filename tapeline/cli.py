@@ -18,8 +18,9 @@ from tapeline.operators.messages import parse_ticks
 from tapeline.plans.catalog import PLANS
 from tapeline.reporting import log
 from tapeline.session import build_session
-from tapeline.sources.jdbc import SETTINGS_PREFIX, configured_database
+from tapeline.sources.jdbc import SETTINGS_PREFIX, JdbcTable, configured_database
 from tapeline.sources.parquet import ParquetTable
+from tapeline.sources.specs import CANDLES, PROFILES, STATS, USER_ALERTS
 from tapeline.sources.tables import SCHEMAS, stream_files
 from tapeline.sources.timeseries import (
     MARKET_DATA,
@@ -46,6 +47,15 @@ def batch(spark: SparkSession, args: Namespace) -> None:
     run_batch(price_log, lake, serving, args.mode, args.as_of, args.lookback_minutes)
 
 
+def create_tables(spark: SparkSession, args: Namespace) -> None:
+    """Create the serving tables and the rule table in the database, where they are absent."""
+    database = configured_database(spark)
+    if database is None:
+        raise SystemExit(f"set {SETTINGS_PREFIX}url first")
+    for spec in (CANDLES, STATS, PROFILES, USER_ALERTS):
+        JdbcTable(database, spec)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
     result = PLANS[args.name](spark, args.data)
@@ -144,6 +154,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC by default")
     options.add_argument("--lookback-minutes", type=int, default=LOOKBACK_MINUTES)
 
+    command(create_tables)
+
     options = command(query)
     options.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of %(choices)s")
     options.add_argument("--data", required=True, help="the folder that holds the tables")

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, epoch_ms, from_epoch_ms
@@ -28,7 +28,7 @@ from tapeline.operators.ticks import timed_ticks, traded_since, valid_ticks
 from tapeline.reporting import report
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.topics import Topic
-from tapeline.workspace import materialize
+from tapeline.workspace import cached, materialize
 
 MODES = ("batch", "micro")
 LOOKBACK_MINUTES = 120
@@ -82,12 +82,15 @@ def rebuild(
     log: Topic, lake: Lake, serving: ServingTables, as_of: datetime | None = None
 ) -> BatchReport:
     """Overwrite the lake from the log, and upsert the results into the serving tables."""
-    records = log.read(until=as_of)
-    rows_read, newest = records.agg(F.count("*"), F.unix_millis(F.max("received_at"))).first()
-    # The log is parsed once, on its way into the lake. Everything else reads the typed ticks.
-    written = {"lake_raw": lake.raw.overwrite(valid_ticks(parse_ticks(records)))}
+    # The log is read and parsed once, on its way into the lake. All else uses the typed ticks.
+    records, seen = log.read(until=as_of), Observation()
+    counted = records.observe(seen, F.count("*").alias("rows"))
+    written = {"lake_raw": lake.raw.overwrite(valid_ticks(parse_ticks(counted)))}
+    # Spark may drop an observation along with a plan that yields no rows.
+    rows_read = seen.get["rows"] if written["lake_raw"] else records.count()
+
     ticks = lake.raw.read()
-    profiles = symbol_profiles(ticks, as_of or from_epoch_ms(newest or 0))
+    profiles = symbol_profiles(ticks, as_of or _last_arrival(ticks))
     written |= _run_together(
         ticks.sparkSession,
         _bucket_writes(ticks, lake, serving, ParquetTable.overwrite)
@@ -96,6 +99,10 @@ def rebuild(
     return BatchReport(rows_read, written, top_by_volume(trade_summary(ticks)).collect())
 
 
+def _last_arrival(ticks: DataFrame) -> datetime:
+    return from_epoch_ms(ticks.agg(F.unix_millis(F.max("received_at"))).first()[0] or 0)
+
+
 def refresh_cutoff(as_of: datetime, lookback_minutes: int) -> datetime:
     """The start of the widest bucket that the lookback reaches, so that no bucket is cut."""
     start = epoch_ms(as_of) - lookback_minutes * MINUTE
@@ -116,8 +123,9 @@ def refresh(
     cutoff with a clock that ran ahead.
     """
     cutoff = refresh_cutoff(as_of, lookback_minutes)
-    rows_read = log.read(cutoff, as_of).count()
-    written = {"lake_raw": load_raw_ticks(log, lake.raw, cutoff, as_of)}
+    with cached(log.read(cutoff, as_of)) as records:
+        rows_read = records.count()
+        written = {"lake_raw": load_raw_ticks(records, lake.raw)}
     stored = lake.raw.read()
     spark = stored.sparkSession
     recent = traded_since(stored.where(F.col("event_date") >= cutoff.date()), cutoff)

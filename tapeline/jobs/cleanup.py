@@ -32,7 +32,7 @@ MERGED_PROFILES = replace(PROFILES, columns=f"{PROFILES.columns}, outcome string
 
 def check_candles(appended: DataFrame) -> DataFrame:
     """The ``id`` of every appended candle with each serving constraint that it breaks."""
-    candles = appended.select("id", "symbol", F.col("interval_label").alias("interval"), "open_time")
+    candles = appended.withColumnRenamed("interval_label", "interval")
     found = constraint_violations(candles, CANDLES.keys, CANDLES.max_lengths)
     violations = materialize(found.select("id", "violation"))
     report("candle check", **dict(violations.groupBy("violation").count().collect()))

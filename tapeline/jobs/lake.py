@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import from_epoch_ms
 from tapeline.operators.candles import STORED_INTERVALS
 from tapeline.operators.messages import decode_records, parse_ticks
 from tapeline.operators.ticks import received_between, valid_ticks
 from tapeline.reporting import report
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import CANDLES, PROFILES, RAW_TICKS, STATS
-from tapeline.sources.topics import Topic
 from tapeline.workspace import cached
 
 
@@ -32,24 +30,25 @@ class Lake:
         }
 
 
-def append_new(table: ParquetTable, rows: DataFrame, since: datetime | None = None) -> int:
+def append_new(table: ParquetTable, rows: DataFrame) -> int:
     """Append the records, told apart by ``seq``, that the table doesn't hold yet.
 
     No stored file is rewritten, and after an interruption the same call adds just what is missing.
-    If ``rows`` all arrived from ``since`` on, only the stored rows that did so are compared.
+    Only the stored rows with the dates and arrival times of ``rows`` are compared.
     """
     if not table.exists():
         return table.append(rows)
     with cached(rows):
-        known = received_between(table.read_dates_of(rows), since).select("seq")
-        return table.append(rows.join(known, "seq", "left_anti"))
+        earliest_ms = rows.agg(F.unix_millis(F.min("received_at"))).first()[0]
+        if earliest_ms is None:
+            return 0
+        known = received_between(table.read_dates_of(rows), from_epoch_ms(earliest_ms))
+        return table.append(rows.join(known.select("seq"), "seq", "left_anti"))
 
 
-def load_raw_ticks(
-    log: Topic, raw: ParquetTable, since: datetime | None = None, until: datetime | None = None
-) -> int:
-    """Add the valid ticks that arrived in ``[since, until)``. Loads may overlap."""
-    added = append_new(raw, valid_ticks(parse_ticks(log.read(since, until))), since)
+def load_raw_ticks(records: DataFrame, raw: ParquetTable) -> int:
+    """Add the valid ticks among some price-log records. Loads may overlap."""
+    added = append_new(raw, valid_ticks(parse_ticks(records)))
     report("raw load", ticks_added=added)
     return added
 

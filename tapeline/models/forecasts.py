@@ -143,5 +143,6 @@ def forecast_volatility(ticks: DataFrame, cutoff: datetime, model_path: str) ->
     def error(name: str) -> Column:
         return F.abs(log_volatility(name) - log_volatility("next_volatility"))
 
-    _report_errors("volatility model", forecasts, error("predicted_volatility"), error("volatility"))
+    errors = (error("predicted_volatility"), error("volatility"))
+    _report_errors("volatility model", forecasts, *errors)
     return forecasts

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, floor_to, to_date, to_time
 from tapeline.functions.numbers import is_finite, pct_change
-from tapeline.operators.rules import PRICE_DOWN, PRICE_UP, TRIGGER_FIELDS, firable_rules, rule_states
+from tapeline.operators.rules import (
+    PRICE_DOWN,
+    PRICE_UP,
+    TRIGGER_FIELDS,
+    firable_rules,
+    rule_states,
+)
 from tapeline.operators.slices import max_of, min_of, sum_of, with_preceding
 from tapeline.operators.summaries import summarize
 from tapeline.operators.thresholds import crossings, firing_totals, firings

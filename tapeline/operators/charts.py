@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import HOUR, MINUTE, epoch_ms, floor_to, instant, to_time
@@ -21,39 +22,48 @@ DEFAULT_RANGE_MINUTES = 60
 SCRUB_PRECEDING = 300
 
 
+def index_series(series: DataFrame, order: str = "point_time") -> DataFrame:
+    """Number each symbol's entries from 0 as ``point_index``. Not for ticks: downsample first."""
+    position = F.row_number().over(Window.partitionBy("symbol").orderBy(order))
+    return series.withColumn("point_index", position.cast("long") - 1)
+
+
+def tail_series(indexed: DataFrame, size: int) -> DataFrame:
+    """Each symbol's last ``size`` entries, under the numbers that they have."""
+    from_end = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("point_index")))
+    kept = indexed.withColumn("from_end", from_end).where(F.col("from_end") <= size)
+    return kept.drop("from_end")
+
+
+def view_at(indexed: DataFrame, index: int, preceding: int = SCRUB_PRECEDING) -> DataFrame:
+    """The entries that each symbol's chart shows when it is scrubbed to ``index``."""
+    return indexed.where(F.col("point_index").between(index - preceding, index))
+
+
+def merge_history_live(history: DataFrame, live: DataFrame) -> DataFrame:
+    """A ``price_history`` continued by a later ``live_feed``, numbered in sequence.
+
+    A symbol without history takes no live points.
+    """
+    continued = live.join(history, "symbol", "left_semi").withColumn("origin", F.lit("live"))
+    begun = history.withColumns({"origin": F.lit("history"), "poll_time": F.col("point_time")})
+    entries = index_series(continued.unionByName(begun.select(*continued.columns)), "poll_time")
+    return entries.select("symbol", "point_index", "origin", "point_time", "real_price")
+
+
 def chart_buffer(
     ticks: DataFrame, opened_at: datetime, as_of: datetime, size: int = BUFFER_POINTS
 ) -> DataFrame:
-    """What a chart opened at ``opened_at`` holds at ``as_of``: history, then live points.
+    """The last ``size`` entries that a chart opened at ``opened_at`` holds at ``as_of``.
 
-    Entries are numbered from 0 and the last ``size`` are kept. Without history a chart takes no
-    live points. A symbol has at most one entry per poll, however much it trades.
+    A symbol has at most one entry per poll, however much it trades.
     """
     opened_ms = epoch_ms(opened_at)
-    history = price_history(ticks, opened_at).withColumns(
-        {"origin": F.lit("history"), "poll_time": F.col("point_time")}
-    )
     polled = traded_within(ticks, as_of, epoch_ms(as_of) - opened_ms + FRESH_MS)
-    live = (
-        live_feed(polled, origin_ms=opened_ms)
-        .where((F.col("poll_time") > instant(opened_at)) & (F.col("poll_time") <= instant(as_of)))
-        .withColumn("origin", F.lit("live"))
-    )
-    in_order = Window.partitionBy("symbol").orderBy("poll_time")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        live.unionByName(history.select(*live.columns))
-        .withColumns(
-            {
-                "point_index": F.row_number().over(in_order).cast("long") - 1,
-                "entries": F.count("*").over(whole),
-                "starts_with": F.first("origin").over(whole),
-            }
-        )
-        .where(F.col("starts_with") == "history")
-        .where(F.col("point_index") >= F.col("entries") - size)
-        .select("symbol", "point_index", "origin", "point_time", "real_price")
+    live = live_feed(polled, origin_ms=opened_ms).where(
+        (F.col("poll_time") > instant(opened_at)) & (F.col("poll_time") <= instant(as_of))
     )
+    return tail_series(merge_history_live(price_history(ticks, opened_at), live), size)
 
 
 def range_stats(
@@ -90,27 +100,41 @@ def range_stats(
 
 
 def scrub_windows(ticks: DataFrame, preceding: int = SCRUB_PRECEDING) -> DataFrame:
-    """For every entry of a symbol's minute series, the view of the entries that end there."""
+    """For every entry of a symbol's minute series, the extent of the ``view_at`` that entry.
+
+    Spark evaluates a sliding frame anew for each row. A view is therefore covered by short runs,
+    which takes about twice the root of its length in steps instead of the whole length.
+    """
     in_order = Window.partitionBy("symbol").orderBy("point_time")
-    view = in_order.rowsBetween(-preceding, 0)
+    run_length = math.isqrt(preceding + 1)
+    run = in_order.rowsBetween(1 - run_length, 0)
+    oldest_run = preceding + 1 - run_length
+
+    def runs(name: str) -> list[Column]:
+        offsets = [*range(run_length, oldest_run, run_length), oldest_run]
+        return [F.col(name), *(F.lag(name, offset).over(in_order) for offset in offsets)]
+
     series = downsample(to_points(ticks)).select(
         "symbol",
         to_time(F.col("bucket_ms") + MINUTE).alias("point_time"),
         F.col("mean_price").alias("price"),
     )
-    position = F.row_number().over(in_order).cast("long")
     start = F.coalesce(
         F.lag("point_time", preceding).over(in_order), F.first("point_time").over(in_order)
     )
-    return series.select(
-        "symbol",
-        (position - 1).alias("point_index"),
-        "point_time",
-        "price",
-        F.least(position, F.lit(preceding + 1)).alias("view_count"),
-        start.alias("view_start"),
-        F.max("price").over(view).alias("view_high"),
-        F.min("price").over(view).alias("view_low"),
+    return (
+        index_series(series)
+        .withColumns({"run_high": F.max("price").over(run), "run_low": F.min("price").over(run)})
+        .select(
+            "symbol",
+            "point_index",
+            "point_time",
+            "price",
+            (F.least("point_index", F.lit(preceding)) + 1).alias("view_count"),
+            start.alias("view_start"),
+            F.greatest(*runs("run_high")).alias("view_high"),
+            F.least(*runs("run_low")).alias("view_low"),
+        )
     )
 
 

@@ -106,7 +106,11 @@ def comovement_groups(
     )
 
 
-def _link_tiles(series: DataFrame, blocks: int, min_correlation: float, min_hours: int) -> DataFrame:
+def _link_tiles(
+    series: DataFrame, blocks: int, min_correlation: float, min_hours: int
+) -> DataFrame:
+    """Per tile, each linked symbol with its ``links`` and its group's ``representative``."""
+
     def linked_symbols(tile: pd.DataFrame) -> np.ndarray:
         hours, columns = np.unique(np.concatenate(tile["hour"].to_list()), return_inverse=True)
         rows = np.repeat(np.arange(len(tile)), tile["hour"].map(len))

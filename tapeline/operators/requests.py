@@ -99,12 +99,12 @@ def answer_board(requests: DataFrame, summary: DataFrame, page_size: int = PAGE_
     A search meets only the symbols that contain its opening characters, through an index of
     short pieces, and is then checked against them in full.
     """
-    view = ["search", "sort_by", "descending"]
+    view, sort_by = ["search", "sort_by", "descending"], F.col("sort_by")
     calls = _calls(
         requests,
         "summary",
         F.lower(F.coalesce("search_text", F.lit(""))).alias("search"),
-        F.coalesce("sort_by", F.lit("")).alias("sort_by"),
+        F.when(sort_by.isin(*SORT_COLUMNS), sort_by).otherwise("symbol").alias("sort_by"),
         F.coalesce("sort_desc", F.lit(False)).alias("descending"),
         F.coalesce("page_no", F.lit(0)).cast("long").alias("page"),
     )
@@ -114,7 +114,7 @@ def answer_board(requests: DataFrame, summary: DataFrame, page_size: int = PAGE_
         F.explode(F.array_union(_grams(F.col("symbol")), _grams(F.lower("name")))).alias("gram"),
     )
     measure = F.coalesce(
-        *(F.when(F.col("sort_by") == order, F.col(name)) for order, name in SORT_COLUMNS.items())
+        *(F.when(sort_by == order, F.col(name)) for order, name in SORT_COLUMNS.items())
     )
     sort_key = F.when(F.col("descending"), 0.0 - measure).otherwise(measure)
     ranked = (

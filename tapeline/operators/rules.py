@@ -44,8 +44,12 @@ KINDS = (PRICE_UP, PRICE_DOWN, VOLUME_UP)
 
 
 def as_rules(table: DataFrame) -> DataFrame:
-    """Rules from a stored table, in which the columns may be called ``id`` and ``condition``."""
-    return table.withColumnsRenamed({"id": "alert_id", "condition": "alert_condition"})
+    """Rules from a stored table, in which the columns may be called ``id`` and ``condition``.
+
+    In a table without ``is_active`` every rule is active.
+    """
+    rules = table.withColumnsRenamed({"id": "alert_id", "condition": "alert_condition"})
+    return rules if "is_active" in rules.columns else rules.withColumn("is_active", F.lit(True))
 
 
 def _is_supported() -> Column:

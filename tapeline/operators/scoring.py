@@ -99,10 +99,8 @@ def trend_label(price: Column, predicted: Column) -> Column:
 def _heuristic_score(price: Column, volume: Column) -> Column:
     predicted = heuristic_price(price, volume)
     confidence = F.least(BASE_CONFIDENCE + volume * CONFIDENCE_PER_UNIT, F.lit(MAX_CONFIDENCE))
-    return F.when(
-        is_finite(price) & is_finite(volume),
-        F.struct(round_to(predicted, PREDICTION_DECIMALS), trend_label(price, predicted), confidence),
-    )
+    fields = (round_to(predicted, PREDICTION_DECIMALS), trend_label(price, predicted), confidence)
+    return F.when(is_finite(price) & is_finite(volume), F.struct(*fields))
 
 
 def unknown_trend(price: Column, *_: Column) -> Column:
@@ -123,9 +121,8 @@ def backtest_heuristic(
     another ``patience_ms``.
     """
     trades = positive_ticks(ticks).select("seq", "symbol", "event_ms", "price", "volume")
-    resolved = first_price_from(
-        trades.where(is_finite("volume")), trades, F.col("event_ms") + horizon_ms, patience_ms, "seq"
-    )
+    predicting, horizon = trades.where(is_finite("volume")), F.col("event_ms") + horizon_ms
+    resolved = first_price_from(predicting, trades, horizon, patience_ms, row_id="seq")
     price, outcome = F.col("price"), F.col("found_price")
     predicted = heuristic_price(price, F.col("volume"))
     return resolved.groupBy("symbol", trend_label(price, predicted).alias("trend")).agg(

@@ -90,8 +90,8 @@ def bucket_series(ticks: DataFrame, width_ms: int) -> DataFrame:
     return merge_summaries(parts.repartition("symbol"), "symbol", "bucket_ms")
 
 
-def interval_summaries(ticks: DataFrame, intervals: Mapping[str, int]) -> DataFrame:
-    """One summary per symbol, ``interval`` label and bucket, from a single pass over the ticks.
+def interval_parts(ticks: DataFrame, intervals: Mapping[str, int]) -> DataFrame:
+    """Partial summaries per symbol, ``interval`` label and bucket, from one pass over the ticks.
 
     ``intervals`` maps labels to widths in milliseconds; the result carries both.
     """
@@ -101,5 +101,10 @@ def interval_summaries(ticks: DataFrame, intervals: Mapping[str, int]) -> DataFr
         for label, width in intervals.items()
     )
     copies = parts.select("*", F.inline(F.array(*labelled)))
-    bucket = floor_to("bucket_ms", F.col("width_ms")).alias("bucket_ms")
-    return merge_summaries(copies, bucket, "symbol", "interval", "width_ms")
+    return copies.withColumn("bucket_ms", floor_to("bucket_ms", F.col("width_ms")))
+
+
+def interval_summaries(ticks: DataFrame, intervals: Mapping[str, int]) -> DataFrame:
+    """The ``interval_parts`` merged into exactly one summary per symbol, interval and bucket."""
+    parts = interval_parts(ticks, intervals)
+    return merge_summaries(parts, "bucket_ms", "symbol", "interval", "width_ms")

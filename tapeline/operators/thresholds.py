@@ -12,14 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import floor_to
 from tapeline.functions.numbers import is_positive, log_band
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.rules import KINDS
 from tapeline.operators.slices import Total, with_running_totals
 from tapeline.workspace import materialize
 
+MEASURED = ["symbol", "alert_type"]
+
 # Bands are about 0.1% wide for prices and 13% wide for volumes, which spread much further.
 RESOLUTION = {"price": 1024, "volume": 8}
+BANDS_PER_ZONE = 64
 
 # Crossings use nested cells of the log price. The finest are 0.006% wide, each level's are eight
 # times wider, and those of the last level are wider than the range of all doubles.
@@ -51,16 +55,14 @@ def _meets_target(reading: str) -> Column:
     return F.col("sign") * F.col(reading) >= F.col("sign") * F.col("target_value")
 
 
-def _reached(rules: DataFrame, readings: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Each rule once for every cell of its readings in which it fires at least once."""
-    extremes = readings.groupBy("symbol", "alert_type", *cell).agg(
-        F.min("reading").alias("lowest"), F.max("reading").alias("highest")
-    )
-    return (
-        rules.join(extremes, ["symbol", "alert_type"])
-        .where(_meets_target("lowest") | _meets_target("highest"))
-        .drop("lowest", "highest")
-    )
+def _extremes(lowest: str = "reading", highest: str = "reading") -> list[Column]:
+    return [F.min(lowest).alias("lowest"), F.max(highest).alias("highest")]
+
+
+def _where_fired(pairs: DataFrame) -> DataFrame:
+    """Of rules paired with the extremes of some readings, those that fire on one of them."""
+    fires = _meets_target("lowest") | _meets_target("highest")
+    return pairs.where(fires).drop("lowest", "highest")
 
 
 def firings(
@@ -68,16 +70,26 @@ def firings(
 ) -> DataFrame:
     """One row, with the columns of both, for every firable rule and tick that meets it.
 
-    A rule is joined only to the bands in which it fires. In all but the band of its own target
-    it fires on every tick, so the work follows the size of the result. ``applies`` can confine
-    rules to some values of the tick columns ``by`` before the ticks are joined.
+    A rule is joined only to the bands in which it fires, which it finds zone by zone. In all but
+    the band of its own target it fires on every tick, so the work follows the size of the result.
+    ``applies`` can confine rules to some values of the tick columns ``by`` beforehand.
     """
     readings = _readings(ticks)
-    reached = _reached(rules.withColumn("sign", _sign()), readings, [*by, "band"])
+    zones = (
+        readings.groupBy(*MEASURED, *by, "band")
+        .agg(*_extremes())
+        .groupBy(*MEASURED, *by, floor_to("band", BANDS_PER_ZONE).alias("zone"))
+        .agg(
+            F.collect_list(F.struct("band", "lowest", "highest")).alias("bands"),
+            *_extremes("lowest", "highest"),
+        )
+    )
+    in_zones = _where_fired(rules.withColumn("sign", _sign()).join(zones, MEASURED))
     if applies is not None:
-        reached = reached.where(applies)
+        in_zones = in_zones.where(applies)
+    reached = _where_fired(in_zones.select(*rules.columns, *by, "sign", F.inline("bands")))
     return (
-        Lookup(reached, ["symbol", "alert_type", *by, "band"])
+        Lookup(reached, [*MEASURED, *by, "band"])
         .join(readings, spread_by="seq")
         .where(_meets_target("reading"))
         .drop("band", "reading", "sign")
@@ -99,7 +111,7 @@ def firing_totals(
         *(F.when(k.applies(), log_band("target_value", RESOLUTION[k.measure])) for k in KINDS)
     )
     placed = rules.withColumns({"sign": _sign(), "band": target_band})
-    bands = ["symbol", "alert_type", "band"]
+    bands = [*MEASURED, "band"]
     contested = Lookup(placed.select(*bands, F.lit(True).alias("contested")).distinct(), bands)
     levels = materialize(
         contested.join(readings, spread_by="seq", how="left")
@@ -111,8 +123,8 @@ def firing_totals(
         .drop("exact")
     )
 
-    reached = _reached(placed, levels, by)
-    sweep = ["symbol", "alert_type", "sign", *by]
+    reached = _where_fired(placed.join(levels.groupBy(*MEASURED, *by).agg(*_extremes()), MEASURED))
+    sweep = [*MEASURED, "sign", *by]
     targets = reached.select(*sweep, "band", "target_value").distinct()
     signs = F.array(*(F.when(F.col("alert_type") == kind.alert_type, kind.sign) for kind in KINDS))
     entries = (

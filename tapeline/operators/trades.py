@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import DAY, MINUTE, floor_to, to_time
+from tapeline.functions.clock import DAY, HOUR, MINUTE, floor_to, to_time
 from tapeline.functions.numbers import is_positive, log_band, positive_or_zero
 from tapeline.operators.asof import last_price_until
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.slices import max_of, sum_of, with_running_totals, with_time_slices
-from tapeline.operators.summaries import merge_summaries, partial_summaries
+from tapeline.operators.summaries import bucket_series, merge_summaries, partial_summaries
 from tapeline.operators.ticks import finite_ticks, positive_ticks
 from tapeline.workspace import materialize
 
 TRADE_ORDER = ("event_ms", "seq")
-VOLUME_BAND_RESOLUTION = 16
+# Volumes are counted in bands 6% wide, and sorted within bands a thousand times narrower.
+COUNTING_RESOLUTION = 16
+SORTING_RESOLUTION = 16_000
 
 
 def _sliced_trades(ticks: DataFrame) -> DataFrame:
@@ -65,10 +67,33 @@ def turnover_bars(ticks: DataFrame, bar_worth: int = 100_000) -> DataFrame:
     )
 
 
+def _near_worst_fall(trades: DataFrame) -> DataFrame:
+    """The trades of the hours that may hold their symbol's worst fall, or the peak before it.
+
+    An hour's candle proves some falls and bounds all others. Hours whose bound is milder than a
+    proven fall are left out, which usually spares almost all trades from being sorted.
+    """
+    of_symbol = Window.partitionBy("symbol")
+    earlier = of_symbol.orderBy("bucket_ms").rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.max(F.struct("high", (-F.col("bucket_ms")).alias("earliness"))).over(earlier)
+    low = F.col("low")
+    proven = F.least(low / F.greatest("peak.high", "open"), F.col("close") / F.col("high"))
+    hours = (
+        bucket_series(trades, HOUR)
+        .withColumn("peak", peak)
+        .withColumn("proven", F.min(proven).over(of_symbol))
+        .where(low / F.greatest("peak.high", "high") <= F.col("proven"))
+        .select("symbol", F.explode(F.array("bucket_ms", -F.col("peak.earliness"))).alias("hour"))
+    )
+    by_hour = trades.withColumn("hour", floor_to("event_ms", HOUR))
+    return Lookup(hours, hours.columns).narrow(by_hour)
+
+
 def max_drawdown(ticks: DataFrame) -> DataFrame:
     """Each symbol's worst fall from an earlier peak, the earliest if several are equal."""
+    trades = _near_worst_fall(positive_ticks(ticks).drop("received_at"))
     peaks = with_running_totals(
-        _sliced_trades(ticks), ["symbol"], TRADE_ORDER, peak_price=max_of("price")
+        with_time_slices(trades), ["symbol"], TRADE_ORDER, peak_price=max_of("price")
     )
     trough = F.struct((F.col("price") / F.col("peak_price")).alias("ratio"), *TRADE_ORDER, "price")
     per_peak = peaks.groupBy("peak_price", "symbol").agg(
@@ -95,23 +120,22 @@ def _largest_trades(trades: DataFrame, one_in: int) -> DataFrame:
     A histogram finds the band that holds the threshold, so only the volumes in and above that
     band are ever sorted.
     """
-    banded = trades.withColumn("band", log_band("volume", VOLUME_BAND_RESOLUTION))
     of_symbol = Window.partitionBy("symbol")
     cutoffs = (
-        banded.groupBy("symbol", "band")
-        .count()
+        trades.groupBy("symbol", log_band("volume", COUNTING_RESOLUTION).alias("band"))
+        .agg(F.count("*").alias("count"), F.min("volume").alias("smallest"))
         .withColumn("wanted", F.ceil(F.sum("count").over(of_symbol) / one_in))
         .withColumn("reached", F.sum("count").over(of_symbol.orderBy(F.desc("band"))))
         .where(F.col("reached") >= F.col("wanted"))
         .groupBy("symbol", "wanted")
-        .agg(F.max("band").alias("cutoff"))
+        .agg(F.max("smallest").alias("cutoff"))
     )
-    joined = Lookup(cutoffs, ["symbol"]).join(banded, spread_by="seq")
-    candidates = materialize(joined.where(F.col("band") >= F.col("cutoff")))
+    joined = Lookup(cutoffs, ["symbol"]).join(trades, spread_by="seq")
+    candidates = materialize(joined.where(F.col("volume") >= F.col("cutoff")))
+    volumes = candidates.groupBy("symbol", "wanted", "volume").count()
+    sliced = volumes.withColumn("slice", -log_band("volume", SORTING_RESOLUTION))
     thresholds = (
-        candidates.groupBy("symbol", "wanted", "volume")
-        .count()
-        .withColumn("reached", F.sum("count").over(of_symbol.orderBy(F.desc("volume"))))
+        with_running_totals(sliced, ["symbol"], [F.desc("volume")], reached=sum_of("count"))
         .where(F.col("reached") >= F.col("wanted"))
         .groupBy("symbol")
         .agg(F.max("volume").alias("threshold"))
@@ -127,10 +151,8 @@ def whale_trades(ticks: DataFrame, one_in: int = 1000, horizon_ms: int = MINUTE)
     """
     trades = positive_ticks(ticks).select("seq", "symbol", "event_ms", "price", "volume")
     whales = materialize(_largest_trades(trades.where(is_positive("volume")), one_in))
-    followed = last_price_until(
-        whales, trades, F.col("event_ms") + horizon_ms, horizon_ms - 1, row_id="seq"
-    )
-    return followed.select(
+    horizon = F.col("event_ms") + horizon_ms
+    return last_price_until(whales, trades, horizon, horizon_ms - 1, row_id="seq").select(
         "seq",
         "symbol",
         to_time("event_ms").alias("event_time"),

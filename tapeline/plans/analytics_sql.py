@@ -51,7 +51,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 averages AS (
     SELECT *, "close" AS ema_fast, "close" AS ema_slow FROM numbered WHERE n = 1
     UNION ALL
-    SELECT c.*, ema_fast + 2 / 13 * (c."close" - ema_fast), ema_slow + 2 / 27 * (c."close" - ema_slow)
+    SELECT c.*, ema_fast + 2 / 13 * (c."close" - ema_fast),
+        ema_slow + 2 / 27 * (c."close" - ema_slow)
     FROM averages a JOIN numbered c ON c.symbol = a.symbol AND c.n = a.n + 1)
 SELECT symbol, epoch_ms(bucket_ms) AS minute_start, "close", ema_fast, ema_slow FROM averages
 """

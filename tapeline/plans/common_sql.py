@@ -135,4 +135,5 @@ def rules_after(edits: str) -> str:
         FROM {last_per(edits, "alert_id", "edited_at DESC, edit_id DESC")}
         WHERE edit_kind <> 'DELETE'
         UNION ALL
-        SELECT id, {fields}, NULL FROM user_alerts WHERE id NOT IN (SELECT alert_id FROM {edits}))"""
+        SELECT id, {fields}, NULL FROM user_alerts
+        WHERE id NOT IN (SELECT alert_id FROM {edits}))"""

@@ -6,12 +6,12 @@ _MINUTE = bucket(60000)
 _OPENED_MS = "epoch_ms(TIMESTAMP '2025-03-03 12:00:00')"
 
 
-def _points_before(end_ms: str, span_ms: int) -> str:
-    return f"(SELECT * FROM {POINTS} WHERE event_ms >= {end_ms} - {span_ms} AND event_ms < {end_ms})"
+def _points_before(end_ms: str, span_ms: int, points: str = POINTS) -> str:
+    return f"(FROM {points} WHERE event_ms >= {end_ms} - {span_ms} AND event_ms < {end_ms})"
 
 
 def _minute_means(points: str) -> str:
-    return f"(SELECT symbol, {_MINUTE} AS minute_ms, avg(price) AS price FROM {points} GROUP BY ALL)"
+    return f"(SELECT symbol, {_MINUTE} minute_ms, avg(price) AS price FROM {points} GROUP BY ALL)"
 
 
 def _served(time_ms: str) -> str:
@@ -26,18 +26,23 @@ def _requests(endpoint: str) -> str:
         FROM view_requests WHERE endpoint = '{endpoint}')"""
 
 
+def summary_of(points: str) -> str:
+    """The market summary of some points."""
+    return f"""
+    SELECT pair AS id, replace(pair, 'USDT', '') AS name, lower(pair) AS symbol,
+        {rounded("sparkline[-1]", 2)} AS current_price,
+        if(sparkline[1] > 0, (sparkline[-1] - sparkline[1]) / sparkline[1] * 100, 0)
+            AS price_change_pct,
+        sparkline
+    FROM (
+        SELECT symbol AS pair, list("close" ORDER BY bucket_ms) AS sparkline
+        FROM {closes(60000, _points_before(AS_OF_MS, 7200000, points))} GROUP BY symbol)
+    """
+
+
 _RECENT = _points_before(AS_OF_MS, 7200000)
 
-MARKET_SUMMARY = f"""
-SELECT pair AS id, replace(pair, 'USDT', '') AS name, lower(pair) AS symbol,
-    {rounded("sparkline[-1]", 2)} AS current_price,
-    if(sparkline[1] > 0, (sparkline[-1] - sparkline[1]) / sparkline[1] * 100, 0)
-        AS price_change_pct,
-    sparkline
-FROM (
-    SELECT symbol AS pair, list("close" ORDER BY bucket_ms) AS sparkline
-    FROM {closes(60000, _RECENT)} GROUP BY symbol)
-"""
+MARKET_SUMMARY = summary_of(POINTS)
 
 MARKET_BREADTH = f"""
 SELECT count(*) AS symbol_count, count(*) FILTER (price_change_pct > 0) AS gainers,

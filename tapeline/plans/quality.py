@@ -15,7 +15,7 @@ from tapeline.sources.tables import read_table
 def normalize_trade_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured exchange frame as a tick, or with the reason why it gives none."""
     frames = read_table(spark, data_dir, "feed_frames").select("frame_no", "body")
-    return messages.decode_frames(frames.distinct())
+    return messages.decode_frames(frames).distinct()
 
 
 def tick_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

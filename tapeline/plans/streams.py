@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import instant
 from tapeline.models.lines import PriceLines
-from tapeline.operators.candles import CANDLE_COLUMNS
+from tapeline.operators.candles import CANDLE_COLUMNS, as_candles, as_stats
+from tapeline.operators.market import market_summary
 from tapeline.operators.messages import parse_alerts, parse_ticks
 from tapeline.operators.periods import whole_periods
+from tapeline.operators.prices import HISTORY_MS
 from tapeline.operators.rules import apply_edits
 from tapeline.operators.ticks import received_between
-from tapeline.plans.defaults import RULES_EDITED_AT, TRAINING_CUTOFF
+from tapeline.plans.defaults import AS_OF, RULES_EDITED_AT, TRAINING_CUTOFF
 from tapeline.plans.places import new_table, price_log, read_rules, read_ticks
 from tapeline.sources.specs import RULES, STREAMED_TICKS
 from tapeline.sources.tables import read_table, stream_table
@@ -41,6 +43,10 @@ def _tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "ticks")
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "ticks", in_arrival_order=True)
+
+
 def ingest_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that the producer publishes for the watched pairs, each with its frame."""
     frames = stream_table(spark, data_dir, "feed_frames")
@@ -57,12 +63,21 @@ def stream_parsed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_or_empty().drop("received_at", "batch_id")
 
 
-def stream_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that the speed layer stores for the serving queries."""
+def _market_data_store(spark: SparkSession, data_dir: str) -> PointStore:
     records = price_log(spark, data_dir).stream()
     store = PointStore(spark, new_folder(spark, "points"), MARKET_DATA)
     ingest.start_market_data(records, store, _new_run(spark)).awaitTermination()
-    return MARKET_DATA.for_readers(store.read())
+    return store
+
+
+def stream_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that the speed layer stores for the serving queries."""
+    return MARKET_DATA.for_readers(_market_data_store(spark, data_dir).read())
+
+
+def stream_market_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The market overview the whole way through: from the log, by way of the stored points."""
+    return market_summary(_market_data_store(spark, data_dir).read_range(as_of, HISTORY_MS), as_of)
 
 
 def stream_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +131,7 @@ def stream_one_shot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single notification of each rule that fires, for the first tick to arrive."""
     outbox = _new_topic(spark, "alerts")
     alerts.start_one_shot_alerts(
-        _tick_stream(spark, data_dir), lambda: read_rules(spark, data_dir), outbox, _new_run(spark)
+        _arrivals(spark, data_dir), lambda: read_rules(spark, data_dir), outbox, _new_run(spark)
     ).awaitTermination()
     published = parse_alerts(outbox.messages())
     return published.select("alert_id", "user_id", "seq", "price", "received_at")
@@ -124,21 +139,30 @@ def stream_one_shot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean tick table, without the copies that the producer's retries delivered."""
-    ticks, table = _tick_stream(spark, data_dir), new_table(spark, ingest.CLEAN_TICKS)
+    ticks, table = _arrivals(spark, data_dir), new_table(spark, ingest.CLEAN_TICKS)
     ingest.start_resend_filter(ticks, table, _new_run(spark)).awaitTermination()
     return table.read_or_empty().select(*ticks.columns)
 
 
-def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly and four-hour candles that the stream keeps, corrected for late ticks."""
+def _live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, table = _tick_stream(spark, data_dir), new_table(spark, aggregates.LIVE_CANDLES)
     aggregates.start_candles(ticks, table, _new_run(spark)).awaitTermination()
-    return table.read_or_empty().select(*CANDLE_COLUMNS)
+    return table.read_or_empty()
+
+
+def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly and four-hour candles that the stream keeps, corrected for late ticks."""
+    return as_candles(_live_candles(spark, data_dir)).select(*CANDLE_COLUMNS)
+
+
+def stream_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VWAP and volatility of those same buckets, the ones that are still open included."""
+    return as_stats(_live_candles(spark, data_dir))
 
 
 def stream_closed_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that are published once for each hour, ten minutes after it ends."""
-    ticks, table = _tick_stream(spark, data_dir), new_table(spark, aggregates.CLOSED_WINDOWS)
+    ticks, table = _arrivals(spark, data_dir), new_table(spark, aggregates.CLOSED_WINDOWS)
     aggregates.start_closed_windows(ticks, table, _new_run(spark)).awaitTermination()
     return table.read_or_empty().drop("batch_id")
 

@@ -1,5 +1,6 @@
 """What the exact plans in ``streams`` return, as DuckDB SQL."""
 
+from tapeline.plans.candles_sql import MARKET_STATS
 from tapeline.plans.common_sql import (
     CANDLE,
     CLOSE,
@@ -24,7 +25,7 @@ from tapeline.plans.common_sql import (
     scored,
     utc,
 )
-from tapeline.plans.dashboard_sql import MINUTE_DOWNSAMPLE
+from tapeline.plans.dashboard_sql import MINUTE_DOWNSAMPLE, summary_of
 
 INGEST_TRADE_FEED = f"""
 SELECT frame_no, symbol, price, volume, event_ms FROM {FRAMES}
@@ -38,6 +39,8 @@ SELECT symbol, epoch_ms(event_ms) AS event_time, price, volume
 FROM {last_per(LOG_FINITE, "symbol, event_ms")}
 """
 
+STREAM_MARKET_SUMMARY = summary_of(last_per(LOG_FINITE, "symbol, event_ms"))
+
 STREAM_PRICE_PREDICTIONS = f"""
 SELECT symbol, trend AS trend_direction, epoch_ms(event_ms) AS event_time, price AS current_price,
     predicted_price, confidence
@@ -78,6 +81,8 @@ FROM {last_per(FINITE, "symbol, event_ms, price, volume", "received_at, seq")}
 
 STREAM_CANDLES = f"SELECT * FROM {by_interval(TIMED, CANDLE)}"
 
+STREAM_MARKET_STATS = MARKET_STATS
+
 STREAM_MINUTE_PRICES = MINUTE_DOWNSAMPLE
 
 STREAM_LIVE_PERIODS = f"""

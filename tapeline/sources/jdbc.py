@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tapeline.sources.specs import TableSpec
 from tapeline.workspace import cached
@@ -91,11 +91,7 @@ class JdbcTable:
         self._columns = [*self.schema.names, *self._lengths.values()]
         self._key = [*spec.keys, *(self._lengths[k] for k in spec.keys if k in self._lengths)]
         if not database.has_table(spec.name):
-            self._create(
-                spec.name,
-                '"created_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP',
-                f"PRIMARY KEY ({', '.join(map(_quoted, self._key))})",
-            )
+            self._create()
 
     def read(self) -> DataFrame:
         """All rows, each with the ``created_at`` of the load that first brought its key."""
@@ -128,7 +124,8 @@ class JdbcTable:
     @contextmanager
     def _new_stage(self) -> Iterator[str]:
         stage = f"{self.spec.name}_{uuid.uuid4().hex[:12]}"
-        self._create(stage)
+        columns = (f"{_quoted(name)} {self._sql_type(name)}" for name in self._columns)
+        self.database.execute(f"CREATE TABLE {_quoted(stage)} ({', '.join(columns)})")
         try:
             yield stage
         finally:
@@ -152,22 +149,33 @@ class JdbcTable:
     def _same_key(self) -> str:
         return " AND ".join(f"t.{_quoted(name)} = s.{_quoted(name)}" for name in self._key)
 
-    def _create(self, table: str, *extras: str) -> None:
-        lengths = (
-            f"{_quoted(companion)} INTEGER CHECK ({_quoted(companion)} <= {limit})"
-            for companion, limit in zip(self._lengths.values(), self.spec.max_lengths.values())
-        )
-        parts = [*map(self._definition, self.schema), *lengths, *extras]
-        self.database.execute(f"CREATE TABLE {_quoted(table)} ({', '.join(parts)})")
-
-    def _definition(self, column: StructField) -> str:
-        if column.name in self.spec.max_lengths:
-            units_per_character = 2 if column.name in self._lengths else 1
-            kind = f"VARCHAR({self.spec.max_lengths[column.name] * units_per_character})"
-        else:
-            kind = SQL_TYPES[column.dataType.simpleString()]
-        required = " NOT NULL" if column.name in self.spec.keys else ""
-        return f"{_quoted(column.name)} {kind}{required}"
+    def _create(self) -> None:
+        parts = [
+            *map(self._definition, self._columns),
+            '"created_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP',
+            f"PRIMARY KEY ({', '.join(map(_quoted, self._key))})",
+            *(
+                f"CHECK ({_quoted(companion)} <= {self.spec.max_lengths[name]})"
+                for name, companion in self._lengths.items()
+            ),
+        ]
+        self.database.execute(f"CREATE TABLE {_quoted(self.spec.name)} ({', '.join(parts)})")
+
+    def _definition(self, name: str) -> str:
+        parts = [_quoted(name), self._sql_type(name)]
+        if name in self.spec.defaults:
+            parts.append(f"DEFAULT {self.spec.defaults[name]}")
+        if name in (*self._key, *self.spec.required):
+            parts.append("NOT NULL")
+        return " ".join(parts)
+
+    def _sql_type(self, name: str) -> str:
+        if name in self._lengths.values():
+            return SQL_TYPES["int"]
+        if name in self.spec.max_lengths:
+            units_per_character = 2 if name in self._lengths else 1
+            return f"VARCHAR({self.spec.max_lengths[name] * units_per_character})"
+        return SQL_TYPES[self.schema[name].dataType.simpleString()]
 
 
 def _quoted(identifier: str) -> str:

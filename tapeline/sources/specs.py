@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from tapeline.sources.tables import SCHEMAS
+from tapeline.sources.tables import RULE_COLUMNS, SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -14,7 +14,8 @@ class TableSpec:
 
     In Parquet it is partitioned by the columns in ``split_by``, then by ``event_date``, the UTC
     date of the column ``dated_by``, and then, if it is ``batched``, by the ``batch_id`` of the
-    stream that appends to it. In a database ``max_lengths`` limits its text columns.
+    stream that appends to it. In a database ``max_lengths`` limits its text columns, the key and
+    the ``required`` columns can't be null, and ``defaults`` gives SQL for values that are left out.
     """
 
     name: str
@@ -24,6 +25,8 @@ class TableSpec:
     dated_by: str | None = None
     batched: bool = False
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
 
 # The longest symbol and interval label that the serving tables take.
@@ -55,12 +58,17 @@ PROFILES = TableSpec(
     keys=("symbol",),
     max_lengths={"symbol": SYMBOL_LENGTH},
 )
-RULES = TableSpec(
-    "alert_rules",
-    "alert_id bigint, user_id bigint, symbol string, alert_type string, alert_condition string, "
-    "target_value double, is_active boolean, changed_at timestamp",
-    keys=("alert_id",),
+# The database table in which an application keeps its users' rules.
+USER_ALERTS = TableSpec(
+    "user_alerts",
+    f"id bigint, {RULE_COLUMNS}",
+    keys=("id",),
     max_lengths={"symbol": SYMBOL_LENGTH, "alert_type": 20, "alert_condition": 10},
+    required=("symbol", "alert_type", "alert_condition"),
+    defaults={"is_active": "TRUE"},
+)
+RULES = TableSpec(
+    "alert_rules", f"alert_id bigint, {RULE_COLUMNS}, changed_at timestamp", keys=("alert_id",)
 )
 
 RAW_TICKS = TableSpec(
@@ -82,7 +90,9 @@ FIELD_RECORDS = TableSpec(
 )
 
 # The measures of a summary that a stored row needs in order to take in more trades.
-ENDS = "first_ms bigint, first_seq bigint, open double, last_ms bigint, last_seq bigint, close double"
+ENDS = (
+    "first_ms bigint, first_seq bigint, open double, last_ms bigint, last_seq bigint, close double"
+)
 OPEN_CANDLE = f"{ENDS}, high double, low double, volume double, trade_count bigint"
 
 HOURLY_SUMMARIES = TableSpec(

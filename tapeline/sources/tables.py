@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FILES_PER_BATCH_SETTING = "spark.tapeline.filesPerBatch"
+BATCH_BYTES_PER_CORE = 256 * 2**20
 
-_RULE = (
+RULE_COLUMNS = (
     "user_id bigint, symbol string, alert_type string, alert_condition string, "
     "target_value double, is_active boolean"
 )
@@ -20,9 +21,9 @@ SCHEMAS = {
     ),
     "feed_frames": "frame_no bigint, received_at timestamp, body string",
     "watch_list": "pair_name string",
-    "user_alerts": f"id bigint, {_RULE}, created_at timestamp",
+    "user_alerts": f"id bigint, {RULE_COLUMNS}, created_at timestamp",
     "alert_edits": (
-        f"edit_id bigint, alert_id bigint, edit_kind string, edited_at timestamp, {_RULE}"
+        f"edit_id bigint, alert_id bigint, edit_kind string, edited_at timestamp, {RULE_COLUMNS}"
     ),
     "prior_candles": (
         "id bigint, symbol string, interval_label string, open_time timestamp, "
@@ -50,17 +51,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of the files that it has and gains."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_arrival_order: bool = False
+) -> DataFrame:
+    """An input table as a stream of the files that it has and gains. See ``stream_files``."""
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], in_arrival_order)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Parquet files as a stream, ``spark.tapeline.filesPerBatch`` at a time if that is set."""
+def stream_files(
+    spark: SparkSession, path: str, schema: str, in_arrival_order: bool = False
+) -> DataFrame:
+    """Parquet files as a stream, oldest first, in batches whose size suits the cluster.
+
+    Stored files need not be sorted by arrival. With ``in_arrival_order`` a backlog is therefore
+    taken as one batch, inside which the job settles the order. The session can instead fix the
+    number of files in a batch with ``spark.tapeline.filesPerBatch``.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not in_arrival_order:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # A file stream insists on a folder unless its path is a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -22,7 +22,7 @@ from tapeline.operators.periods import join_pieces, period_seeds
 from tapeline.operators.points import minute_prices
 from tapeline.operators.summaries import (
     bucket_of,
-    interval_summaries,
+    interval_parts,
     merge_summaries,
     partial_summaries,
 )
@@ -35,9 +35,10 @@ from tapeline.workspace import cached
 
 LIVE_CANDLES = TableSpec(
     "live_candles",
-    f"symbol string, interval string, open_time timestamp, {OPEN_CANDLE}, last_batch bigint",
-    keys=("symbol", "interval", "open_time"),
-    dated_by="open_time",
+    f"symbol string, interval string, width_ms bigint, bucket_ms bigint, {OPEN_CANDLE}, "
+    "turnover double, price_sum double, price_scatter double, last_batch bigint",
+    keys=("symbol", "interval", "width_ms", "bucket_ms"),
+    dated_by="bucket_ms",
 )
 SLIDING_WINDOWS = TableSpec(
     "sliding_windows",
@@ -106,11 +107,13 @@ def start_candles(
     run: StreamRun,
     intervals: Mapping[str, int] = STORED_INTERVALS,
 ) -> StreamingQuery:
-    """Keep a ``LIVE_CANDLES`` table equal to what a batch run over all ticks so far would give."""
+    """Keep a ``LIVE_CANDLES`` table equal to what a batch run over all ticks so far would give.
+
+    ``as_candles`` and ``as_stats`` read it.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> dict[str, int]:
-        parts = interval_summaries(batch, intervals).withColumn("open_time", to_time("bucket_ms"))
-        return _add_summaries(table, parts, batch_id)
+        return _add_summaries(table, interval_parts(batch, intervals), batch_id)
 
     return run.for_each_batch("candles", timed_ticks(ticks), update)
 

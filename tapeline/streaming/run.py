@@ -26,7 +26,7 @@ class StreamRun:
     """Where a job keeps its progress, and how often it looks for input, such as '2 seconds'.
 
     Without ``every`` the job works off what has arrived and stops. Started again on the same
-    ``checkpoint``, it resumes. Sinks recognise batches by number, so each belongs to one checkpoint.
+    ``checkpoint``, it resumes. Sinks know batches by number, so each belongs to one checkpoint.
     """
 
     checkpoint: str

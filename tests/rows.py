@@ -57,7 +57,7 @@ def make_rules(spark: SparkSession, rules: Iterable[tuple]) -> DataFrame:
 
 def values(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns as sorted tuples, with timestamps as offsets from the start."""
-    kinds = dict(rows.dtypes)
-    columns = (F.unix_millis(n) - START_MS if kinds[n] == "timestamp" else n for n in names or kinds)
+    times = {name for name, kind in rows.dtypes if kind == "timestamp"}
+    columns = (F.unix_millis(n) - START_MS if n in times else n for n in names or rows.columns)
     found = map(tuple, rows.select(*columns).collect())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])

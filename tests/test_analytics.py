@@ -1,5 +1,6 @@
 """Indicators, correlations and estimates against plain NumPy and pandas."""
 
+from bisect import bisect_left, bisect_right
 from random import Random
 
 import numpy as np
@@ -70,7 +71,7 @@ def _by_period(data_dir, ticks: str, measure: str) -> dict:
 
 
 def _assert_quantile(estimate, ordered: list, fraction: float) -> None:
-    first, last = np.searchsorted(ordered, estimate) + 1, np.searchsorted(ordered, estimate, "right")
+    first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
     slack = 0.001 * len(ordered) + 1
     assert first <= last
     assert first - slack <= fraction * len(ordered) <= last + slack

@@ -108,15 +108,15 @@ def test_an_unknown_mode_is_refused(lake, serving):
 
 def test_a_raw_load_adds_only_what_is_missing(spark, awkward_dir):
     log, raw = price_log(spark, awkward_dir), new_table(spark, RAW_TICKS)
-    load_raw_ticks(log, raw, until=FIRST_LAKE_LOAD)
+    load_raw_ticks(log.read(until=FIRST_LAKE_LOAD), raw)
     earlier_files = set(Path(raw.path).rglob("*.parquet"))
-    since = FIRST_LAKE_LOAD - timedelta(hours=2)
-    load_raw_ticks(log, raw, since)
+    overlapping = log.read(since=FIRST_LAKE_LOAD - timedelta(hours=2))
+    load_raw_ticks(overlapping, raw)
     # As if the load had stopped before all its files were in place.
     for file in sorted(set(Path(raw.path).rglob("*.parquet")) - earlier_files)[::2]:
         file.unlink()
-    assert load_raw_ticks(log, raw, since) > 0
-    assert load_raw_ticks(log, raw, since) == 0
+    assert load_raw_ticks(overlapping, raw) > 0
+    assert load_raw_ticks(overlapping, raw) == 0
     assert_holds(raw, valid_ticks(parse_ticks(log.read())))
     assert all(file.exists() for file in earlier_files)
 

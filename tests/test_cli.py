@@ -4,9 +4,10 @@ import pytest
 
 from tapeline.cli import main
 from tapeline.operators.alerts import match_alerts
-from tapeline.operators.candles import CANDLE_COLUMNS, ohlcv_candles
+from tapeline.operators.candles import as_candles, ohlcv_candles
 from tapeline.operators.messages import parse_ticks
 from tapeline.plans.places import read_rules
+from tapeline.sources.jdbc import embedded_database
 from tapeline.sources.topics import FolderTopic
 from tests.compare import assert_same_rows
 
@@ -43,8 +44,7 @@ def test_batch(spark, log, tmp_path):
 
 
 def test_live_candles(stream, log):
-    expected = ohlcv_candles(parse_ticks(log.read())).select(*CANDLE_COLUMNS)
-    assert_same_rows(stream("live-candles").select(*CANDLE_COLUMNS), expected)
+    assert_same_rows(as_candles(stream("live-candles")), ohlcv_candles(parse_ticks(log.read())))
 
 
 @pytest.mark.parametrize("command", ["market-data", "predict", "latest-prices"])
@@ -64,6 +64,19 @@ def test_console_resumes_from_its_checkpoint(log, tmp_path):
     assert [file.name for file in (tmp_path / "commits").glob("[0-9]*")] == ["0"]
 
 
+def test_created_rule_table_fills_defaults_and_requires_a_symbol(spark, configure):
+    insert = """INSERT INTO "user_alerts" ("id", "symbol", "alert_type", "alert_condition")"""
+    with embedded_database(spark) as database:
+        configure({"spark.tapeline.jdbc.url": database.url})
+        for _ in range(2):
+            main(["create-tables"])
+        database.execute(f"{insert} VALUES (1, 'A', 'PRICE', 'UP')")
+        (rule,) = database.read("user_alerts").collect()
+        assert rule.is_active and rule.created_at
+        with pytest.raises(Exception, match="NULL"):
+            database.execute(f"{insert} VALUES (2, NULL, 'PRICE', 'UP')")
+
+
 def test_query(spark, market_dir, capsys):
     main(["query", "market_breadth", f"--data={market_dir}"])
     assert "gainers" in capsys.readouterr().out

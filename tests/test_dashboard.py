@@ -83,6 +83,12 @@ def test_a_chart_needs_history_and_keeps_its_newest_entries(spark):
     assert values(buffer, "symbol", "point_index", "origin") == [("A", 4, "live"), ("A", 5, "live")]
 
 
+def test_positions_in_a_series(spark):
+    series = charts.index_series(spark.range(2005).selectExpr("'A' AS symbol", "id AS point_time"))
+    assert values(charts.tail_series(series, 2000), "point_index") == list(zip(range(5, 2005)))
+    assert values(charts.view_at(series, 400), "point_index") == list(zip(range(100, 401)))
+
+
 def test_a_zero_is_no_low(spark):
     trades = (("A", price, 1.0, n * MINUTE) for n, price in enumerate([100.0, 0.0, 120.0, 110.0]))
     cards = charts.range_stats(make_ticks(spark, trades), at(5 * MINUTE), ranges=[15])

@@ -48,7 +48,8 @@ def test_direction_has_a_two_way_form(apply):
 
 def test_bands_follow_the_order_of_all_doubles(apply):
     random = Random(1)
-    sizes = [5e-324, sys.float_info.max, math.inf, *(10 ** random.uniform(-9, 9) for _ in range(99))]
+    ordinary = [10 ** random.uniform(-9, 9) for _ in range(99)]
+    sizes = [5e-324, sys.float_info.max, math.inf, *ordinary]
     bands = apply(log_band("x", 1024), [*sorted([0.0, *sizes, *(-s for s in sizes)]), math.nan])
     assert bands == sorted(bands)
     assert len(set(bands)) > 190

@@ -106,17 +106,19 @@ def test_regimes_are_tight_and_settled(spark, market_dir):
 
 def test_planted_events_are_the_only_unusual_minutes(spark):
     random = Random(4)
-    jumps, trades = {100: 1.05, 200: 0.95}, []
-    for symbol, noise in (("CALM", 0.001), ("WILD", 0.05)):
-        price = 100.0
+    jumps, blips, market_rush, trades = {100: 1.05, 200: 0.95}, {250: 1.05}, {500: 20}, []
+    for symbol, noise in [("CALM", 0.001), *((f"WILD{n}", 0.05) for n in range(6))]:
+        level = 100.0
         for minute in range(600):
-            price *= math.exp(random.uniform(-noise, noise)) * jumps.get(minute, 1)
-            count = 90 if (symbol, minute) == ("CALM", 300) else random.randint(1, 4)
-            volume = 5000 if (symbol, minute) == ("CALM", 400) else random.uniform(1, 9)
+            level *= math.exp(random.uniform(-noise, noise)) * jumps.get(minute, 1)
+            price, rush = level * blips.get(minute, 1), market_rush.get(minute, 1)
+            count = 90 if (symbol, minute) == ("CALM", 300) else 2 * rush + random.randint(0, 2)
+            volume = 5000 if (symbol, minute) == ("CALM", 400) else rush * random.uniform(1, 9)
             trades += [(symbol, price, volume / count, minute * MINUTE + n) for n in range(count)]
     assert values(unusual_minutes(make_ticks(spark, trades)), "symbol", "minute_start", "kind") == [
         ("CALM", 100 * MINUTE, "pump"),
         ("CALM", 200 * MINUTE, "dump"),
+        ("CALM", 250 * MINUTE, "price_blip"),
         ("CALM", 300 * MINUTE, "trade_burst"),
         ("CALM", 400 * MINUTE, "volume_burst"),
     ]

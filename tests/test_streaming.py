@@ -1,6 +1,5 @@
 """Streams that stop, crash and resume."""
 
-import json
 from dataclasses import replace
 
 import pytest
@@ -100,9 +99,10 @@ def test_a_spent_rule_stays_spent_and_is_forwarded_once(spark, topic, run, tmp_p
     for seq, price in enumerate([6.0, 9.0, 10.0], 1):
         write_table(tmp_path, "ticks", tick_rows([("A", price, 1.0, seq)], seq))
         ticks = stream_table(spark, str(tmp_path), "ticks")
-        alerts.start_one_shot_alerts(ticks, lambda: rules, outbox, run, forwarded).awaitTermination()
-    messages = forwarded.messages().collect()
-    assert sorted((m.key, json.loads(m.payload)["price"]) for m in messages) == [("1", 6), ("2", 9)]
+        job = alerts.start_one_shot_alerts(ticks, lambda: rules, outbox, run, forwarded)
+        job.awaitTermination()
+    received = parse_alerts(forwarded.messages())
+    assert values(received, "message_key", "price") == [("1", 6), ("2", 9)]
 
 
 def test_a_closed_hour_is_published_once_and_never_revised(spark, run, tmp_path):
