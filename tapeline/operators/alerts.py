@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, floor_to, to_date, to_time
 from tapeline.functions.numbers import is_finite, pct_change
-from tapeline.operators.rules import (
-    PRICE_DOWN,
-    PRICE_UP,
-    TRIGGER_FIELDS,
-    firable_rules,
-    rule_states,
-)
+from tapeline.operators.rules import PRICE_DOWN, PRICE_UP, firable_rules
 from tapeline.operators.slices import max_of, min_of, sum_of, with_preceding
 from tapeline.operators.summaries import summarize
 from tapeline.operators.thresholds import crossings, firing_totals, firings
@@ -25,28 +19,6 @@ def match_alerts(ticks: DataFrame, rules: DataFrame, active_only: bool = True) -
     return firings(valid_ticks(ticks), firable_rules(rules, active_only))
 
 
-def alerts_as_rules_stood(ticks: DataFrame, rules: DataFrame, edits: DataFrame) -> DataFrame:
-    """Alerts from matching each tick against the rules in force when it arrived.
-
-    ``edit_id`` names the edit that put the rule in that state, if any.
-    """
-
-    def in_force(first: Column, last: Column) -> Column:
-        begun = F.col("edited_at").isNull() | (F.col("edited_at") <= last)
-        return begun & (F.col("valid_to").isNull() | (first < F.col("valid_to")))
-
-    states = firable_rules(rule_states(rules, edits)).select(
-        "alert_id", *TRIGGER_FIELDS, "edit_id", "edited_at", "valid_to"
-    )
-    arrivals = valid_ticks(ticks).withColumn("day", floor_to(F.unix_millis("received_at"), DAY))
-    on_that_day = in_force(to_time("day"), to_time(F.col("day") + DAY))
-    return (
-        firings(arrivals, states, by=["day"], applies=on_that_day)
-        .where(in_force(F.col("received_at"), F.col("received_at")))
-        .select("alert_id", "seq", "symbol", "target_value", "edit_id")
-    )
-
-
 def price_crossings(ticks: DataFrame, rules: DataFrame) -> DataFrame:
     """Alerts only for the ticks that take the price across an active price rule's target."""
     prices = positive_ticks(ticks).select("symbol", "seq", "event_ms", "price")

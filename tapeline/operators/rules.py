@@ -5,8 +5,6 @@ A rule has an ``alert_id`` and the ``RULE_FIELDS``.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +17,7 @@ from tapeline.workspace import materialize
 
 TRIGGER_FIELDS = ("symbol", "alert_type", "alert_condition", "target_value")
 RULE_FIELDS = ("user_id", *TRIGGER_FIELDS, "is_active")
-BEFORE_ANY_EDIT = -(2**62)
+BEFORE_ANY_EDIT = -(2**61)
 
 
 class Kind(NamedTuple):
@@ -52,17 +50,25 @@ def as_rules(table: DataFrame) -> DataFrame:
     return rules if "is_active" in rules.columns else rules.withColumn("is_active", F.lit(True))
 
 
-def _is_supported() -> Column:
-    return reduce(or_, (kind.applies() for kind in KINDS))
-
-
 def _has_target() -> Column:
     return F.col("target_value").isNotNull() & ~F.isnan("target_value")
 
 
+def rule_sign() -> Column:
+    """1 for a rule that waits for a rise, -1 for a fall, and null for an unsupported kind."""
+    return F.coalesce(*(F.when(kind.applies(), kind.sign) for kind in KINDS))
+
+
+def rule_fires() -> Column:
+    """Whether a rule fires on a tick of its symbol, in a row that has the columns of both."""
+    reading = F.coalesce(*(F.when(kind.applies(), F.col(kind.measure)) for kind in KINDS))
+    reached = rule_sign() * reading >= rule_sign() * F.col("target_value")
+    return reached & _has_target() & ~F.isnan(reading)
+
+
 def firable_rules(rules: DataFrame, active_only: bool = True) -> DataFrame:
     """The rules of a supported kind that have a target, without the paused ones by default."""
-    firable = rules.where(_is_supported() & _has_target())
+    firable = rules.where(rule_sign().isNotNull() & _has_target())
     return firable.where("is_active") if active_only else firable
 
 
@@ -84,13 +90,20 @@ def apply_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
     return upsert(stored, last_edits, ["alert_id"]).where(~F.col("deleted")).drop("deleted")
 
 
+def edit_order() -> tuple[Column, Column]:
+    """The time in microseconds, and the tie-breaker, that put a rule's states in order."""
+    step = F.coalesce(F.unix_micros("edited_at"), F.lit(BEFORE_ANY_EDIT))
+    return step, F.coalesce("edit_id", F.lit(0))
+
+
 def rule_states(rules: DataFrame, edits: DataFrame) -> DataFrame:
     """Every state that a rule has been in, with the edit that began it and its ``valid_to``.
 
     The state in ``rules`` comes first; it has a ``created_at`` but no ``edit_id`` or ``edited_at``.
     """
     entries = rules.unionByName(edits.distinct(), allowMissingColumns=True)
-    backwards = entries.withColumns({"step": -_edit_step(), "turn": F.bitwise_not(_edit_turn())})
+    step, turn = edit_order()
+    backwards = entries.withColumns({"step": -step, "turn": F.bitwise_not(turn)})
     return (
         with_preceding(materialize(backwards), ["alert_id"], "edited_at", time="step", tie="turn")
         .where(~F.col("edit_kind").eqNullSafe("DELETE"))
@@ -99,17 +112,10 @@ def rule_states(rules: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def _edit_step() -> Column:
-    return F.coalesce(F.unix_micros("edited_at"), F.lit(BEFORE_ANY_EDIT))
-
-
-def _edit_turn() -> Column:
-    return F.coalesce("edit_id", F.lit(0))
-
-
 def rule_versions(rules: DataFrame, edits: DataFrame) -> DataFrame:
     """Each rule's states as versions, numbered from 1, with the period in which each was valid."""
-    states = rule_states(rules, edits).withColumns({"step": _edit_step(), "turn": _edit_turn()})
+    step, turn = edit_order()
+    states = rule_states(rules, edits).withColumns({"step": step, "turn": turn})
     sliced = with_time_slices(materialize(states), "step", "turn")
     numbered = with_running_totals(sliced, ["alert_id"], ["step", "turn"], count=sum_of(F.lit(1)))
     return numbered.select(
@@ -132,7 +138,7 @@ def audit_rules(rules: DataFrame, ticks: DataFrame) -> DataFrame:
     )
     status = (
         F.when(~F.col("is_active").eqNullSafe(True), "inactive")
-        .when(~_is_supported(), "unsupported")
+        .when(rule_sign().isNull(), "unsupported")
         .when(~_has_target(), "no_target")
         .when(F.col("as_written").isNull() & F.col("tidied").isNotNull(), "misspelled_symbol")
         .when(F.col("as_written").isNull(), "unknown_symbol")

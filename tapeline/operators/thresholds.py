@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import floor_to
 from tapeline.functions.numbers import is_positive, log_band
 from tapeline.operators.lookup import Lookup
-from tapeline.operators.rules import KINDS
+from tapeline.operators.rules import KINDS, rule_sign
 from tapeline.operators.slices import Total, with_running_totals
 from tapeline.workspace import materialize
 
@@ -47,10 +47,6 @@ def _readings(ticks: DataFrame) -> DataFrame:
     return readings.where(F.col("reading").isNotNull() & ~F.isnan("reading"))
 
 
-def _sign() -> Column:
-    return F.coalesce(*(F.when(kind.applies(), kind.sign) for kind in KINDS))
-
-
 def _meets_target(reading: str) -> Column:
     return F.col("sign") * F.col(reading) >= F.col("sign") * F.col("target_value")
 
@@ -84,7 +80,7 @@ def firings(
             *_extremes("lowest", "highest"),
         )
     )
-    in_zones = _where_fired(rules.withColumn("sign", _sign()).join(zones, MEASURED))
+    in_zones = _where_fired(rules.withColumn("sign", rule_sign()).join(zones, MEASURED))
     if applies is not None:
         in_zones = in_zones.where(applies)
     reached = _where_fired(in_zones.select(*rules.columns, *by, "sign", F.inline("bands")))
@@ -110,7 +106,7 @@ def firing_totals(
     target_band = F.coalesce(
         *(F.when(k.applies(), log_band("target_value", RESOLUTION[k.measure])) for k in KINDS)
     )
-    placed = rules.withColumns({"sign": _sign(), "band": target_band})
+    placed = rules.withColumns({"sign": rule_sign(), "band": target_band})
     bands = [*MEASURED, "band"]
     contested = Lookup(placed.select(*bands, F.lit(True).alias("contested")).distinct(), bands)
     levels = materialize(
@@ -155,7 +151,7 @@ def crossings(moves: DataFrame, rules: DataFrame) -> DataFrame:
     price, previous, target = F.col("price"), F.col("previous_price"), F.col("target_value")
     targets = (
         rules.where((F.col("alert_type") == "PRICE") & is_positive(target))
-        .select("alert_id", "symbol", "target_value", _sign().alias("sign"))
+        .select("alert_id", "symbol", "target_value", rule_sign().alias("sign"))
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
         .withColumn("cell", at_level(cell(target)))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.operators import alerts, cooldown, rules
+from tapeline.operators import alerts, cooldown, point_in_time, rules
 from tapeline.plans.places import new_table, read_rules, read_ticks
 from tapeline.sources.specs import RULES
 from tapeline.sources.tables import read_table
@@ -21,7 +21,7 @@ def match_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that were due, given the rules as they stood when each tick arrived."""
     ticks, edits = read_ticks(spark, data_dir), read_table(spark, data_dir, "alert_edits")
-    return alerts.alerts_as_rules_stood(ticks, read_rules(spark, data_dir), edits)
+    return point_in_time.alerts_as_rules_stood(ticks, read_rules(spark, data_dir), edits)
 
 
 def alert_crossings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""What the exact plans in ``analytics`` return, as DuckDB SQL."""
+"""What the plans in ``analytics`` return or estimate, as DuckDB SQL."""
 
 from tapeline.plans.common_sql import (
     COUNTED_VOLUME,
     POSITIVE,
     PRICES,
+    TIMED,
     VALID,
     closes,
     last_per,
@@ -148,3 +149,20 @@ SELECT symbol, round(ln(price) / ln(1.001))::INTEGER AS level_no, count(*) AS le
 FROM {VALID} WHERE isfinite(price) AND price > 0
 GROUP BY symbol, level_no QUALIFY 50 * level_trades >= symbol_trades
 """
+
+HOURLY_RETURNS = f"SELECT symbol, bucket_ms, r AS log_return FROM {_RETURNS}"
+
+
+def _by_day_and_overall(ticks: str, measures: str) -> str:
+    return f"""
+    SELECT symbol, coalesce(day, 'all') AS period, count(*) AS trade_count, {measures}
+    FROM (SELECT *, epoch_ms(event_ms)::DATE::VARCHAR AS day FROM {ticks})
+    GROUP BY symbol, ROLLUP (day) ORDER BY symbol, period
+    """
+
+
+SORTED_TRADE_SIZES = _by_day_and_overall(
+    f"(FROM {TIMED} WHERE isfinite(volume) AND volume > 0)", "list(volume ORDER BY volume)"
+)
+
+DISTINCT_PRICE_COUNTS = _by_day_and_overall(POSITIVE, "count(DISTINCT price)")

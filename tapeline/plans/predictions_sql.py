@@ -1,6 +1,15 @@
-"""What the exact plans in ``predictions`` return, as DuckDB SQL."""
+"""What the plans in ``predictions`` return or forecast, as DuckDB SQL."""
 
-from tapeline.plans.common_sql import POSITIVE, PREDICTED, TREND, closes, scored
+from tapeline.plans.common_sql import (
+    POSITIVE,
+    PREDICTED,
+    TREND,
+    VOLATILITY,
+    bucket,
+    closes,
+    rounded,
+    scored,
+)
 
 SCORE_TICKS = f"""
 SELECT seq, symbol, price, volume, predicted_price, trend, confidence AS confidence_score
@@ -37,3 +46,32 @@ SELECT symbol, epoch_ms(bucket_ms) AS minute_start, "close", pair_count,
     "close" * exp(greatest(-0.1, least(0.1, a + b * y))) AS predicted_price
 FROM moves JOIN fits USING (symbol, trade_date)
 """
+
+_CUTOFF_MS = "epoch_ms(TIMESTAMP '2025-03-02')"
+
+CLOSES_TO_FORECAST = f"""
+SELECT a.symbol, epoch_ms(a.bucket_ms) AS minute_start, a."close", b."close" AS next_close
+FROM {closes(60000)} a LEFT JOIN {closes(60000)} b
+    ON a.symbol = b.symbol AND b.bucket_ms = a.bucket_ms + 60000
+WHERE a.bucket_ms >= {_CUTOFF_MS}
+"""
+
+RISES_TO_FORECAST = f"""
+SELECT symbol, minute_start, next_close > "close" AS went_up FROM ({CLOSES_TO_FORECAST})
+"""
+
+VOLATILITIES_TO_FORECAST = f"""
+WITH hourly AS (
+    SELECT symbol, {bucket(3600000)} AS hour_ms, {rounded(VOLATILITY, 4)} AS volatility
+    FROM {POSITIVE} GROUP BY symbol, hour_ms HAVING count(*) > 1)
+SELECT a.symbol, epoch_ms(a.hour_ms) AS hour_start, a.volatility, b.volatility AS next_volatility
+FROM hourly a LEFT JOIN hourly b ON a.symbol = b.symbol AND b.hour_ms = a.hour_ms + 3600000
+WHERE a.hour_ms >= {_CUTOFF_MS}
+"""
+
+HOURS_TO_CLUSTER = f"""
+SELECT symbol, epoch_ms(bucket_ms) AS hour_start,
+    greatest(-5, least(5, ("close" - "open") / "open" * 100)) AS change_pct,
+    least(10, (high - low) / low * 100) AS range_pct, trade_count
+FROM {closes(3600000)}
+"""

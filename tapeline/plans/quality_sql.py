@@ -1,4 +1,4 @@
-"""What the exact plans in ``quality`` return, as DuckDB SQL."""
+"""What the plans in ``quality`` return or estimate, as DuckDB SQL."""
 
 from tapeline.plans.common_sql import FINITE, FRAMES, LOG_RECORDS, bucket, utc
 
@@ -69,3 +69,10 @@ UNION ALL SELECT id, 'duplicate_key' FROM prior_candles
     WHERE symbol IS NOT NULL AND interval_label IS NOT NULL AND open_time IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY symbol, interval_label, open_time) > 1
 """
+
+SORTED_LAGS_BY_HOUR = f"""
+SELECT list(arrival_ms - event_ms ORDER BY arrival_ms - event_ms)
+FROM (SELECT event_ms, epoch_us(received_at) // 1000 AS arrival_ms FROM ticks)
+WHERE event_ms IS NOT NULL
+GROUP BY {bucket(3600000, "arrival_ms")} ORDER BY min(arrival_ms)
+"""

@@ -9,24 +9,21 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapeline.functions.clock import instant
 from tapeline.models.lines import PriceLines
 from tapeline.operators.candles import CANDLE_COLUMNS, as_candles, as_stats
 from tapeline.operators.market import market_summary
 from tapeline.operators.messages import parse_alerts, parse_ticks
 from tapeline.operators.periods import whole_periods
 from tapeline.operators.prices import HISTORY_MS
-from tapeline.operators.rules import apply_edits
 from tapeline.operators.ticks import received_between
 from tapeline.plans.defaults import AS_OF, RULES_EDITED_AT, TRAINING_CUTOFF
 from tapeline.plans.places import new_table, price_log, read_rules, read_ticks
-from tapeline.sources.specs import RULES, STREAMED_TICKS
+from tapeline.sources.specs import STREAMED_TICKS
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.timeseries import MARKET_DATA, PREDICTIONS, PointStore
 from tapeline.sources.topics import FolderTopic
-from tapeline.streaming import aggregates, alerts, ingest, predictions
+from tapeline.streaming import aggregates, alerts, ingest, predictions, replay
 from tapeline.streaming.run import StreamRun
 from tapeline.workspace import new_folder
 
@@ -109,20 +106,9 @@ def stream_alerts_with_rule_edits(
     spark: SparkSession, data_dir: str, edited_at: datetime = RULES_EDITED_AT
 ) -> DataFrame:
     """The alerts of one running job whose rule table takes in the edits so far at ``edited_at``."""
-    archive, live_log = price_log(spark, data_dir), _new_topic(spark, "price_log")
-    rules, topic = new_table(spark, RULES), _new_topic(spark, "alerts")
-    edits = read_table(spark, data_dir, "alert_edits")
-
-    rules.overwrite(read_rules(spark, data_dir).withColumn("changed_at", F.lit(None)))
-    live_log.append_batch(archive.read(until=edited_at).withColumn("key", F.lit(None)), 0)
-    job = alerts.start_alerts(live_log.stream(), rules.read, topic, _new_run(spark, "0 seconds"))
-    try:
-        job.processAllAvailable()
-        rules.merge(edits.where(F.col("edited_at") < instant(edited_at)), apply_edits)
-        live_log.append_batch(archive.read(since=edited_at).withColumn("key", F.lit(None)), 1)
-        job.processAllAvailable()
-    finally:
-        job.stop()
+    rules, edits = read_rules(spark, data_dir), read_table(spark, data_dir, "alert_edits")
+    topic = _new_topic(spark, "alerts")
+    replay.replay_alerts(price_log(spark, data_dir), rules, edits, [edited_at], topic)
     published = parse_alerts(topic.messages())
     return published.select("alert_id", "seq", "symbol", "price", "volume", "target_value")
 

@@ -1,9 +1,10 @@
-"""What the exact plans in ``streams`` return, as DuckDB SQL."""
+"""What the plans in ``streams`` return, as DuckDB SQL."""
 
 from tapeline.plans.candles_sql import MARKET_STATS
 from tapeline.plans.common_sql import (
     CANDLE,
     CLOSE,
+    COUNTED_VOLUME,
     FINITE,
     FIRES,
     FRAMES,
@@ -83,6 +84,17 @@ STREAM_CANDLES = f"SELECT * FROM {by_interval(TIMED, CANDLE)}"
 
 STREAM_MARKET_STATS = MARKET_STATS
 
+# Which late ticks a closed window misses depends on the batches. In a single batch it misses none.
+CLOSED_WINDOWS_OF_A_BACKLOG = f"""
+WITH used AS (
+    SELECT *, {COUNTED_VOLUME} AS weight, {bucket(3600000)} AS hour_ms FROM {FINITE}
+    WHERE event_ms * 1000 <= epoch_us(received_at) + 60000000)
+SELECT symbol, epoch_ms(hour_ms) AS window_start, epoch_ms(hour_ms + 3600000) AS window_end,
+    count(*) AS trade_count, min(price) AS min_price, max(price) AS max_price,
+    sum(price * weight) / nullif(sum(weight), 0) AS vwap
+FROM used WHERE hour_ms + 4200000 <= (SELECT max(event_ms) FROM used) GROUP BY ALL
+"""
+
 STREAM_MINUTE_PRICES = MINUTE_DOWNSAMPLE
 
 STREAM_LIVE_PERIODS = f"""

@@ -6,9 +6,11 @@ import pytest
 
 from tapeline.operators import alerts
 from tapeline.operators.cooldown import cooled_alerts
+from tapeline.operators.point_in_time import alerts_as_rules_stood
 from tapeline.operators.rules import apply_edits, as_rules
+from tapeline.plans.alerts_sql import ALERTS_POINT_IN_TIME
 from tapeline.sources.tables import read_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import make_rules, make_ticks, values
 
 RULES = [
@@ -71,6 +73,14 @@ def test_cooldown_equals_a_walk_over_all_firings(spark, configure, cooldown_ms,
     assert values(sent, "alert_id", "seq", "suppressed_count") == sorted(map(tuple, expected))
 
 
+@pytest.mark.parametrize("calm_states_per_day", [0, 2])
+def test_restless_rules_give_the_same_alerts(spark, awkward_dir, as_if_huge, calm_states_per_day):
+    names = ("ticks", "user_alerts", "alert_edits")
+    ticks, rules, edits = (read_table(spark, awkward_dir, name) for name in names)
+    due = alerts_as_rules_stood(ticks, as_rules(rules), edits, calm_states_per_day)
+    assert_matches_sql(due, ALERTS_POINT_IN_TIME, awkward_dir)
+
+
 def test_applying_the_same_edits_again_changes_nothing(spark, awkward_dir):
     edits = read_table(spark, awkward_dir, "alert_edits")
     once = apply_edits(as_rules(read_table(spark, awkward_dir, "user_alerts")), edits)

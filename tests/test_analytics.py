@@ -10,8 +10,7 @@ import pytest
 from tapeline.functions.clock import MINUTE
 from tapeline.operators import correlation, indicators
 from tapeline.operators.components import component_roots
-from tapeline.plans import analytics, analytics_sql, quality
-from tapeline.plans.common_sql import POSITIVE, TIMED, closes
+from tapeline.plans import analytics, analytics_sql, quality, quality_sql
 from tapeline.sources.tables import read_table
 from tests.compare import assert_matches_sql, duck
 from tests.rows import make_ticks, values
@@ -45,10 +44,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 @pytest.mark.parametrize("max_gram_hours", [0, 1000])
 def test_loadings_equal_a_dense_decomposition(spark, data_dir, max_gram_hours):
-    hours = duck(data_dir).sql(f"SELECT *, bucket_ms // 3600000 AS n FROM {closes(3600000)}").df()
-    pairs = hours.merge(hours.assign(n=hours.n + 1), on=["symbol", "n"])
-    pairs["change"] = np.log(pairs.close_x / pairs.close_y)
-    returns = pairs.pivot(index="n", columns="symbol", values="change")
+    hourly = duck(data_dir).sql(analytics_sql.HOURLY_RETURNS).df()
+    returns = hourly.pivot(index="bucket_ms", columns="symbol", values="log_return")
     returns = returns.loc[:, (returns.count() >= 24) & (returns.nunique() > 1)]
     centred = (returns - returns.mean()).fillna(0)
     _, strengths, directions = np.linalg.svd(centred / np.sqrt((centred**2).sum()))
@@ -62,12 +59,12 @@ def test_loadings_equal_a_dense_decomposition(spark, data_dir, max_gram_hours):
     np.testing.assert_allclose(found.explained_share, strengths[0] ** 2 / len(found))
 
 
-def _by_period(data_dir, ticks: str, measure: str) -> dict:
-    rows = duck(data_dir).sql(f"""
-        SELECT symbol, coalesce(day, 'all'), {measure}
-        FROM (SELECT *, epoch_ms(event_ms)::DATE::VARCHAR AS day FROM {ticks})
-        GROUP BY symbol, ROLLUP (day)""")
-    return {(symbol, period): value for symbol, period, value in rows.fetchall()}
+def _beside_exact(estimates, sql: str, data_dir):
+    """Each estimated row with the exact figure of its symbol and period."""
+    exact_rows = duck(data_dir).sql(sql).fetchall()
+    for row, exact in zip(sorted(estimates.collect()), exact_rows, strict=True):
+        assert row[:3] == exact[:3]
+        yield row, exact[3]
 
 
 def _assert_quantile(estimate, ordered: list, fraction: float) -> None:
@@ -78,20 +75,14 @@ def _assert_quantile(estimate, ordered: list, fraction: float) -> None:
 
 
 def test_trade_size_quantiles_are_within_a_thousandth(spark, data_dir):
-    sized = f"(SELECT * FROM {TIMED} WHERE isfinite(volume) AND volume > 0)"
-    volumes = _by_period(data_dir, sized, "list(volume ORDER BY volume)")
-    found = analytics.approx_trade_size_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*key, len(v)) for key, v in volumes.items())
-    for row in found:
+    found = analytics.approx_trade_size_quantiles(spark, data_dir)
+    for row, volumes in _beside_exact(found, analytics_sql.SORTED_TRADE_SIZES, data_dir):
         for estimate, fraction in zip(row[3:], (0.5, 0.9, 0.99)):
-            _assert_quantile(estimate, volumes[row[:2]], fraction)
+            _assert_quantile(estimate, volumes, fraction)
 
 
 def test_lag_quantiles_are_within_a_thousandth(spark, data_dir):
-    hours = duck(data_dir).sql("""
-        SELECT list(lag ORDER BY lag) FROM (
-            SELECT epoch_us(received_at) // 1000 AS arrival, arrival - event_ms AS lag FROM ticks)
-        WHERE lag IS NOT NULL GROUP BY arrival // 3600000 ORDER BY arrival // 3600000""")
+    hours = duck(data_dir).sql(quality_sql.SORTED_LAGS_BY_HOUR)
     found = quality.approx_ingest_lag(spark, data_dir).orderBy("hour_start").collect()
     for row, (lags,) in zip(found, hours.fetchall(), strict=True):
         assert row[1:4] == (len(lags), sum(lag > 600_000 for lag in lags), lags[-1])
@@ -100,9 +91,6 @@ def test_lag_quantiles_are_within_a_thousandth(spark, data_dir):
 
 
 def test_distinct_prices_are_within_five_percent(spark, data_dir):
-    exact = _by_period(data_dir, POSITIVE, "[count(*), count(DISTINCT price)]")
-    found = analytics.approx_distinct_price_levels(spark, data_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*key, n) for key, (n, _) in exact.items())
-    for row in found:
-        distinct = exact[row[:2]][1]
+    found = analytics.approx_distinct_price_levels(spark, data_dir)
+    for row, distinct in _beside_exact(found, analytics_sql.DISTINCT_PRICE_COUNTS, data_dir):
         assert abs(row.price_levels - distinct) <= 0.05 * distinct

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import HOUR, MINUTE, epoch_ms
 from tapeline.models import forecasts
 from tapeline.models.anomalies import unusual_minutes
-from tapeline.plans import predictions
-from tapeline.plans.common_sql import POSITIVE, VOLATILITY, bucket, closes, rounded
+from tapeline.plans import predictions, predictions_sql
 from tapeline.plans.defaults import TRAINING_CUTOFF
 from tapeline.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -22,11 +21,6 @@ from tests.rows import at, make_ticks, values
 
 CUTOFF_MS = epoch_ms(TRAINING_CUTOFF)
 FORECASTS = [forecasts.forecast_prices, forecasts.forecast_trends, forecasts.forecast_volatility]
-TEST_MINUTES = f"""
-    SELECT a.symbol, epoch_ms(a.bucket_ms) AS minute_start, a."close", b."close" AS next_close
-    FROM {closes(60000)} a LEFT JOIN {closes(60000)} b
-        ON a.symbol = b.symbol AND b.bucket_ms = a.bucket_ms + 60000
-    WHERE a.bucket_ms >= {CUTOFF_MS}"""
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +30,7 @@ def busy_dir():
 
 def test_price_model_beats_an_unchanged_price(spark, busy_dir, tmp_path, reports):
     found = predictions.train_price_model(spark, busy_dir, model_path=str(tmp_path / "model"))
-    assert_matches_sql(found.drop("predicted_price"), TEST_MINUTES, busy_dir)
+    assert_matches_sql(found.drop("predicted_price"), predictions_sql.CLOSES_TO_FORECAST, busy_dir)
     rows = found.toPandas()
     assert np.isfinite(np.log(rows.predicted_price)).all()
     errors = np.log(rows[["predicted_price", "close"]].div(rows.next_close, axis=0))
@@ -49,8 +43,8 @@ def test_price_model_beats_an_unchanged_price(spark, busy_dir, tmp_path, reports
 
 def test_trend_classifier_beats_any_constant_forecast(spark, busy_dir, reports):
     found = predictions.train_trend_classifier(spark, busy_dir)
-    outcomes = f"SELECT symbol, minute_start, next_close > close AS went_up FROM ({TEST_MINUTES})"
-    assert_matches_sql(found.select("symbol", "minute_start", "went_up"), outcomes, busy_dir)
+    outcomes = found.drop("up_probability", "trend")
+    assert_matches_sql(outcomes, predictions_sql.RISES_TO_FORECAST, busy_dir)
     rows = found.toPandas()
     assert rows.up_probability.between(0, 1).all()
     assert ((rows.trend == "UP") == (rows.up_probability > 0.5)).all()
@@ -61,16 +55,9 @@ def test_trend_classifier_beats_any_constant_forecast(spark, busy_dir, reports):
 
 
 def test_volatility_model_beats_an_unchanged_volatility(spark, market_dir):
-    hours = f"""
-        WITH hours AS (
-            SELECT symbol, {bucket(3600000)} AS hour_ms, {rounded(VOLATILITY, 4)} AS volatility
-            FROM {POSITIVE} GROUP BY symbol, hour_ms HAVING count(*) > 1)
-        SELECT a.symbol, epoch_ms(a.hour_ms) AS hour_start, a.volatility,
-            b.volatility AS next_volatility
-        FROM hours a LEFT JOIN hours b ON a.symbol = b.symbol AND b.hour_ms = a.hour_ms + 3600000
-        WHERE a.hour_ms >= {CUTOFF_MS}"""
     found = predictions.volatility_forecast(spark, market_dir)
-    assert_matches_sql(found.drop("predicted_volatility"), hours, market_dir)
+    outcomes = found.drop("predicted_volatility")
+    assert_matches_sql(outcomes, predictions_sql.VOLATILITIES_TO_FORECAST, market_dir)
     levels = np.log(found.drop("symbol", "hour_start").toPandas() + 0.01)
     errors = levels.sub(levels.next_volatility, axis=0).abs().mean()
     assert errors.predicted_volatility < 0.9 * errors.volatility
@@ -94,7 +81,9 @@ def test_without_history_a_forecast_is_neutral(spark, tmp_path, forecast, neutra
 
 
 def test_regimes_are_tight_and_settled(spark, market_dir):
-    rows = predictions.market_regime_clusters(spark, market_dir).toPandas()
+    found = predictions.market_regime_clusters(spark, market_dir)
+    assert_matches_sql(found.drop("regime"), predictions_sql.HOURS_TO_CLUSTER, market_dir)
+    rows = found.toPandas()
     features = rows[["change_pct", "range_pct"]].assign(activity=np.log(rows.trade_count))
     points = (features - features.mean()) / features.std(ddof=0)
     centres = points.groupby(rows.regime).mean()

@@ -7,9 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from tapeline.functions.clock import HOUR, MINUTE
 from tapeline.operators.messages import parse_alerts, tick_messages
-from tapeline.plans import streams
+from tapeline.plans import streams, streams_sql
 from tapeline.plans.catalog import PLANS, sql_of
-from tapeline.plans.common_sql import COUNTED_VOLUME, FINITE, bucket
 from tapeline.plans.places import new_table
 from tapeline.sources.tables import stream_table
 from tapeline.sources.topics import FolderTopic
@@ -124,15 +123,8 @@ def test_a_closed_hour_is_published_once_and_never_revised(spark, run, tmp_path)
 
 
 def test_closed_hours_of_a_backlog_count_every_tick(spark, market_dir):
-    closed = f"""
-        WITH used AS (
-            SELECT *, {COUNTED_VOLUME} AS weight, {bucket(3600000)} AS hour_ms FROM {FINITE}
-            WHERE event_ms * 1000 <= epoch_us(received_at) + 60000000)
-        SELECT symbol, epoch_ms(hour_ms) AS window_start, epoch_ms(hour_ms + 3600000) AS window_end,
-            count(*) AS trade_count, min(price) AS min_price, max(price) AS max_price,
-            sum(price * weight) / nullif(sum(weight), 0) AS vwap
-        FROM used WHERE hour_ms + 4200000 <= (SELECT max(event_ms) FROM used) GROUP BY ALL"""
-    assert_matches_sql(streams.stream_closed_window_stats(spark, market_dir), closed, market_dir)
+    closed = streams.stream_closed_window_stats(spark, market_dir)
+    assert_matches_sql(closed, streams_sql.CLOSED_WINDOWS_OF_A_BACKLOG, market_dir)
 
 
 def test_bad_frames_are_reported(spark, awkward_dir, reports):
