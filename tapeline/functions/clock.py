@@ -15,6 +15,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# Just short of the furthest that a timestamp can lie from the epoch.
+MAX_MS = 9 * 10**15
 
 
 def epoch_ms(moment: datetime) -> int:
@@ -39,14 +41,20 @@ def floor_to(ms: ColumnOrName, width_ms: Column | int) -> Column:
     return ms - F.pmod(ms, F.lit(width_ms))
 
 
+def is_time(ms: ColumnOrName) -> Column:
+    """Whether a number can be a time at all. A clock that counts nanoseconds gives none."""
+    return as_column(ms).between(-MAX_MS, MAX_MS)
+
+
 def to_time(ms: ColumnOrName) -> Column:
     """Epoch milliseconds as a timestamp, or null if no timestamp can hold them."""
     return F.timestamp_micros(F.try_multiply(as_column(ms).cast("long"), F.lit(1000)))
 
 
 def to_date(ms: ColumnOrName) -> Column:
-    """The UTC date of an epoch time, or null if no date can hold it."""
-    return F.date_from_unix_date(F.floor(as_column(ms) / DAY).try_cast("int"))
+    """The UTC date of an epoch time, or null if the number is no time."""
+    days = F.floor(as_column(ms) / DAY).try_cast("int")
+    return F.when(is_time(ms), F.date_from_unix_date(days))
 
 
 def clock_label(ms: ColumnOrName) -> Column:

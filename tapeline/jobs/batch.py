@@ -68,14 +68,19 @@ def run_batch(
     else:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     report(f"{mode} run", rows_read=outcome.rows_read, **outcome.rows_written)
-    report_top_symbols(outcome.top_symbols)
     return outcome
 
 
-def report_top_symbols(top_symbols: list[Row]) -> None:
-    """Report the rows of ``top_by_volume`` in rank order."""
+def report_top_symbols(summary: DataFrame) -> list[Row]:
+    """Report, and return, the top rows of a ``trade_summary`` in rank order.
+
+    Their times are text, since a wrong clock can give a year that Python has no date for.
+    """
+    as_text = {name: F.col(name).cast("string") for name in ("earliest_record", "latest_record")}
+    top_symbols = top_by_volume(summary).withColumns(as_text).collect()
     for rank, row in enumerate(top_symbols, 1):
         report("top volume", rank=rank, **row.asDict())
+    return top_symbols
 
 
 def rebuild(
@@ -96,7 +101,7 @@ def rebuild(
         _bucket_writes(ticks, lake, serving, ParquetTable.overwrite)
         | _profile_writes(profiles, lake, serving),
     )
-    return BatchReport(rows_read, written, top_by_volume(trade_summary(ticks)).collect())
+    return BatchReport(rows_read, written, report_top_symbols(trade_summary(ticks)))
 
 
 def _last_arrival(ticks: DataFrame) -> datetime:
@@ -126,15 +131,14 @@ def refresh(
     with cached(log.read(cutoff, as_of)) as records:
         rows_read = records.count()
         written = {"lake_raw": load_raw_ticks(records, lake.raw)}
-    stored = lake.raw.read()
-    spark = stored.sparkSession
-    recent = traded_since(stored.where(F.col("event_date") >= cutoff.date()), cutoff)
+    recent = traded_since(lake.raw.read_dates_from(cutoff.date()), cutoff)
+    spark = recent.sparkSession
     written |= _run_together(spark, _bucket_writes(recent, lake, serving, ParquetTable.upsert))
 
-    untimed = stored.where(F.col("event_date").isNull())
+    untimed = lake.raw.read_dates([None])
     profiles = profiles_from_candles(lake.candles[WIDEST_INTERVAL].read(), untimed, as_of)
     written |= _run_together(spark, _profile_writes(profiles, lake, serving))
-    return BatchReport(rows_read, written, top_by_volume(trade_summary(recent)).collect())
+    return BatchReport(rows_read, written, report_top_symbols(trade_summary(recent)))
 
 
 def _bucket_writes(ticks: DataFrame, lake: Lake, serving: ServingTables, put: LakeWrite) -> Writes:

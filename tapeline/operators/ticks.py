@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import epoch_ms, instant
+from tapeline.functions.clock import epoch_ms, instant, is_time
 from tapeline.functions.numbers import is_finite, is_positive
 
 
@@ -22,7 +22,7 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
 
 def timed_ticks(ticks: DataFrame) -> DataFrame:
     """Valid ticks with an event time: what candles are made of."""
-    return valid_ticks(ticks).where(F.col("event_ms").isNotNull())
+    return valid_ticks(ticks).where(is_time("event_ms"))
 
 
 def finite_ticks(ticks: DataFrame) -> DataFrame:

@@ -59,5 +59,5 @@ def symbol_profiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def trade_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols ranked by volume, with their trades and time span. The top 20 are reported."""
     ranked = profiles.rank_by_volume(profiles.trade_summary(read_ticks(spark, data_dir)))
-    report_top_symbols(profiles.top_by_volume(ranked.drop("volume_rank")).collect())
+    report_top_symbols(ranked.drop("volume_rank"))
     return ranked

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StructType, TimestampType
 
 from tapeline.functions.clock import to_date
 from tapeline.operators.merge import upsert
@@ -15,6 +15,9 @@ from tapeline.sources import files
 from tapeline.sources.specs import TableSpec
 from tapeline.workspace import cached
 
+DATE_FOLDER = "event_date="
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -25,13 +28,14 @@ class ParquetTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.spec = spec
-        added = {}
+        self.schema = StructType.fromDDL(spec.columns)
+        self._partitions = list(spec.split_by)
         if spec.dated_by:
-            added["event_date"] = "date"
+            self.schema.add("event_date", DateType())
+            self._partitions.insert(0, "event_date")
         if spec.batched:
-            added["batch_id"] = "bigint"
-        self.schema = StructType.fromDDL(", ".join([spec.columns, *map(" ".join, added.items())]))
-        self._partitions = [*spec.split_by, *added]
+            self.schema.add("batch_id", LongType())
+            self._partitions.append("batch_id")
         self._staging = f"{self.path}_staging"
 
     def exists(self) -> bool:
@@ -40,19 +44,27 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows, with the partition columns. Fails if the table is missing."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._read_folders([self.path])
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none before the first write."""
-        if self.exists():
-            return self.read()
-        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*blanks).where(F.lit(False))
+        return self._read_folders([self.path] if self.exists() else [])
+
+    def read_dates(self, dates: Iterable[date | str | None]) -> DataFrame:
+        """The rows of some dates, ``None`` being the undated ones. No other folder is listed."""
+        folders = (f"{self.path}/{DATE_FOLDER}{day or NO_DATE}" for day in dates)
+        return self._read_folders([path for path in folders if files.exists(self.spark, path)])
+
+    def read_dates_from(self, first: date) -> DataFrame:
+        """The rows of ``first`` and all later dates."""
+        stored = (path.partition(DATE_FOLDER)[2] for path in files.children(self.spark, self.path))
+        # Years after 9999, which a wrong clock can give, are written with a plus sign.
+        later = (day for day in stored if day >= first.isoformat() or day.startswith("+"))
+        return self.read_dates(day for day in later if day != NO_DATE)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those dates on which ``rows`` fall."""
-        dates = self._dated(rows).select("event_date").distinct().collect()
-        return self.read().where(_on_dates([row.event_date for row in dates]))
+        """The stored rows of the dates on which ``rows`` fall."""
+        return self.read_dates(self._rows_per_date(rows))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
@@ -71,7 +83,7 @@ class ParquetTable:
         """
         if files.exists(self.spark, f"{self.path}/batch_id={batch_id}"):
             return 0
-        return self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite", "dynamic")
+        return self._write(rows, "overwrite", "dynamic", batch_id)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys."""
@@ -90,20 +102,16 @@ class ParquetTable:
             return self._write(combine(self.read_or_empty(), updates), "overwrite", "dynamic")
 
         with cached(updates):
-            by_date = ["event_date"] if self.spec.dated_by else []
-            touched = updates.groupBy(*by_date).agg(F.count("*").alias("rows")).collect()
-            count = sum(row.rows for row in touched)
-            if count == 0:
+            touched = self._rows_per_date(updates)
+            if not touched:
                 return 0
-            stored = self.read()
-            if by_date:
-                stored = stored.where(_on_dates([row.event_date for row in touched]))
+            stored = self.read_dates(touched) if self.spec.dated_by else self.read()
             stage = files.OwnFolder(self.spark, self._staging)
             self._conformed(combine(stored, updates)).write.parquet(f"{stage.path}/rows")
         files.touch(self.spark, f"{stage.path}/_READY")
         self._publish(stage.path)
         stage.remove(first="_READY")
-        return count
+        return sum(touched.values())
 
     def _finish_interrupted_merge(self) -> None:
         for stage in files.children(self.spark, self._staging):
@@ -116,6 +124,17 @@ class ParquetTable:
         staged = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
         self._write(staged, "overwrite", "dynamic")
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            blanks = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+            return self.spark.range(0).selectExpr(*blanks).where("false")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _rows_per_date(self, rows: DataFrame) -> dict[str | None, int]:
+        day = F.col("event_date") if self.spec.dated_by else F.lit(None)
+        return dict(self._dated(rows).groupBy(day.cast("string")).count().collect())
+
     def _dated(self, rows: DataFrame) -> DataFrame:
         name = self.spec.dated_by
         if name is None:
@@ -124,10 +143,13 @@ class ParquetTable:
         return rows.withColumn("event_date", to_date(F.unix_millis(name) if is_timestamp else name))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
+        fields = (field for field in self.schema if field.name != "batch_id")
+        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields)
         return self._dated(rows).selectExpr(*casts)
 
-    def _write(self, rows: DataFrame, mode: str, partition_mode: str) -> int:
+    def _write(
+        self, rows: DataFrame, mode: str, partition_mode: str, batch_id: int | None = None
+    ) -> int:
         rows = self._conformed(rows)
         layout = [name for name in self._partitions if name != "batch_id"]
         if layout:
@@ -136,12 +158,10 @@ class ParquetTable:
         if self.spec.keys:
             rows = rows.sortWithinPartitions(*layout, *self.spec.keys)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode)
-        writer.option("partitionOverwriteMode", partition_mode)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if self.spec.batched:
+            # Added last, where the writer can see that it is constant and needs no further sort.
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
         writer.partitionBy(self._partitions).parquet(self.path)
         return written.get["rows"]
-
-
-def _on_dates(dates: Sequence[date | None]) -> Column:
-    known = F.col("event_date").isin([day for day in dates if day is not None])
-    return known | F.col("event_date").isNull() if None in dates else known

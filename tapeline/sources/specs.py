@@ -12,8 +12,8 @@ from tapeline.sources.tables import RULE_COLUMNS, SCHEMAS
 class TableSpec:
     """A table's columns, in DDL, and its natural key, by which its files are also sorted.
 
-    In Parquet it is partitioned by the columns in ``split_by``, then by ``event_date``, the UTC
-    date of the column ``dated_by``, and then, if it is ``batched``, by the ``batch_id`` of the
+    In Parquet it is partitioned by ``event_date``, the UTC date of the column ``dated_by``, then
+    by the columns in ``split_by``, and then, if it is ``batched``, by the ``batch_id`` of the
     stream that appends to it. In a database ``max_lengths`` limits its text columns, the key and
     the ``required`` columns can't be null, and ``defaults`` gives SQL for values that are left out.
     """

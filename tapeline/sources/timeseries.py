@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import epoch_ms, from_epoch_ms, to_time
+from tapeline.functions.clock import DAY, epoch_ms, from_epoch_ms, to_time
 from tapeline.functions.numbers import finite_or_null
 from tapeline.operators.points import FIELDS, MEASUREMENT, last_written
 from tapeline.operators.ticks import traded_within
@@ -79,8 +79,8 @@ class PointStore:
     def read_range(self, as_of: datetime, lookback_ms: int) -> DataFrame:
         """The points in ``[as_of - lookback_ms, as_of)``, read from those dates only."""
         end = epoch_ms(as_of)
-        first, last = from_epoch_ms(end - lookback_ms).date(), from_epoch_ms(end - 1).date()
-        on_dates = self.table.read_or_empty().where(F.col("event_date").between(first, last))
+        days = range((end - lookback_ms) // DAY, (end - 1) // DAY + 1)
+        on_dates = self.table.read_dates(from_epoch_ms(day * DAY).date() for day in days)
         return self.measurement.points(traded_within(on_dates, as_of, lookback_ms))
 
 

@@ -19,9 +19,10 @@ from tapeline.plans.places import new_table, price_log
 from tapeline.sources.jdbc import embedded_database
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import QUARANTINE, RAW_TICKS
+from tapeline.sources.tables import SCHEMAS
 from tapeline.sources.topics import FolderTopic
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import SESSION, at, make_ticks
+from tests.rows import SESSION, START_MS, at, make_ticks
 
 
 @pytest.fixture
@@ -71,6 +72,19 @@ def test_refreshes_keep_up_with_a_rebuild(spark, tmp_path, lake, serving):
     assert_built_from(ticks, at(11 * HOUR), lake, serving)
 
 
+def test_clocks_in_the_wrong_unit_stop_no_run(spark, tmp_path, lake, serving):
+    clocks = [START_MS // 1000, START_MS, START_MS * 1000, START_MS * 10**6, -(2**63)]
+    rows = [(seq, "A", 1.0, 1.0, ms, at(0)) for seq, ms in enumerate(clocks)]
+    ticks = spark.createDataFrame(rows, SCHEMAS["ticks"])
+    log = FolderTopic(spark, str(tmp_path / "log"))
+    log.append_batch(tick_messages(ticks), 0)
+    run_batch(log, lake, serving, "batch", at(HOUR))
+    assert run_batch(log, lake, serving, "micro", at(HOUR)).rows_written["candles"] == 4
+    assert lake.raw.read().count() == 5
+    assert serving.candles.read().count() == 6
+    assert serving.profiles.read().first().volume_total == 5
+
+
 def test_an_interrupted_refresh_can_be_run_again(spark, awkward_dir, lake, serving, monkeypatch):
     def fail(*_):
         raise ConnectionError("lost the file system")

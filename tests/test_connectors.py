@@ -138,15 +138,14 @@ def test_an_alert_message_holds_the_non_null_fields(spark):
     }
 
 
-def test_the_serving_queries_run_on_the_point_store(spark, tmp_path, capsys):
+def test_the_serving_queries_run_on_the_point_store(spark, tmp_path):
     ticks = make_ticks(spark, [*SESSION, ("AAAUSDT", 1.0, 1.0, -DAY)])
     store = PointStore(spark, str(tmp_path), MARKET_DATA)
     store.append_batch(finite_ticks(ticks).where("seq > 4"), 0)
     store.append_batch(finite_ticks(ticks).where("seq <= 4"), 1)
     points = store.read_range(at(2 * HOUR), 2 * HOUR)
     assert_same_rows(market_summary(points, at(2 * HOUR)), market_summary(ticks, at(2 * HOUR)))
-    points.explain("formatted")
-    assert "2024-01-01" in capsys.readouterr().out.split("PartitionFilters:")[1].splitlines()[0]
+    assert {path.split("/")[-3] for path in points.inputFiles()} == {"event_date=2024-01-01"}
 
 
 def test_points_are_posted_as_line_protocol(spark, tmp_path):

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapeline.functions.clock import DAY
@@ -79,6 +80,18 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path, frame, dated_by):
     assert not list(Path(table.path).rglob("batch_id=2"))
 
 
+@pytest.mark.parametrize("batched", [True, False])
+def test_files_are_sorted_by_key(spark, tmp_path, frame, batched):
+    table = ParquetTable(spark, tmp_path / "notes", replace(DATED, batched=batched))
+    rows = [(name, ms, "") for ms in (3, 1, 2) for name in "bca"]
+    if batched:
+        table.append_batch(frame(rows), 0)
+    else:
+        table.upsert(frame(rows))
+    (file,) = Path(table.path).rglob("*.parquet")
+    assert [tuple(row.values()) for row in pq.ParquetFile(file).read().to_pylist()] == sorted(rows)
+
+
 def test_a_missing_table_is_an_error_unless_that_is_expected(spark, tmp_path):
     table = ParquetTable(spark, tmp_path / "absent", DATED)
     assert table.read_or_empty().collect() == []
