@@ -94,7 +94,7 @@ def alert(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
     def load_rules() -> DataFrame:
         database = configured_database(spark)
-        return database.read(args.rules) if database else spark.read.parquet(args.rules)
+        return database.read(args.rules, "id") if database else spark.read.parquet(args.rules)
 
     topic = open_topic(spark, args.out)
     return alerts.start_alerts(_records(spark, args), load_rules, topic, _run(args))

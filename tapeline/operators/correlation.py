@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -203,7 +204,7 @@ def _leading_factor(entries: DataFrame, max_gram_hours: int) -> tuple[DataFrame,
     if not hours:
         return spark.createDataFrame([], "hour long, weight double"), 1.0
 
-    positions = spark.createDataFrame(pd.DataFrame({"hour": hours, "position": range(len(hours))}))
+    positions = spark.createDataFrame(pa.table({"hour": hours, "position": range(len(hours))}))
     previous = F.lag("position", 1, -1).over(Window.partitionBy("symbol").orderBy("position"))
 
     def zeros(count: Column) -> Column:
@@ -225,4 +226,4 @@ def _leading_factor(entries: DataFrame, max_gram_hours: int) -> tuple[DataFrame,
     else:
         decomposition = matrix.computeSVD(1)
         weights, strength = decomposition.V.toArray()[:, 0], float(decomposition.s[0])
-    return spark.createDataFrame(pd.DataFrame({"hour": hours, "weight": weights})), strength
+    return spark.createDataFrame(pa.table({"hour": hours, "weight": weights})), strength

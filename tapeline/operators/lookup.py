@@ -11,8 +11,9 @@ from tapeline.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tapeline.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
-SALTS_SETTING = "spark.tapeline.joinSalts"
-SALTS = 16
+# Copies of a salted table may fill this share of the broadcast limit in each shuffle partition.
+COPIES_SHARE = 0.25
+MIN_SALTS = 2
 FIELD_BYTES = 8
 
 
@@ -20,16 +21,19 @@ class Lookup:
     """A table of flat rows that is computed and measured once, and then joined on ``keys``.
 
     If it fits the broadcast limit, the other side is not shuffled at all. Beyond the limit the
-    join is salted, so that the rows of a hot key are shared among several tasks.
+    join is salted: the table is copied as often as the cluster has room for, and the rows of a
+    key are dealt out among the copies. Adaptive execution splits whatever skew is left.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         conf = table.sparkSession.conf
         self.table = materialize(table)
         self.keys = list(keys)
-        self.salts = int(conf.get(SALTS_SETTING, str(SALTS)))
+        size = _size_in_bytes(self.table)
         limit = int(conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-        self.is_broadcast = _size_in_bytes(self.table) <= limit
+        room = COPIES_SHARE * limit * int(conf.get("spark.sql.shuffle.partitions"))
+        self.is_broadcast = size <= limit
+        self.salts = 1 if self.is_broadcast else max(MIN_SALTS, int(room / size))
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join. ``spread_by`` is a column that varies within a key."""

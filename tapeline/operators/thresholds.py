@@ -19,6 +19,7 @@ from tapeline.operators.rules import KINDS, rule_sign
 from tapeline.operators.slices import Total, with_running_totals
 from tapeline.workspace import materialize
 
+# What a rule watches: one measure of one symbol.
 MEASURED = ["symbol", "alert_type"]
 
 # Bands are about 0.1% wide for prices and 13% wide for volumes, which spread much further.
@@ -131,8 +132,9 @@ def firing_totals(
     inwards = [-F.col("sign") * F.coalesce("reading", "target_value"), F.col("reading").isNull()]
     running = {name: total._replace(value=name) for name, total in totals.items()}
     swept = with_running_totals(entries, sweep, inwards, **running)
-    at_targets = swept.select(*sweep, "target_value", *totals)
-    return reached.join(at_targets, [*sweep, "target_value"]).select(*rules.columns, *by, *totals)
+    target = [*sweep, "target_value"]
+    at_targets = swept.where(F.col("reading").isNull()).select(*target, *totals)
+    return reached.join(at_targets, target).select(*rules.columns, *by, *totals)
 
 
 def crossings(moves: DataFrame, rules: DataFrame) -> DataFrame:

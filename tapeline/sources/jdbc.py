@@ -23,7 +23,7 @@ SQL_TYPES = {
     "boolean": "BOOLEAN",
     "timestamp": "TIMESTAMP",
 }
-WRITE_OPTIONS = {"batchsize": "10000", "numPartitions": "8"}
+DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
 
 
 @dataclass(frozen=True)
@@ -34,20 +34,23 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, table: str) -> DataFrame:
-        """A whole table as it stands when the result is computed."""
-        return self.spark.read.jdbc(self.url, _quoted(table), properties=dict(self.options))
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A whole table, read in parallel by ranges of the number or time ``split_by``."""
+        options = {**DEFAULT_OPTIONS, **self.options}
+        if split_by is not None:
+            column = _quoted(split_by)
+            low, high = self._aggregate(table, f"MIN({column})", f"MAX({column})")
+            if low is not None:
+                options.update(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        return self.spark.read.jdbc(self.url, _quoted(table), properties=options)
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert rows from the executors, over a limited number of connections."""
-        rows.write.jdbc(self.url, _quoted(table), "append", {**WRITE_OPTIONS, **self.options})
+        rows.write.jdbc(self.url, _quoted(table), "append", {**DEFAULT_OPTIONS, **self.options})
 
     def count(self, table: str) -> int:
         """The number of rows in a table, as counted by the database."""
-        with self._connection() as connection, closing(connection.createStatement()) as cursor:
-            result = cursor.executeQuery(f"SELECT COUNT(*) FROM {_quoted(table)}")
-            result.next()
-            return result.getLong(1)
+        return int(self._aggregate(table, "COUNT(*)")[0])
 
     def execute(self, statement: str) -> None:
         """Run one statement in a transaction of its own."""
@@ -62,6 +65,12 @@ class Database:
             with closing(found):
                 return found.next()
 
+    def _aggregate(self, table: str, *aggregates: str) -> list[str | None]:
+        with self._connection() as connection, closing(connection.createStatement()) as cursor:
+            result = cursor.executeQuery(f"SELECT {', '.join(aggregates)} FROM {_quoted(table)}")
+            result.next()
+            return [result.getString(position + 1) for position in range(len(aggregates))]
+
     @contextmanager
     def _connection(self) -> Iterator:
         jvm = self.spark._jvm
@@ -95,7 +104,8 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """All rows, each with the ``created_at`` of the load that first brought its key."""
-        return self.database.read(self.spec.name).drop(*self._lengths.values())
+        rows = self.database.read(self.spec.name, split_by=self.spec.dated_by)
+        return rows.drop(*self._lengths.values())
 
     def append(self, rows: DataFrame) -> int:
         """Insert all rows, or none if the table already holds one of their keys."""

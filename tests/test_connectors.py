@@ -80,7 +80,7 @@ def test_rules_can_come_from_a_database(spark, database):
     lengths = {"symbol": 20, "alert_type": 20, "condition": 10}
     table = JdbcTable(database, TableSpec("user_alerts", columns, ("id",), max_lengths=lengths))
     table.append(spark.createDataFrame([(9, "AAAUSDT", "PRICE", "DOWN", 90.0, True)], columns))
-    fired = match_alerts(make_ticks(spark), as_rules(database.read("user_alerts")))
+    fired = match_alerts(make_ticks(spark), as_rules(database.read("user_alerts", "id")))
     assert values(fired, "alert_id", "seq") == [(9, 3)]
 
 

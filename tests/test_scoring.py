@@ -1,5 +1,6 @@
 """The volume heuristic, and scoring with a caller's own code."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,6 +11,8 @@ from tapeline.operators.scoring import (
     score_with,
     unknown_trend,
 )
+from tapeline.sources.tables import read_table
+from tests.compare import assert_same_rows
 from tests.rows import make_ticks, values
 
 RESULT = ("seq", "predicted_price", "trend", "confidence_score")
@@ -28,6 +31,24 @@ def test_volume_heuristic(spark):
     ]
 
 
+def test_the_heuristic_in_python_agrees_with_the_native_one(spark, awkward_dir):
+    def heuristic(price, volume):
+        if not (np.isfinite(price) & np.isfinite(volume)).all():
+            raise ValueError("not a usable tick")
+        predicted = price * (1 + volume / 10000)
+        rises = [predicted > price * 1.0001, predicted > price]
+        fields = {
+            "predicted_price": (predicted * (1 + 1e-12)).round(4),
+            "trend": np.select(rises, ["STRONG UP", "UP"], "DOWN"),
+            "confidence_score": (0.5 + volume * 0.00001).clip(upper=0.99),
+        }
+        return pd.DataFrame(fields)
+
+    ticks = read_table(spark, awkward_dir, "ticks")
+    scorer = python_scorer(heuristic, ["price", "volume"], PREDICTION_SCHEMA, unknown_trend)
+    assert_same_rows(score_with(ticks, scorer), score_with(ticks, VOLUME_HEURISTIC))
+
+
 def test_only_the_rows_that_python_code_fails_on_get_the_fallback(spark):
     def reciprocal(price):
         inverted = [1 / float(value) for value in price]

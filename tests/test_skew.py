@@ -73,3 +73,18 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, how):
     assert small.is_broadcast and not large.is_broadcast
     expected = values(rows.join(table, "key", how))
     assert values(small.join(rows, "id", how)) == values(large.join(rows, "id", how)) == expected
+
+
+def test_a_hot_key_is_spread_further_on_a_larger_cluster(spark, configure):
+    configure(
+        {
+            "spark.tapeline.broadcastBytes": 1500,
+            "spark.sql.shuffle.partitions": 64,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
+    lookup = Lookup(spark.range(100).toDF("key"), ["key"])
+    joined = lookup.join(spark.range(3000).withColumn("key", F.lit(0) * F.col("id")), "id")
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000
+    assert max(sizes) < 3000 / 4
