@@ -57,6 +57,21 @@ def test_candles_do_not_depend_on_partitioning(spark, market_dir):
     assert_same_rows(candles.market_stats(ticks.repartition(7)), candles.market_stats(ticks))
 
 
+def test_every_resolution_accounts_for_the_same_trades(spark, market_dir):
+    rollups = candles.candle_rollups(read_table(spark, market_dir, "ticks"))
+    sound = "open BETWEEN low AND high AND close BETWEEN low AND high"
+    totals = rollups.groupBy("symbol", "interval").agg(
+        F.bool_and(F.expr(sound)).alias("sound"),
+        F.sum("trade_count"),
+        F.min_by("open", "open_time"),
+        F.max_by("close", "open_time"),
+        F.max("high"),
+        F.min("low"),
+    )
+    agreeing = totals.groupBy(totals.drop("interval").columns).count()
+    assert set(values(agreeing, "sound", "count")) == {(True, len(candles.CHART_INTERVALS))}
+
+
 def test_empty_hours_repeat_the_last_close(spark):
     ticks = make_ticks(spark, [("A", 1.0, None, HOUR), ("A", 2.0, 5.0, 3 * HOUR)])
     filled = candles.gap_filled_candles(ticks, at(0), at(5 * HOUR))
