@@ -94,7 +94,10 @@ def alert(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
     def load_rules() -> DataFrame:
         database = configured_database(spark)
-        return database.read(args.rules, "id") if database else spark.read.parquet(args.rules)
+        if database is None:
+            return spark.read.parquet(args.rules)
+        key = "id" if "id" in database.read(args.rules).columns else "alert_id"
+        return database.read(args.rules, split_by=key)
 
     topic = open_topic(spark, args.out)
     return alerts.start_alerts(_records(spark, args), load_rules, topic, _run(args))

@@ -36,6 +36,7 @@ def append_new(table: ParquetTable, rows: DataFrame) -> int:
     No stored file is rewritten, and after an interruption the same call adds just what is missing.
     Only the stored rows with the dates and arrival times of ``rows`` are compared.
     """
+    table.finish_interrupted_write()
     if not table.exists():
         return table.append(rows)
     with cached(rows):

@@ -1,7 +1,8 @@
 """Forecasts that are fitted on the ticks before a cutoff and tested on those after it.
 
 Each function saves its fitted pipeline at ``model_path``, predicts with the pipeline as loaded
-from there, and reports its test score beside that of a baseline.
+from there, and reports its test score beside that of a baseline. The path must be new: a saved
+model may be in use, so it is never replaced.
 """
 
 from __future__ import annotations

@@ -12,14 +12,10 @@ from tapeline.functions.numbers import clamp, round_to
 from tapeline.operators.indicators import intraday_returns, minute_closes
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.prices import PRICE_DECIMALS
-from tapeline.sources.parquet import ParquetTable
-from tapeline.sources.specs import TableSpec
 
 MIN_PAIRS = 20
 MAX_LOG_MOVE = 0.1
-PRICE_LINES = TableSpec(
-    "price_lines", "symbol string, pair_count bigint, intercept double, slope double", ("symbol",)
-)
+LINE_SCHEMA = "symbol string, pair_count bigint, intercept double, slope double"
 
 
 def fit_successive(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -53,21 +49,22 @@ class PriceLines:
     @classmethod
     def fit(cls, ticks: DataFrame) -> PriceLines:
         """Fit the lines to the minute closes of ``ticks``."""
-        return cls(fit_successive(minute_closes(ticks), ["symbol"], "close").where("varies"))
+        lines = fit_successive(minute_closes(ticks), ["symbol"], "close")
+        return cls(lines.where("varies").drop("varies"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceLines:
         """The lines saved at ``path``."""
-        return cls(ParquetTable(spark, path, PRICE_LINES).read())
+        return cls(spark.read.schema(LINE_SCHEMA).parquet(path))
 
-    def save(self, path: str) -> int:
-        """Save the lines as a Parquet table, and return their number."""
-        return ParquetTable(self.lines.sparkSession, path, PRICE_LINES).overwrite(self.lines)
+    def save(self, path: str) -> None:
+        """Save the lines as Parquet. The path must be new, since a saved model may be in use."""
+        self.lines.write.parquet(path)
 
     def predict(self, ticks: DataFrame, decimals: int = PRICE_DECIMALS) -> DataFrame:
         """Add ``has_model`` and ``predicted_price``, which is the price itself without a line.
 
-        The lines are read at this call, so a stream keeps them even if they are saved anew.
+        The lines are read once, at this call, also if ``ticks`` is a stream.
         """
         on_line = F.col("intercept") + F.col("slope") * F.col("price")
         return (

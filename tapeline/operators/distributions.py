@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import HOUR, MINUTE, floor_to, to_date, to_time
+from tapeline.functions.clock import HOUR, MINUTE, floor_to, is_time, to_date, to_time
 from tapeline.functions.numbers import is_positive
 from tapeline.operators.ticks import positive_ticks, timed_ticks, valid_ticks
 
@@ -44,7 +44,7 @@ def ingest_lag(ticks: DataFrame, late_after_ms: int = 10 * MINUTE) -> DataFrame:
     """Per hour of arrival, approximate percentiles of the delay since the trade took place."""
     arrival = F.unix_millis("received_at")
     return (
-        ticks.where(F.col("event_ms").isNotNull())
+        ticks.where(is_time("event_ms"))
         .withColumn("lag", arrival - F.col("event_ms"))
         .groupBy(to_time(floor_to(arrival, HOUR)).alias("hour_start"))
         .agg(

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import instant, to_time
+from tapeline.functions.clock import instant, is_time, to_time
 from tapeline.functions.numbers import pct_change_or_zero, round_to
 from tapeline.operators.merge import upsert_with_outcome
 from tapeline.operators.ranking import with_rank
@@ -18,6 +18,10 @@ from tapeline.workspace import materialize
 REPORTED_SYMBOLS = 20
 
 
+def _usable(ticks: DataFrame) -> DataFrame:
+    return valid_ticks(ticks).withColumn("event_ms", F.when(is_time("event_ms"), F.col("event_ms")))
+
+
 def as_profiles(totals: DataFrame, as_of: datetime) -> DataFrame:
     """Shape each symbol's ``close`` and ``volume`` as a profile that has no predecessor."""
     return totals.select(
@@ -31,7 +35,7 @@ def as_profiles(totals: DataFrame, as_of: datetime) -> DataFrame:
 
 def symbol_profiles(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """Each symbol's last price and total volume. A tick without a time counts as the earliest."""
-    return as_profiles(summarize(valid_ticks(ticks), "symbol"), as_of)
+    return as_profiles(summarize(_usable(ticks), "symbol"), as_of)
 
 
 def profiles_from_candles(
@@ -62,7 +66,7 @@ def update_profiles(stored: DataFrame, profiles: DataFrame) -> DataFrame:
 def trade_summary(ticks: DataFrame) -> DataFrame:
     """Each symbol's number of trades, mean price, volume and time span."""
     return (
-        valid_ticks(ticks)
+        _usable(ticks)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("total_trades"),

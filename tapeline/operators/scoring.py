@@ -39,18 +39,23 @@ def python_scorer(
     """A scorer from a Python function that takes a pandas Series per input and returns a frame.
 
     It runs on Arrow batches. A batch on which it raises is halved until the rows at fault stand
-    alone, so those get the fallback and all the others their score.
+    alone, so those get the fallback and all the others their score. A fault that no row can be
+    to blame for, such as a missing module or a result of the wrong shape, fails the job.
     """
     names = StructType.fromDDL(schema).fieldNames()
 
     def attempt(columns: list[pd.Series]) -> list[pd.DataFrame]:
         index = columns[0].index
         try:
-            return [function(*columns)[names].set_axis(index).assign(succeeded=True)]
+            result = function(*columns)
+        except (ImportError, NameError, MemoryError):
+            raise
         except Exception:
-            if len(index) <= 1:
-                return []
-        middle = len(index) // 2
+            return attempt_halves(columns) if len(index) > 1 else []
+        return [result[names].set_axis(index).assign(succeeded=True)]
+
+    def attempt_halves(columns: list[pd.Series]) -> list[pd.DataFrame]:
+        middle = len(columns[0]) // 2
         halves = (slice(None, middle), slice(middle, None))
         return [part for half in halves for part in attempt([c.iloc[half] for c in columns])]
 

@@ -8,10 +8,12 @@ from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType, TimestampType
 
+from tapeline.functions.numbers import is_finite
+from tapeline.operators.quality import row_violations
 from tapeline.sources.specs import TableSpec
 from tapeline.workspace import cached
 
@@ -23,6 +25,8 @@ SQL_TYPES = {
     "boolean": "BOOLEAN",
     "timestamp": "TIMESTAMP",
 }
+# The first and last second of the years 1 to 9999, which is the range of an SQL timestamp.
+SQL_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
 
 
@@ -95,8 +99,8 @@ class JdbcTable:
         self.database = database
         self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
-        measured = spec.max_lengths if database.url.startswith("jdbc:derby:") else ()
-        self._lengths = {name: f"{name}_length" for name in measured}
+        self._is_derby = database.url.startswith("jdbc:derby:")
+        self._lengths = {name: f"{name}_length" for name in spec.max_lengths if self._is_derby}
         self._columns = [*self.schema.names, *self._lengths.values()]
         self._key = [*spec.keys, *(self._lengths[k] for k in spec.keys if k in self._lengths)]
         if not database.has_table(spec.name):
@@ -107,6 +111,20 @@ class JdbcTable:
         rows = self.database.read(self.spec.name, split_by=self.spec.dated_by)
         return rows.drop(*self._lengths.values())
 
+    def violations(self) -> Column:
+        """The labels of all that would make the database reject a row on its own."""
+        storable = {
+            column.name: F.unix_seconds(column.name).between(*SQL_EPOCH_SECONDS)
+            for column in self.schema
+            if column.dataType == TimestampType()
+        }
+        if self._is_derby:
+            doubles = (column.name for column in self.schema if column.dataType == DoubleType())
+            storable.update({name: is_finite(name) for name in doubles})
+        beyond = (F.when(~fits, f"out_of_range_{name}") for name, fits in storable.items())
+        required = (*self.spec.keys, *self.spec.required)
+        return row_violations(required, self.spec.max_lengths, *beyond)
+
     def append(self, rows: DataFrame) -> int:
         """Insert all rows, or none if the table already holds one of their keys."""
         return self._load(rows, self._insert_statement)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ DATE_FOLDER = "event_date="
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# A write adds files, or replaces the partitions that it has rows for, or replaces all of them.
+Mode = Literal["append", "dynamic", "static"]
 
 
 class ParquetTable:
@@ -67,13 +70,16 @@ class ParquetTable:
         return self.read_dates(self._rows_per_date(rows))
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table."""
-        self._finish_interrupted_merge()
-        return self._write(rows, "overwrite", "static")
+        """Make ``rows`` the whole table. The old rows stay until the new ones are safely staged."""
+        self.finish_interrupted_write()
+        if not self.exists():
+            return self._write(rows, "append")
+        return self._replace(rows, "static")
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` without looking at their keys."""
-        return self._write(rows, "append", "static")
+        self.finish_interrupted_write()
+        return self._write(rows, "append")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a stream's batch to a ``batched`` table. A replayed batch adds nothing.
@@ -83,7 +89,7 @@ class ParquetTable:
         """
         if files.exists(self.spark, f"{self.path}/batch_id={batch_id}"):
             return 0
-        return self._write(rows, "overwrite", "dynamic", batch_id)
+        return self._write(rows, "dynamic", batch_id)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys."""
@@ -92,37 +98,41 @@ class ParquetTable:
     def merge(self, updates: DataFrame, combine: Combine) -> int:
         """Rewrite the dates that ``updates`` touch as ``combine(stored rows, updates)``.
 
-        Other dates are neither read nor written. Replacing a partition is not atomic, so the new
-        content is staged beside the table first, and the next write finishes the job if this one
-        is cut short.
+        Other dates are neither read nor written.
         """
-        self._finish_interrupted_merge()
+        self.finish_interrupted_write()
         updates = self._dated(updates)
         if not self.exists():
-            return self._write(combine(self.read_or_empty(), updates), "overwrite", "dynamic")
+            return self._write(combine(self.read_or_empty(), updates), "dynamic")
 
         with cached(updates):
             touched = self._rows_per_date(updates)
             if not touched:
                 return 0
             stored = self.read_dates(touched) if self.spec.dated_by else self.read()
-            stage = files.OwnFolder(self.spark, self._staging)
-            self._conformed(combine(stored, updates)).write.parquet(f"{stage.path}/rows")
-        files.touch(self.spark, f"{stage.path}/_READY")
-        self._publish(stage.path)
-        stage.remove(first="_READY")
+            self._replace(combine(stored, updates), "dynamic")
         return sum(touched.values())
 
-    def _finish_interrupted_merge(self) -> None:
+    def finish_interrupted_write(self) -> None:
+        """Publish what an earlier write had staged but not put in place."""
         for stage in files.children(self.spark, self._staging):
             ready, done = (files.exists(self.spark, f"{stage}/{m}") for m in ("_READY", "_DONE"))
             if ready and not done:
                 self._publish(stage)
                 files.touch(self.spark, f"{stage}/_DONE")
 
-    def _publish(self, stage: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
-        self._write(staged, "overwrite", "dynamic")
+    def _replace(self, rows: DataFrame, mode: Mode) -> int:
+        """Replacing files is not atomic, so the new content is staged beside the table first."""
+        stage = files.OwnFolder(self.spark, self._staging)
+        self._conformed(rows).write.parquet(f"{stage.path}/{mode}")
+        files.touch(self.spark, f"{stage.path}/_READY")
+        written = self._publish(stage.path)
+        stage.remove(first="_READY")
+        return written
+
+    def _publish(self, stage: str) -> int:
+        mode = "static" if files.exists(self.spark, f"{stage}/static") else "dynamic"
+        return self._write(self.spark.read.schema(self.schema).parquet(f"{stage}/{mode}"), mode)
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -147,9 +157,7 @@ class ParquetTable:
         casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields)
         return self._dated(rows).selectExpr(*casts)
 
-    def _write(
-        self, rows: DataFrame, mode: str, partition_mode: str, batch_id: int | None = None
-    ) -> int:
+    def _write(self, rows: DataFrame, mode: Mode, batch_id: int | None = None) -> int:
         rows = self._conformed(rows)
         layout = [name for name in self._partitions if name != "batch_id"]
         if layout:
@@ -162,6 +170,8 @@ class ParquetTable:
         if self.spec.batched:
             # Added last, where the writer can see that it is constant and needs no further sort.
             rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
+        writer = rows.write.mode("append")
+        if mode != "append":
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self._partitions).parquet(self.path)
         return written.get["rows"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.sources import files
+
 FILES_PER_BATCH_SETTING = "spark.tapeline.filesPerBatch"
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -74,6 +76,7 @@ def stream_files(
     elif not in_arrival_order:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    # A file stream insists on a folder unless its path is a pattern.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if files.is_file(spark, path):
+        # A file stream insists on a folder unless its path is a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)

@@ -21,6 +21,8 @@ from tapeline.sources.specs import TableSpec
 
 LINES_PER_REQUEST = 5000
 REQUEST_TIMEOUT_SECONDS = 60
+# InfluxDB counts nanoseconds in 64 bits, which reaches to the year 2262.
+INFLUX_MAX_MS = 2**63 // 10**6
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ class InfluxSink:
     send: Callable = urlopen
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
-        """Post a batch's points. A refused request fails the batch."""
+        """Post the points whose time the database can hold. A refused request fails the batch."""
         query = urlencode({"org": self.org, "bucket": self.bucket, "precision": "ms"})
         address = f"{self.url.rstrip('/')}/api/v2/write?{query}"
         headers = {"Authorization": f"Token {self.token}", "Content-Type": "text/plain"}
@@ -132,5 +134,6 @@ class InfluxSink:
                     send(request, timeout=REQUEST_TIMEOUT_SECONDS).close()
                 yield pa.record_batch({"posted": [len(batch)]})
 
-        lines = self.measurement.points(rows).select(protocol_line(self.measurement).alias("line"))
+        points = self.measurement.points(rows).where(F.abs("event_ms") < INFLUX_MAX_MS)
+        lines = points.select(protocol_line(self.measurement).alias("line"))
         return lines.mapInArrow(post, "posted long").agg(F.sum("posted")).first()[0] or 0

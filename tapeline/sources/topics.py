@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import epoch_ms
+from tapeline.operators.merge import latest_by_key
 from tapeline.operators.ticks import received_between
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import MESSAGES
@@ -22,6 +23,8 @@ from tapeline.sources.tables import SCHEMAS, stream_files
 from tapeline.workspace import cached
 
 MAX_PARTITIONS = 2**16
+# Record numbers made from log positions start here, clear of those that a producer gives.
+FIRST_POSITION_SEQ = 2**62
 
 
 @dataclass(frozen=True)
@@ -66,16 +69,17 @@ class KafkaTopic:
                 "startingTimestamp": str(epoch_ms(since)),
                 "startingOffsetsByTimestampStrategy": "latest",
             }
-        return self._with(subscribe=self.name, failOnDataLoss="false", **start)
+        return self._subscription(failOnDataLoss="false", **start)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The records that arrived in ``[since, until)``. Earlier ones are not even fetched."""
+        """The records that arrived in ``[since, until)``, each once. No earlier one is fetched."""
         rows = self.spark.read.format("kafka").options(**self.read_options(since)).load()
-        return received_between(from_kafka_rows(rows), since, until)
+        records = received_between(from_kafka_rows(rows), since, until)
+        return latest_by_key(records, ["seq"], ["received_at"])
 
     def stream(self) -> DataFrame:
         """The records from now on, or from where the job's checkpoint left off."""
-        options = self._with(subscribe=self.name, startingOffsets="latest")
+        options = self._subscription(startingOffsets="latest")
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
     def append_batch(self, messages: DataFrame, batch_id: int) -> int:
@@ -84,6 +88,9 @@ class KafkaTopic:
             rows.write.format("kafka").options(**self._with(topic=self.name)).save()
             return rows.count()
 
+    def _subscription(self, **defaults: str) -> dict[str, str]:
+        return self._with(subscribe=self.name, includeHeaders="true", **defaults)
+
     def _with(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
@@ -92,9 +99,15 @@ Topic = FolderTopic | KafkaTopic
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """The connector's rows as records. ``seq`` is unique and follows each partition's order."""
+    """The connector's rows as records.
+
+    ``seq`` comes from the header of that name, so that it keeps the order of capture and is the
+    same in a repeated message. Without the header it is made from the position in the log.
+    """
+    header = F.get(F.filter("headers", lambda entry: entry["key"] == "seq"), 0)["value"]
+    position = FIRST_POSITION_SEQ + F.col("offset") * MAX_PARTITIONS + F.col("partition")
     return rows.select(
-        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq"),
+        F.coalesce(header.cast("string").try_cast("long"), position).alias("seq"),
         F.col("partition").cast("long").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("received_at"),

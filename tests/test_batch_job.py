@@ -74,7 +74,7 @@ def test_refreshes_keep_up_with_a_rebuild(spark, tmp_path, lake, serving):
 
 def test_clocks_in_the_wrong_unit_stop_no_run(spark, tmp_path, lake, serving):
     clocks = [START_MS // 1000, START_MS, START_MS * 1000, START_MS * 10**6, -(2**63)]
-    rows = [(seq, "A", 1.0, 1.0, ms, at(0)) for seq, ms in enumerate(clocks)]
+    rows = [(seq, "A", float(seq), 1.0, ms, at(0)) for seq, ms in enumerate(clocks)]
     ticks = spark.createDataFrame(rows, SCHEMAS["ticks"])
     log = FolderTopic(spark, str(tmp_path / "log"))
     log.append_batch(tick_messages(ticks), 0)
@@ -83,6 +83,7 @@ def test_clocks_in_the_wrong_unit_stop_no_run(spark, tmp_path, lake, serving):
     assert lake.raw.read().count() == 5
     assert serving.candles.read().count() == 6
     assert serving.profiles.read().first().volume_total == 5
+    assert_holds(serving.profiles, symbol_profiles(ticks, at(HOUR)))
 
 
 def test_an_interrupted_refresh_can_be_run_again(spark, awkward_dir, lake, serving, monkeypatch):

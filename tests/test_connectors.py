@@ -72,6 +72,19 @@ def test_rows_that_do_not_fit_are_set_aside_once(spark, database, tmp_path, repo
     assert reports("market_stats load") == [{"written": 1, "refused": 1}] * 2
 
 
+def test_values_beyond_the_databases_range_are_set_aside(spark, database, tmp_path):
+    rows = hourly_stats(spark, {"A": 1.0, "FAR": 1.0, "NAN": float("nan")})
+    start = F.expr("if(symbol = 'FAR', timestamp_seconds(1e12), window_start)")
+    table = ScreenedTable(database, STATS, str(tmp_path))
+    assert table.upsert(rows.withColumn("window_start", start)) == 1
+    assert values(table.refused.read(), "symbol") == [("FAR",), ("NAN",)]
+
+
+def test_a_stream_from_a_missing_folder_fails(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        FolderTopic(spark, str(tmp_path / "mistyped")).stream()
+
+
 def test_rules_can_come_from_a_database(spark, database):
     columns = (
         "id int, symbol string, alert_type string, condition string, target_value double, "
@@ -93,16 +106,15 @@ def test_a_database_comes_from_session_settings_and_hides_them(spark, configure)
 
 
 def test_ticks_survive_the_trip_through_kafka_rows(spark):
-    ticks = make_ticks(spark)
-    delivered = to_kafka_rows(tick_messages(ticks)).select(
-        "value",
-        F.lit(2).alias("partition"),
-        F.col("headers")[0]["value"].cast("string").cast("long").alias("offset"),
-        F.lit(at(0)).alias("timestamp"),
+    ticks = make_ticks(spark).withColumn("received_at", F.lit(at(0)))
+    delivered = to_kafka_rows(tick_messages(ticks)).withColumns(
+        {"partition": F.lit(2), "offset": F.crc32("value"), "timestamp": F.lit(at(0))}
     )
-    fields = ("symbol", "price", "volume", "event_ms")
-    parsed = parse_ticks(from_kafka_rows(delivered))
-    assert parsed.orderBy("seq").select(*fields).collect() == ticks.select(*fields).collect()
+    assert_same_rows(parse_ticks(from_kafka_rows(delivered)), ticks)
+
+    from_elsewhere = from_kafka_rows(delivered.withColumn("headers", F.slice("headers", 1, 0)))
+    numbers = [seq for _, seq in values(from_elsewhere, "log_offset", "seq")]
+    assert numbers == sorted(set(numbers))
 
 
 def test_topic_addresses(spark):
@@ -111,6 +123,7 @@ def test_topic_addresses(spark):
     assert topic.read_options() == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "prices",
+        "includeHeaders": "true",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "minPartitions": "64",
@@ -156,7 +169,8 @@ def test_points_are_posted_as_line_protocol(spark, tmp_path):
 
     trades = [("A", 1.0, 1.0, 0), ("A", 2.0, 3.0, 0), ("B ,=", 1e-5, None, 1), ("", 4.0, 1.0, 2)]
     sink = InfluxSink("http://store/", "my org", "prices", "made-up", send=keep_request)
-    assert sink.append_batch(make_ticks(spark, trades), 0) == 3
+    in_microseconds = make_ticks(spark).withColumn("event_ms", F.col("event_ms") * 1000)
+    assert sink.append_batch(make_ticks(spark, trades).union(in_microseconds), 0) == 3
     urls, tokens, bodies = zip(*(json.loads(file.read_text()) for file in tmp_path.iterdir()))
     assert set(urls) == {"http://store/api/v2/write?org=my+org&bucket=prices&precision=ms"}
     assert set(tokens) == {"Token made-up"}

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY
 from tapeline.sources.parquet import ParquetTable
@@ -66,6 +67,12 @@ def test_a_merge_that_dies_while_replacing_files_loses_nothing(table, frame, mon
     assert stored(table) == [("a", 0, "newest"), *MERGED[1:]]
 
 
+def test_a_failed_overwrite_keeps_the_old_rows(table, frame):
+    with pytest.raises(Exception, match="source is down"):
+        table.overwrite(frame(SECOND).withColumn("text", F.raise_error("source is down")))
+    assert stored(table) == sorted(FIRST)
+
+
 def test_overwriting_drops_the_other_dates(table, frame):
     table.overwrite(frame(SECOND))
     assert stored(table) == SECOND

@@ -76,3 +76,9 @@ def test_without_a_fallback_failed_rows_get_typed_nulls(spark, limit, scored_row
     assert values(scored, "seq", "twice") == [
         (seq, 2 * seq if seq <= scored_rows else None) for seq in range(1, 14)
     ]
+
+
+def test_a_result_of_the_wrong_shape_fails_the_job(spark):
+    scorer = python_scorer(lambda price: pd.DataFrame({"Worth": price}), ["price"], "worth double")
+    with pytest.raises(Exception, match="worth"):
+        score_with(make_ticks(spark), scorer).collect()
