@@ -15,12 +15,11 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
     A value of the wrong type nulls only its own field. On its own, ``from_json`` would ignore
     text after the object and give the same result for ``{}`` as for garbage. Nesting the text
-    before a closing marker settles both in the same parse.
+    in alternating brackets, which stray characters put out of step, settles both in one parse.
     """
-    nested = F.concat(F.lit('{"object":'), as_column(text), F.lit(',"complete":true}'))
-    schema = f"object struct<{fields}>, complete boolean"
-    parsed = F.array(F.from_json(nested, schema, {"allowSingleQuotes": "false"}))
-    return F.transform(parsed, lambda result: F.when(result["complete"], result["object"]))[0]
+    nested = F.concat(F.lit('{"outer":[{"inner":'), as_column(text), F.lit("}]}"))
+    schema = f"outer array<struct<inner struct<{fields}>>>"
+    return F.get(F.from_json(nested, schema, {"allowSingleQuotes": "false"})["outer"], 0)["inner"]
 
 
 def evaluated_once(value: Column) -> Column:

@@ -6,16 +6,17 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType, TimestampType
 
-from tapeline.functions.clock import to_date
+from tapeline.functions.clock import HOUR, to_date
 from tapeline.operators.merge import upsert
 from tapeline.sources import files
 from tapeline.sources.specs import TableSpec
 from tapeline.workspace import cached
 
+STRETCH_MS = 4 * HOUR
 DATE_FOLDER = "event_date="
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -145,12 +146,27 @@ class ParquetTable:
         day = F.col("event_date") if self.spec.dated_by else F.lit(None)
         return dict(self._dated(rows).groupBy(day.cast("string")).count().collect())
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
+    def _event_ms(self) -> Column:
         name = self.spec.dated_by
-        if name is None:
+        return F.unix_millis(name) if self.schema[name].dataType == TimestampType() else F.col(name)
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        if self.spec.dated_by is None:
             return rows
-        is_timestamp = isinstance(self.schema[name].dataType, TimestampType)
-        return rows.withColumn("event_date", to_date(F.unix_millis(name) if is_timestamp else name))
+        return rows.withColumn("event_date", to_date(self._event_ms()))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks and the order in which they are written.
+
+        Rebalancing gives a quiet stretch of time one file and splits a busy one among many tasks.
+        """
+        layout = [name for name in self._partitions if name != "batch_id"]
+        if self.spec.dated_by:
+            stretches = rows.withColumn("stretch", F.floor(self._event_ms() / STRETCH_MS))
+            rows = stretches.hint("rebalance", "stretch", *self.spec.split_by).drop("stretch")
+        elif layout:
+            rows = rows.hint("rebalance", *layout)
+        return rows.sortWithinPartitions(*layout, *self.spec.keys) if self.spec.keys else rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         fields = (field for field in self.schema if field.name != "batch_id")
@@ -158,15 +174,8 @@ class ParquetTable:
         return self._dated(rows).selectExpr(*casts)
 
     def _write(self, rows: DataFrame, mode: Mode, batch_id: int | None = None) -> int:
-        rows = self._conformed(rows)
-        layout = [name for name in self._partitions if name != "batch_id"]
-        if layout:
-            # Rebalancing gives a quiet date one file and splits a busy one among many tasks.
-            rows = rows.hint("rebalance", *layout)
-        if self.spec.keys:
-            rows = rows.sortWithinPartitions(*layout, *self.spec.keys)
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        rows = self._arranged(self._conformed(rows)).observe(written, F.count("*").alias("rows"))
         if self.spec.batched:
             # Added last, where the writer can see that it is constant and needs no further sort.
             rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
