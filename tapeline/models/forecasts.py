@@ -35,6 +35,8 @@ from tapeline.workspace import materialize
 
 # A price error counts up to this log ratio, so that bad prints don't decide the score.
 ERROR_CAP = 0.01
+# Symbols that move less than this in a minute all weigh about the same in training.
+QUIET_MOVE = 5e-4
 
 
 def _split(
@@ -57,6 +59,7 @@ def _fit_save_load(
     if training.isEmpty():
         training = training.sparkSession.range(1).select(
             F.explode(F.lit(list(neutral_labels))).alias("label"),
+            F.lit(1.0).alias("weight"),
             *(F.lit(0.0).alias(name) for name in features),
         )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -74,11 +77,19 @@ def _report_errors(job: str, forecasts: DataFrame, model: Column, baseline: Colu
 
 
 def forecast_prices(ticks: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Forecast each next minute's close from recent drift. The baseline is an unchanged price."""
-    rows = minute_features(ticks).drop(*DIRECTION_FEATURES, "usual_move")
-    move = clamp(F.log(F.col("next_close") / F.col("anchor")), -MAX_MOVE, MAX_MOVE)
-    training, test = _split(materialize(rows), move, cutoff, MINUTE)
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
+    """Forecast each next minute's close from recent drift. The baseline is an unchanged price.
+
+    Least squares would let a few erratic symbols decide the fit for all. Jumps are therefore left
+    out of the training, and a minute weighs less the more its symbol has been moving.
+    """
+    weight = 1 / (F.col("usual_move") + QUIET_MOVE)
+    rows = minute_features(ticks).withColumn("weight", weight).drop(*DIRECTION_FEATURES)
+    move = F.log(F.col("next_close") / F.col("anchor"))
+    is_orderly = (F.abs(move) < MAX_MOVE) & (F.abs("drift_1") < MAX_MOVE)
+    training, test = _split(materialize(rows), F.when(is_orderly, move), cutoff, MINUTE)
+    regression = LinearRegression(
+        solver="normal", fitIntercept=False, regParam=1e-6, weightCol="weight"
+    )
     model = _fit_save_load(regression, MOVE_FEATURES, training, model_path)
     expected_move = clamp("prediction", -MAX_MOVE, MAX_MOVE)
     forecasts = model.transform(test).select(

@@ -93,6 +93,15 @@ def _thin_out(fired: DataFrame, cooldown_ms: int) -> DataFrame:
     )
 
 
+def _grouped(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows with each group in one partition, unbroken and in ``order``.
+
+    They are shuffled by a hash of the keys rather than by the keys. After a join on the same keys
+    Spark would drop the shuffle as redundant, even if it later turns that join into a broadcast.
+    """
+    return rows.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, order)
+
+
 def _compose(buckets: DataFrame, cooldown_ms: int) -> DataFrame:
     """One span per trigger and block. Of first alerts with the same last, the latest stands in."""
 
@@ -123,12 +132,9 @@ def _compose(buckets: DataFrame, cooldown_ms: int) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    return (
-        buckets.select("trigger", "block", "bucket", "times")
-        .repartition("trigger", "block")
-        .sortWithinPartitions("trigger", "block", "bucket")
-        .mapInArrow(compose, "trigger long, block long, firsts array<long>, lasts array<long>")
-    )
+    ordered = _grouped(buckets.drop("seqs", "counts"), ["trigger", "block"], "bucket")
+    schema = "trigger long, block long, firsts array<long>, lasts array<long>"
+    return ordered.mapInArrow(compose, schema)
 
 
 def _walk(
@@ -162,4 +168,4 @@ def _walk(
 
     added = [StructField("ready", LongType()), StructField("choice", LongType())]
     schema = StructType([*spans.drop("ready").schema, *added])
-    return spans.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(walk, schema)
+    return _grouped(spans, keys, order).mapInArrow(walk, schema)

@@ -24,6 +24,12 @@ RULES = [
     ("AAAUSDT", "price", "UP", 1.0, True),
 ]
 FIRED = [(1, 1), (1, 6), (2, 3), (3, 4), (3, 5)]
+# Joins start out as shuffles, and only their small side is found fit to broadcast as they run.
+REPLANNED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 def test_targets_are_inclusive_and_text_is_exact(spark):
@@ -52,8 +58,9 @@ def test_crossings_of_every_size(spark):
 
 
 @pytest.mark.parametrize("cooldown_ms, span_ms", [(7, 3000), (20, 9000), (3, 40_000)])
-def test_cooldown_equals_a_walk_over_all_firings(spark, configure, cooldown_ms, span_ms):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+@pytest.mark.parametrize("joins", [{}, REPLANNED_JOINS], ids=["as planned", "replanned"])
+def test_cooldown_equals_a_walk_over_all_firings(spark, configure, cooldown_ms, span_ms, joins):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50, **joins})
     random = Random(cooldown_ms)
     trades = [("A", random.random(), 1.0, random.randrange(span_ms)) for _ in range(6000)]
     targets = [0.0, 0.0, 0.5, 0.99]

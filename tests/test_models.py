@@ -41,6 +41,14 @@ def test_price_model_beats_an_unchanged_price(spark, busy_dir, tmp_path, reports
     assert PipelineModel.load(str(tmp_path / "model")).stages
 
 
+def test_one_garbled_symbol_does_not_spoil_the_price_model(spark, busy_dir, tmp_path, reports):
+    mixed_up = F.expr("if(pmod(hash(seq), 3) = 0, 'GARBLED', symbol)")
+    ticks = read_table(spark, busy_dir, "ticks").withColumn("symbol", mixed_up)
+    forecasts.forecast_prices(ticks, TRAINING_CUTOFF, str(tmp_path / "model"))
+    (report,) = reports("price model")
+    assert report["model_error"] < report["baseline_error"]
+
+
 def test_trend_classifier_beats_any_constant_forecast(spark, busy_dir, reports):
     found = predictions.train_trend_classifier(spark, busy_dir)
     outcomes = found.drop("up_probability", "trend")
