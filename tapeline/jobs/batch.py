@@ -18,10 +18,11 @@ from tapeline.jobs.serving import ServingTables
 from tapeline.operators.candles import STORED_INTERVALS, as_candles, as_stats
 from tapeline.operators.messages import parse_ticks
 from tapeline.operators.profiles import (
+    as_profiles,
+    as_trade_summary,
     profiles_from_candles,
-    symbol_profiles,
+    symbol_totals,
     top_by_volume,
-    trade_summary,
 )
 from tapeline.operators.summaries import interval_summaries
 from tapeline.operators.ticks import timed_ticks, traded_since, valid_ticks
@@ -86,26 +87,26 @@ def report_top_symbols(summary: DataFrame) -> list[Row]:
 def rebuild(
     log: Topic, lake: Lake, serving: ServingTables, as_of: datetime | None = None
 ) -> BatchReport:
-    """Overwrite the lake from the log, and upsert the results into the serving tables."""
-    # The log is read and parsed once, on its way into the lake. All else uses the typed ticks.
+    """Overwrite the lake from the log, and upsert the results into the serving tables.
+
+    The log is parsed once, on its way into the lake, and the lake's ticks are read once.
+    """
     records, seen = log.read(until=as_of), Observation()
-    counted = records.observe(seen, F.count("*").alias("rows"))
+    newest = F.unix_millis(F.max("received_at")).alias("newest_ms")
+    counted = records.observe(seen, F.count("*").alias("rows"), newest)
     written = {"lake_raw": lake.raw.overwrite(valid_ticks(parse_ticks(counted)))}
     # Spark may drop an observation along with a plan that yields no rows.
-    rows_read = seen.get["rows"] if written["lake_raw"] else records.count()
+    read = seen.get if written["lake_raw"] else {"rows": records.count(), "newest_ms": 0}
 
-    ticks = lake.raw.read()
-    profiles = symbol_profiles(ticks, as_of or _last_arrival(ticks))
+    summaries = _summaries(lake.raw.read())
+    totals = materialize(symbol_totals(_widest(summaries), lake.raw.read_dates([None])))
+    profiles = as_profiles(totals, as_of or from_epoch_ms(read["newest_ms"]))
     written |= _run_together(
-        ticks.sparkSession,
-        _bucket_writes(ticks, lake, serving, ParquetTable.overwrite)
+        log.spark,
+        _bucket_writes(summaries, lake, serving, ParquetTable.overwrite)
         | _profile_writes(profiles, lake, serving),
     )
-    return BatchReport(rows_read, written, report_top_symbols(trade_summary(ticks)))
-
-
-def _last_arrival(ticks: DataFrame) -> datetime:
-    return from_epoch_ms(ticks.agg(F.unix_millis(F.max("received_at"))).first()[0] or 0)
+    return BatchReport(read["rows"], written, report_top_symbols(as_trade_summary(totals)))
 
 
 def refresh_cutoff(as_of: datetime, lookback_minutes: int) -> datetime:
@@ -131,18 +132,28 @@ def refresh(
     with cached(log.read(cutoff, as_of)) as records:
         rows_read = records.count()
         written = {"lake_raw": load_raw_ticks(records, lake.raw)}
-    recent = traded_since(lake.raw.read_dates_from(cutoff.date()), cutoff)
-    spark = recent.sparkSession
-    written |= _run_together(spark, _bucket_writes(recent, lake, serving, ParquetTable.upsert))
+    summaries = _summaries(traded_since(lake.raw.read_dates_from(cutoff.date()), cutoff))
+    buckets = _bucket_writes(summaries, lake, serving, ParquetTable.upsert)
+    written |= _run_together(log.spark, buckets)
+
+    all_candles, untimed = lake.candles[WIDEST_INTERVAL].read(), lake.raw.read_dates([None])
+    profiles = materialize(profiles_from_candles(all_candles, untimed, as_of))
+    written |= _run_together(log.spark, _profile_writes(profiles, lake, serving))
+    recent = as_trade_summary(symbol_totals(_widest(summaries)))
+    return BatchReport(rows_read, written, report_top_symbols(recent))
+
+
+def _summaries(ticks: DataFrame) -> DataFrame:
+    return materialize(interval_summaries(timed_ticks(ticks), STORED_INTERVALS))
+
 
-    untimed = lake.raw.read_dates([None])
-    profiles = profiles_from_candles(lake.candles[WIDEST_INTERVAL].read(), untimed, as_of)
-    written |= _run_together(spark, _profile_writes(profiles, lake, serving))
-    return BatchReport(rows_read, written, report_top_symbols(trade_summary(recent)))
+def _widest(summaries: DataFrame) -> DataFrame:
+    return summaries.where(F.col("interval") == WIDEST_INTERVAL)
 
 
-def _bucket_writes(ticks: DataFrame, lake: Lake, serving: ServingTables, put: LakeWrite) -> Writes:
-    summaries = materialize(interval_summaries(timed_ticks(ticks), STORED_INTERVALS))
+def _bucket_writes(
+    summaries: DataFrame, lake: Lake, serving: ServingTables, put: LakeWrite
+) -> Writes:
     candles, stats = as_candles(summaries), as_stats(summaries)
     writes = {
         "candles": partial(serving.candles.upsert, candles),
@@ -157,7 +168,6 @@ def _bucket_writes(ticks: DataFrame, lake: Lake, serving: ServingTables, put: La
 
 
 def _profile_writes(profiles: DataFrame, lake: Lake, serving: ServingTables) -> Writes:
-    profiles = materialize(profiles)
     return {
         "profiles": partial(serving.profiles.upsert, profiles),
         "lake_profiles": partial(lake.profiles.overwrite, profiles),

@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import instant, is_time, to_time
 from tapeline.functions.numbers import pct_change_or_zero, round_to
+from tapeline.operators.candles import mean_price
 from tapeline.operators.merge import upsert_with_outcome
 from tapeline.operators.ranking import with_rank
-from tapeline.operators.summaries import summarize
+from tapeline.operators.summaries import merge_summaries, partial_summaries
 from tapeline.operators.ticks import valid_ticks
 from tapeline.workspace import materialize
 
 REPORTED_SYMBOLS = 20
 
 
-def _usable(ticks: DataFrame) -> DataFrame:
-    return valid_ticks(ticks).withColumn("event_ms", F.when(is_time("event_ms"), F.col("event_ms")))
+def _parts(ticks: DataFrame) -> DataFrame:
+    known_time = F.when(is_time("event_ms"), F.col("event_ms"))
+    return partial_summaries(valid_ticks(ticks).withColumn("event_ms", known_time), "symbol")
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    return merge_summaries(parts, "symbol", also=[F.min("first_ms").alias("earliest_ms")])
+
+
+def symbol_totals(summaries: DataFrame, untimed_ticks: DataFrame | None = None) -> DataFrame:
+    """One summary per symbol, from those of one interval and the ticks that are in no bucket."""
+    if untimed_ticks is None:
+        return _totals(summaries)
+    return _totals(summaries.unionByName(_parts(untimed_ticks), allowMissingColumns=True))
 
 
 def as_profiles(totals: DataFrame, as_of: datetime) -> DataFrame:
@@ -35,7 +48,7 @@ def as_profiles(totals: DataFrame, as_of: datetime) -> DataFrame:
 
 def symbol_profiles(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """Each symbol's last price and total volume. A tick without a time counts as the earliest."""
-    return as_profiles(summarize(_usable(ticks), "symbol"), as_of)
+    return as_profiles(_totals(_parts(ticks)), as_of)
 
 
 def profiles_from_candles(
@@ -63,19 +76,21 @@ def update_profiles(stored: DataFrame, profiles: DataFrame) -> DataFrame:
     return merged.withColumn("price_change_pct", change).select(*profiles.columns, "outcome")
 
 
+def as_trade_summary(totals: DataFrame) -> DataFrame:
+    """Shape ``symbol_totals`` as the rows of the trade report."""
+    return totals.select(
+        "symbol",
+        F.col("trade_count").alias("total_trades"),
+        round_to(mean_price(), 4).alias("avg_price"),
+        round_to("volume", 2).alias("total_volume"),
+        to_time("earliest_ms").alias("earliest_record"),
+        to_time("last_ms").alias("latest_record"),
+    )
+
+
 def trade_summary(ticks: DataFrame) -> DataFrame:
     """Each symbol's number of trades, mean price, volume and time span."""
-    return (
-        _usable(ticks)
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("total_trades"),
-            round_to(F.avg("price"), 4).alias("avg_price"),
-            round_to(F.sum("volume"), 2).alias("total_volume"),
-            to_time(F.min("event_ms")).alias("earliest_record"),
-            to_time(F.max("event_ms")).alias("latest_record"),
-        )
-    )
+    return as_trade_summary(_totals(_parts(ticks)))
 
 
 def rank_by_volume(summary: DataFrame) -> DataFrame:

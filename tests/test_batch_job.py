@@ -11,7 +11,7 @@ from tapeline.jobs.lake import Lake, load_raw_ticks, screen_log
 from tapeline.jobs.serving import ServingTables
 from tapeline.operators.candles import CANDLE_COLUMNS, market_stats, ohlcv_candles
 from tapeline.operators.messages import parse_ticks, tick_messages
-from tapeline.operators.profiles import symbol_profiles
+from tapeline.operators.profiles import symbol_profiles, top_by_volume, trade_summary
 from tapeline.operators.ticks import valid_ticks
 from tapeline.plans import loads_sql, quality
 from tapeline.plans.defaults import AS_OF, FIRST_LAKE_LOAD
@@ -58,7 +58,8 @@ def test_a_repeated_rebuild_fills_every_table_and_reports(spark, awkward_dir, la
     assert first.rows_read == log.read(until=AS_OF).count()
     assert first.rows_written == second.rows_written
     assert first.rows_written["candles"] == serving.candles.read().count()
-    assert len(first.top_symbols) == serving.profiles.read().count() <= 20
+    top = top_by_volume(trade_summary(lake.raw.read())).select("symbol", "total_trades").collect()
+    assert [row[:2] for row in first.top_symbols] == top
 
 
 def test_refreshes_keep_up_with_a_rebuild(spark, tmp_path, lake, serving):
