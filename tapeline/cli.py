@@ -104,9 +104,9 @@ def alert(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def latest_prices(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep a table of each symbol's newest price."""
-    table = ParquetTable(spark, args.out, aggregates.LATEST_PRICES)
-    return aggregates.start_latest_prices(_records(spark, args), table, _run(args))
+    """Keep a table of each symbol's newest price, ignoring postdated ticks."""
+    records, table = _records(spark, args), ParquetTable(spark, args.out, aggregates.LATEST_PRICES)
+    return aggregates.start_latest_prices(records, table, _run(args), aggregates.CLOCK_SLACK_MS)
 
 
 def live_candles(spark: SparkSession, args: Namespace) -> StreamingQuery:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tapeline.functions.clock import MINUTE, floor_to, to_time
+from tapeline.functions.clock import HOUR, MINUTE, floor_to, to_time
 from tapeline.operators.rules import TRIGGER_FIELDS, firable_rules
 from tapeline.operators.thresholds import firings
 from tapeline.operators.ticks import timed_ticks
@@ -40,8 +40,11 @@ def cooled_alerts(ticks: DataFrame, rules: DataFrame, cooldown_ms: int = COOLDOW
     """The alerts that the active rules send if each waits ``cooldown_ms`` after sending one.
 
     ``suppressed_count`` is the number of firings held back until the rule's next alert. Rules
-    that differ only in their owner are worked out once.
+    that differ only in their owner are worked out once. A task holds the firing milliseconds of
+    one cooldown at a time, so that may last an hour at most.
     """
+    if not 0 < cooldown_ms <= HOUR:
+        raise ValueError("the cooldown must be positive and at most an hour")
     rules = firable_rules(rules).select("alert_id", *TRIGGER_FIELDS)
     triggers = rules.groupBy(*TRIGGER_FIELDS).agg(F.min("alert_id").alias("trigger"))
     sent = _thin_out(firings(timed_ticks(ticks), triggers), cooldown_ms)

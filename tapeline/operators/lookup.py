@@ -18,7 +18,7 @@ FIELD_BYTES = 8
 
 
 class Lookup:
-    """A table of flat rows that is computed and measured once, and then joined on ``keys``.
+    """A table that is computed and measured once, and then joined on ``keys``.
 
     If it fits the broadcast limit, the other side is not shuffled at all. Beyond the limit the
     join is salted: the table is copied as often as the cluster has room for, and the rows of a
@@ -56,4 +56,6 @@ def _size_in_bytes(table: DataFrame) -> int:
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            row_bytes += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.merge import latest_by_key, upsert
+from tapeline.operators.merge import latest_by_key
 from tapeline.operators.slices import sum_of, with_preceding, with_running_totals, with_time_slices
 from tapeline.operators.ticks import valid_ticks
 from tapeline.workspace import materialize
@@ -75,19 +75,16 @@ def firable_rules(rules: DataFrame, active_only: bool = True) -> DataFrame:
 def apply_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
     """The rules after a log of edits, with ``changed_at``. Applying it again changes nothing.
 
-    Only a rule's last edit counts. A DELETE removes the rule, and any other kind sets it whole.
+    Only a rule's last edit counts, unless the rule has changed since. A DELETE removes the rule,
+    and any other kind sets it whole.
     """
-    last_edits = latest_by_key(edits, ["alert_id"], ["edited_at", "edit_id"]).select(
-        "alert_id",
-        *RULE_FIELDS,
-        F.col("edited_at").alias("changed_at"),
-        (F.col("edit_kind") == "DELETE").alias("deleted"),
-    )
-    changed_at = F.col("changed_at") if "changed_at" in rules.columns else F.lit(None)
-    stored = rules.select(
-        "alert_id", *RULE_FIELDS, changed_at.alias("changed_at"), F.lit(False).alias("deleted")
+    changes = edits.withColumnRenamed("edited_at", "changed_at")
+    entries = changes.unionByName(rules, allowMissingColumns=True)
+    return (
+        latest_by_key(entries, ["alert_id"], ["changed_at", "edit_id"])
+        .where(~F.col("edit_kind").eqNullSafe("DELETE"))
+        .select("alert_id", *RULE_FIELDS, "changed_at")
     )
-    return upsert(stored, last_edits, ["alert_id"]).where(~F.col("deleted")).drop("deleted")
 
 
 def edit_order() -> tuple[Column, Column]:

@@ -47,12 +47,12 @@ def python_scorer(
     def attempt(columns: list[pd.Series]) -> list[pd.DataFrame]:
         index = columns[0].index
         try:
-            result = function(*columns)
+            result = function(*(column.reset_index(drop=True).copy() for column in columns))
         except (ImportError, NameError, MemoryError):
             raise
         except Exception:
             return attempt_halves(columns) if len(index) > 1 else []
-        return [result[names].set_axis(index).assign(succeeded=True)]
+        return [result[names].sort_index().set_axis(index).assign(succeeded=True)]
 
     def attempt_halves(columns: list[pd.Series]) -> list[pd.DataFrame]:
         middle = len(columns[0]) // 2

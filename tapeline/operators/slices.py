@@ -8,6 +8,7 @@ the slices, and a table with one row per group and slice carries the state from
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ MIN_SLICE_ROWS_SETTING = "spark.tapeline.minSliceRows"
 MIN_SLICE_ROWS = 25_000
 SLICES_PER_PARTITION = 4
 PROBES_PER_SLICE = 100
+EXACT_IN_DOUBLE = 2**53
 
 
 def with_time_slices(rows: DataFrame, time: str = "event_ms", tie: str = "seq") -> DataFrame:
@@ -33,7 +35,7 @@ def with_time_slices(rows: DataFrame, time: str = "event_ms", tie: str = "seq")
     Neither column may be null.
     """
     conf = rows.sparkSession.conf
-    count, lowest, highest = rows.agg(F.count("*"), F.min(tie), F.max(tie)).first()
+    count = rows.count()
     slices = min(
         math.ceil(count / int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))),
         SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
@@ -41,16 +43,30 @@ def with_time_slices(rows: DataFrame, time: str = "event_ms", tie: str = "seq")
     if slices <= 1:
         return rows.withColumn("slice", F.lit(0))
 
-    fraction = (F.col(tie) - float(lowest)) / float(highest - lowest + 1)
-    placed = rows.withColumn("position", F.col(time) + F.least(fraction, F.lit(1.0)))
-    cuts = (
-        placed.select("position")
-        .sample(fraction=min(1.0, PROBES_PER_SLICE * slices / count), seed=0)
-        .approxQuantile("position", [step / slices for step in range(1, slices)], 0.1 / slices)
+    probes = rows.select(time, tie).sample(min(1.0, PROBES_PER_SLICE * slices / count), seed=0)
+    cuts = Counter(_quantiles(probes, time, slices))
+    # An instant that several cuts fall on gets a stretch of its own, which is then cut by tie.
+    crowded = [cut for cut, repeats in cuts.items() if repeats > 1 and abs(cut) < EXACT_IN_DOUBLE]
+    sliced = _with_bucket(rows, time, [*cuts, *(cut + 1 for cut in crowded)], "slice")
+    if not crowded:
+        return sliced
+    is_crowded, parts = F.col(time).isin(crowded), sum(cuts[cut] for cut in crowded)
+    part = F.when(is_crowded, F.col("part")).otherwise(0)
+    return (
+        _with_bucket(sliced, tie, _quantiles(probes.where(is_crowded), tie, parts), "part")
+        .withColumn("slice", F.col("slice") * parts + part)
+        .drop("part")
     )
+
+
+def _quantiles(rows: DataFrame, column: str, parts: int) -> list[float]:
+    return rows.approxQuantile(column, [step / parts for step in range(1, parts)], 0.1 / parts)
+
+
+def _with_bucket(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol="position", outputCol="slice").transform(placed)
-    return sliced.select(*rows.columns, F.col("slice").cast("int"))
+    bucketed = Bucketizer(splits=splits, inputCol=column, outputCol="bucket_no").transform(rows)
+    return bucketed.select(*rows.columns, F.col("bucket_no").cast("long").alias(name, metadata={}))
 
 
 class Total(NamedTuple):

@@ -81,7 +81,8 @@ def firings(
             *_extremes("lowest", "highest"),
         )
     )
-    in_zones = _where_fired(rules.withColumn("sign", rule_sign()).join(zones, MEASURED))
+    signed = rules.withColumn("sign", rule_sign())
+    in_zones = _where_fired(Lookup(zones, MEASURED).join(signed, spread_by="target_value"))
     if applies is not None:
         in_zones = in_zones.where(applies)
     reached = _where_fired(in_zones.select(*rules.columns, *by, "sign", F.inline("bands")))

@@ -57,6 +57,11 @@ def received_between(
     return rows
 
 
+def not_postdated(ticks: DataFrame, slack_ms: int) -> DataFrame:
+    """Ticks that are dated at most ``slack_ms`` after their own arrival."""
+    return ticks.where(F.col("event_ms") <= F.unix_millis("received_at") + slack_ms)
+
+
 def select_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
     """The rows of one symbol, typed in any case, or all rows for ``None``."""
     return rows if symbol is None else rows.where(F.col("symbol") == symbol.upper())

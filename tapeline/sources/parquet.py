@@ -40,7 +40,10 @@ class ParquetTable:
         if spec.batched:
             self.schema.add("batch_id", LongType())
             self._partitions.append("batch_id")
-        self._staging = f"{self.path}_staging"
+        # These lie beside the table, under names that Spark skips when it reads a parent folder.
+        parent, slash, name = self.path.rpartition("/")
+        self._staging = f"{parent}{slash}_{name}_staging"
+        self._receipts = f"{parent}{slash}_{name}_receipts"
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -85,12 +88,31 @@ class ParquetTable:
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a stream's batch to a ``batched`` table. A replayed batch adds nothing.
 
-        A batch in one folder appears all at once and is never touched again. One that is spread
-        over dates may have been cut short, so its replay takes the place of what was written.
+        A batch that was written in full is never touched again. One that was cut short is replaced.
         """
-        if files.exists(self.spark, f"{self.path}/batch_id={batch_id}"):
+        receipt = f"{self.claim_for_stream()}/{batch_id}"
+        if files.exists(self.spark, receipt):
+            # A stateful stream saves its state only as the rows of the batch are consumed.
+            rows.write.format("noop").mode("append").save()
             return 0
-        return self._write(rows, "dynamic", batch_id)
+        written = self._write(rows, "dynamic", batch_id)
+        if written:
+            files.touch(self.spark, receipt)
+        return written
+
+    def claim_for_stream(self) -> str:
+        """Tie the table to the running stream, and return the folder for that stream's receipts.
+
+        A stream with a new checkpoint numbers its batches from 0 again, and they would be taken
+        for replays. It is refused instead.
+        """
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "manual"
+        folder = f"{self._receipts}/{stream}"
+        if not files.exists(self.spark, folder):
+            if files.children(self.spark, self._receipts):
+                raise RuntimeError(f"{self.path} was filled by a stream with another checkpoint")
+            files.touch(self.spark, f"{folder}/_CLAIMED")
+        return folder
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys."""

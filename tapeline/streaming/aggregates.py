@@ -26,13 +26,15 @@ from tapeline.operators.summaries import (
     merge_summaries,
     partial_summaries,
 )
-from tapeline.operators.ticks import finite_ticks, timed_ticks
+from tapeline.operators.ticks import finite_ticks, not_postdated, timed_ticks
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import ENDS, OPEN_CANDLE, TableSpec
 from tapeline.sources.timeseries import PointStore
 from tapeline.streaming.run import Sink, StreamRun
 from tapeline.workspace import cached
 
+CLOCK_SLACK_MS = MINUTE
+
 LIVE_CANDLES = TableSpec(
     "live_candles",
     f"symbol string, interval string, width_ms bigint, bucket_ms bigint, {OPEN_CANDLE}, "
@@ -89,6 +91,7 @@ def _add_once(
         uncounted = new.join(counted, list(scope), "left_anti")
         return merge(stored.unionByName(uncounted), [F.max("last_batch").alias("last_batch")])
 
+    table.claim_for_stream()
     stamped = parts.withColumn("last_batch", F.lit(batch_id).cast("long"))
     stored_columns = (name for name in table.schema.names if name != "event_date")
     return {"updates": table.merge(stamped.select(*stored_columns), combine)}
@@ -199,11 +202,19 @@ def start_minute_prices(
     return run.for_each_batch("minute prices", finite_ticks(ticks).drop("received_at"), update)
 
 
-def start_latest_prices(records: DataFrame, table: ParquetTable, run: StreamRun) -> StreamingQuery:
-    """Keep each symbol's newest price in a ``LATEST_PRICES`` table. State is a row per symbol."""
+def start_latest_prices(
+    records: DataFrame, table: ParquetTable, run: StreamRun, clock_slack_ms: int | None = None
+) -> StreamingQuery:
+    """Keep each symbol's newest price in a ``LATEST_PRICES`` table. State is a row per symbol.
+
+    A postdated tick stays the newest until time catches up with it. With ``clock_slack_ms``, ticks
+    that are dated more than that after their own arrival are ignored.
+    """
+    ticks = finite_ticks(parse_ticks(records))
+    if clock_slack_ms is not None:
+        ticks = not_postdated(ticks, clock_slack_ms)
     newest = (
-        finite_ticks(parse_ticks(records))
-        .groupBy("symbol")
+        ticks.groupBy("symbol")
         .agg(F.max(F.struct("event_ms", "seq", "price")).alias("tick"))
         .select("symbol", to_time("tick.event_ms").alias("event_time"), "tick.price", "tick.seq")
     )
@@ -218,7 +229,7 @@ def start_closed_windows(
     run: StreamRun,
     width: str = "1 hour",
     patience: str = "10 minutes",
-    clock_slack_ms: int = MINUTE,
+    clock_slack_ms: int = CLOCK_SLACK_MS,
 ) -> StreamingQuery:
     """Append each window's statistics once, when event time has passed its end by ``patience``.
 
@@ -227,8 +238,7 @@ def start_closed_windows(
     """
     weight = positive_or_zero("volume")
     windows = (
-        finite_ticks(ticks)
-        .where(F.col("event_ms") <= F.unix_millis("received_at") + clock_slack_ms)
+        not_postdated(finite_ticks(ticks), clock_slack_ms)
         .withColumn("event_time", to_time("event_ms"))
         .withWatermark("event_time", patience)
         .groupBy("symbol", F.window("event_time", width))

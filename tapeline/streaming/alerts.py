@@ -51,7 +51,8 @@ def start_one_shot_alerts(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> dict[str, int]:
-        spent = outbox.messages().select(F.col("key").cast("long").alias("alert_id"))
+        earlier = outbox.messages().where(F.col("batch_id") < batch_id)
+        spent = earlier.select(F.col("key").cast("long").alias("alert_id"))
         pending = as_rules(load_rules()).join(spent, "alert_id", "left_anti")
         count = outbox.append_batch(alert_messages(first_alerts(batch, pending)), batch_id)
         if forward_to is not None:

@@ -9,9 +9,9 @@ from tapeline.operators.cooldown import cooled_alerts
 from tapeline.operators.point_in_time import alerts_as_rules_stood
 from tapeline.operators.rules import apply_edits, as_rules
 from tapeline.plans.alerts_sql import ALERTS_POINT_IN_TIME
-from tapeline.sources.tables import read_table
+from tapeline.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import make_rules, make_ticks, values
+from tests.rows import at, make_rules, make_ticks, values
 
 RULES = [
     ("AAAUSDT", "PRICE", "UP", 110.0, True),
@@ -92,3 +92,12 @@ def test_applying_the_same_edits_again_changes_nothing(spark, awkward_dir):
     edits = read_table(spark, awkward_dir, "alert_edits")
     once = apply_edits(as_rules(read_table(spark, awkward_dir, "user_alerts")), edits)
     assert_same_rows(apply_edits(once, edits), once)
+
+
+def test_an_edit_that_arrives_late_does_not_undo_a_newer_one(spark):
+    def edit(moment: int, target: float):
+        row = (moment, 1, "UPDATE", at(moment), 1, "A", "PRICE", "UP", target, True)
+        return spark.createDataFrame([row], SCHEMAS["alert_edits"])
+
+    rules = apply_edits(apply_edits(make_rules(spark, RULES[:1]), edit(9, 7.0)), edit(5, 6.0))
+    assert values(rules, "target_value", "changed_at") == [(7, 9)]

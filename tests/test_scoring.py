@@ -82,3 +82,15 @@ def test_a_result_of_the_wrong_shape_fails_the_job(spark):
     scorer = python_scorer(lambda price: pd.DataFrame({"Worth": price}), ["price"], "worth double")
     with pytest.raises(Exception, match="worth"):
         score_with(make_ticks(spark), scorer).collect()
+
+
+def test_a_scorer_may_reorder_its_result_and_change_its_input(spark):
+    def doubled(price):
+        price *= 2
+        if (price == 0).any():
+            raise ValueError("no price")
+        return pd.DataFrame({"twice": price}).sort_values("twice")
+
+    ticks = make_ticks(spark, (("A", price, 1.0, 0) for price in [3.0, 1.0, 0.0, 2.0])).coalesce(1)
+    scored = score_with(ticks, python_scorer(doubled, ["price"], "twice double"))
+    assert values(scored, "price", "twice") == [(0, None), (1, 2), (2, 4), (3, 6)]

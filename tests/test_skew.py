@@ -23,7 +23,8 @@ from tests.rows import START_MS, make_ticks, values
     ids=["steady", "rush", "crowded millisecond", "single millisecond"],
 )
 def test_slices_are_even_and_in_order(spark, as_if_huge, event_ms):
-    rows = spark.range(30_000).selectExpr("id AS seq", f"{event_ms} AS event_ms")
+    with_an_outlier = "if(id = 3, shiftleft(1L, 62), id) AS seq"
+    rows = spark.range(30_000).selectExpr(with_an_outlier, f"{event_ms} AS event_ms")
     order = F.struct("event_ms", "seq")
     extents = with_time_slices(rows).groupBy("slice").agg(F.count("*"), F.min(order), F.max(order))
     _, sizes, firsts, lasts = zip(*sorted(extents.collect()))

@@ -10,7 +10,7 @@ from tapeline.operators.messages import parse_alerts, tick_messages
 from tapeline.plans import streams, streams_sql
 from tapeline.plans.catalog import PLANS, sql_of
 from tapeline.plans.places import new_table
-from tapeline.sources.tables import stream_table
+from tapeline.sources.tables import SCHEMAS, stream_table
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import aggregates, alerts
 from tapeline.streaming.run import StreamRun
@@ -35,10 +35,9 @@ def topic(spark, tmp_path):
     return lambda name: FolderTopic(spark, str(tmp_path / name))
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_a_crash_between_writing_and_committing_changes_nothing(
-    spark, awkward_dir, configure, monkeypatch, name
-):
+@pytest.fixture
+def crash_in_second_batch(configure, monkeypatch):
+    """Make a stream fail once between writing and committing, and restart. Gives the batch ids."""
     start, handled = StreamRun.for_each_batch, []
 
     def crash_then_restart(self, job, rows, handle, *options):
@@ -55,8 +54,37 @@ def test_a_crash_between_writing_and_committing_changes_nothing(
 
     configure({"spark.tapeline.filesPerBatch": 1})
     monkeypatch.setattr(StreamRun, "for_each_batch", crash_then_restart)
+    return handled
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_a_crash_changes_nothing(spark, awkward_dir, crash_in_second_batch, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), sql_of(name), awkward_dir)
-    assert handled == [0, 1, 1, 2]
+    assert crash_in_second_batch == [0, 1, 1, 2]
+
+
+def test_closed_hours_survive_a_crash(spark, tmp_path, crash_in_second_batch):
+    trades = [("A", 1.0, 1.0, step * 40 * MINUTE) for step in range(9)]
+    write_table(tmp_path, "ticks", tick_rows(trades), files=3)
+    closed = streams.stream_closed_window_stats(spark, str(tmp_path))
+    expected = [(hour * HOUR, count) for hour, count in enumerate([2, 1, 2, 1, 2])]
+    assert values(closed, "window_start", "trade_count") == expected
+
+
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, awkward_dir, tmp_path):
+    ticks = stream_table(spark, awkward_dir, "ticks")
+    table = new_table(spark, aggregates.LIVE_CANDLES)
+    aggregates.start_candles(ticks, table, StreamRun(f"{tmp_path}/first")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        aggregates.start_candles(ticks, table, StreamRun(f"{tmp_path}/second")).awaitTermination()
+
+
+def test_a_postdated_tick_need_not_freeze_the_latest_price(spark, topic, run):
+    rows = [(1, "A", 1.0, 1.0, START_MS + 9 * HOUR, at(0)), (2, "A", 2.0, 1.0, START_MS, at(0))]
+    log, table = topic("log"), new_table(spark, aggregates.LATEST_PRICES)
+    log.append_batch(tick_messages(spark.createDataFrame(rows, SCHEMAS["ticks"])), 0)
+    aggregates.start_latest_prices(log.stream(), table, run, MINUTE).awaitTermination()
+    assert values(table.read(), "price") == [(2,)]
 
 
 def test_a_rule_edit_applies_from_the_next_batch(spark, topic, run, reports):
