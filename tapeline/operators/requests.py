@@ -14,6 +14,7 @@ from tapeline.operators.market import PAGE_SIZE, SORT_COLUMNS
 from tapeline.operators.points import downsample, to_points
 from tapeline.operators.prices import FRESH_MS, PRICE_DECIMALS
 from tapeline.operators.ticks import finite_ticks
+from tapeline.workspace import materialize
 
 GRAM_LENGTH = 3
 
@@ -35,7 +36,7 @@ def answer_live(requests: DataFrame, ticks: DataFrame, max_age_ms: int = FRESH_M
         requests, "live", F.upper("symbol").alias("symbol"), _last_ms_before_request().alias("at")
     )
     answered = last_price_until(
-        calls, finite_ticks(ticks), F.col("at"), max_age_ms - 1, row_id="request_id"
+        materialize(calls), finite_ticks(ticks), F.col("at"), max_age_ms - 1, row_id="request_id"
     )
     return answered.select(
         "request_id",

@@ -32,7 +32,7 @@ def with_time_slices(rows: DataFrame, time: str = "event_ms", tie: str = "seq")
     The cuts are quantiles of the data, so a rush hour or even one crowded millisecond is spread
     over as many slices as its share of the rows. They are estimated, which affects balance only:
     they enter the plan as constants, and a retried task slices its rows in the same way.
-    Neither column may be null.
+    Finding them takes two or three passes over the two columns, neither of which may be null.
     """
     conf = rows.sparkSession.conf
     count = rows.count()

@@ -13,6 +13,7 @@ from tapeline.plans.places import new_table
 from tapeline.sources.tables import SCHEMAS, stream_table
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import aggregates, alerts
+from tapeline.streaming.replay import replay_alerts
 from tapeline.streaming.run import StreamRun
 from tests.awkward import write_table
 from tests.compare import assert_matches_sql
@@ -105,6 +106,21 @@ def test_a_rule_edit_applies_from_the_next_batch(spark, topic, run, reports):
     assert reports("alerts") == [{"batch": 0, "alerts": 1}, {"batch": 1, "alerts": 1}]
 
 
+def test_a_replay_takes_in_edits_at_each_given_moment(spark, topic):
+    archive, published = topic("archive"), topic("alerts")
+    ticks = make_ticks(spark, (("A", 5.0, 1.0, hour * HOUR) for hour in range(4)))
+    archive.append_batch(tick_messages(ticks), 0)
+    rules = make_rules(spark, [("A", "PRICE", "UP", 1.0, True)])
+    changes = [
+        (1, 2, "INSERT", at(MINUTE), 1, "A", "PRICE", "DOWN", 9.0, True),
+        (2, 1, "DELETE", at(HOUR), *[None] * 6),
+    ]
+    edits = spark.createDataFrame(changes, SCHEMAS["alert_edits"])
+    replay_alerts(archive, rules, edits, [at(HOUR), at(3 * HOUR)], published)
+    fired = values(parse_alerts(published.messages()), "alert_id", "seq")
+    assert fired == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (2, 4)]
+
+
 def test_unreadable_rules_stop_the_stream_without_losing_alerts(spark, topic, run, tmp_path):
     log, published, path = topic("log"), topic("alerts"), str(tmp_path / "rules")
     log.append_batch(tick_messages(make_ticks(spark)), 0)
