@@ -71,8 +71,9 @@ RULES = TableSpec(
     "alert_rules", f"alert_id bigint, {RULE_COLUMNS}, changed_at timestamp", keys=("alert_id",)
 )
 
+# Single ticks and points are read by time range, so their keys begin with the time.
 RAW_TICKS = TableSpec(
-    "raw_ticks", SCHEMAS["ticks"], keys=("symbol", "event_ms", "seq"), dated_by="event_ms"
+    "raw_ticks", SCHEMAS["ticks"], keys=("event_ms", "seq"), dated_by="event_ms"
 )
 STREAMED_TICKS = TableSpec("streamed_ticks", SCHEMAS["ticks"], batched=True)
 QUARANTINE = TableSpec(
@@ -84,7 +85,7 @@ MESSAGES = TableSpec(
 FIELD_RECORDS = TableSpec(
     "field_records",
     "measurement string, symbol string, event_time timestamp, field string, field_value double",
-    keys=("symbol", "event_time", "field"),
+    keys=("event_time", "symbol", "field"),
     split_by=("field",),
     dated_by="event_time",
 )

@@ -64,7 +64,7 @@ class PointStore:
             *(f"{name} double" for name in measurement.fields),
             "event_ms bigint, seq bigint",
         ]
-        keys = (*measurement.tags, "event_ms")
+        keys = ("event_ms", *measurement.tags)
         spec = TableSpec(
             measurement.name, ", ".join(columns), keys, dated_by="event_ms", batched=True
         )
