@@ -44,7 +44,8 @@ class OwnFolder:
         self.path = f"{parent}/{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
 
-    def remove(self, first: str) -> None:
-        """Remove the folder, beginning with the marker ``first`` that vouches for its content."""
-        self._system.delete(self._location.suffix(f"/{first}"), False)
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder, beginning with any marker ``first`` that vouches for its content."""
+        if first:
+            self._system.delete(self._location.suffix(f"/{first}"), False)
         self._system.delete(self._location, True)
