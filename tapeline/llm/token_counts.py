@@ -23,7 +23,8 @@ from tapeline.llm.arrays import bounds_of, run_starts, sums_within, totals
 from tapeline.llm.documents import with_measures
 from tapeline.llm.texts import Texts
 
-PIECE_BYTES = 12 * 2**20
+PIECE_BYTES = 8 * 2**20
+REMEMBERED_BYTES = 24 * 2**20
 CHUNKS_AT_ONCE = 2**15
 NO_MERGE = np.iinfo(np.int32).max
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
@@ -47,8 +48,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     rows. Other columns are kept, but for an earlier ``n_tokens``.
     """
     counter = TokenCounter(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # As a broadcast, the counter and what it remembers outlive a task.
+    shared = docs.sparkSession.sparkContext.broadcast(counter)
     return with_measures(
-        docs, lambda texts: {"n_tokens": counter.count(texts)}, "n_tokens long", PIECE_BYTES
+        docs, lambda texts: {"n_tokens": shared.value.count(texts)}, "n_tokens long", PIECE_BYTES
     )
 
 
@@ -108,7 +111,10 @@ def _without_overlaps(at: np.ndarray) -> np.ndarray:
 
 
 class TokenCounter:
-    """Counts for whole texts. The file's own rules normalise and split each distinct chunk."""
+    """Counts for whole texts. The file's own rules normalise and split each distinct chunk.
+
+    The counts of the first ``REMEMBERED_BYTES`` of chunks are kept for later batches.
+    """
 
     def __init__(self, definition: str):
         spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
@@ -118,6 +124,7 @@ class TokenCounter:
         if not _is_plain_byte_bpe(spec) or not self._splits_at_spaces():
             raise ValueError("only byte-level BPE that splits at white space can be counted")
         self._merges = MergeTable(spec["model"])
+        self._known, self._known_counts = pa.array([], pa.large_string()), np.zeros(0, np.int64)
 
     def _pre_tokens(self, text: str) -> list[str]:
         if self._normalizer is not None:
@@ -131,12 +138,14 @@ class TokenCounter:
     def count(self, column: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         chunks, bounds = _chunks(Texts(column))
-        encoded = chunks.dictionary_encode()
-        counts = np.zeros(len(encoded.dictionary), np.int64)
-        for first in range(0, len(counts), CHUNKS_AT_ONCE):
-            part = slice(first, first + CHUNKS_AT_ONCE)
-            counts[part] = self._count_chunks(encoded.dictionary[part].to_pylist())
-        return sums_within(counts[encoded.indices.to_numpy()], bounds)
+        known = len(self._known)
+        encoded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        firsts = range(known, len(encoded.dictionary), CHUNKS_AT_ONCE)
+        new = (encoded.dictionary.slice(first, CHUNKS_AT_ONCE).to_pylist() for first in firsts)
+        counts = np.concatenate([self._known_counts, *map(self._count_chunks, new)])
+        if encoded.dictionary.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_counts = encoded.dictionary, counts
+        return sums_within(counts[encoded.indices.to_numpy()[known:]], bounds)
 
     def _count_chunks(self, chunks: list[str]) -> np.ndarray:
         distinct: dict[str, int] = {}
