@@ -53,6 +53,29 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers.
+
+    Sorting values is several times faster than sorting positions, so each key carries its position
+    in its low bits. The few keys that this makes look equal are put right afterwards.
+    """
+    bits = len(keys).bit_length()
+    lost = max(int(keys.max(initial=0)).bit_length() + bits - 64, 0)
+    packed = keys.astype(np.uint64) >> lost << bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (2**bits - 1)).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if lost else order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of non-negative integers in order, and which of them each key is."""
+    order = order_of(keys)
+    keys = keys[order]
+    is_new, which = run_starts(keys), np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(is_new) - 1
+    return keys[is_new], which
+
+
 def totals(group: np.ndarray, values: np.ndarray, groups: int = 0) -> np.ndarray:
     """The sum of the integer values in each group."""
     return np.bincount(group, values, groups).astype(np.int64)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import bounds_of, counted, mix, ragged, sums_within, totals
+from tapeline.llm.arrays import bounds_of, counted, distinct, mix, ragged, sums_within, totals
 from tapeline.llm.documents import tuck, untuck
 from tapeline.llm.parcels import (
     BLOCK_BYTES,
@@ -328,9 +328,9 @@ class _Sets:
         ahead = words.counts[row] - place
         hashes = window_hashes(texts.hashes(words.starts, words.ends), ahead, self.words)
         whole = (ahead >= self.words) | (place == 0)
-        distinct, shingle = np.unique(hashes[whole], return_inverse=True)
+        kinds, shingle = distinct(hashes[whole])
         held = counted(row[whole] << 32 | shingle)[0]
-        return distinct, held >> 32, held & 0xFFFFFFFF
+        return kinds, held >> 32, held & 0xFFFFFFFF
 
     def send_shingles(self, block: int, documents: pa.Table) -> pa.Table:
         hashes, _, shingle = self._shingles(documents)
@@ -340,7 +340,7 @@ class _Sets:
 
     def count(self, shard: int, mail: pa.Table) -> pa.Table:
         blocks, tallies = receive(mail, TALLY)
-        shingle = np.unique(tallies["fingerprint"], return_inverse=True)[1]
+        shingle = distinct(tallies["fingerprint"])[1]
         bands = np.minimum(2 * np.log2(totals(shingle, tallies["documents"])), 2**BAND_BITS - 1)
         return send(shard, blocks, bands.astype(BAND)[shingle])
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapeline.llm.arrays import bounds_of, counted, ragged, sums_within
+from tapeline.llm.arrays import bounds_of, counted, distinct, ragged, sums_within
 from tapeline.llm.documents import PIECE_BYTES
 from tapeline.llm.texts import pieces
 
@@ -87,7 +87,7 @@ class Ftrl:
         for first in range(0, len(order), self.batch_rows):
             chosen = order[first : first + self.batch_rows]
             batch = rows.take(chosen)
-            used, batch.columns = np.unique(batch.columns, return_inverse=True)
+            used, batch.columns = distinct(batch.columns)
             lead, before = leads.take(used, axis=1), squares.take(used, axis=1)
             weights = self._leader(lead, before)
             errors = softmax(batch.times(weights)) - targets[chosen]

@@ -144,7 +144,7 @@ def _encode(rows: np.ndarray) -> bytes:
     if len(rows) < MIN_COMPRESSED_RECORDS:
         return rows.tobytes()
     # The same byte of neighbouring records is alike, so columns of bytes compress well.
-    return pa.compress(rows.T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(rows.T.copy().ravel(), "zstd", asbytes=True)
 
 
 def _decode(payload: bytes, size: int, width: int) -> np.ndarray:

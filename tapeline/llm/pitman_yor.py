@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm import parcels, seating
-from tapeline.llm.arrays import bounds_of, mix, sums_within, totals
+from tapeline.llm.arrays import bounds_of, distinct, mix, sums_within, totals
 from tapeline.llm.parcels import (
     BLOCK_BYTES,
     PARCELS,
@@ -135,10 +135,10 @@ def _pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct pairs' contexts and words, in order, and which of them each pair is."""
-    ids, local = np.unique(np.concatenate([contexts, words]), return_inverse=True)
+    ids, local = distinct(np.concatenate([contexts, words]))
     keys = local[: len(words)] * len(ids) + local[len(words) :]
-    distinct, pair = np.unique(keys, return_inverse=True)
-    return ids[distinct // len(ids)], ids[distinct % len(ids)], pair
+    keys, pair = distinct(keys)
+    return ids[keys // len(ids)], ids[keys % len(ids)], pair
 
 
 @dataclass
@@ -162,7 +162,7 @@ class _Tokens:
         texts = Texts(pc.ascii_lower(documents["text"]))
         words = texts.words()
         ended = np.insert(texts.hashes(words.starts, words.ends), words.bounds[1:], END_HASH)
-        self.hashes, self.index = np.unique(ended, return_inverse=True)
+        self.hashes, self.index = distinct(ended)
         self.bounds = bounds_of(words.counts + 1)
         self.is_learnt = np.repeat(~documents["held_out"].to_numpy(), words.counts + 1)
 
@@ -172,7 +172,7 @@ class _Menu:
 
     def __init__(self, dishes: np.ndarray):
         both = np.concatenate([dishes["context"], dishes["word"]])
-        self.words, local = np.unique(both, return_inverse=True)
+        self.words, local = distinct(both)
         self.context, self.word = np.split(local, 2)
 
 
@@ -199,7 +199,7 @@ class _Model:
     def number_words(self, shard: int, mail: pa.Table) -> pa.Table:
         """Count the words and give them ids, the smallest to the commonest, which packs well."""
         blocks, records = receive(mail, WORD)
-        word = np.unique(records["hash"], return_inverse=True)[1]
+        word = distinct(records["hash"])[1]
         counts = totals(word, records["count"])
         ids = np.argsort(np.argsort(-counts, kind="stable")) * self.word_shards + shard
         return send(shard, blocks, as_records(ENTRY, ids[word], counts[word]))
@@ -208,10 +208,10 @@ class _Model:
         """A block's tokens, their entries, its distinct pairs, and each token's pair."""
         tokens = _Tokens(documents)
         entries = answers(mail, ENTRY, shard_of(tokens.hashes, self.word_shards))
-        ids, local = np.unique(entries["id"], return_inverse=True)
+        ids, local = distinct(entries["id"])
         words = local[tokens.index]
         # Each text ends with the end token, which is so also the context of every first word.
-        keys, pair = np.unique(np.roll(words, 1) * len(ids) + words, return_inverse=True)
+        keys, pair = distinct(np.roll(words, 1) * len(ids) + words)
         customers = totals(pair, tokens.is_learnt)
         pairs = as_records(PAIR, ids[keys // len(ids)], ids[keys % len(ids)], customers)
         return tokens, entries, pairs, pair
@@ -247,7 +247,7 @@ class _Model:
     def _seat_root(self, before: _Sweep | None, shard: int, mail: pa.Table) -> tuple:
         """Per tally its sender and word, and per word the summed tally and its tables in the root."""
         senders, tallies = receive(mail, TALLY)
-        words, word = np.unique(tallies["word"], return_inverse=True)
+        words, word = distinct(tallies["word"])
         sums = as_records(TALLY, words, *(totals(word, tallies[n]) for n in TALLY.names[1:]))
         if before is None:
             return senders, word, sums, np.minimum(sums["served"], 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapeline.llm.arrays import mix, ragged, run_starts, sums_within
+from tapeline.llm.arrays import distinct, mix, order_of, ragged, run_starts, sums_within
 from tapeline.llm.documents import with_measures
 from tapeline.llm.texts import Spans, Texts, window_hashes
 
@@ -78,9 +78,9 @@ class Words:
         ahead = self.spans.counts[self.row] - self.place
         starts = np.flatnonzero(ahead >= window)
         keys = window_hashes(self.hashes, ahead, window)[starts] + mix(self.row[starts])
-        _, kind, repeats = np.unique(keys, return_inverse=True, return_counts=True)
+        kind = distinct(keys)[1]
         repeated = np.zeros(len(self.hashes), bool)
-        repeated[starts[repeats[kind] > 1, None] + np.arange(window)] = True
+        repeated[starts[np.bincount(kind)[kind] > 1, None] + np.arange(window)] = True
         return repeated
 
 
@@ -121,5 +121,5 @@ def _worded_lines(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_per_row(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
     keys = hashes + mix(row)
-    order = np.argsort(keys)
+    order = order_of(keys)
     return np.bincount(row[order[run_starts(keys[order])]], minlength=rows)
