@@ -31,8 +31,8 @@ URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(:[^/?#]*)?(
 def url_key(url: Column) -> Column:
     """A key under which a site's captures sort together: ``org,example)/path?a=1&b=2``.
 
-    Case, scheme, user, ``www``, default ports, a last slash, the order of the query and the fragment
-    make no difference.
+    Case, scheme, user, ``www``, default ports, a last slash, the order of the query and the
+    fragment make no difference.
     """
     lowered = F.lower(F.trim(F.coalesce(url, F.lit(""))))
     host, port, path, query = (F.regexp_extract(lowered, URL_PARTS, part) for part in range(1, 5))
@@ -81,11 +81,12 @@ def capture_histories(captures: DataFrame, merge_rows: int = MERGE_ROWS) -> Data
     """Add ``url_key``, and number the captures by that key, ``fetched_at`` and ``page_id``.
 
     ``index_position`` counts from 0 through the whole index, and ``capture_no`` from 1 through the
-    history of each key. A merge has about ``merge_rows`` captures. The input is read three times, so
-    store one that is costly to compute.
+    history of each key. A merge has about ``merge_rows`` captures. The input is read three times,
+    so store one that is costly to compute.
 
     A null url has the key of an empty one, and null times and ids come last. Captures that tie get
-    consecutive numbers. No rows give no rows. Other columns are kept, unless a result has their name.
+    consecutive numbers. No rows give no rows. Other columns are kept, unless a result has their
+    name.
     """
     last = F.lit(np.iinfo(np.int64).max)
     key = F.struct(
@@ -106,8 +107,9 @@ def capture_histories(captures: DataFrame, merge_rows: int = MERGE_ROWS) -> Data
             yield pa.record_batch([merges[starts], parts], ["merge", "run"])
 
     numbers = [StructField(name, LongType()) for name in ("merge", "in_merge", "in_history")]
-    runs = rows.mapInArrow(sort_runs, StructType([numbers[0], StructField("run", ArrayType(rows.schema))]))
-    merged = materialize(runs.groupBy("merge").applyInArrow(_merge, StructType([*rows.schema, *numbers])))
+    run = StructField("run", ArrayType(rows.schema))
+    runs = rows.mapInArrow(sort_runs, StructType([numbers[0], run])).groupBy("merge")
+    merged = materialize(runs.applyInArrow(_merge, StructType([*rows.schema, *numbers])))
     continued = F.when(F.col("key.url") == F.col("open_url"), F.col("open_captures")).otherwise(0)
     return untuck(
         Lookup(_carried(merged), ["merge"]).join(merged, "in_merge"),
@@ -118,7 +120,7 @@ def capture_histories(captures: DataFrame, merge_rows: int = MERGE_ROWS) -> Data
 
 
 def _cuts(rows: DataFrame, merge_rows: int) -> list[tuple]:
-    """Keys that part the captures evenly. They come from a bounded sample, and affect only balance."""
+    """Keys from a bounded sample that part the captures evenly. They affect only balance."""
     count = rows.count()
     size = min(-(-count // merge_rows), MAX_MERGES) * SAMPLES_PER_MERGE
     if size <= SAMPLES_PER_MERGE:
@@ -150,7 +152,8 @@ def _carried(merged: DataFrame) -> DataFrame:
     """Per merge: the captures ``before`` it, and the history that they leave open."""
     last = F.max(F.struct("key.url", "in_history")).alias("last")
     merges = merged.groupBy("merge").agg(F.count("*").alias("captures"), last)
-    so_far = F.sum(F.col("last.in_history") + 1).over(Window.partitionBy("last.url").orderBy("merge"))
+    one_history = Window.partitionBy("last.url").orderBy("merge")
+    so_far = F.sum(F.col("last.in_history") + 1).over(one_history)
     in_order = Window.orderBy("merge")
     return merges.withColumn("so_far", so_far).select(
         "merge",

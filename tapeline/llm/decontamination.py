@@ -107,7 +107,7 @@ def _seeds(rows: DataFrame, keys: list[str], seeding: Seeding) -> DataFrame:
         )
         for number, places in enumerate(seeding.places)
     ]
-    placed = rows.select(*keys, words, F.explode(F.sequence(F.lit(0), F.size(words))).alias("position"))
+    placed = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words))))
     hashed = placed.select(*keys, position, F.explode(F.array(*seeds)).alias("seed"))
     return hashed.where(F.isnotnull("seed"))
 
@@ -124,7 +124,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding) -> DataFr
 
     item_words = Lookup(items.withColumnRenamed("words", "item_words"), ["item_key"])
     aligned = materialize(item_words.join(hits.distinct(), "id_key"))
-    suspects = Lookup(aligned.select(*ROW_KEY).distinct(), ROW_KEY).join(texts, "id_key", "left_semi")
+    hit_rows = Lookup(aligned.select(*ROW_KEY).distinct(), ROW_KEY)
+    suspects = hit_rows.join(texts, "id_key", "left_semi")
     worded = suspects.distinct().select(*ROW_KEY, "doc_id", _words().alias("words"))
     return _verified(aligned.join(worded, ROW_KEY), seeding)
 

@@ -1,8 +1,8 @@
 """Identifying languages by logistic regression on TF-IDF weighted character n-grams.
 
 Document frequencies come from all labelled documents. The weights are fitted on a bounded sample by
-follow-the-regularised-leader, whose L1 penalty leaves most of them at zero. A temperature, chosen on
-sampled documents that the fit has not seen, then turns the scores into calibrated probabilities.
+follow-the-regularised-leader, whose L1 penalty leaves most of them at zero. A temperature, chosen
+on sampled documents that the fit has not seen, then turns the scores into calibrated probabilities.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class LanguageIdentifier:
     def keep(
         self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None
     ) -> DataFrame:
-        """The unchanged rows that are in one of the ``languages``, by default any, surely enough."""
+        """The unchanged rows that are surely enough in one of the ``languages``, or in any."""
         judged = self.predict(tuck(docs, text=F.col("text")))
         is_wanted = F.col("lang_pred").isin(*(self.languages if languages is None else languages))
         return untuck(judged.where(is_wanted & (F.col("score") >= min_score)))
@@ -96,7 +96,8 @@ def fit_language_identifier(
         texts = pa.concat_arrays([whole, _excerpts(whole, seed)])
         features = SparseRows.of_texts(texts, lambda piece: _tf_idf(piece, idf))
         labels = np.tile(pc.index_in(rows["lang"], pa.array(languages)).to_numpy(), 2)
-        targets, is_unseen = np.eye(len(languages))[labels], np.tile(_set_aside(labels[: len(whole)]), 2)
+        targets = np.eye(len(languages))[labels]
+        is_unseen = np.tile(_set_aside(labels[: len(whole)]), 2)
         seen, unseen = np.flatnonzero(~is_unseen), np.flatnonzero(is_unseen)
         weights = learner.fit(features.take(seen), targets[seen], FEATURES, seed)
         return weights / fit_temperature(features.take(unseen).times(weights), targets[unseen])

@@ -34,7 +34,7 @@ class SparseRows:
         """The features of one text or more, extracted from a few at a time."""
         parts = [features(texts[piece]) for piece in pieces(texts, PIECE_BYTES)]
         sizes, columns, values = zip(*((p.sizes, p.columns, p.values) for p in parts))
-        return cls(bounds_of(np.concatenate(sizes)), np.concatenate(columns), np.concatenate(values))
+        return cls(bounds_of(np.concatenate(sizes)), *map(np.concatenate, (columns, values)))
 
     @property
     def sizes(self) -> np.ndarray:
@@ -94,7 +94,8 @@ class Ftrl:
             terms = np.repeat(errors.T, batch.sizes, axis=1) * batch.values
             gradient = np.array([np.bincount(batch.columns, line) for line in terms])
             after = before + gradient**2
-            leads[:, used] = lead + gradient - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights
+            slowing = (np.sqrt(after) - np.sqrt(before)) / self.rate
+            leads[:, used] = lead + gradient - slowing * weights
             squares[:, used] = after
         return self._leader(leads, squares)
 

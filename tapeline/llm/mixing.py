@@ -102,14 +102,16 @@ def _quotas(rows: DataFrame, weights: Weights, budget: float, max_copies: int) -
     size, cap = F.col("source_size"), F.col("source_size") * max_copies
     target = F.least(cap.cast("double"), F.col("weight") * _level(sources, cap, budget))
     certain = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
-    return sources.withColumns({"target": target, "certain": certain, "sample": target - certain * size})
+    sample = target - certain * size
+    return sources.withColumns({"target": target, "certain": certain, "sample": sample})
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         keys = F.array(*(_source_key(F.lit(name)) for name in weights))
         by_name = F.map_from_arrays(keys, F.lit([float(weight) for weight in weights.values()]))
-        return sources.withColumn("weight", F.coalesce(F.try_element_at(by_name, "source"), F.lit(0.0)))
+        weight = F.coalesce(F.try_element_at(by_name, "source"), F.lit(0.0))
+        return sources.withColumn("weight", weight)
     ranges = sources.repartitionByRange("source").withColumn("slice", F.spark_partition_id())
     one = F.lit(1).cast("long")
     numbered = with_running_totals(materialize(ranges), [], ["source"], number=sum_of(one))
@@ -146,7 +148,8 @@ def _last_ranks(rows: DataFrame) -> DataFrame:
     ranked = (
         rows.where((F.col("size") > 0) & (F.col("sample") > 0))
         .withColumn("rank", _rank())
-        .select("source", "sample", "size", "rank", F.floor(F.col("rank") * F.col("bins")).alias("bin"))
+        .withColumn("bin", F.floor(F.col("rank") * F.col("bins")))
+        .select("source", "sample", "size", "rank", "bin")
     )
     words = F.sum("size").alias("words")
     bins = ranked.groupBy("source", "sample", "bin").agg(words, F.max("rank").alias("rank"))

@@ -47,7 +47,8 @@ class Blocks:
                 columns = [[block], [rows["text"].nbytes], [sink.getvalue().to_pybytes()]]
                 yield pa.record_batch(columns, ["block", "text_bytes", "documents"])
 
-        table = scratch.store(docs.mapInArrow(pack, "block long, text_bytes long, documents binary"))
+        packed = docs.mapInArrow(pack, "block long, text_bytes long, documents binary")
+        table = scratch.store(packed)
         return cls(table, table.agg(F.sum("text_bytes")).first()[0] or 0)
 
     def shards(self, text_bytes_per_shard: int) -> int:

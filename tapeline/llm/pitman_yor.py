@@ -2,9 +2,9 @@
 
 The model is that of Teh, "A hierarchical Bayesian language model based on Pitman-Yor processes"
 (2006). Every word has a restaurant, whose customers are the tokens that follow it. These contexts
-share a parent, the root, whose customers are their tables, and whose own parent is uniform. Seatings
-and strengths are sampled by Gibbs (see ``seating``), and the predictive probabilities of the last
-sweeps are averaged.
+share a parent, the root, whose customers are their tables, and whose own parent is uniform.
+Seatings and strengths are sampled by Gibbs (see ``seating``), and the predictive probabilities of
+the last sweeps are averaged.
 
 Every word and pair of the corpus is in the model, and none of it is broadcast. Dishes live in *pair
 shards*, by the hash of context and word, so the restaurant of a frequent word spreads over all of
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm import parcels, seating
+from tapeline.llm import seating
 from tapeline.llm.arrays import bounds_of, distinct, mix, sums_within, totals
 from tapeline.llm.parcels import (
     BLOCK_BYTES,
@@ -57,7 +57,9 @@ TALLY = np.dtype([("word", "i8"), ("customers", "i8"), ("tables", "i8"), ("serve
 OFFER = np.dtype([("customers", "i8"), ("tables", "i8"), ("openness", "f4"), ("in_root", "f4")])
 PROBABILITY = np.dtype("f4")
 CENSUS = "tokens long, words long, root_customers long, root_tables long, evidence array<double>"
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 def score_documents(
@@ -71,15 +73,16 @@ def score_documents(
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row.
 
-    Tokens are the words, with A-Z lower-cased, and one end token. Per row the result has ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and the text's log10
-    probability: ``base_score`` under a unigram model that adds 0.1 to each count, and ``score``
-    under this model, with its ``perplexity``. Unknown words count as one further word.
+    Tokens are the words, with A-Z lower-cased, and one end token. Per row the result has
+    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and
+    the text's log10 probability: ``base_score`` under a unigram model that adds 0.1 to each count,
+    and ``score`` under this model, with its ``perplexity``. Unknown words count as one further
+    word.
 
     A null or blank text is just the end token, and long texts are scored whole. A null ``held_out``
-    is false. Repeated rows are each learnt from and scored, whatever their id. With nothing to learn
-    from, every token is the unknown word and both scores are 0. No rows give no rows, and other
-    columns are ignored.
+    is false. Repeated rows are each learnt from and scored, whatever their id. With nothing to
+    learn from, every token is the unknown word and both scores are 0. No rows give no rows, and
+    other columns are ignored.
     """
     if not 0 < discount < 1 or burn_in < 0 or samples < 1:
         raise ValueError("the discount must lie between 0 and 1, and there must be a sample")
@@ -245,7 +248,7 @@ class _Model:
         return pa.concat_tables([kept, send(shard, menu.words % self.word_shards, tallies)])
 
     def _seat_root(self, before: _Sweep | None, shard: int, mail: pa.Table) -> tuple:
-        """Per tally its sender and word, and per word the summed tally and its tables in the root."""
+        """Per tally its sender and word, and per word its summed tally and tables in the root."""
         senders, tallies = receive(mail, TALLY)
         words, word = distinct(tallies["word"])
         sums = as_records(TALLY, words, *(totals(word, tallies[n]) for n in TALLY.names[1:]))
@@ -278,7 +281,7 @@ class _Model:
         tokens, words, customers, tables = figures[:4]
         random = self._random("strengths", number)
         strength = seating.draw_strength(np.array(figures[4:], float), random)
-        in_root = seating.strength_evidence(np.array([customers]), np.array([tables]), self.discount)
+        in_root = seating.strength_evidence(*np.array([[customers], [tables]]), self.discount)
         root_strength = seating.draw_strength(in_root, random)
         openness = seating.draw_openness(tables, root_strength, self.discount, random)
         report("pitman_yor", sweep=number, tokens=tokens, tables=customers, strength=strength)

@@ -58,8 +58,9 @@ def fit_quality_scorer(
     learner: Ftrl = LEARNER,
     seed: int = 0,
 ) -> QualityScorer:
-    """Estimate the labellers' accuracies on all rows, and fit on at most ``sample_rows`` of them."""
-    texts = docs.select(valid_text().alias("text"), uniform("doc_id", "text", seed=seed).alias("draw"))
+    """Estimate the labellers' accuracies on all rows, and fit on ``sample_rows`` at most."""
+    draw = uniform("doc_id", "text", seed=seed).alias("draw")
+    texts = docs.select(valid_text().alias("text"), draw)
     labels = LabelModel.fit(with_signals(texts.select("text")), labellers)
     drawn = texts.where(F.col("draw") * texts.count() < sample_rows)
     voted = with_signals(drawn).withColumn("votes", votes_of(labellers))

@@ -50,7 +50,7 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under a similarity of 0.9 or more between sets of three-word shingles."""
+    """Each document's group under a three-word shingle similarity of 0.9 or more."""
     return similar_groups(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
@@ -102,7 +102,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeats(_texts(spark, data_dir), min_bytes=50, whole_characters=False)
     kept = F.coalesce("text", F.lit(b""))
     nothing = F.lit(0).cast("long")
-    n_removed = F.aggregate("removed", nothing, lambda total, run: total + run["end"] - run["start"])
+    n_removed = F.aggregate("removed", nothing, lambda n, run: n + run["end"] - run["start"])
     return cut.select(
         "doc_id",
         (F.length(kept) + n_removed).alias("n_bytes"),

@@ -6,9 +6,10 @@ strength ``s``, a restaurant of ``C`` customers at ``T`` tables has the probabil
     d^T Gamma(s/d + T) / Gamma(s/d)  *  Gamma(s) / Gamma(s + C)  *  product of S_d(c, t) p^t
 
 where a dish has ``c`` customers, ``t`` tables and the probability ``p`` in the parent, and ``S_d``
-are generalised Stirling numbers (Teh, "A Bayesian interpretation of interpolated Kneser-Ney", 2006).
-Given an auxiliary ``x ~ Gamma(s/d + T)``, the dishes of a restaurant are independent, each with
-weights ``S_d(c, t) (d x p)^t``. Even one restaurant can thus be reseated by many tasks at once.
+are generalised Stirling numbers (Teh, "A Bayesian interpretation of interpolated Kneser-Ney",
+2006). Given an auxiliary ``x ~ Gamma(s/d + T)``, the dishes of a restaurant are independent, each
+with weights ``S_d(c, t) (d x p)^t``. Even one restaurant can thus be reseated by many tasks at
+once.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def log_stirling(discount: float, customers: int) -> np.ndarray:
     table[0, 0] = 1
     tables = np.arange(1, customers + 1)
     for seated in range(customers):
-        table[seated + 1, 1:] = table[seated, :-1] + (seated - discount * tables) * table[seated, 1:]
+        joining = (seated - discount * tables) * table[seated, 1:]
+        table[seated + 1, 1:] = table[seated, :-1] + joining
     return np.log(table, out=np.full_like(table, -np.inf), where=table > 0)
 
 

@@ -89,7 +89,8 @@ class MergeTable:
             goes_on = lowest != NO_MERGE
             stays = np.repeat(goes_on, sizes)
             at = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, sizes))))
-            symbols[at], is_last[at], stays[at + 1] = self._merged[ranks[at]], is_last[at + 1], False
+            symbols[at], is_last[at] = self._merged[ranks[at]], is_last[at + 1]
+            stays[at + 1] = False
             ranks[at] = NO_MERGE
 
             active, sizes = active[goes_on], (sizes - np.diff(np.searchsorted(at, bounds)))[goes_on]

@@ -54,10 +54,10 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per page (``page_id``, ``url``, ``html``) into a folder without archives.
 
-    Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is the
-    response, and the others revisit it. A record is dated by ``fetched_at`` if the page has one, and
-    otherwise ``crawled_at``. Returns the manifest, which is stored with the archives and lists only
-    those of tasks that succeeded.
+    Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the least id is
+    the response, and the others revisit it. A record is dated by ``fetched_at`` if the page has
+    one, and otherwise ``crawled_at``. Returns the manifest, which is stored with the archives and
+    lists only those of tasks that succeeded.
 
     A null html is an empty payload, long pages are stored whole, and a null url is ``about:blank``.
     Rows that tie for the least id are all responses. A null id comes after all others. No rows give
@@ -104,8 +104,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
     """The responses and revisits in the gzipped archives at ``path``, with their positions.
 
-    A revisit has the digest of the payload, but neither its size nor the ``payload`` itself. Records
-    of other types are skipped. An archive that is cut short or fails a digest raises an error.
+    A revisit has the digest of the payload, but neither its size nor the ``payload`` itself.
+    Records of other types are skipped. An archive that is cut short or fails a digest raises an
+    error.
     """
     schema = StructType.fromDDL(CAPTURES + ", payload binary" * with_payload)
     arrow_schema = to_arrow_schema(schema)

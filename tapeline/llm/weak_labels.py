@@ -2,9 +2,9 @@
 
 Each rule votes that a text is good or bad, or abstains. A text's true quality is hidden, and a rule
 has one accuracy on good texts and one on bad ones, which expectation-maximisation estimates from
-how the rules agree (Dawid and Skene, "Maximum likelihood estimation of observer error-rates", 1979).
-All that it needs is how many documents show each pattern of votes. So it covers the whole corpus
-with one aggregate, of at most three to the power of the number of rules rows.
+how the rules agree (Dawid and Skene, "Maximum likelihood estimation of observer error-rates",
+1979). All that it needs is how many documents show each pattern of votes. So it covers the whole
+corpus with one aggregate, of at most three to the power of the number of rules rows.
 """
 
 from __future__ import annotations
@@ -116,7 +116,8 @@ class LabelModel:
     def _log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
         """Those of a good text before any vote, and what each rule's good or bad vote adds."""
         base = np.log(self.good_share / (1 - self.good_share))
-        return base, np.log(self.on_good / (1 - self.on_bad)), np.log((1 - self.on_good) / self.on_bad)
+        if_good, if_bad = self.on_good / (1 - self.on_bad), (1 - self.on_good) / self.on_bad
+        return base, np.log(if_good), np.log(if_bad)
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a text with these votes is good."""

@@ -6,7 +6,12 @@ import re
 import pytest
 
 from tapeline.llm import queries
-from tapeline.llm.decontamination import Seeding, drop_contaminated, find_overlaps, flag_contamination
+from tapeline.llm.decontamination import (
+    Seeding,
+    drop_contaminated,
+    find_overlaps,
+    flag_contamination,
+)
 from tests.llm.corpus import ODD_TEXTS, data_dir, edited, prose, table, with_clutter
 
 ITEMS = "item_id long, text string"
@@ -26,7 +31,8 @@ def overlaps(text, item):
 def test_overlaps_with_substitutions(spark, configure, broadcast_bytes):
     configure({"spark.tapeline.broadcastBytes": broadcast_bytes})
     chance = random.Random(0)
-    items = [(n, prose(n, size)) for n, size in enumerate((5, 9, 13, 16, 25))] + [(5, None), (6, "")]
+    items = [(n, prose(n, size)) for n, size in enumerate((5, 9, 13, 16, 25))]
+    items += [(5, None), (6, "")]
     texts = list(ODD_TEXTS)
     for n in range(150):
         item = chance.choice(items[:5])[1]
@@ -45,7 +51,7 @@ def test_every_row_is_judged_by_its_own_whole_text(spark):
     docs = with_clutter(table(spark, rows), "words", "item_id", "n", "id_key")
     benchmark = with_clutter(table(spark, [(7, item), (9, item)], ITEMS), "doc_id")
     found = flag_contamination(docs, benchmark).collect()
-    verdicts = sorted((row.contaminated, row.n_overlaps, row.item_id, row.n_matched) for row in found)
+    verdicts = sorted(row[-4:] for row in found)
     assert verdicts == [(False, 0, None, 0)] * 2 + [(True, 2, 7, 29)] * 2 + [(True, 2, 7, 30)]
     kept = drop_contaminated(docs, benchmark).collect()
     assert {(row.text, row.item_id) for row in kept} == {("clean", "clutter"), (None, "clutter")}

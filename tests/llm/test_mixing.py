@@ -89,7 +89,8 @@ def test_the_corpus_comes_near_its_targets_in_every_run(spark, configure):
     found = sorted(queries.source_mix(spark, data_dir()).collect())
     for source in {row.source for row in found}:
         own = [row for row in found if row.source == source]
-        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
+        missed_by = abs(sum(row.taken for row in own) - own[0].target)
+        assert missed_by <= max(row.size for row in own) / 2
     assert all(row.taken <= 3 * row.size for row in found)
     configure({"spark.sql.shuffle.partitions": 5})
     assert sorted(queries.source_mix(spark, data_dir()).collect()) == found

@@ -41,7 +41,8 @@ def test_gibbs_steps_reach_the_posterior_of_the_seating(customers, in_parent):
 
 def test_log_gamma():
     values = [0.01, 0.5, 1, 7.3, 1e9]
-    assert seating.log_gamma(np.array(values)) == pytest.approx(list(map(math.lgamma, values)), abs=1e-4)
+    expected = [math.lgamma(value) for value in values]
+    assert seating.log_gamma(np.array(values)) == pytest.approx(expected, abs=1e-4)
 
 
 def test_counts_and_base_scores_of_awkward_rows(spark):

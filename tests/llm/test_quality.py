@@ -73,9 +73,11 @@ def test_accuracies_are_recovered_from_votes_alone():
 
 def test_the_classifier_judges_unseen_and_awkward_rows(spark):
     awkward = [*((None, text) for text in ODD_TEXTS), (1, prose(1, 41))]
-    scorer = fit_quality_scorer(with_clutter(table(spark, mixed_corpus() + awkward), "draw", "good"))
+    learnt = with_clutter(table(spark, mixed_corpus() + awkward), "draw", "good")
+    scorer = fit_quality_scorer(learnt)
     cases = {prose(500 + n, 80): True for n in range(8)} | {junk(600 + n): False for n in range(8)}
-    cases |= {None: False, " ": False, prose(700, 20_000): True, prose(701, 50) + junk(4) * 100: False}
+    cases |= {None: False, " ": False, prose(700, 20_000): True}
+    cases |= {prose(701, 50) + junk(4) * 100: False}
     docs = with_clutter(table(spark, [(1, text) for text in cases]), "score")
     assert {row.text: row.kept for row in scorer.score(docs).collect()} == cases
 
@@ -90,6 +92,7 @@ def test_verdicts_agree_with_the_labels(spark, query):
     labels = queries.read_corpus(spark, data_dir(), "labels").select("doc_id", "quality")
     is_good = dict(labels.collect())
     found = [row.asDict() for row in query(spark, data_dir()).collect() if row.doc_id in is_good]
-    kept = Counter((is_good[row["doc_id"]], row["kept"]) for row in found if not row.get("base_failed"))
+    judged = (row for row in found if not row.get("base_failed"))
+    kept = Counter((is_good[row["doc_id"]], row["kept"]) for row in judged)
     assert kept[1, False] <= 0.01 * kept[1, True]
     assert kept[0, True] <= 0.1 * kept[0, False]

@@ -26,13 +26,15 @@ def brute_force(rows, window):
         for at in range(len(data) - window + 1):
             if earliest[data[at : at + window]] < doc_id:
                 gone[at : at + window] = b"\1" * window
-        runs = (list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone)
+        stretches = groupby(range(len(data)), gone.__getitem__)
+        runs = (list(run) for is_gone, run in stretches if is_gone)
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield kept, [(run[0], run[-1] + 1) for run in runs]
 
 
 def assert_exact(spark, rows, window, **options):
-    docs = table(spark, [(*row, n) for n, row in enumerate(rows)], "doc_id long, text string, n long")
+    numbered = [(*row, n) for n, row in enumerate(rows)]
+    docs = table(spark, numbered, "doc_id long, text string, n long")
     found = sorted(remove_repeats(docs, window, False, **options).collect(), key=lambda row: row.n)
     actual = [(row.text or b"", [tuple(run) for run in row.removed]) for row in found]
     assert actual == list(brute_force(rows, window))
@@ -84,7 +86,8 @@ def test_dictionary_and_parse_combine_into_lexicographic_order():
 def test_cuts_keep_characters_whole_and_other_columns_alone(spark):
     shared = prose(7, 30)
     docs = table(spark, [(1, f"é{shared}語"), (2, f"aĩ{shared}誤b"), (3, None)])
-    found = {row.doc_id: row for row in remove_repeats(with_clutter(docs, "kept", "removed")).collect()}
+    cut = remove_repeats(with_clutter(docs, "kept", "removed"))
+    found = {row.doc_id: row for row in cut.collect()}
     assert [found[n].text for n in (1, 2, 3)] == [f"é{shared}語", "ab", None]
     assert (found[2].kept, found[2].document, found[3].removed) == ("clutter", "clutter", [])
 

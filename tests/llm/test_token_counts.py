@@ -38,7 +38,8 @@ def test_rows_keep_their_columns(spark):
     rows = [(None, None), (1, prose(2, 20_000)), (2, "same"), (2, "same")]
     docs, path = with_clutter(table(spark, rows), "n_tokens"), tokenizer_path(queries.VOCABULARY)
     found = count_tokens(docs, path).collect()
-    assert [row.n_tokens for row in found] == by_library(queries.VOCABULARY, [row[1] for row in rows])
+    expected = by_library(queries.VOCABULARY, [text for _, text in rows])
+    assert [row.n_tokens for row in found] == expected
     assert {row.found for row in found} == {"clutter"}
     assert count_tokens(docs.limit(0), path).collect() == []
 
