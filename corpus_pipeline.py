@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the one before it kept.
-All but the last return the columns of ``documents``. A stage treats nulls, repeated rows, empty
-tables and further columns as its operator does.
+Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the one before it
+kept. All but the last return the columns of ``documents``. A stage treats nulls, repeated rows,
+empty tables and further columns as its operator does.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out what earlier documents hold, update ``n_chars``, and drop texts left null or blank."""
+    """Cut out what earlier documents hold, update ``n_chars``, and drop null or blank texts."""
     cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
