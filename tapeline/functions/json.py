@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeline.functions.columns import ColumnOrName, as_column
 
 DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# A key that no payload can guess.
+SEAL = f"seal_{uuid.uuid4().hex[:12]}"
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """A struct of ``fields`` (in DDL) if the text is one JSON object, else null.
 
     A value of the wrong type nulls only its own field. On its own, ``from_json`` would ignore
-    text after the object and give the same result for ``{}`` as for garbage. Nesting the text
-    in alternating brackets, which stray characters put out of step, settles both in one parse.
+    text after the object and give the same result for ``{}`` as for garbage. So the text is put in
+    a list before a seal. Only after exactly one whole value is the seal the list's second entry.
     """
-    nested = F.concat(F.lit('{"outer":[{"inner":'), as_column(text), F.lit("}]}"))
-    schema = f"outer array<struct<inner struct<{fields}>>>"
-    return F.get(F.from_json(nested, schema, {"allowSingleQuotes": "false"})["outer"], 0)["inner"]
+    sealed = F.concat(F.lit(f'{{"{SEAL}":['), as_column(text), F.lit(f',{{"{SEAL}":true}}]}}'))
+    schema = f"{SEAL} array<struct<{fields}, {SEAL} boolean>>"
+    entries = F.from_json(sealed, schema, {"allowSingleQuotes": "false"})[SEAL]
+
+    def if_sealed(found: Column) -> Column:
+        return F.when(F.get(found, 1)[SEAL], F.get(found, 0).dropFields(SEAL))
+
+    # Passing the entries through a lambda lets it look at them twice after a single parse.
+    return F.transform(F.array(entries), if_sealed)[0]
 
 
 def evaluated_once(value: Column) -> Column:

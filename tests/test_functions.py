@@ -1,5 +1,6 @@
 """Column expressions at their edges."""
 
+import json
 import math
 import sys
 from datetime import date, datetime, timedelta, timezone
@@ -87,6 +88,21 @@ def test_only_one_whole_object_parses(apply):
     assert apply(parse_object("x", "a long"), sound, "string") == [(None,), (None,), (1,)]
 
 
+def test_objects_are_those_that_python_accepts(apply):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Deliberately corrupted JSON, made up for this test.
+    texts = ['{"a":1},"x":1', '{"a":1}}]} junk', '1,"inner":{"a":1}', '{"a":1},{}', '[{"a":1}]']
+    random, bits = Random(2), ['{"a":1}', '{"a":"x"}', "{}", *"{}[],: ", '"a"', '"', "1", "null"]
+    texts += ["".join(random.choices(bits, k=random.randint(1, 5))) for _ in range(3000)]
+    accepted = apply(F.isnotnull(parse_object("x", "a long")), texts, "string")
+    assert accepted == [is_object(text) for text in texts]
+
+
 def test_only_plain_decimals_are_numbers(apply):
     assert apply(decimal_number("x"), ["-1.5", "2.", ".5", "1e2"], "string") == [-1.5, 2, 0.5, 100]
     assert set(apply(decimal_number("x"), ["1f", "0x1p3", "NaN", "1,5", ""], "string")) == {None}
