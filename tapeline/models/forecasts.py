@@ -2,7 +2,8 @@
 
 Each function saves its fitted pipeline at ``model_path``, predicts with the pipeline as loaded
 from there, and reports its test score beside that of a baseline. The path must be new: a saved
-model may be in use, so it is never replaced.
+model may be in use, so it is never replaced. With no history to learn from, nothing is fitted or
+saved: the forecast is the baseline, and the report says ``trained_rows=0``.
 """
 
 from __future__ import annotations
@@ -49,31 +50,31 @@ def _split(
 
 
 def _fit_save_load(
-    estimator: Estimator,
-    features: Sequence[str],
-    training: DataFrame,
-    model_path: str,
-    neutral_labels: Sequence[float] = (0.0,),
-) -> PipelineModel:
-    """Fit a pipeline. With no history to learn from, it predicts the mean ``neutral_labels``."""
-    if training.isEmpty():
-        training = training.sparkSession.range(1).select(
-            F.explode(F.lit(list(neutral_labels))).alias("label"),
-            F.lit(1.0).alias("weight"),
-            *(F.lit(0.0).alias(name) for name in features),
-        )
+    estimator: Estimator, features: Sequence[str], training: DataFrame, model_path: str
+) -> tuple[PipelineModel | None, int]:
+    """The saved pipeline, if there are training rows, and their number."""
+    trained_rows = training.count()
+    if not trained_rows:
+        return None, 0
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     Pipeline(stages=[assembler, estimator]).fit(training).save(model_path)
-    return PipelineModel.load(model_path)
+    return PipelineModel.load(model_path), trained_rows
 
 
-def _report_errors(job: str, forecasts: DataFrame, model: Column, baseline: Column) -> None:
+def _with_change(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of a change, which without a model is none."""
+    return model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
+
+
+def _report_errors(
+    job: str, trained_rows: int, forecasts: DataFrame, model: Column, baseline: Column
+) -> None:
     scores = forecasts.agg(
         F.count(model).alias("tested"),
         F.avg(model).alias("model_error"),
         F.avg(baseline).alias("baseline_error"),
     )
-    report(job, **scores.first().asDict())
+    report(job, trained_rows=trained_rows, **scores.first().asDict())
 
 
 def forecast_prices(ticks: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
@@ -90,20 +91,20 @@ def forecast_prices(ticks: DataFrame, cutoff: datetime, model_path: str) -> Data
     regression = LinearRegression(
         solver="normal", fitIntercept=False, regParam=1e-6, weightCol="weight"
     )
-    model = _fit_save_load(regression, MOVE_FEATURES, training, model_path)
+    model, trained = _fit_save_load(regression, MOVE_FEATURES, training, model_path)
     expected_move = clamp("prediction", -MAX_MOVE, MAX_MOVE)
-    forecasts = model.transform(test).select(
+    forecasts = _with_change(model, test).select(
         "symbol",
         to_time("bucket_ms").alias("minute_start"),
         "close",
         "next_close",
-        (F.col("anchor") * F.exp(expected_move)).alias("predicted_price"),
+        (F.col("anchor" if model else "close") * F.exp(expected_move)).alias("predicted_price"),
     )
 
     def error(name: str) -> Column:
         return clamp(F.abs(F.log(F.col(name) / F.col("next_close"))), 0.0, ERROR_CAP)
 
-    _report_errors("price model", forecasts, error("predicted_price"), error("close"))
+    _report_errors("price model", trained, forecasts, error("predicted_price"), error("close"))
     return forecasts
 
 
@@ -118,22 +119,19 @@ def forecast_trends(ticks: DataFrame, cutoff: datetime, model_path: str) -> Data
     )
     training, test = _split(materialize(rows), F.col("went_up"), cutoff, MINUTE)
     classifier = LogisticRegression(regParam=1e-3, tol=1e-4)
-    model = _fit_save_load(classifier, DIRECTION_FEATURES, training, model_path, (0.0, 1.0))
-    forecasts = (
-        model.transform(test)
-        .withColumn("up_probability", vector_to_array("probability")[1])
-        .select(
-            "symbol",
-            to_time("bucket_ms").alias("minute_start"),
-            "went_up",
-            "up_probability",
-            F.when(F.col("up_probability") > 0.5, "UP").otherwise("DOWN").alias("trend"),
-        )
+    model, trained = _fit_save_load(classifier, DIRECTION_FEATURES, training, model_path)
+    chance = vector_to_array("probability")[1] if model else F.lit(0.5)
+    forecasts = (model.transform(test) if model else test).select(
+        "symbol",
+        to_time("bucket_ms").alias("minute_start"),
+        "went_up",
+        chance.alias("up_probability"),
+        F.when(chance > 0.5, "UP").otherwise("DOWN").alias("trend"),
     )
     share_of_rises = training.agg(F.avg("label")).first()[0]
     outcome = F.col("went_up").cast("double")
     errors = ((outcome - forecast) ** 2 for forecast in (F.col("up_probability"), share_of_rises))
-    _report_errors("trend classifier", forecasts, *errors)
+    _report_errors("trend classifier", trained, forecasts, *errors)
     return forecasts
 
 
@@ -142,9 +140,9 @@ def forecast_volatility(ticks: DataFrame, cutoff: datetime, model_path: str) ->
     change = log_volatility("next_volatility") - F.col("level")
     training, test = _split(materialize(hourly_features(ticks)), change, cutoff, HOUR)
     regression = LinearRegression(solver="normal", regParam=1e-3)
-    model = _fit_save_load(regression, VOLATILITY_FEATURES, training, model_path)
+    model, trained = _fit_save_load(regression, VOLATILITY_FEATURES, training, model_path)
     expected = F.exp(F.col("level") + F.col("prediction")) - VOLATILITY_FLOOR
-    forecasts = model.transform(test).select(
+    forecasts = _with_change(model, test).select(
         "symbol",
         to_time("bucket_ms").alias("hour_start"),
         "volatility",
@@ -156,5 +154,5 @@ def forecast_volatility(ticks: DataFrame, cutoff: datetime, model_path: str) ->
         return F.abs(log_volatility(name) - log_volatility("next_volatility"))
 
     errors = (error("predicted_volatility"), error("volatility"))
-    _report_errors("volatility model", forecasts, *errors)
+    _report_errors("volatility model", trained, forecasts, *errors)
     return forecasts

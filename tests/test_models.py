@@ -82,10 +82,13 @@ def test_forecasts_ignore_later_ticks(spark, market_dir, tmp_path, forecast):
 
 
 @pytest.mark.parametrize("forecast, neutral", list(zip(FORECASTS, [3.0, 0.5, 70.7107])))
-def test_without_history_a_forecast_is_neutral(spark, tmp_path, forecast, neutral):
+def test_without_history_a_forecast_is_neutral(spark, tmp_path, reports, forecast, neutral):
     ticks = make_ticks(spark, [("A", 1.0, 1.0, 0), ("A", 3.0, 1.0, 1)])
     (row,) = forecast(ticks, at(0), str(tmp_path / "model")).drop("trend").collect()
     assert row[-1] == pytest.approx(neutral)
+    (report,) = reports("price model") + reports("trend classifier") + reports("volatility model")
+    assert report["trained_rows"] == 0
+    assert not (tmp_path / "model").exists()
 
 
 def test_regimes_are_tight_and_settled(spark, market_dir):
@@ -119,3 +122,14 @@ def test_planted_events_are_the_only_unusual_minutes(spark):
         ("CALM", 300 * MINUTE, "trade_burst"),
         ("CALM", 400 * MINUTE, "volume_burst"),
     ]
+
+
+def test_a_pump_is_flagged_on_a_pair_with_ten_minutes_of_history(spark):
+    random, trades = Random(5), []
+    for symbol, minutes in {"OLD": 300, "OLDER": 400, "NEW": 10, "QUIET": 10, "ONCE": 1}.items():
+        level = 100.0
+        for minute in range(minutes):
+            level *= math.exp(random.gauss(0, 0.01)) * (3 if (symbol, minute) == ("NEW", 6) else 1)
+            trades.append((symbol, level, random.uniform(1, 9), minute * MINUTE))
+    found = unusual_minutes(make_ticks(spark, trades))
+    assert values(found, "symbol", "minute_start", "kind") == [("NEW", 6 * MINUTE, "pump")]
