@@ -1,174 +1,166 @@
 """Thinning alerts so that a rule stays quiet for a while after each one it sends.
 
-Whether a firing is sent depends on the last one sent, and so on back to the start of history.
-To avoid walking all the firings of a rule in one task, time is cut into spans. A span is described
-by the alerts that could be sent first in it, and for each the alert that would then be sent last:
+No firing is ever a row. A symbol's readings are cut into blocks of time, and all its rules search
+the same copy of a block for their next firing. Whether that is sent depends on the last alert, and
+so on back to the start of history. The blocks are nevertheless worked on in parallel:
 
-1. A bucket as long as the cooldown sends at most one alert, so its first is its last.
-2. The buckets of a block are composed into one span, all blocks in parallel.
-3. A short walk over each rule's blocks finds when the rule is ready again as each block begins.
-4. With that known, the blocks walk their own buckets in parallel.
-
-The walks stream over sorted partitions and hold one span at a time, which has at most one entry
-per millisecond of the cooldown.
+1. For each alert that a rule could send first in a block, the block finds the one it sends last.
+2. A short walk over each rule's blocks finds when the rule is ready again as each block begins.
+3. With that known, the blocks list their alerts, and count the firings between them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tapeline.functions.clock import HOUR, MINUTE, floor_to, to_time
-from tapeline.operators.rules import TRIGGER_FIELDS, firable_rules
-from tapeline.operators.thresholds import firings
+from tapeline.functions.clock import MINUTE, floor_to, to_time
+from tapeline.operators.lookup import Lookup
+from tapeline.operators.rules import KINDS, TRIGGER_FIELDS, firable_rules, rule_sign
 from tapeline.operators.ticks import timed_ticks
 from tapeline.workspace import materialize
 
 COOLDOWN_MS = 10 * MINUTE
-BUCKETS_PER_BLOCK = 144
+COOLDOWNS_PER_BLOCK = 72
 READY_AT_ONCE = -(2**63)
-ENTRIES_PER_BATCH = 100_000
+WATCHED = ["symbol", "alert_type", "alert_condition"]
+BLOCK = [*WATCHED, "block"]
 
 
 def cooled_alerts(ticks: DataFrame, rules: DataFrame, cooldown_ms: int = COOLDOWN_MS) -> DataFrame:
     """The alerts that the active rules send if each waits ``cooldown_ms`` after sending one.
 
     ``suppressed_count`` is the number of firings held back until the rule's next alert. Rules
-    that differ only in their owner are worked out once. A task holds the firing milliseconds of
-    one cooldown at a time, so that may last an hour at most.
+    that differ only in their owner are worked out once, as one ``trigger``.
     """
-    if not 0 < cooldown_ms <= HOUR:
-        raise ValueError("the cooldown must be positive and at most an hour")
-    rules = firable_rules(rules).select("alert_id", *TRIGGER_FIELDS)
-    triggers = rules.groupBy(*TRIGGER_FIELDS).agg(F.min("alert_id").alias("trigger"))
-    sent = _thin_out(firings(timed_ticks(ticks), triggers), cooldown_ms)
+    if cooldown_ms <= 0:
+        raise ValueError("the cooldown must be positive")
+    rules = firable_rules(rules).select(F.col("alert_id").cast("long"), *TRIGGER_FIELDS)
+    triggers = (
+        rules.groupBy(*TRIGGER_FIELDS)
+        .agg(F.min("alert_id").alias("trigger"))
+        .withColumn("bar", rule_sign() * F.col("target_value"))
+    )
+    readings = materialize(_readings(timed_ticks(ticks), triggers, cooldown_ms))
+    peaks = Lookup(readings.groupBy(*BLOCK).agg(F.max("height").alias("peak")), WATCHED)
+    firing = peaks.join(triggers, "trigger").where(F.col("peak") >= F.col("bar"))
+
+    def per_block(searches: DataFrame, step: Callable, schema: str) -> DataFrame:
+        # The projection gives the two sides distinct columns, although they have one source.
+        searches = searches.select(*(F.col(name).alias(name) for name in searches.columns))
+        together = readings.groupBy(*BLOCK).cogroup(searches.groupBy(*BLOCK))
+        return together.applyInArrow(lambda block, own: step(block, own, cooldown_ms), schema)
+
+    spans = per_block(firing, _spans, "trigger long, block long, firsts binary, lasts binary")
+    in_order = spans.repartition("trigger").sortWithinPartitions("trigger", "block")
+    entered = in_order.mapInArrow(_enter, "trigger long, block long, ready long")
+    stretches = per_block(
+        firing.join(entered, ["trigger", "block"]),
+        _stretches,
+        "trigger long, event_ms long, seq long, is_sent boolean, firings long",
+    )
     owners = rules.join(triggers, list(TRIGGER_FIELDS)).select("alert_id", "trigger")
-    return sent.join(owners, "trigger").select("alert_id", "seq", "event_time", "suppressed_count")
+    sent = _with_suppressed(stretches).join(owners, "trigger")
+    return sent.select("alert_id", "seq", "event_time", "suppressed_count")
 
 
-def _thin_out(fired: DataFrame, cooldown_ms: int) -> DataFrame:
-    buckets = materialize(
-        fired.groupBy("trigger", "event_ms")
-        .agg(F.min("seq").alias("seq"), F.count("*").alias("firings"))
-        .groupBy("trigger", floor_to("event_ms", cooldown_ms).alias("bucket"))
-        .agg(F.sort_array(F.collect_list(F.struct("event_ms", "seq", "firings"))).alias("instants"))
-        .select(
-            F.col("trigger").cast("long"),
-            floor_to("bucket", BUCKETS_PER_BLOCK * cooldown_ms).alias("block"),
-            "bucket",
-            F.col("instants.event_ms").alias("times"),
-            F.col("instants.seq").alias("seqs"),
-            F.col("instants.firings").alias("counts"),
+def _readings(ticks: DataFrame, triggers: DataFrame, cooldown_ms: int) -> DataFrame:
+    """The distinct readings that meet any rule. Each has a ``height`` that a rule's bar tests."""
+    entries = (
+        F.struct(
+            F.lit(kind.alert_type).alias("alert_type"),
+            F.lit(kind.alert_condition).alias("alert_condition"),
+            (kind.sign * F.col(kind.measure)).alias("height"),
         )
+        for kind in KINDS
     )
-    blocks = _compose(buckets, cooldown_ms).withColumn("ready", F.lit(READY_AT_ONCE))
-    entered = _walk(blocks, ["trigger"], "block", "firsts", "lasts", cooldown_ms)
-    started = buckets.join(entered.select("trigger", "block", "ready"), ["trigger", "block"])
-    walked = _walk(started, ["trigger", "block"], "bucket", "times", "times", cooldown_ms)
-
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda left, right: left + right)
-
-    # From here on a rule has one row per bucket at most.
-    in_order = Window.partitionBy("trigger").orderBy("bucket")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    choice = F.col("choice").cast("int")
-    earlier = F.sum("firings").over(in_order) - F.col("firings") + F.col("skipped")
-    until_next = F.coalesce(F.lead("earlier").over(in_order), "all") - F.col("earlier")
+    heights = ticks.select("symbol", "event_ms", "seq", F.inline(F.array(*entries)))
+    lowest = Lookup(triggers.groupBy(*WATCHED).agg(F.min("bar").alias("bar")), WATCHED)
     return (
-        walked.select(
-            "trigger",
-            "bucket",
-            F.get("seqs", choice).alias("seq"),
-            to_time(F.get("times", choice)).alias("event_time"),
-            total(F.col("counts")).alias("firings"),
-            total(F.slice("counts", 1, choice)).alias("skipped"),
-        )
-        .withColumns({"earlier": earlier, "all": F.sum("firings").over(whole)})
-        .where(F.col("seq").isNotNull())
-        .select("trigger", "seq", "event_time", (until_next - 1).alias("suppressed_count"))
+        lowest.join(heights, "seq")
+        .where((F.col("height") >= F.col("bar")) & ~F.isnan("height"))
+        .groupBy(*WATCHED, "event_ms", "height")
+        .agg(F.min("seq").alias("seq"), F.count("*").alias("firings"))
+        .withColumn("block", floor_to("event_ms", COOLDOWNS_PER_BLOCK * cooldown_ms))
     )
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The rows with each group in one partition, unbroken and in ``order``.
-
-    They are shuffled by a hash of the keys rather than by the keys. After a join on the same keys
-    Spark would drop the shuffle as redundant, even if it later turns that join into a broadcast.
-    """
-    return rows.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, order)
-
+def _searches(block: pa.Table, triggers: pa.Table) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each trigger with the times, seqs and counts of its firings, which thin out as bars rise."""
+    block = block.sort_by([("event_ms", "ascending"), ("seq", "ascending")])
+    heights = block["height"].to_numpy()
+    fired = np.array([block[name].to_numpy() for name in ("event_ms", "seq", "firings")])
+    for trigger in triggers.sort_by("bar").to_pylist():
+        meets = heights >= trigger["bar"]
+        if not meets.all():
+            heights, fired = heights[meets], fired.compress(meets, axis=1)
+        yield trigger, fired
 
-def _compose(buckets: DataFrame, cooldown_ms: int) -> DataFrame:
-    """One span per trigger and block. Of first alerts with the same last, the latest stands in."""
 
-    def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            keys = zip(batch["trigger"].to_pylist(), batch["block"].to_pylist())
-            yield from zip(keys, batch["times"].to_numpy(zero_copy_only=False))
+def _spans(block: pa.Table, triggers: pa.Table, cooldown_ms: int) -> pa.Table:
+    """Per trigger, the alerts that could be its ``firsts``, and when each leaves it ready again.
 
-    def composed(spans: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        _, opening = next(spans)
-        # A rule that is still quiet throughout the opening bucket is ready for the next one.
-        firsts, lasts = np.append(opening, 2**63 - 1), np.append(opening, READY_AT_ONCE)
-        for _, times in spans:
-            lasts = np.append(times, READY_AT_ONCE)[np.searchsorted(times, lasts + cooldown_ms)]
+    Of first alerts that lead to the same last one, the latest stands in for all.
+    """
+    spans = []
+    for trigger, (times, _, _) in _searches(block, triggers):
+        firsts = lasts = np.unique(times[: times.searchsorted(trigger["block"] + cooldown_ms) + 1])
+        while (following := times.searchsorted(lasts + cooldown_ms)).min() < len(times):
+            lasts = np.where(following < len(times), times.take(following, mode="clip"), lasts)
             distinct = np.append(lasts[:-1] != lasts[1:], True)
             firsts, lasts = firsts[distinct], lasts[distinct]
-        return firsts, lasts
-
-    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, entries = [], 0
-        for (trigger, block), spans in groupby(spans_of(batches), key=lambda span: span[0]):
-            firsts, lasts = composed(spans)
-            rows.append({"trigger": trigger, "block": block, "firsts": firsts, "lasts": lasts})
-            entries += len(firsts)
-            if entries >= ENTRIES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, entries = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    ordered = _grouped(buckets.drop("seqs", "counts"), ["trigger", "block"], "bucket")
-    schema = "trigger long, block long, firsts array<long>, lasts array<long>"
-    return ordered.mapInArrow(compose, schema)
-
-
-def _walk(
-    spans: DataFrame, keys: Sequence[str], order: str, firsts: str, lasts: str, cooldown_ms: int
-) -> DataFrame:
-    """Pass through each group's spans in ``order``, starting from its first row's ``ready``.
-
-    Every span gets the ``ready`` time with which it is entered, and as ``choice`` the position of
-    the first alert it sends. That is past the end of ``firsts`` if it sends none.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ready = None, READY_AT_ONCE
-        for batch in batches:
-            groups = zip(*(batch[name].to_pylist() for name in keys))
-            values = (batch[n].to_numpy(zero_copy_only=False) for n in ("ready", firsts, lasts))
-            entries, choices = [], []
-            for group, start, opening, closing in zip(groups, *values):
-                if group != current:
-                    current, ready = group, start
-                choice = opening.searchsorted(ready)
-                entries.append(ready)
-                choices.append(choice)
-                if choice < len(closing):
-                    ready = closing[choice] + cooldown_ms
-            yield (
-                batch.drop_columns("ready")
-                .append_column("ready", pa.array(entries, pa.int64()))
-                .append_column("choice", pa.array(choices, pa.int64()))
-            )
-
-    added = [StructField("ready", LongType()), StructField("choice", LongType())]
-    schema = StructType([*spans.drop("ready").schema, *added])
-    return _grouped(spans, keys, order).mapInArrow(walk, schema)
+        ends = {"firsts": firsts.tobytes(), "lasts": (lasts + cooldown_ms).tobytes()}
+        spans.append({"trigger": trigger["trigger"], "block": trigger["block"], **ends})
+    return pa.Table.from_pylist(spans)
+
+
+def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass through each trigger's spans in order, noting when it is ``ready`` as it enters each."""
+    current, ready = None, READY_AT_ONCE
+    for batch in batches:
+        entries = []
+        for span in batch.to_pylist():
+            if span["trigger"] != current:
+                current, ready = span["trigger"], READY_AT_ONCE
+            entries.append(ready)
+            firsts, lasts = (np.frombuffer(span[name], np.int64) for name in ("firsts", "lasts"))
+            if ready <= firsts[-1]:
+                ready = lasts[firsts.searchsorted(ready)]
+        yield batch.select(["trigger", "block"]).append_column("ready", pa.array(entries, "int64"))
+
+
+def _stretches(block: pa.Table, triggers: pa.Table, cooldown_ms: int) -> pa.Table:
+    """Each trigger's firings, parted at its alerts. The first part may begin with a held one."""
+    parts = []
+    for trigger, (times, seqs, counts) in _searches(block, triggers):
+        starts, ready = [0], trigger["ready"]
+        while (sent := times.searchsorted(ready)) < len(times):
+            starts.append(sent)
+            ready = times[sent] + cooldown_ms
+        starts = np.unique(starts)
+        columns = {
+            "trigger": np.full(len(starts), trigger["trigger"]),
+            "event_ms": times[starts],
+            "seq": seqs[starts],
+            "is_sent": times[starts] >= trigger["ready"],
+            "firings": np.add.reduceat(counts, starts),
+        }
+        parts.append(pa.table(columns))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _with_suppressed(stretches: DataFrame) -> DataFrame:
+    """The sent stretches, each with all the firings up to the next. A trigger has few of them."""
+    in_order = Window.partitionBy("trigger").orderBy("event_ms")
+    earlier = F.sum("firings").over(in_order) - F.col("firings")
+    whole = F.sum("firings").over(Window.partitionBy("trigger"))
+    until_next = F.coalesce(F.lead("earlier").over(in_order), "all") - F.col("earlier")
+    return (
+        stretches.withColumns({"earlier": earlier, "all": whole})
+        .where("is_sent")
+        .withColumns({"event_time": to_time("event_ms"), "suppressed_count": until_next - 1})
+    )

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from tapeline.functions.clock import DAY
 from tapeline.operators import alerts
 from tapeline.operators.cooldown import cooled_alerts
 from tapeline.operators.point_in_time import alerts_as_rules_stood
@@ -57,7 +58,9 @@ def test_crossings_of_every_size(spark):
     assert values(crossed, "alert_id", "seq") == expected
 
 
-@pytest.mark.parametrize("cooldown_ms, span_ms", [(7, 3000), (20, 9000), (3, 40_000)])
+@pytest.mark.parametrize(
+    "cooldown_ms, span_ms", [(7, 3000), (20, 9000), (3, 40_000), (DAY, 400 * DAY)]
+)
 @pytest.mark.parametrize("joins", [{}, REPLANNED_JOINS], ids=["as planned", "replanned"])
 def test_cooldown_equals_a_walk_over_all_firings(spark, configure, cooldown_ms, span_ms, joins):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50, **joins})
