@@ -112,20 +112,27 @@ def _link_tiles(
 ) -> DataFrame:
     """Per tile, each linked symbol with its ``links`` and its group's ``representative``."""
 
-    def linked_symbols(tile: pd.DataFrame) -> np.ndarray:
+    def linked_symbols(tile: pd.DataFrame, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         hours, columns = np.unique(np.concatenate(tile["hour"].to_list()), return_inverse=True)
         rows = np.repeat(np.arange(len(tile)), tile["hour"].map(len))
         present, values = np.zeros((2, len(tile), len(hours)))
         present[rows, columns] = 1
         values[rows, columns] = np.concatenate([own - own.mean() for own in tile["log_return"]])
 
-        # Entry (i, j) sums over the hours that symbols i and j have in common.
-        common, sums, squares = present @ present.T, values @ present.T, values**2 @ present.T
-        variance = common * squares - sums**2
-        covariance = common * (values @ values.T) - sums * sums.T
-        varies = variance > FLAT_VARIANCE * common * squares
-        strong = covariance >= min_correlation * np.sqrt(np.abs(variance * variance.T))
-        linked = np.triu((common >= min_hours) & varies & varies.T & strong, 1)
+        def summed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            """For a symbol of each block, the sum of products over the hours that both have."""
+            return left[one] @ right[other].T
+
+        common = summed(present, present)
+        sums = np.array([summed(values, present), summed(present, values)])
+        squares = np.array([summed(values**2, present), summed(present, values**2)])
+        variances = common * squares - sums**2
+        covariance = common * summed(values, values) - sums.prod(axis=0)
+        vary = (variances > FLAT_VARIANCE * common * squares).all(axis=0)
+        strong = covariance >= min_correlation * np.sqrt(np.abs(variances.prod(axis=0)))
+        linked = np.zeros((len(tile), len(tile)), bool)
+        linked[np.ix_(one, other)] = (common >= min_hours) & vary & strong
+        np.fill_diagonal(linked, False)
         return linked | linked.T
 
     def least_connected(linked: np.ndarray) -> np.ndarray:
@@ -138,10 +145,7 @@ def _link_tiles(
 
     def link_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("symbol")
-        linked = linked_symbols(tile)
-        if key[0] != key[1]:
-            block = tile["block"].to_numpy()
-            linked &= block[:, None] != block
+        linked = linked_symbols(tile, *(tile["block"].to_numpy() == block for block in key))
         symbols = tile["symbol"].to_numpy()
         representatives = symbols[least_connected(linked)]
         found = {"symbol": symbols, "representative": representatives, "links": linked.sum(axis=1)}
