@@ -83,7 +83,7 @@ def daily_digest(ticks: DataFrame, rules: DataFrame) -> DataFrame:
 
 def nearest_to_firing(ticks: DataFrame, rules: DataFrame, count: int = 5) -> DataFrame:
     """Per symbol and direction, the pending price rules that the next move would reach first."""
-    last_prices = summarize(positive_ticks(ticks), "symbol").select(
+    last_prices = summarize(positive_ticks(ticks, any_clock=True), "symbol").select(
         "symbol", F.col("close").alias("last_price")
     )
     target, last = F.col("target_value"), F.col("last_price")

@@ -2,6 +2,9 @@
 
 The questions are sorted in among the ticks, so the cost is one sort of both together. It does not
 grow with the number of ticks that lie near a question, as that of a range join would.
+
+Ticks take the even *steps* and questions the odd ones, so a question follows the ticks of its own
+millisecond. Looking forward is looking backward with time reversed.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.lookup import Lookup
 from tapeline.operators.slices import with_preceding
 
 
@@ -18,39 +22,51 @@ def last_price_until(
     """Add the symbol's last tick in ``[at_ms - within_ms, at_ms]`` to every row.
 
     The new columns are ``found_ms`` and ``found_price``, null if there is no such tick.
-    ``row_id`` names a non-null integer column that tells the rows apart.
+    ``row_id`` names a non-null integer column that tells the rows apart. The ticks are read once,
+    and only those in a cell of time that some question touches are sorted.
     """
-    return _nearest_price(rows, ticks, at_ms, within_ms, row_id, backward=True)
+    cell_bits = within_ms.bit_length()
+    ends = (F.shiftright(end, cell_bits) for end in (at_ms - within_ms, at_ms))
+    cells = rows.select("symbol", F.explode(F.array(*ends)).alias("cell")).distinct()
+    quotes = ticks.select(
+        "symbol",
+        F.shiftright("event_ms", cell_bits).alias("cell"),
+        F.shiftleft("event_ms", 1).alias("step"),
+        F.col("seq").alias("turn"),
+        F.col("price").alias("quote"),
+    )
+    near = Lookup(cells, cells.columns).narrow(quotes, spread_by="turn")
+    questions = rows.withColumns({"step": F.shiftleft(at_ms, 1) + 1, "turn": F.col(row_id)})
+    timeline = questions.unionByName(near.drop("cell"), allowMissingColumns=True)
+    found_ms = F.shiftright("found_step", 1).alias("found_ms")
+    return _answered(timeline, within_ms).select(*rows.columns, found_ms, "found_price")
 
 
-def first_price_from(
-    rows: DataFrame, ticks: DataFrame, at_ms: Column, within_ms: int, row_id: str
-) -> DataFrame:
-    """Like ``last_price_until``, for the first tick in ``[at_ms, at_ms + within_ms]``."""
-    return _nearest_price(rows, ticks, at_ms, within_ms, row_id, backward=False)
+def with_later_price(ticks: DataFrame, horizon_ms: int, within_ms: int) -> DataFrame:
+    """Add ``found_price``: the symbol's first from ``horizon_ms`` later, up to ``within_ms`` on."""
 
+    def reversed_step(ms: Column) -> Column:
+        return F.shiftleft(F.bitwise_not(ms), 1)
 
-def _nearest_price(
-    rows: DataFrame, ticks: DataFrame, at_ms: Column, within_ms: int, row_id: str, backward: bool
-) -> DataFrame:
-    # Ticks take the even steps and questions the odd ones, so a question follows the ticks of its
-    # own millisecond. Looking forward is looking backward with time reversed.
-    sign = 1 if backward else -1
-    quotes = ticks.select(
-        "symbol",
-        (F.col("event_ms") * (2 * sign)).alias("step"),
-        (F.col("seq") if backward else F.bitwise_not("seq")).alias("turn"),
-        F.col("price").alias("quote"),
+    due = F.try_add("event_ms", F.lit(horizon_ms))
+    own = F.col("event_ms")
+    steps = F.array(reversed_step(own), reversed_step(F.coalesce(due, own)) + 1)
+    timeline = ticks.withColumn("step", F.explode(steps)).withColumns(
+        {"turn": F.bitwise_not("seq"), "quote": F.when(~_is_question(), F.col("price"))}
     )
-    questions = rows.withColumns({"step": at_ms * (2 * sign) + 1, "turn": F.col(row_id)})
-    timeline = questions.unionByName(quotes, allowMissingColumns=True)
-    near = F.col("step") - F.col("preceding_time") <= 2 * within_ms + 1
+    found = F.when(due.isNotNull(), F.col("found_price")).alias("found_price")
+    return _answered(timeline, within_ms).select(*ticks.columns, found)
+
+
+def _is_question() -> Column:
+    return F.col("step").bitwiseAND(1) == 1
+
+
+def _answered(timeline: DataFrame, within_ms: int) -> DataFrame:
+    near = F.try_subtract("step", "preceding_time") <= 2 * within_ms + 1
     return (
         with_preceding(timeline, ["symbol"], "quote", time="step", tie="turn")
-        .where(F.col(row_id).isNotNull())
-        .select(
-            *rows.columns,
-            F.when(near, F.shiftright("preceding_time", 1) * sign).alias("found_ms"),
-            F.when(near, F.col("preceding_value")).alias("found_price"),
-        )
+        .where(_is_question())
+        .withColumn("found_step", F.when(near, F.col("preceding_time")))
+        .withColumn("found_price", F.when(near, F.col("preceding_value")))
     )

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import HOUR, MINUTE, floor_to, is_time, to_date, to_time
+from tapeline.functions.clock import HOUR, MINUTE, floor_to, to_date, to_time
 from tapeline.functions.numbers import is_positive
 from tapeline.operators.ticks import positive_ticks, timed_ticks, valid_ticks
 
@@ -16,6 +16,7 @@ from tapeline.operators.ticks import positive_ticks, timed_ticks, valid_ticks
 QUANTILE_ACCURACY = 4000
 # A distinct-count sketch has 2 to this power registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
+LONGEST_LAG = 2**63 - 1
 
 
 def _quantiles(column: str, named: Mapping[str, float]) -> list[Column]:
@@ -44,8 +45,8 @@ def ingest_lag(ticks: DataFrame, late_after_ms: int = 10 * MINUTE) -> DataFrame:
     """Per hour of arrival, approximate percentiles of the delay since the trade took place."""
     arrival = F.unix_millis("received_at")
     return (
-        ticks.where(is_time("event_ms"))
-        .withColumn("lag", arrival - F.col("event_ms"))
+        ticks.where(F.isnotnull("event_ms"))
+        .withColumn("lag", F.coalesce(F.try_subtract(arrival, "event_ms"), F.lit(LONGEST_LAG)))
         .groupBy(to_time(floor_to(arrival, HOUR)).alias("hour_start"))
         .agg(
             F.count("*").alias("tick_count"),

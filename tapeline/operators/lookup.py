@@ -44,11 +44,9 @@ class Lookup:
         copies = self.table.withColumn("salt", every_salt).hint("merge")
         return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows with a match, computed once, or all rows if that would take a shuffle."""
-        if not self.is_broadcast:
-            return rows
-        return materialize(rows.join(F.broadcast(self.table), self.keys, "left_semi"))
+    def narrow(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows with a match, computed once."""
+        return materialize(self.join(rows, spread_by, "left_semi"))
 
 
 def _size_in_bytes(table: DataFrame) -> int:

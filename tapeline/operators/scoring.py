@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tapeline.functions.clock import MINUTE
 from tapeline.functions.numbers import is_finite, round_to
-from tapeline.operators.asof import first_price_from
+from tapeline.operators.asof import with_later_price
 from tapeline.operators.ticks import positive_ticks
 
 
@@ -125,9 +125,8 @@ def backtest_heuristic(
     A prediction's outcome is the first price from ``horizon_ms`` later, if that comes within
     another ``patience_ms``.
     """
-    trades = positive_ticks(ticks).select("seq", "symbol", "event_ms", "price", "volume")
-    predicting, horizon = trades.where(is_finite("volume")), F.col("event_ms") + horizon_ms
-    resolved = first_price_from(predicting, trades, horizon, patience_ms, row_id="seq")
+    trades = positive_ticks(ticks, any_clock=True).drop("received_at")
+    resolved = with_later_price(trades, horizon_ms, patience_ms).where(is_finite("volume"))
     price, outcome = F.col("price"), F.col("found_price")
     predicted = heuristic_price(price, F.col("volume"))
     return resolved.groupBy("symbol", trend_label(price, predicted).alias("trend")).agg(

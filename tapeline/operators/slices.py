@@ -32,19 +32,21 @@ def with_time_slices(rows: DataFrame, time: str = "event_ms", tie: str = "seq")
     The cuts are quantiles of the data, so a rush hour or even one crowded millisecond is spread
     over as many slices as its share of the rows. They are estimated, which affects balance only:
     they enter the plan as constants, and a retried task slices its rows in the same way.
-    Finding them takes two or three passes over the two columns, neither of which may be null.
+    Finding them takes one pass over the two columns, neither of which may be null, and a second
+    if some millisecond is crowded.
     """
     conf = rows.sparkSession.conf
-    count = rows.count()
-    slices = min(
-        math.ceil(count / int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))),
-        SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-    )
+    slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    most = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, PROBES_PER_SLICE / slice_rows)
+    probes = rows.select(time, tie).sample(share, seed=0)
+    steps = F.expr(f"array({', '.join(f'{step / most}D' for step in range(most))})")
+    count, quantiles = probes.agg(F.count("*"), F.percentile_approx(time, steps, 10 * most)).first()
+    slices = min(math.ceil(count / share / slice_rows), most)
     if slices <= 1:
         return rows.withColumn("slice", F.lit(0))
 
-    probes = rows.select(time, tie).sample(min(1.0, PROBES_PER_SLICE * slices / count), seed=0)
-    cuts = Counter(_quantiles(probes, time, slices))
+    cuts = Counter(float(quantiles[step * most // slices]) for step in range(1, slices))
     # An instant that several cuts fall on gets a stretch of its own, which is then cut by tie.
     crowded = [cut for cut, repeats in cuts.items() if repeats > 1 and abs(cut) < EXACT_IN_DOUBLE]
     sliced = _with_bucket(rows, time, [*cuts, *(cut + 1 for cut in crowded)], "slice")

@@ -2,6 +2,10 @@
 
 A tick has ``seq``, ``symbol``, ``price``, ``volume``, ``event_ms`` and ``received_at``. The first
 four filters below each imply the one before.
+
+A clock in the wrong unit can give an ``event_ms`` that no timestamp holds. Such a tick has no place
+in a result that shows times or dates. A computation that only orders by time asks for
+``any_clock``.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import epoch_ms, instant, is_time
+from tapeline.functions.clock import epoch_ms, instant, is_time, to_date
 from tapeline.functions.numbers import is_finite, is_positive
 
 
@@ -20,19 +24,19 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
 
 
-def timed_ticks(ticks: DataFrame) -> DataFrame:
+def timed_ticks(ticks: DataFrame, any_clock: bool = False) -> DataFrame:
     """Valid ticks with an event time: what candles are made of."""
-    return valid_ticks(ticks).where(is_time("event_ms"))
+    return valid_ticks(ticks).where(F.isnotnull("event_ms") if any_clock else is_time("event_ms"))
 
 
-def finite_ticks(ticks: DataFrame) -> DataFrame:
+def finite_ticks(ticks: DataFrame, any_clock: bool = False) -> DataFrame:
     """Timed ticks with a finite price: what a chart can draw."""
-    return timed_ticks(ticks).where(is_finite("price"))
+    return timed_ticks(ticks, any_clock).where(is_finite("price"))
 
 
-def positive_ticks(ticks: DataFrame) -> DataFrame:
+def positive_ticks(ticks: DataFrame, any_clock: bool = False) -> DataFrame:
     """Timed ticks with a finite positive price: what ratios and returns need."""
-    return timed_ticks(ticks).where(is_positive("price"))
+    return timed_ticks(ticks, any_clock).where(is_positive("price"))
 
 
 def traded_since(ticks: DataFrame, start: datetime) -> DataFrame:
@@ -41,9 +45,14 @@ def traded_since(ticks: DataFrame, start: datetime) -> DataFrame:
 
 
 def traded_within(ticks: DataFrame, as_of: datetime, span_ms: int) -> DataFrame:
-    """Ticks with an event time in ``[as_of - span_ms, as_of)``."""
-    end = epoch_ms(as_of)
-    return ticks.where((F.col("event_ms") >= end - span_ms) & (F.col("event_ms") < end))
+    """Ticks with an event time in ``[as_of - span_ms, as_of)``.
+
+    Of a lake that is partitioned by ``event_date``, only those dates are opened.
+    """
+    first, last = F.lit(epoch_ms(as_of) - span_ms), F.lit(epoch_ms(as_of) - 1)
+    if "event_date" in ticks.columns:
+        ticks = ticks.where(F.col("event_date").between(to_date(first), to_date(last)))
+    return ticks.where(F.col("event_ms").between(first, last))
 
 
 def received_between(

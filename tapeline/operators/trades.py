@@ -86,7 +86,7 @@ def _near_worst_fall(trades: DataFrame) -> DataFrame:
         .select("symbol", F.explode(F.array("bucket_ms", -F.col("peak.earliness"))).alias("hour"))
     )
     by_hour = trades.withColumn("hour", floor_to("event_ms", HOUR))
-    return Lookup(hours, hours.columns).narrow(by_hour)
+    return Lookup(hours, hours.columns).narrow(by_hour, spread_by="seq")
 
 
 def max_drawdown(ticks: DataFrame) -> DataFrame:

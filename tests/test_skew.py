@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.operators.asof import first_price_from, last_price_until
+from tapeline.operators.asof import last_price_until, with_later_price
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.slices import max_of, sum_of, with_running_totals, with_time_slices
 from tests.rows import START_MS, make_ticks, values
@@ -58,10 +58,20 @@ def test_as_of_join_equals_a_search(spark, as_if_huge, backward):
         near = [(START_MS + t, p) for s, p, _, t in trades if s == symbol and low <= t <= high]
         return (max if backward else min)(near, default=(None, None))
 
-    join = last_price_until if backward else first_price_from
-    questions = spark.createDataFrame(asked, "id long, symbol string, offset long")
-    found = join(questions, make_ticks(spark, trades), F.col("offset") + START_MS, 5, "id")
-    assert values(found, "id", "found_ms", "found_price") == [(n, *search(*q)) for n, *q in asked]
+    ticks = make_ticks(spark, trades)
+    if backward:
+        questions = spark.createDataFrame(asked, "id long, symbol string, offset long")
+        found = last_price_until(questions, ticks, F.col("offset") + START_MS, 5, "id")
+        expected = [(n, *search(*question)) for n, *question in asked]
+        assert values(found, "id", "found_ms", "found_price") == expected
+    else:
+        expected = [(seq, search(s, t + 9)[1]) for seq, (s, _, _, t) in enumerate(trades, 1)]
+        assert values(with_later_price(ticks, 9, 5), "seq", "found_price") == expected
+
+
+def test_a_lookup_narrows_at_every_size(spark, as_if_huge):
+    rows = spark.range(100).selectExpr("id", "id % 10 AS key")
+    assert Lookup(spark.range(2).toDF("key"), ["key"]).narrow(rows, "id").count() == 20
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
