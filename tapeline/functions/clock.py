@@ -35,6 +35,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(from_epoch_ms(epoch_ms(moment)))
 
 
+def last_ms_before(time: ColumnOrName) -> Column:
+    """The last whole millisecond strictly before a timestamp, which has microseconds."""
+    return F.unix_millis(F.timestamp_micros(F.unix_micros(time) - 1))
+
+
 def floor_to(ms: ColumnOrName, width_ms: Column | int) -> Column:
     """The start of the bucket that holds ``ms``, before 1970 as well."""
     ms = as_column(ms)

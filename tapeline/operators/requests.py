@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import HOUR, MINUTE, floor_to, to_time
+from tapeline.functions.clock import HOUR, MINUTE, floor_to, last_ms_before, to_time
 from tapeline.functions.numbers import round_to
 from tapeline.functions.symbols import matches_search
 from tapeline.operators.asof import last_price_until
 from tapeline.operators.charts import DEFAULT_RANGE_MINUTES
+from tapeline.operators.lookup import Lookup
 from tapeline.operators.market import PAGE_SIZE, SORT_COLUMNS
 from tapeline.operators.points import downsample, to_points
 from tapeline.operators.prices import FRESH_MS, PRICE_DECIMALS
@@ -25,16 +26,10 @@ def _calls(requests: DataFrame, endpoint: str, *parameters: Column) -> DataFrame
     return to_endpoint.select("request_id", *parameters).distinct()
 
 
-def _last_ms_before_request() -> Column:
-    """The last whole millisecond strictly before ``requested_at``, which has microseconds."""
-    return F.unix_millis(F.timestamp_micros(F.unix_micros("requested_at") - 1))
-
-
 def answer_live(requests: DataFrame, ticks: DataFrame, max_age_ms: int = FRESH_MS) -> DataFrame:
     """The newest price before every 'live' request; nulls if its symbol is stale or unknown."""
-    calls = _calls(
-        requests, "live", F.upper("symbol").alias("symbol"), _last_ms_before_request().alias("at")
-    )
+    symbol = F.upper("symbol").alias("symbol")
+    calls = _calls(requests, "live", symbol, last_ms_before("requested_at").alias("at"))
     answered = last_price_until(
         materialize(calls), finite_ticks(ticks), F.col("at"), max_age_ms - 1, row_id="request_id"
     )
@@ -49,39 +44,45 @@ def answer_live(requests: DataFrame, ticks: DataFrame, max_age_ms: int = FRESH_M
 def answer_history(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     """High, low, first and last mean of the whole minutes in every 'history' request's range.
 
-    A request is joined to the hours that it overlaps, so it meets at most 60 minutes for each.
+    Each distinct range is answered once, however many requests ask for it. It is joined to the
+    hours that it overlaps, so it meets at most 60 minutes for each.
     """
     span_ms = F.coalesce("range_minutes", F.lit(DEFAULT_RANGE_MINUTES)).cast("long") * MINUTE
     calls = _calls(
         requests,
         "history",
         F.upper("symbol").alias("symbol"),
-        (floor_to(_last_ms_before_request() - span_ms, MINUTE) + MINUTE).alias("first_minute"),
+        (floor_to(last_ms_before("requested_at") - span_ms, MINUTE) + MINUTE).alias("first_minute"),
         (floor_to(F.unix_millis("requested_at"), MINUTE) - MINUTE).alias("last_minute"),
     )
+    asked = ["symbol", "first_minute", "last_minute"]
     hours = F.sequence(
         floor_to("first_minute", HOUR),
         F.greatest("first_minute", "last_minute"),
         F.lit(HOUR).cast("long"),
     )
-    minutes = downsample(to_points(ticks)).withColumnRenamed("symbol", "traded_symbol")
-    in_range = [
-        F.col("symbol") == F.col("traded_symbol"),
-        F.col("hour") == floor_to("bucket_ms", HOUR),
-        F.col("bucket_ms").between(F.col("first_minute"), F.col("last_minute")),
-    ]
-    return (
-        calls.withColumn("hour", F.explode(hours))
-        .join(minutes, in_range, "left")
-        .groupBy("request_id", "symbol")
+    minutes = downsample(to_points(ticks)).withColumn("hour", floor_to("bucket_ms", HOUR))
+    answers = (
+        calls.select(*asked)
+        .distinct()
+        .withColumn("hour", F.explode(hours))
+        .join(minutes, ["symbol", "hour"])
+        .where(F.col("bucket_ms").between(F.col("first_minute"), F.col("last_minute")))
+        .groupBy(*asked)
         .agg(
-            F.count("bucket_ms").alias("point_count"),
+            F.count("*").alias("point_count"),
             F.max("mean_price").alias("high"),
             F.min("mean_price").alias("low"),
             F.min_by("mean_price", "bucket_ms").alias("first_price"),
             F.max_by("mean_price", "bucket_ms").alias("last_price"),
         )
     )
+    return (
+        Lookup(answers, asked)
+        .join(calls, "request_id", "left")
+        .withColumn("point_count", F.coalesce("point_count", F.lit(0)))
+        .select("request_id", "symbol", *answers.columns[len(asked) :])
+    )
 
 
 def _grams(text: Column) -> Column:
@@ -127,7 +128,8 @@ def answer_board(requests: DataFrame, summary: DataFrame, page_size: int = PAGE_
         .withColumn("rank", F.row_number().over(Window.partitionBy(*view).orderBy(sort_key, "id")))
         .withColumn("page", F.floor((F.col("rank") - 1) / page_size))
     )
-    return calls.join(ranked, [*view, "page"]).select(
+    pages = Lookup(ranked.drop("gram"), [*view, "page"])
+    return pages.join(calls, "request_id").select(
         "request_id",
         F.col("rank").cast("long").alias("board_rank"),
         F.col("id").alias("symbol"),
