@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline.jobs.batch import LOOKBACK_MINUTES, MODES, run_batch
 from tapeline.jobs.lake import Lake
 from tapeline.jobs.serving import ServingTables
+from tapeline.models.lines import PriceLines
+from tapeline.operators import market, prices
 from tapeline.operators.messages import parse_ticks
+from tapeline.operators.ticks import select_symbol
 from tapeline.plans.catalog import PLANS
 from tapeline.reporting import log
 from tapeline.session import build_session
+from tapeline.sources.batched import BatchedTable
 from tapeline.sources.jdbc import SETTINGS_PREFIX, JdbcTable, configured_database
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import CANDLES, PROFILES, STATS, USER_ALERTS
@@ -34,6 +39,7 @@ from tapeline.streaming import aggregates, alerts, ingest, predictions
 from tapeline.streaming.run import Sink, StreamRun
 
 TOPIC = "a folder of Parquet records, or kafka://host:port/topic"
+MEASUREMENTS = {measurement.name: measurement for measurement in (MARKET_DATA, PREDICTIONS)}
 
 
 def batch(spark: SparkSession, args: Namespace) -> None:
@@ -58,11 +64,30 @@ def create_tables(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
-    result = PLANS[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
+    plan = PLANS[args.name]
+    given = {name: vars(args)[name] for name in ("symbol", "as_of") if vars(args)[name] is not None}
+    if unknown := given.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(plan(spark, args.data, **given), args)
+
+
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Answer a dashboard request from the points that market-data has stored."""
+    as_of = args.as_of or datetime.now(timezone.utc)
+    reach_ms = prices.FRESH_MS if args.endpoint == "live" else prices.HISTORY_MS
+    stored = _store(spark, args, MARKET_DATA).read_range(as_of, reach_ms)
+    points = select_symbol(stored, args.symbol)
+    model = PriceLines.load(spark, args.model) if args.model else prices.unchanged_price
+    if args.endpoint == "summary":
+        _deliver(market.market_summary(points, as_of), args)
     else:
-        result.show(truncate=False)
+        answer = prices.latest_prices if args.endpoint == "live" else prices.price_history
+        _deliver(answer(points, as_of, model=model), args)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a point store's batch files and discard overwritten points. Stop its stream first."""
+    _store(spark, args, MEASUREMENTS[args.measurement]).compact()
 
 
 def feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -111,10 +136,24 @@ def latest_prices(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def live_candles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of hourly and four-hour candles, corrected for late ticks."""
-    table = ParquetTable(spark, args.out, aggregates.LIVE_CANDLES)
+    table = BatchedTable(spark, args.out, aggregates.LIVE_CANDLES)
     return aggregates.start_candles(parse_ticks(_records(spark, args)), table, _run(args))
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
+
+
+def _store(spark: SparkSession, args: Namespace, measurement: Measurement) -> PointStore:
+    store = PointStore(spark, args.store, measurement)
+    if not store.table.exists():
+        raise SystemExit(f"{args.store} holds no {measurement.name}")
+    return store
+
+
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.log).stream()
 
@@ -150,6 +189,13 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--every", help="such as '2 seconds'; by default, catch up and stop")
         return options
 
+    def question_command(job) -> ArgumentParser:
+        options = command(job)
+        options.add_argument("--symbol", help="one symbol, in any case; by default all")
+        options.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, default UTC")
+        options.add_argument("--out", help="a new Parquet folder; by default some rows are shown")
+        return options
+
     options = command(batch)
     options.add_argument("--log", required=True, help=f"the price log: {TOPIC}")
     options.add_argument("--lake", required=True, help="the root folder of the lake")
@@ -159,10 +205,18 @@ def build_parser() -> ArgumentParser:
 
     command(create_tables)
 
-    options = command(query)
+    options = question_command(query)
     options.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of %(choices)s")
     options.add_argument("--data", required=True, help="the folder that holds the tables")
-    options.add_argument("--out", help="a new Parquet folder; by default the first rows are shown")
+
+    options = question_command(serve)
+    options.add_argument("endpoint", choices=("summary", "history", "live"))
+    options.add_argument("--store", required=True, help="the folder that market-data wrote to")
+    options.add_argument("--model", help="saved price lines; by default no change is predicted")
+
+    options = command(compact)
+    options.add_argument("--store", required=True, help="the folder of market-data or predict")
+    options.add_argument("--measurement", choices=MEASUREMENTS, default=MARKET_DATA.name)
 
     options = stream_command(feed)
     options.add_argument("--frames", required=True, help="the folder in which frames are captured")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, to_time
-from tapeline.functions.numbers import clamp, round_to
+from tapeline.functions.numbers import clamp, is_finite, round_to
 from tapeline.operators.indicators import intraday_returns, minute_closes
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.prices import PRICE_DECIMALS
 
 MIN_PAIRS = 20
+MIN_OPENS = 10
 MAX_LOG_MOVE = 0.1
 LINE_SCHEMA = "symbol string, pair_count bigint, intercept double, slope double"
 
@@ -41,17 +42,33 @@ def fit_successive(series: DataFrame, keys: Sequence[str], value: str) -> DataFr
 
 
 class PriceLines:
-    """For each symbol with enough history, a line from a minute's close to the next one."""
+    """For each symbol with enough history, a line from a price to a later one."""
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
     @classmethod
     def fit(cls, ticks: DataFrame) -> PriceLines:
-        """Fit the lines to the minute closes of ``ticks``."""
+        """Fit the lines from each minute close of ``ticks`` to the next."""
         lines = fit_successive(minute_closes(ticks), ["symbol"], "close")
         return cls(lines.where("varies").drop("varies"))
 
+    @classmethod
+    def fit_candles(cls, candles: DataFrame, min_opens: int = MIN_OPENS) -> PriceLines:
+        """Fit the lines from ``open_price`` to ``close_price``, given enough different opens."""
+        opens, closes = "open_price", "close_price"
+        lines = (
+            candles.where(is_finite(opens) & is_finite(closes))
+            .groupBy("symbol")
+            .agg(
+                F.count("*").alias("pair_count"),
+                F.regr_intercept(closes, opens).alias("intercept"),
+                F.regr_slope(closes, opens).alias("slope"),
+                F.count_distinct(opens).alias("opens"),
+            )
+        )
+        return cls(lines.where(F.col("opens") >= min_opens).drop("opens"))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceLines:
         """The lines saved at ``path``."""
@@ -61,22 +78,27 @@ class PriceLines:
         """Save the lines as Parquet. The path must be new, since a saved model may be in use."""
         self.lines.write.parquet(path)
 
-    def predict(self, ticks: DataFrame, decimals: int = PRICE_DECIMALS) -> DataFrame:
-        """Add ``has_model`` and ``predicted_price``, which is the price itself without a line.
+    def forecast(self, prices: DataFrame) -> DataFrame:
+        """Add ``has_model`` and ``forecast``, which is the price itself without a line.
 
-        The lines are read once, at this call, also if ``ticks`` is a stream.
+        The lines are read once, at this call, also if ``prices`` is a stream.
         """
         on_line = F.col("intercept") + F.col("slope") * F.col("price")
         return (
             Lookup(self.lines, ["symbol"])
-            .join(ticks, spread_by="seq", how="left")
+            .join(prices, spread_by="price", how="left")
             .select(
-                *ticks.columns,
+                *prices.columns,
                 F.col("slope").isNotNull().alias("has_model"),
-                round_to(F.coalesce(on_line, "price"), decimals).alias("predicted_price"),
+                F.coalesce(on_line, "price").alias("forecast"),
             )
         )
 
+    def predict(self, ticks: DataFrame, decimals: int = PRICE_DECIMALS) -> DataFrame:
+        """Like ``forecast``, with that rounded as ``predicted_price``."""
+        predicted = round_to("forecast", decimals)
+        return self.forecast(ticks).withColumn("predicted_price", predicted).drop("forecast")
+
 
 def walk_forward(ticks: DataFrame) -> DataFrame:
     """Forecast each next close from the latest return, with the line fitted to the day before."""

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import HOUR, MINUTE, to_time
+from tapeline.functions.clock import HOUR, MINUTE, to_date, to_time
 from tapeline.functions.numbers import finite_or_null, is_finite
 from tapeline.operators.summaries import bucket_of
 from tapeline.operators.ticks import finite_ticks
@@ -32,6 +32,17 @@ def to_points(ticks: DataFrame) -> DataFrame:
     return last_written(finite_ticks(ticks), ["symbol", "event_ms"], FIELDS)
 
 
+def inventory(points: DataFrame) -> DataFrame:
+    """Per symbol and UTC date: the number of points, their time span, mean price and volume."""
+    return points.groupBy("symbol", to_date("event_ms").alias("event_date")).agg(
+        F.count("*").alias("point_count"),
+        to_time(F.min("event_ms")).alias("first_time"),
+        to_time(F.max("event_ms")).alias("last_time"),
+        F.avg("price").alias("mean_price"),
+        F.sum(finite_or_null("volume")).alias("total_volume"),
+    )
+
+
 def field_records(points: DataFrame) -> DataFrame:
     """Points in long form: one record for each field that has a finite value."""
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,15 @@ POLL_MS = 2 * SECOND
 PRICE_DECIMALS = 2
 POLLS_PER_STRETCH = 1800
 
-PriceModel = Callable[[Column], Column]
+
+class FittedModel(Protocol):
+    """A model that needs more than the price, such as saved ``PriceLines``."""
+
+    def forecast(self, prices: DataFrame) -> DataFrame:
+        """Add ``forecast`` to rows with a ``symbol`` and a ``price``."""
+
+
+PriceModel = Callable[[Column], Column] | FittedModel
 
 
 def unchanged_price(price: Column) -> Column:
@@ -29,13 +38,25 @@ def unchanged_price(price: Column) -> Column:
     return price
 
 
+def with_served_prices(
+    prices: DataFrame, model: PriceModel, decimals: int = PRICE_DECIMALS
+) -> DataFrame:
+    """Add the rounded ``real_price``, and the ``predicted_price`` from the unrounded one."""
+    if callable(model):
+        prices = prices.withColumn("forecast", model(F.col("price")))
+    else:
+        prices = model.forecast(prices)
+    shown = {"real_price": "price", "predicted_price": "forecast"}
+    return prices.withColumns({name: round_to(value, decimals) for name, value in shown.items()})
+
+
 def _served(prices: DataFrame, model: PriceModel, decimals: int) -> DataFrame:
-    return prices.withColumn("forecast", model(F.col("price"))).select(
+    return with_served_prices(prices, model, decimals).select(
         "symbol",
         to_time("point_ms").alias("point_time"),
         clock_label("point_ms").alias("time_label"),
-        round_to("price", decimals).alias("real_price"),
-        round_to("forecast", decimals).alias("predicted_price"),
+        "real_price",
+        "predicted_price",
     )
 
 

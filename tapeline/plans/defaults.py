@@ -11,6 +11,7 @@ PERIOD_END = datetime(2025, 3, 3, 14, 0, tzinfo=timezone.utc)
 # When the earlier of two runs of a job takes place.
 LAST_BATCH_RUN = datetime(2025, 3, 3, 13, 20, tzinfo=timezone.utc)
 FIRST_LAKE_LOAD = datetime(2025, 3, 1, 12, 0, tzinfo=timezone.utc)
+FIRST_COMPACTION = datetime(2025, 3, 1, 12, 0, tzinfo=timezone.utc)
 FIRST_DATABASE_LOAD = datetime(2025, 3, 1, 10, 30, tzinfo=timezone.utc)
 
 RULES_EDITED_AT = datetime(2025, 3, 1, 0, 0, tzinfo=timezone.utc)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators.rules import as_rules
+from tapeline.sources.batched import BatchedTable
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import TableSpec
 from tapeline.sources.tables import read_table, table_path
@@ -29,4 +30,5 @@ def price_log(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 def new_table(spark: SparkSession, spec: TableSpec) -> ParquetTable:
     """A table in a new folder under the session's shared folder."""
-    return ParquetTable(spark, new_folder(spark, spec.name), spec)
+    kind = BatchedTable if spec.batched else ParquetTable
+    return kind(spark, new_folder(spark, spec.name), spec)

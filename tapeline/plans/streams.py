@@ -1,7 +1,6 @@
 """The speed layer's jobs, run until they have caught up with the stored tables.
 
-Each returns what its sink then holds. The jobs for which the order of arrival matters expect the
-files of a table in that order if ``spark.tapeline.filesPerBatch`` spreads them over batches.
+Each returns what its sink then holds, or an answer that is served from it.
 """
 
 from __future__ import annotations
@@ -9,18 +8,21 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeline.models.lines import PriceLines
 from tapeline.operators.candles import CANDLE_COLUMNS, as_candles, as_stats
 from tapeline.operators.market import market_summary
 from tapeline.operators.messages import parse_alerts, parse_ticks
 from tapeline.operators.periods import whole_periods
+from tapeline.operators.points import inventory
 from tapeline.operators.prices import HISTORY_MS
+from tapeline.operators.served import serve_prices
 from tapeline.operators.ticks import received_between
-from tapeline.plans.defaults import AS_OF, RULES_EDITED_AT, TRAINING_CUTOFF
+from tapeline.plans.defaults import AS_OF, FIRST_COMPACTION, RULES_EDITED_AT, TRAINING_CUTOFF
 from tapeline.plans.places import new_table, price_log, read_rules, read_ticks
 from tapeline.sources.specs import STREAMED_TICKS
-from tapeline.sources.tables import read_table, stream_table
+from tapeline.sources.tables import read_table, replay_table, stream_table
 from tapeline.sources.timeseries import MARKET_DATA, PREDICTIONS, PointStore
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import aggregates, alerts, ingest, predictions, replay
@@ -41,7 +43,7 @@ def _tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "ticks", in_arrival_order=True)
+    return replay_table(spark, data_dir, "ticks")
 
 
 def ingest_trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def stream_parsed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the price log as a typed tick, with nulls where it is unreadable."""
     records, table = price_log(spark, data_dir).stream(), new_table(spark, STREAMED_TICKS)
     ingest.start_tick_parser(records, _new_run(spark), table).awaitTermination()
-    return table.read_or_empty().drop("received_at", "batch_id")
+    return table.current().drop("received_at")
 
 
 def _market_data_store(spark: SparkSession, data_dir: str) -> PointStore:
@@ -77,6 +79,27 @@ def stream_market_summary(spark: SparkSession, data_dir: str, as_of: datetime =
     return market_summary(_market_data_store(spark, data_dir).read_range(as_of, HISTORY_MS), as_of)
 
 
+def serve_stored_prices(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Every history and live request answered from the stored points, with a saved model."""
+    model_path = model_path or new_folder(spark, "price_lines")
+    hourly = read_table(spark, data_dir, "prior_candles").where(F.col("interval_label") == "1h")
+    PriceLines.fit_candles(hourly).save(model_path)
+    requests = read_table(spark, data_dir, "view_requests")
+    store = _market_data_store(spark, data_dir)
+    return serve_prices(requests, store.read(), PriceLines.load(spark, model_path))
+
+
+def point_store_compaction(
+    spark: SparkSession, data_dir: str, compacted_at: datetime = FIRST_COMPACTION
+) -> DataFrame:
+    """What the point store holds after its stream has twice been stopped for a compaction."""
+    store = PointStore(spark, new_folder(spark, "points"), MARKET_DATA)
+    replay.replay_market_data(price_log(spark, data_dir), store, [compacted_at])
+    return inventory(store.read())
+
+
 def stream_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted price, trend and confidence that are stored for the streamed ticks."""
     records = price_log(spark, data_dir).stream()
@@ -127,13 +150,13 @@ def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean tick table, without the copies that the producer's retries delivered."""
     ticks, table = _arrivals(spark, data_dir), new_table(spark, ingest.CLEAN_TICKS)
     ingest.start_resend_filter(ticks, table, _new_run(spark)).awaitTermination()
-    return table.read_or_empty().select(*ticks.columns)
+    return table.current()
 
 
 def _live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, table = _tick_stream(spark, data_dir), new_table(spark, aggregates.LIVE_CANDLES)
     aggregates.start_candles(ticks, table, _new_run(spark)).awaitTermination()
-    return table.read_or_empty()
+    return table.current()
 
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +173,7 @@ def stream_closed_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that are published once for each hour, ten minutes after it ends."""
     ticks, table = _arrivals(spark, data_dir), new_table(spark, aggregates.CLOSED_WINDOWS)
     aggregates.start_closed_windows(ticks, table, _new_run(spark)).awaitTermination()
-    return table.read_or_empty().drop("batch_id")
+    return table.current()
 
 
 def stream_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,28 +181,28 @@ def stream_minute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, table = _tick_stream(spark, data_dir), new_table(spark, aggregates.MINUTE_PRICES)
     points = PointStore(spark, new_folder(spark, "points"), MARKET_DATA)
     aggregates.start_minute_prices(ticks, points, table, _new_run(spark)).awaitTermination()
-    return table.read_or_empty().drop("event_date")
+    return table.current()
 
 
 def stream_live_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's unbroken periods of trading, in which its live price never went stale."""
     ticks, table = _tick_stream(spark, data_dir), new_table(spark, aggregates.PERIOD_PIECES)
     aggregates.start_live_periods(ticks, table, _new_run(spark)).awaitTermination()
-    return whole_periods(table.read_or_empty())
+    return whole_periods(table.current())
 
 
 def stream_sliding_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's two-hour price change, in windows that advance every ten minutes."""
     ticks, table = _tick_stream(spark, data_dir), new_table(spark, aggregates.SLIDING_WINDOWS)
     aggregates.start_sliding_change(ticks, table, _new_run(spark)).awaitTermination()
-    return aggregates.sliding_changes(table.read_or_empty())
+    return aggregates.sliding_changes(table.current())
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's last prediction beside the price that the next minute brought."""
     ticks, table = _tick_stream(spark, data_dir), new_table(spark, predictions.MINUTE_OUTCOMES)
     predictions.start_prediction_outcomes(ticks, table, _new_run(spark)).awaitTermination()
-    return predictions.prediction_outcomes(table.read_or_empty())
+    return predictions.prediction_outcomes(table.current())
 
 
 def stream_saved_model_scoring(
@@ -194,4 +217,4 @@ def stream_saved_model_scoring(
     ticks = received_between(_tick_stream(spark, data_dir), start=cutoff)
     table = new_table(spark, predictions.MODEL_PREDICTIONS)
     predictions.start_model_scoring(ticks, model_path, table, _new_run(spark)).awaitTermination()
-    return table.read_or_empty().drop("batch_id")
+    return table.current()

@@ -42,6 +42,40 @@ FROM {last_per(LOG_FINITE, "symbol, event_ms")}
 
 STREAM_MARKET_SUMMARY = summary_of(last_per(LOG_FINITE, "symbol, event_ms"))
 
+SERVE_STORED_PRICES = f"""
+WITH seen AS (
+    SELECT request_id, endpoint, r.symbol, asked_us, event_ms, price
+    FROM (
+        SELECT DISTINCT request_id, endpoint, upper(symbol) symbol, epoch_us(requested_at) asked_us
+        FROM view_requests) r
+    JOIN {last_per(LOG_FINITE, "symbol, event_ms")} p ON r.symbol = p.symbol
+        AND asked_us - event_ms * 1000 BETWEEN 1 AND if(endpoint = 'live', 10, 7200) * 1e6),
+answers AS (
+    SELECT request_id, endpoint, symbol,
+        least(({bucket(60000)} + 60000) * 1000, asked_us) AS point_us, avg(price) AS price
+    FROM seen WHERE endpoint = 'history' GROUP BY ALL
+    UNION ALL
+    SELECT request_id, endpoint, symbol, max(event_ms) * 1000, arg_max(price, event_ms)
+    FROM seen WHERE endpoint = 'live' GROUP BY ALL),
+lines AS (
+    SELECT symbol, regr_intercept(close_price, open_price) AS intercept,
+        regr_slope(close_price, open_price) AS slope
+    FROM prior_candles
+    WHERE interval_label = '1h' AND isfinite(open_price) AND isfinite(close_price)
+    GROUP BY symbol HAVING count(DISTINCT open_price) >= 10)
+SELECT request_id, endpoint, symbol, make_timestamp(point_us) AS point_time,
+    {rounded("price", 2)} AS real_price,
+    {rounded("coalesce(intercept + slope * price, price)", 2)} AS predicted_price
+FROM answers LEFT JOIN lines USING (symbol)
+"""
+
+POINT_STORE_COMPACTION = f"""
+SELECT symbol, epoch_ms(event_ms)::DATE AS event_date, count(*) AS point_count,
+    epoch_ms(min(event_ms)) AS first_time, epoch_ms(max(event_ms)) AS last_time,
+    avg(price) AS mean_price, sum(volume) FILTER (isfinite(volume)) AS total_volume
+FROM {last_per(LOG_FINITE, "symbol, event_ms")} GROUP BY ALL
+"""
+
 STREAM_PRICE_PREDICTIONS = f"""
 SELECT symbol, trend AS trend_direction, epoch_ms(event_ms) AS event_time, price AS current_price,
     predicted_price, confidence

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,11 +24,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The paths directly inside a folder, or none if it is absent."""
+def listing(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names directly inside a folder, or none if it is absent, each with its size in bytes."""
     system, location = _locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []
-    return [entry.getPath().toString() for entry in entries]
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -37,6 +49,40 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, epoch_ms, -1)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+class Mark:
+    """A number kept as the name of a folder's only file, so that a single rename changes it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def get(self) -> int | None:
+        """The number, or None before it is first set."""
+        return max(map(int, listing(self.spark, self.folder)), default=None)
+
+    def set(self, number: int) -> None:
+        """Replace the number."""
+        before = self.get()
+        if before is None:
+            touch(self.spark, f"{self.folder}/{number}")
+        elif before != number:
+            move(self.spark, f"{self.folder}/{before}", f"{self.folder}/{number}")
+
+
 class OwnFolder:
     """A folder under a new random name, which can therefore be removed without a second look."""
 

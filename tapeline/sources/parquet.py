@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType, TimestampType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from tapeline.functions.clock import HOUR, to_date
 from tapeline.operators.merge import upsert
@@ -24,6 +24,9 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # A write adds files, or replaces the partitions that it has rows for, or replaces all of them.
 Mode = Literal["append", "dynamic", "static"]
 
+# The stages of this process that are not published yet. It removes no others.
+_own_stages: dict[str, files.OwnFolder] = {}
+
 
 class ParquetTable:
     """A folder of Parquet files laid out by a ``TableSpec``. Writes return their row count."""
@@ -37,13 +40,7 @@ class ParquetTable:
         if spec.dated_by:
             self.schema.add("event_date", DateType())
             self._partitions.insert(0, "event_date")
-        if spec.batched:
-            self.schema.add("batch_id", LongType())
-            self._partitions.append("batch_id")
-        # These lie beside the table, under names that Spark skips when it reads a parent folder.
-        parent, slash, name = self.path.rpartition("/")
-        self._staging = f"{parent}{slash}_{name}_staging"
-        self._receipts = f"{parent}{slash}_{name}_receipts"
+        self._staging = self._beside("staging")
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -64,7 +61,7 @@ class ParquetTable:
 
     def read_dates_from(self, first: date) -> DataFrame:
         """The rows of ``first`` and all later dates."""
-        stored = (path.partition(DATE_FOLDER)[2] for path in files.children(self.spark, self.path))
+        stored = self._stored_dates()
         # Years after 9999, which a wrong clock can give, are written with a plus sign.
         later = (day for day in stored if day >= first.isoformat() or day.startswith("+"))
         return self.read_dates(day for day in later if day != NO_DATE)
@@ -74,46 +71,29 @@ class ParquetTable:
         return self.read_dates(self._rows_per_date(rows))
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table. The old rows stay until the new ones are safely staged."""
+        """Make ``rows`` the whole table. The old rows stay until the new ones are safely written.
+
+        Dates are written once and swapped in one by one, so repeat an overwrite that failed. Only
+        if some old date has no new rows does dropping it take a second write.
+        """
         self.finish_interrupted_write()
         if not self.exists():
             return self._write(rows, "append")
-        return self._replace(rows, "static")
+        if self._partitions != ["event_date"]:
+            return self._stage_and_publish(rows, "static")
+        before = self._files_by_date()
+        written = self._write(rows, "dynamic")
+        after = self._files_by_date()
+        renewed = [day for day in after if after[day] != before.get(day)]
+        if len(renewed) < len(after):
+            self._stage_and_publish(self.read_dates(renewed), "static")
+        return written
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` without looking at their keys."""
         self.finish_interrupted_write()
         return self._write(rows, "append")
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> int:
-        """Add a stream's batch to a ``batched`` table. A replayed batch adds nothing.
-
-        A batch that was written in full is never touched again. One that was cut short is replaced.
-        """
-        receipt = f"{self.claim_for_stream()}/{batch_id}"
-        if files.exists(self.spark, receipt):
-            # A stateful stream saves its state only as the rows of the batch are consumed.
-            rows.write.format("noop").mode("append").save()
-            return 0
-        written = self._write(rows, "dynamic", batch_id)
-        if written:
-            files.touch(self.spark, receipt)
-        return written
-
-    def claim_for_stream(self) -> str:
-        """Tie the table to the running stream, and return the folder for that stream's receipts.
-
-        A stream with a new checkpoint numbers its batches from 0 again, and they would be taken
-        for replays. It is refused instead.
-        """
-        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "manual"
-        folder = f"{self._receipts}/{stream}"
-        if not files.exists(self.spark, folder):
-            if files.children(self.spark, self._receipts):
-                raise RuntimeError(f"{self.path} was filled by a stream with another checkpoint")
-            files.touch(self.spark, f"{folder}/_CLAIMED")
-        return folder
-
     def upsert(self, rows: DataFrame) -> int:
         """Insert ``rows``, which hold each key once, in place of stored rows with their keys."""
         return self.merge(rows, lambda stored, new: upsert(stored, new, self.spec.keys))
@@ -133,29 +113,56 @@ class ParquetTable:
             if not touched:
                 return 0
             stored = self.read_dates(touched) if self.spec.dated_by else self.read()
-            self._replace(combine(stored, updates), "dynamic")
+            self._stage_and_publish(combine(stored, updates), "dynamic")
         return sum(touched.values())
 
     def finish_interrupted_write(self) -> None:
         """Publish what an earlier write had staged but not put in place."""
-        for stage in files.children(self.spark, self._staging):
-            ready, done = (files.exists(self.spark, f"{stage}/{m}") for m in ("_READY", "_DONE"))
-            if ready and not done:
-                self._publish(stage)
-                files.touch(self.spark, f"{stage}/_DONE")
-
-    def _replace(self, rows: DataFrame, mode: Mode) -> int:
-        """Replacing files is not atomic, so the new content is staged beside the table first."""
+        for name in files.listing(self.spark, self._staging):
+            stage = f"{self._staging}/{name}"
+            entries = files.listing(self.spark, stage)
+            if "_READY" in entries and "_DONE" not in entries:
+                (content,) = entries.keys() - {"_READY"}
+                self._publish(f"{stage}/{content}")
+                if stage in _own_stages:
+                    _own_stages.pop(stage).remove(first="_READY")
+                else:
+                    files.touch(self.spark, f"{stage}/_DONE")
+
+    def _stage_and_publish(self, rows: DataFrame, content: str, batch_id: int | None = None) -> int:
+        """Changing files is not atomic, so the new content is laid out beside the table first."""
         stage = files.OwnFolder(self.spark, self._staging)
-        self._conformed(rows).write.parquet(f"{stage.path}/{mode}")
+        try:
+            written = self._write(rows, "append", f"{stage.path}/{content}", batch_id)
+        except BaseException:
+            stage.remove()
+            raise
+        _own_stages[stage.path] = stage
         files.touch(self.spark, f"{stage.path}/_READY")
-        written = self._publish(stage.path)
-        stage.remove(first="_READY")
+        self.finish_interrupted_write()
         return written
 
-    def _publish(self, stage: str) -> int:
-        mode = "static" if files.exists(self.spark, f"{stage}/static") else "dynamic"
-        return self._write(self.spark.read.schema(self.schema).parquet(f"{stage}/{mode}"), mode)
+    def _publish(self, content: str) -> None:
+        """Copy staged rows over those they replace. Their folder is named for the ``Mode``."""
+        staged = self.spark.read.schema(self.schema).parquet(content)
+        self._save(self._sorted(staged), content.rpartition("/")[2], self.path)
+
+    def _beside(self, purpose: str) -> str:
+        """A folder next to the table, under a name that Spark skips when it reads their parent."""
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}_{name}_{purpose}"
+
+    def _stored_dates(self) -> list[str]:
+        names = files.listing(self.spark, self.path)
+        return [name.removeprefix(DATE_FOLDER) for name in names if name.startswith(DATE_FOLDER)]
+
+    def _data_files(self, folder: str) -> dict[str, int]:
+        sizes = files.listing(self.spark, folder)
+        return {name: size for name, size in sizes.items() if name.endswith(".parquet")}
+
+    def _files_by_date(self) -> dict[str, dict[str, int]]:
+        folders = {day: f"{self.path}/{DATE_FOLDER}{day}" for day in self._stored_dates()}
+        return {day: self._data_files(folder) for day, folder in folders.items()}
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -182,12 +189,15 @@ class ParquetTable:
 
         Rebalancing gives a quiet stretch of time one file and splits a busy one among many tasks.
         """
-        layout = [name for name in self._partitions if name != "batch_id"]
         if self.spec.dated_by:
             stretches = rows.withColumn("stretch", F.floor(self._event_ms() / STRETCH_MS))
             rows = stretches.hint("rebalance", "stretch", *self.spec.split_by).drop("stretch")
-        elif layout:
-            rows = rows.hint("rebalance", *layout)
+        elif self.spec.split_by:
+            rows = rows.hint("rebalance", *self.spec.split_by)
+        return self._sorted(rows)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        layout = [name for name in self._partitions if name != "batch_id"]
         return rows.sortWithinPartitions(*layout, *self.spec.keys) if self.spec.keys else rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -195,14 +205,19 @@ class ParquetTable:
         casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields)
         return self._dated(rows).selectExpr(*casts)
 
-    def _write(self, rows: DataFrame, mode: Mode, batch_id: int | None = None) -> int:
+    def _write(
+        self, rows: DataFrame, mode: Mode, path: str | None = None, batch_id: int | None = None
+    ) -> int:
         written = Observation()
         rows = self._arranged(self._conformed(rows)).observe(written, F.count("*").alias("rows"))
-        if self.spec.batched:
+        if "batch_id" in self.schema.names:
             # Added last, where the writer can see that it is constant and needs no further sort.
             rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._save(rows, mode, path or self.path)
+        return written.get["rows"]
+
+    def _save(self, rows: DataFrame, mode: Mode, path: str) -> None:
         writer = rows.write.mode("append")
         if mode != "append":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(self._partitions).parquet(self.path)
-        return written.get["rows"]
+        writer.partitionBy(self._partitions).parquet(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
 from tapeline.sources.tables import RULE_COLUMNS, SCHEMAS
 
 
@@ -12,10 +14,11 @@ from tapeline.sources.tables import RULE_COLUMNS, SCHEMAS
 class TableSpec:
     """A table's columns, in DDL, and its natural key, by which its files are also sorted.
 
-    In Parquet it is partitioned by ``event_date``, the UTC date of the column ``dated_by``, then
-    by the columns in ``split_by``, and then, if it is ``batched``, by the ``batch_id`` of the
-    stream that appends to it. In a database ``max_lengths`` limits its text columns, the key and
-    the ``required`` columns can't be null, and ``defaults`` gives SQL for values that are left out.
+    In Parquet it is partitioned by ``event_date``, the UTC date of the column ``dated_by``, and
+    then by the columns in ``split_by``. A stream appends to a table that is ``batched``, and
+    ``fold`` merges the rows that different batches have for one key. In a database ``max_lengths``
+    limits its text columns, the key and the ``required`` columns can't be null, and ``defaults``
+    gives SQL for values that are left out.
     """
 
     name: str
@@ -24,6 +27,7 @@ class TableSpec:
     split_by: tuple[str, ...] = ()
     dated_by: str | None = None
     batched: bool = False
+    fold: Callable[[DataFrame], DataFrame] | None = None
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
@@ -102,6 +106,13 @@ HOURLY_SUMMARIES = TableSpec(
     keys=("symbol", "open_time"),
     dated_by="open_time",
 )
+ARRIVAL_TOTALS = TableSpec(
+    "arrival_totals",
+    "symbol string, arrival_ms bigint, last_ms bigint, last_seq bigint, close double, "
+    "volume double",
+    keys=("symbol", "arrival_ms"),
+    dated_by="arrival_ms",
+)
 PRICE_SKETCHES = TableSpec(
     "price_sketches",
     "symbol string, day date, trade_count bigint, sketch binary",

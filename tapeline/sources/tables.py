@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeline.sources import files
+from tapeline.workspace import new_folder
 
 FILES_PER_BATCH_SETTING = "spark.tapeline.filesPerBatch"
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -13,11 +17,12 @@ RULE_COLUMNS = (
     "user_id bigint, symbol string, alert_type string, alert_condition string, "
     "target_value double, is_active boolean"
 )
+TICK_COLUMNS = (
+    "seq bigint, symbol string, price double, volume double, event_ms bigint, received_at timestamp"
+)
 SCHEMAS = {
-    "ticks": (
-        "seq bigint, symbol string, price double, volume double, event_ms bigint, "
-        "received_at timestamp"
-    ),
+    "ticks": TICK_COLUMNS,
+    "smallcap_ticks": TICK_COLUMNS,
     "tick_log": (
         "seq bigint, log_partition bigint, log_offset bigint, received_at timestamp, payload binary"
     ),
@@ -53,29 +58,62 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, in_arrival_order: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that it has and gains. See ``stream_files``."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], in_arrival_order)
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored rows as a stream whose batches follow each other by ``received_at`` and ``seq``.
+
+    Stored files need not be in that order. If they are not, and take more than one batch, a sorted
+    copy in the shared folder is streamed instead.
+    """
+    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    by_count = spark.conf.get(FILES_PER_BATCH_SETTING, None)
+    if by_count or files.total_bytes(spark, path) > _batch_bytes(spark):
+        stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        if not _in_arrival_order(stored):
+            path = _sorted_copy(stored, new_folder(spark, name))
+    return stream_files(spark, path, schema)
+
+
+def _in_arrival_order(stored: DataFrame) -> bool:
+    """Whether each file is newer than, and arrived wholly after, the one before it."""
+    arrival = F.struct(F.unix_micros("received_at"), "seq")
+    modified = F.unix_millis("_metadata.file_modification_time")
+    per_file = stored.groupBy(modified, "_metadata.file_path")
+    spans = sorted(per_file.agg(F.min(arrival), F.max(arrival)).collect())
+    return all(older[0] < newer[0] and older[3] <= newer[2] for older, newer in pairwise(spans))
+
+
+def _sorted_copy(stored: DataFrame, path: str) -> str:
+    spark = stored.sparkSession
+    stored.repartitionByRange(len(stored.inputFiles()), "received_at", "seq").write.parquet(path)
+    for second, name in enumerate(sorted(files.listing(spark, path)), 1):
+        files.set_modified(spark, f"{path}/{name}", second * 1000)
+    if not _in_arrival_order(spark.read.parquet(path)):
+        raise RuntimeError(f"the files are not in arrival order, and {path} can't keep an order")
+    return path
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, in_arrival_order: bool = False
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet files as a stream, oldest first, in batches whose size suits the cluster.
 
-    Stored files need not be sorted by arrival. With ``in_arrival_order`` a backlog is therefore
-    taken as one batch, inside which the job settles the order. The session can instead fix the
-    number of files in a batch with ``spark.tapeline.filesPerBatch``.
+    ``files_per_batch``, or else the setting ``spark.tapeline.filesPerBatch``, fixes it instead.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, None)
+    files_per_batch = files_per_batch or spark.conf.get(FILES_PER_BATCH_SETTING, None)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif not in_arrival_order:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark))
     if files.is_file(spark, path):
         # A file stream insists on a folder unless its path is a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -16,7 +16,7 @@ from tapeline.functions.clock import DAY, epoch_ms, from_epoch_ms, to_time
 from tapeline.functions.numbers import finite_or_null
 from tapeline.operators.points import FIELDS, MEASUREMENT, last_written
 from tapeline.operators.ticks import traded_within
-from tapeline.sources.parquet import ParquetTable
+from tapeline.sources.batched import BatchedTable, Compaction
 from tapeline.sources.specs import TableSpec
 
 LINES_PER_REQUEST = 5000
@@ -54,7 +54,7 @@ class PointStore:
     """A measurement in Parquet, partitioned by date.
 
     Writing only appends, so a late point costs no rewrite of its day. Readers settle which of
-    several writes to one point counts.
+    several writes to one point counts, and compaction discards the others.
     """
 
     def __init__(self, spark: SparkSession, root: str, measurement: Measurement):
@@ -64,19 +64,27 @@ class PointStore:
             *(f"{name} double" for name in measurement.fields),
             "event_ms bigint, seq bigint",
         ]
-        keys = ("event_ms", *measurement.tags)
         spec = TableSpec(
-            measurement.name, ", ".join(columns), keys, dated_by="event_ms", batched=True
+            measurement.name,
+            ", ".join(columns),
+            keys=("event_ms", *measurement.tags),
+            dated_by="event_ms",
+            batched=True,
+            fold=measurement.points,
         )
-        self.table = ParquetTable(spark, f"{root}/{measurement.name}", spec)
+        self.table = BatchedTable(spark, f"{root}/{measurement.name}", spec)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Store a stream's batch exactly once."""
         return self.table.append_batch(rows, batch_id)
 
+    def compact(self) -> Compaction:
+        """Leave each point of the dates with new writes stored once, in a few sorted files."""
+        return self.table.compact()
+
     def read(self) -> DataFrame:
         """All points."""
-        return self.measurement.points(self.table.read_or_empty())
+        return self.table.current()
 
     def read_range(self, as_of: datetime, lookback_ms: int) -> DataFrame:
         """The points in ``[as_of - lookback_ms, as_of)``, read from those dates only."""

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import epoch_ms
-from tapeline.operators.merge import latest_by_key
 from tapeline.operators.ticks import received_between
-from tapeline.sources.parquet import ParquetTable
+from tapeline.sources.batched import BatchedTable
 from tapeline.sources.specs import MESSAGES
 from tapeline.sources.tables import SCHEMAS, stream_files
 from tapeline.workspace import cached
 
+BATCH_RECORDS_PER_CORE = 1_000_000
 MAX_PARTITIONS = 2**16
 # Record numbers made from log positions start here, clear of those that a producer gives.
 FIRST_POSITION_SEQ = 2**62
@@ -39,17 +39,17 @@ class FolderTopic:
         reader = self.spark.read.schema(SCHEMAS["tick_log"]).option("recursiveFileLookup", "true")
         return received_between(reader.parquet(self.path), since, until)
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All records, present and future."""
-        return stream_files(self.spark, self.path, SCHEMAS["tick_log"])
+        return stream_files(self.spark, self.path, SCHEMAS["tick_log"], files_per_batch)
 
     def append_batch(self, messages: DataFrame, batch_id: int) -> int:
         """Publish a batch exactly once."""
-        return ParquetTable(self.spark, self.path, MESSAGES).append_batch(messages, batch_id)
+        return BatchedTable(self.spark, self.path, MESSAGES).append_batch(messages, batch_id)
 
     def messages(self) -> DataFrame:
         """What has been published so far, with the keys."""
-        return ParquetTable(self.spark, self.path, MESSAGES).read_or_empty()
+        return BatchedTable(self.spark, self.path, MESSAGES).read_or_empty()
 
 
 @dataclass(frozen=True)
@@ -72,14 +72,21 @@ class KafkaTopic:
         return self._subscription(failOnDataLoss="false", **start)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The records that arrived in ``[since, until)``, each once. No earlier one is fetched."""
+        """The records that arrived in ``[since, until)``. No earlier one is fetched.
+
+        A record is its partition and offset. Producers may reuse a ``seq``, so none is dropped.
+        """
         rows = self.spark.read.format("kafka").options(**self.read_options(since)).load()
-        records = received_between(from_kafka_rows(rows), since, until)
-        return latest_by_key(records, ["seq"], ["received_at"])
+        return received_between(from_kafka_rows(rows), since, until)
+
+    def stream_options(self) -> dict[str, str]:
+        """Options for a stream, which works off a backlog in batches that suit the cluster."""
+        records = BATCH_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._subscription(startingOffsets="latest", maxOffsetsPerTrigger=str(records))
 
     def stream(self) -> DataFrame:
         """The records from now on, or from where the job's checkpoint left off."""
-        options = self._subscription(startingOffsets="latest")
+        options = self.stream_options()
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
     def append_batch(self, messages: DataFrame, batch_id: int) -> int:

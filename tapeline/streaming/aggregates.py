@@ -1,32 +1,34 @@
 """Tables that a stream keeps current.
 
 Most of these jobs count every tick, however late. State held by Spark could then never expire, so
-the stored table serves as the state: a batch is reduced on its own and merged into the dates that
-it touches. Only the jobs whose state is bounded leave it to Spark.
+the stored table serves as the state: a batch is reduced on its own and appended, and ``current``
+folds it into the rows of its keys. Only the jobs whose state is bounded leave it to Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeline.functions.clock import HOUR, MINUTE, floor_to, to_time
+from tapeline.functions.clock import HOUR, MINUTE, floor_to, to_date, to_time
 from tapeline.functions.numbers import clamp, pct_change_or_zero, positive_or_zero
 from tapeline.operators.candles import STORED_INTERVALS
 from tapeline.operators.lookup import Lookup
+from tapeline.operators.merge import latest_by_key
 from tapeline.operators.messages import parse_ticks
 from tapeline.operators.periods import join_pieces, period_seeds
 from tapeline.operators.points import minute_prices
 from tapeline.operators.summaries import (
     bucket_of,
-    interval_parts,
+    interval_summaries,
     merge_summaries,
     partial_summaries,
 )
 from tapeline.operators.ticks import finite_ticks, not_postdated, timed_ticks
+from tapeline.sources.batched import BatchedTable
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import ENDS, OPEN_CANDLE, TableSpec
 from tapeline.sources.timeseries import PointStore
@@ -38,22 +40,29 @@ CLOCK_SLACK_MS = MINUTE
 LIVE_CANDLES = TableSpec(
     "live_candles",
     f"symbol string, interval string, width_ms bigint, bucket_ms bigint, {OPEN_CANDLE}, "
-    "turnover double, price_sum double, price_scatter double, last_batch bigint",
+    "turnover double, price_sum double, price_scatter double",
     keys=("symbol", "interval", "width_ms", "bucket_ms"),
     dated_by="bucket_ms",
+    batched=True,
+    fold=lambda parts: merge_summaries(parts, *LIVE_CANDLES.keys),
 )
 SLIDING_WINDOWS = TableSpec(
     "sliding_windows",
-    f"symbol string, window_end timestamp, {ENDS}, trade_count bigint, last_batch bigint",
+    f"symbol string, window_end timestamp, {ENDS}, trade_count bigint",
     keys=("symbol", "window_end"),
     dated_by="window_end",
+    batched=True,
+    fold=lambda parts: merge_summaries(parts, *SLIDING_WINDOWS.keys),
 )
 PERIOD_PIECES = TableSpec(
     "period_pieces",
-    "symbol string, first_ms bigint, last_ms bigint, tick_count bigint, high double, low double, "
-    "last_batch bigint",
+    "symbol string, first_ms bigint, last_ms bigint, tick_count bigint, high double, low double",
     keys=("symbol", "first_ms"),
     dated_by="first_ms",
+    batched=True,
+    fold=lambda parts: join_pieces(
+        parts.withColumn("event_date", to_date("first_ms")), ["symbol", "event_date"]
+    ),
 )
 MINUTE_PRICES = TableSpec(
     "minute_prices",
@@ -61,6 +70,8 @@ MINUTE_PRICES = TableSpec(
     "point_count bigint",
     keys=("symbol", "minute_start"),
     dated_by="minute_start",
+    batched=True,
+    fold=lambda versions: latest_by_key(versions, MINUTE_PRICES.keys, ["batch_id"]),
 )
 LATEST_PRICES = TableSpec(
     "latest_prices", "symbol string, event_time timestamp, price double, seq bigint", ("symbol",)
@@ -74,56 +85,26 @@ CLOSED_WINDOWS = TableSpec(
 )
 
 
-def _add_once(
-    table: ParquetTable,
-    parts: DataFrame,
-    batch_id: int,
-    scope: Sequence[str],
-    merge: Callable[[DataFrame, list[Column]], DataFrame],
-) -> dict[str, int]:
-    """Merge a batch's ``parts`` into the table, except where a previous attempt already has.
-
-    Rows remember their ``last_batch``. A ``scope`` with a row from this batch is left alone.
-    """
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        counted = stored.where(F.col("last_batch") == batch_id).select(*scope)
-        uncounted = new.join(counted, list(scope), "left_anti")
-        return merge(stored.unionByName(uncounted), [F.max("last_batch").alias("last_batch")])
-
-    table.claim_for_stream()
-    stamped = parts.withColumn("last_batch", F.lit(batch_id).cast("long"))
-    stored_columns = (name for name in table.schema.names if name != "event_date")
-    return {"updates": table.merge(stamped.select(*stored_columns), combine)}
-
-
-def _add_summaries(table: ParquetTable, parts: DataFrame, batch_id: int) -> dict[str, int]:
-    keys = table.spec.keys
-    return _add_once(
-        table, parts, batch_id, keys, lambda rows, also: merge_summaries(rows, *keys, also=also)
-    )
-
-
 def start_candles(
     ticks: DataFrame,
-    table: ParquetTable,
+    table: BatchedTable,
     run: StreamRun,
     intervals: Mapping[str, int] = STORED_INTERVALS,
 ) -> StreamingQuery:
     """Keep a ``LIVE_CANDLES`` table equal to what a batch run over all ticks so far would give.
 
-    ``as_candles`` and ``as_stats`` read it.
+    ``as_candles`` and ``as_stats`` read its ``current`` rows.
     """
 
     def update(batch: DataFrame, batch_id: int) -> dict[str, int]:
-        return _add_summaries(table, interval_parts(batch, intervals), batch_id)
+        return {"updates": table.append_batch(interval_summaries(batch, intervals), batch_id)}
 
     return run.for_each_batch("candles", timed_ticks(ticks), update)
 
 
 def start_sliding_change(
     ticks: DataFrame,
-    table: ParquetTable,
+    table: BatchedTable,
     run: StreamRun,
     length_ms: int = 2 * HOUR,
     step_ms: int = 10 * MINUTE,
@@ -143,7 +124,7 @@ def start_sliding_change(
             .withColumn("end_ms", F.explode(ends))
             .withColumn("window_end", to_time("end_ms"))
         )
-        return _add_summaries(table, parts, batch_id)
+        return {"updates": table.append_batch(SLIDING_WINDOWS.fold(parts), batch_id)}
 
     return run.for_each_batch("sliding change", finite_ticks(ticks), update)
 
@@ -160,24 +141,20 @@ def sliding_changes(windows: DataFrame) -> DataFrame:
     )
 
 
-def start_live_periods(ticks: DataFrame, table: ParquetTable, run: StreamRun) -> StreamingQuery:
+def start_live_periods(ticks: DataFrame, table: BatchedTable, run: StreamRun) -> StreamingQuery:
     """Keep a ``PERIOD_PIECES`` table current; ``whole_periods`` reads it.
 
     A late tick extends a period or joins two, and the pieces that it replaces are gone.
     """
-    day = ["symbol", "event_date"]
 
     def update(batch: DataFrame, batch_id: int) -> dict[str, int]:
-        seeds = period_seeds(batch)
-        return _add_once(
-            table, seeds, batch_id, day, lambda rows, also: join_pieces(rows, day, also=also)
-        )
+        return {"updates": table.append_batch(PERIOD_PIECES.fold(period_seeds(batch)), batch_id)}
 
     return run.for_each_batch("live periods", finite_ticks(ticks), update)
 
 
 def start_minute_prices(
-    ticks: DataFrame, points: PointStore, table: ParquetTable, run: StreamRun
+    ticks: DataFrame, points: PointStore, table: BatchedTable, run: StreamRun
 ) -> StreamingQuery:
     """Store ticks as ``points`` and keep a ``MINUTE_PRICES`` table in step with them.
 
@@ -190,13 +167,13 @@ def start_minute_prices(
         with cached(batch):
             touched = batch
             if points.table.exists():
-                earlier = points.table.read_dates_of(batch).where(F.col("batch_id") < batch_id)
+                earlier = points.table.read_around(batch)
                 keys = batch.select("symbol", minute.alias("minute")).distinct()
                 neighbours = Lookup(keys, keys.columns).join(
                     earlier.withColumn("minute", minute), "seq", "left_semi"
                 )
                 touched = batch.unionByName(neighbours.select(*batch.columns))
-            minutes = table.upsert(minute_prices(touched))
+            minutes = table.append_batch(minute_prices(touched), batch_id)
             return {"minutes": minutes, "points": points.append_batch(batch, batch_id)}
 
     return run.for_each_batch("minute prices", finite_ticks(ticks).drop("received_at"), update)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.messages import decode_frames, parse_ticks, tick_messages
 from tapeline.operators.ticks import finite_ticks, watched_only
-from tapeline.sources.parquet import ParquetTable
+from tapeline.sources.batched import BatchedTable
 from tapeline.sources.specs import RAW_TICKS
 from tapeline.streaming.run import Sink, StreamRun
 from tapeline.workspace import cached
@@ -50,11 +50,11 @@ def start_market_data(records: DataFrame, store: Sink, run: StreamRun) -> Stream
     return run.append_to("market data", finite_ticks(parse_ticks(records)), store)
 
 
-def start_resend_filter(ticks: DataFrame, clean: ParquetTable, run: StreamRun) -> StreamingQuery:
+def start_resend_filter(ticks: DataFrame, clean: BatchedTable, run: StreamRun) -> StreamingQuery:
     """Append the first copy of each trade to a ``CLEAN_TICKS`` table.
 
     Ticks carry no trade id, so equal ones are one trade. A copy has the event time of its
-    original, so the table's partition for that date recognises it after any delay, and the job
+    original, so the stored ticks of that minute recognise it after any delay, and the job
     holds no state that would have to expire.
     """
 
@@ -64,10 +64,10 @@ def start_resend_filter(ticks: DataFrame, clean: ParquetTable, run: StreamRun) -
         if not clean.exists():
             return {"trades": clean.append_batch(trades, batch_id)}
         with cached(trades):
-            earlier = clean.read_dates_of(trades).where(F.col("batch_id") < batch_id)
+            earlier = clean.read_around(trades)
             instants = Lookup(trades.select(*TRADE[:2]).distinct(), TRADE[:2])
             seen = instants.join(earlier, "seq", "left_semi").select(F.struct(*TRADE).alias("seen"))
             unseen = trades.join(seen, F.struct(*TRADE) == F.col("seen"), "left_anti")
             return {"trades": clean.append_batch(unseen, batch_id)}
 
-    return run.for_each_batch("resend filter", finite_ticks(ticks), append_unseen)
+    return run.for_each_batch("resend filter", finite_ticks(ticks, any_clock=True), append_unseen)

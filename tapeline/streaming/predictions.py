@@ -13,7 +13,7 @@ from tapeline.operators.messages import parse_ticks
 from tapeline.operators.scoring import VOLUME_HEURISTIC, Scorer, heuristic_price, score_with
 from tapeline.operators.summaries import bucket_of, partial_summaries
 from tapeline.operators.ticks import finite_ticks, positive_ticks
-from tapeline.sources.parquet import ParquetTable
+from tapeline.sources.batched import BatchedTable
 from tapeline.sources.specs import TableSpec
 from tapeline.streaming.run import Sink, StreamRun
 
@@ -23,6 +23,10 @@ MINUTE_OUTCOMES = TableSpec(
     f"symbol string, minute_start timestamp, closing {_TICK}, next_closing {_TICK}",
     keys=("symbol", "minute_start"),
     dated_by="minute_start",
+    batched=True,
+    fold=lambda offers: offers.groupBy("minute_start", "symbol").agg(
+        *(F.max(name).alias(name) for name in ("closing", "next_closing"))
+    ),
 )
 MODEL_PREDICTIONS = TableSpec(
     "model_predictions",
@@ -46,22 +50,19 @@ def start_model_scoring(
 ) -> StreamingQuery:
     """Load saved ``PriceLines`` once, and append every tick to ``sink`` with their prediction."""
     lines = PriceLines.load(ticks.sparkSession, model_path)
-    return run.append_to("model scoring", lines.predict(positive_ticks(ticks)), sink)
+    scored = lines.predict(positive_ticks(ticks, any_clock=True))
+    return run.append_to("model scoring", scored, sink)
 
 
 def start_prediction_outcomes(
-    ticks: DataFrame, table: ParquetTable, run: StreamRun
+    ticks: DataFrame, table: BatchedTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep a ``MINUTE_OUTCOMES`` table current; ``prediction_outcomes`` reads it.
 
     A minute's closing tick is offered to that minute's row and to the row before. Each row keeps
-    the latest that it was offered, so neither late ticks nor replayed batches need special care.
+    the latest that it was offered, so late ticks need no special care.
     """
 
-    def keep_latest(stored: DataFrame, offers: DataFrame) -> DataFrame:
-        latest = (F.max(name).alias(name) for name in ("closing", "next_closing"))
-        return stored.unionByName(offers).groupBy("minute_start", "symbol").agg(*latest)
-
     def update(batch: DataFrame, batch_id: int) -> dict[str, int]:
         tick = F.struct("last_ms", "last_seq", "close", "close_volume")
         offers = (
@@ -74,7 +75,7 @@ def start_prediction_outcomes(
                 F.when(F.col("back_ms") > 0, tick).alias("next_closing"),
             )
         )
-        return {"updates": table.merge(offers, keep_latest)}
+        return {"updates": table.append_batch(MINUTE_OUTCOMES.fold(offers), batch_id)}
 
     return run.for_each_batch("prediction outcomes", positive_ticks(ticks), update)
 

@@ -1,4 +1,4 @@
-"""Replaying an archive through the live alert job, to see what it would have published."""
+"""Replaying an archive through the live jobs, to see what they would have done."""
 
 from __future__ import annotations
 
@@ -13,12 +13,33 @@ from tapeline.functions.clock import instant
 from tapeline.operators.rules import apply_edits
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import RULES
+from tapeline.sources.timeseries import PointStore
 from tapeline.sources.topics import FolderTopic, Topic
 from tapeline.streaming.alerts import start_alerts
+from tapeline.streaming.ingest import start_market_data
 from tapeline.streaming.run import Sink, StreamRun
 from tapeline.workspace import new_folder
 
 
+def replay_market_data(
+    archive: Topic, store: PointStore, stopped_at: Sequence[datetime], batches: int = 3
+) -> None:
+    """Stream the archive into a store, which is compacted at each stop and at the end.
+
+    Between two stops the stream takes about so many ``batches``, always from the same checkpoint.
+    """
+    spark = store.table.spark
+    folder = new_folder(spark, "market_data_replay")
+    log, run = FolderTopic(spark, f"{folder}/log"), StreamRun(f"{folder}/progress")
+    files_per_batch = spark.sparkContext.defaultParallelism
+    for number, stretch in enumerate(pairwise([None, *sorted(stopped_at), None])):
+        arrived = archive.read(*stretch)
+        records = arrived.repartitionByRange(batches * files_per_batch, "received_at")
+        if log.append_batch(records.withColumn("key", F.lit(None)), number):
+            start_market_data(log.stream(files_per_batch), store, run).awaitTermination()
+        store.compact()
+
+
 def replay_alerts(
     archive: Topic, rules: DataFrame, edits: DataFrame, synced_at: Sequence[datetime], topic: Sink
 ) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.reporting import report
+from tapeline.workspace import short_lived
 
 BatchHandler = Callable[[DataFrame, int], Mapping[str, int]]
 
@@ -43,7 +44,8 @@ class StreamRun:
         """Start a stream that hands over every batch and reports the figures that come back."""
 
         def handle_and_report(batch: DataFrame, batch_id: int) -> None:
-            report(job, batch=batch_id, **handle(batch, batch_id))
+            with short_lived(batch.sparkSession):
+                report(job, batch=batch_id, **handle(batch, batch_id))
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_and_report))
 

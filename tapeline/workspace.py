@@ -8,9 +8,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.sources.files import OwnFolder
+
+_short_lived: ContextVar[OwnFolder | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -36,9 +41,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage, with a reliable copy in the shared folder."""
+    folder = _short_lived.get()
+    if folder is None:
+        shared_folder(rows.sparkSession)
+        return rows.checkpoint()
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes inside a ``with`` block when the block ends."""
+    folder = OwnFolder(spark, shared_folder(spark))
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
 
 
 @contextmanager

@@ -104,6 +104,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     random = Random(seed)
     ticks = _ticks(random)
     write_table(folder, "ticks", ticks, files=3)
+    write_table(folder, "smallcap_ticks", ticks)
     write_table(folder, "tick_log", _log(random, _ticks(random)), files=3)
     write_table(folder, "feed_frames", _frames(random, ticks[::10]), files=3)
     write_table(folder, "watch_list", [(n,) for n in ("aaausdt", "aaausdt", "pegusdt", "Quiet")])

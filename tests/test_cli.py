@@ -3,12 +3,16 @@
 import pytest
 
 from tapeline.cli import main
+from tapeline.models.lines import LINE_SCHEMA, PriceLines
 from tapeline.operators.alerts import match_alerts
 from tapeline.operators.candles import as_candles, ohlcv_candles
 from tapeline.operators.messages import parse_ticks
+from tapeline.operators.prices import price_history
+from tapeline.plans.defaults import AS_OF
 from tapeline.plans.places import read_rules
 from tapeline.sources.jdbc import embedded_database
 from tapeline.sources.topics import FolderTopic
+from tapeline.streaming.aggregates import LIVE_CANDLES
 from tests.compare import assert_same_rows
 
 
@@ -44,7 +48,20 @@ def test_batch(spark, log, tmp_path):
 
 
 def test_live_candles(stream, log):
-    assert_same_rows(as_candles(stream("live-candles")), ohlcv_candles(parse_ticks(log.read())))
+    candles = as_candles(LIVE_CANDLES.fold(stream("live-candles")))
+    assert_same_rows(candles, ohlcv_candles(parse_ticks(log.read())))
+
+
+def test_a_compacted_store_serves_one_symbol_with_a_saved_model(spark, stream, log, tmp_path):
+    stream("market-data")
+    doubling = PriceLines(spark.createDataFrame([("AAAUSDT", 1, 0.0, 2.0)], LINE_SCHEMA))
+    doubling.save(f"{tmp_path}/model")
+    store, model, out = f"--store={tmp_path}/out", f"--model={tmp_path}/model", f"{tmp_path}/answer"
+    main(["compact", store])
+    main(["serve", "history", store, model, "--symbol=aaausdt", f"--as-of={AS_OF}", f"--out={out}"])
+    expected = price_history(parse_ticks(log.read()), AS_OF, "AAAUSDT", lambda price: 2 * price)
+    assert_same_rows(spark.read.parquet(out), expected)
+    assert not expected.isEmpty()
 
 
 @pytest.mark.parametrize("command", ["market-data", "predict", "latest-prices"])
@@ -80,3 +97,13 @@ def test_created_rule_table_fills_defaults_and_requires_a_symbol(spark, configur
 def test_query(spark, market_dir, capsys):
     main(["query", "market_breadth", f"--data={market_dir}"])
     assert "gainers" in capsys.readouterr().out
+
+
+def test_query_for_one_symbol_and_moment(spark, market_dir, tmp_path):
+    options = [f"--data={market_dir}", "--symbol=vorqelusdt", "--as-of=2025-03-01T09:00"]
+    main(["query", "price_history", *options, f"--out={tmp_path}/out"])
+    found = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert {row.symbol for row in found} == {"VORQELUSDT"}
+    assert all("07:00:00" < row.time_label <= "09:00:00" for row in found)
+    with pytest.raises(SystemExit, match="takes no symbol"):
+        main(["query", "market_breadth", *options])

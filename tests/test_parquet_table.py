@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import DAY
+from tapeline.functions.clock import DAY, MINUTE
+from tapeline.operators.merge import latest_by_key
+from tapeline.sources import files
+from tapeline.sources.batched import BatchedTable, Compaction
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.specs import TableSpec
 from tests.rows import values
@@ -43,9 +46,9 @@ def test_untouched_dates_keep_their_files(spark, tmp_path, frame):
     table = ParquetTable(spark, tmp_path / "notes", DATED)
     table.upsert(frame(FIRST))
     untouched = Path(table.path, "event_date=1970-01-02")
-    files = sorted(untouched.iterdir())
+    before = sorted(untouched.iterdir())
     table.upsert(frame(SECOND))
-    assert sorted(untouched.iterdir()) == files
+    assert sorted(untouched.iterdir()) == before
 
 
 def test_a_merge_that_dies_while_replacing_files_loses_nothing(table, frame, monkeypatch):
@@ -65,6 +68,7 @@ def test_a_merge_that_dies_while_replacing_files_loses_nothing(table, frame, mon
     table.upsert(frame([("a", 0, "newest")]))
     table.upsert(frame([]))
     assert stored(table) == [("a", 0, "newest"), *MERGED[1:]]
+    assert not list(Path(table.path).with_name("_notes_staging").iterdir())
 
 
 def test_a_failed_overwrite_keeps_the_old_rows(table, frame):
@@ -73,6 +77,13 @@ def test_a_failed_overwrite_keeps_the_old_rows(table, frame):
     assert stored(table) == sorted(FIRST)
 
 
+def test_an_overwrite_of_the_same_dates_writes_each_row_once(spark, tmp_path, frame):
+    table = ParquetTable(spark, tmp_path / "notes", DATED)
+    assert [table.overwrite(frame(rows)) for rows in (FIRST, MERGED)] == [3, 4]
+    assert stored(table) == MERGED
+    assert not (tmp_path / "_notes_staging").exists()
+
+
 def test_overwriting_drops_the_other_dates(table, frame):
     table.overwrite(frame(SECOND))
     assert stored(table) == SECOND
@@ -80,23 +91,25 @@ def test_overwriting_drops_the_other_dates(table, frame):
 
 @pytest.mark.parametrize("dated_by", ["ms", None])
 def test_a_replayed_batch_is_stored_once(spark, tmp_path, frame, dated_by):
-    table = ParquetTable(spark, tmp_path / "notes", replace(DATED, dated_by=dated_by, batched=True))
+    table = BatchedTable(spark, tmp_path / "notes", replace(DATED, dated_by=dated_by))
     for batch_id, rows in [(0, FIRST), (1, SECOND), (1, SECOND), (2, [])]:
         table.append_batch(frame(rows), batch_id)
     assert stored(table) == sorted(FIRST + SECOND)
     assert not list(Path(table.path).rglob("batch_id=2"))
+    assert not list(Path(table.path).rglob("batch-2-*"))
 
 
 @pytest.mark.parametrize("batched", [True, False])
 def test_files_are_sorted_by_key(spark, tmp_path, frame, batched):
-    table = ParquetTable(spark, tmp_path / "notes", replace(DATED, batched=batched))
+    table = (BatchedTable if batched else ParquetTable)(spark, tmp_path / "notes", DATED)
     rows = [(name, ms, "") for ms in (3, 1, 2) for name in "bca"]
     if batched:
         table.append_batch(frame(rows), 0)
     else:
         table.upsert(frame(rows))
     (file,) = Path(table.path).rglob("*.parquet")
-    assert [tuple(row.values()) for row in pq.ParquetFile(file).read().to_pylist()] == sorted(rows)
+    written = pq.ParquetFile(file).read(["name", "ms", "text"]).to_pylist()
+    assert [tuple(row.values()) for row in written] == sorted(rows)
 
 
 def test_a_missing_table_is_an_error_unless_that_is_expected(spark, tmp_path):
@@ -104,3 +117,55 @@ def test_a_missing_table_is_an_error_unless_that_is_expected(spark, tmp_path):
     assert table.read_or_empty().collect() == []
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         table.read()
+
+
+@pytest.fixture
+def versioned(spark, tmp_path, frame):
+    spec = replace(DATED, fold=lambda rows: latest_by_key(rows, DATED.keys, ["batch_id"]))
+    table = BatchedTable(spark, tmp_path / "notes", spec)
+    table.append_batch(frame(FIRST), 0)
+    return table
+
+
+def fail(*_):
+    raise ConnectionError("lost the file system")
+
+
+def test_a_batch_that_dies_between_two_files_is_completed(versioned, frame, monkeypatch):
+    moves = iter([files.move, fail])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "move", lambda *places: next(moves)(*places))
+        versioned.append_batch(frame(SECOND), 1)
+    versioned.append_batch(frame(SECOND), 1)
+    assert stored(versioned) == sorted(FIRST + SECOND)
+
+
+def test_compaction_leaves_each_key_once_and_other_dates_alone(versioned, frame):
+    assert versioned.compact() == Compaction(2, 2, 3, 2, 3)
+    untouched = Path(versioned.path, "event_date=1970-01-02")
+    before = sorted(untouched.iterdir())
+    versioned.append_batch(frame(SECOND), 1)
+    assert values(versioned.current()) == MERGED
+    assert [versioned.compact(), versioned.compact()] == [Compaction(2, 3, 4, 2, 3), Compaction()]
+    assert versioned.append_batch(frame(SECOND), 1) == 0
+    assert stored(versioned) == values(versioned.current()) == MERGED
+    assert sorted(untouched.iterdir()) == before
+
+
+def test_a_stream_completes_an_interrupted_compaction(versioned, frame, monkeypatch, configure):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ParquetTable, "_publish", fail)
+        versioned.compact()
+    configure({"spark.tapeline.compactEvery": 2})
+    versioned.append_batch(frame(SECOND), 1)
+    assert stored(versioned) == MERGED
+
+
+def test_only_the_minutes_around_a_batch_are_read(spark, tmp_path, frame):
+    table = BatchedTable(spark, tmp_path / "notes", DATED)
+    table.append_batch(frame([("a", ms, "") for ms in range(0, 2 * DAY, MINUTE // 2)]), 0)
+    minutes = range(0, 2000, 41)
+    batch = frame([("b", n * MINUTE + 9, "") for n in minutes])
+    near = {row.ms for row in table.read_around(batch).collect()}
+    assert near >= {n * MINUTE + half for n in minutes for half in (0, MINUTE // 2)}
+    assert len(near) < 6 * len(minutes)

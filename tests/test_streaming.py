@@ -1,6 +1,7 @@
 """Streams that stop, crash and resume."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,19 +11,22 @@ from tapeline.operators.messages import parse_alerts, tick_messages
 from tapeline.plans import streams, streams_sql
 from tapeline.plans.catalog import PLANS, sql_of
 from tapeline.plans.places import new_table
+from tapeline.sources.files import Mark
+from tapeline.sources.specs import STREAMED_TICKS
 from tapeline.sources.tables import SCHEMAS, stream_table
 from tapeline.sources.topics import FolderTopic
-from tapeline.streaming import aggregates, alerts
+from tapeline.streaming import aggregates, alerts, ingest
 from tapeline.streaming.replay import replay_alerts
 from tapeline.streaming.run import StreamRun
 from tests.awkward import write_table
 from tests.compare import assert_matches_sql
 from tests.rows import START_MS, at, make_rules, make_ticks, tick_rows, values
 
+REPLAYS = ("stream_alerts_with_rule_edits", "point_store_compaction")
 RESUMABLE = [
     name
     for name, plan in PLANS.items()
-    if plan.__module__ == streams.__name__ and sql_of(name) and "rule_edits" not in name
+    if plan.__module__ == streams.__name__ and sql_of(name) and name not in REPLAYS
 ]
 
 
@@ -72,6 +76,54 @@ def test_closed_hours_survive_a_crash(spark, tmp_path, crash_in_second_batch):
     assert values(closed, "window_start", "trade_count") == expected
 
 
+def test_a_consumer_sees_a_message_once_if_its_receipt_was_lost(spark, topic, run, monkeypatch):
+    log, table, ticks = topic("log"), new_table(spark, STREAMED_TICKS), make_ticks(spark)
+    set_mark = Mark.set
+
+    def lose_the_receipt(mark, number):
+        if number == 0:
+            raise ConnectionError("crashed before the receipt")
+        set_mark(mark, number)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Mark, "set", lose_the_receipt)
+        log.append_batch(tick_messages(ticks), 0)
+    ingest.start_tick_parser(log.stream(), run, table).awaitTermination()
+    log.append_batch(tick_messages(ticks), 0)
+    ingest.start_tick_parser(log.stream(), run, table).awaitTermination()
+    assert values(table.current(), "seq") == values(ticks, "seq")
+
+
+def test_a_batch_writes_only_its_own_keys(spark, run, tmp_path):
+    table, sizes = new_table(spark, aggregates.LIVE_CANDLES), []
+    history = [(f"S{n % 50}", 1.0, 1.0, n * MINUTE) for n in range(1000)]
+    for rows in (tick_rows(history), tick_rows([("S0", 9.0, 1.0, 5)], 2000)):
+        earlier_files = list(Path(table.path).rglob("*.parquet"))
+        write_table(tmp_path, "ticks", rows)
+        ticks = stream_table(spark, str(tmp_path), "ticks")
+        aggregates.start_candles(ticks, table, run).awaitTermination()
+        sizes.append(table.read().count())
+    assert sizes[1] - sizes[0] == 2
+    assert all(file.exists() for file in earlier_files)
+    assert table.current().count() == sizes[0]
+
+
+def test_small_batches_of_unordered_files_follow_the_order_of_arrival(spark, tmp_path, configure):
+    copies = [(seq, "A", 1.0, 1.0, START_MS, at(-seq)) for seq in (1, 2, 3)]
+    write_table(tmp_path, "ticks", copies, files=3)
+    configure({"spark.tapeline.filesPerBatch": 1})
+    assert values(streams.stream_resend_dedup(spark, str(tmp_path)), "seq") == [(3,)]
+
+
+def test_the_alert_stream_leaves_no_intermediate_files(spark, topic, run):
+    log, shared = topic("log"), Path(spark.conf.get("spark.checkpoint.dir"))
+    log.append_batch(tick_messages(make_ticks(spark)), 0)
+    rules = make_rules(spark, [("AAAUSDT", "PRICE", "DOWN", 90.0, True)])
+    before = set(shared.glob("*/*"))
+    alerts.start_alerts(log.stream(), lambda: rules, topic("alerts"), run).awaitTermination()
+    assert set(shared.glob("*/*")) <= before
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, awkward_dir, tmp_path):
     ticks = stream_table(spark, awkward_dir, "ticks")
     table = new_table(spark, aggregates.LIVE_CANDLES)
