@@ -9,27 +9,26 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import MINUTE, epoch_ms, from_epoch_ms
-from tapeline.jobs.lake import Lake, load_raw_ticks
+from tapeline.functions.clock import MINUTE, epoch_ms, floor_to, from_epoch_ms, is_time
+from tapeline.jobs.lake import Lake, append_new
 from tapeline.jobs.serving import ServingTables
 from tapeline.operators.candles import STORED_INTERVALS, as_candles, as_stats
 from tapeline.operators.messages import parse_ticks
-from tapeline.operators.profiles import (
-    as_profiles,
-    as_trade_summary,
-    profiles_from_candles,
-    symbol_totals,
-    top_by_volume,
+from tapeline.operators.profiles import as_profiles, as_trade_summary, symbol_totals, top_by_volume
+from tapeline.operators.summaries import (
+    interval_summaries,
+    merge_summaries,
+    partial_summaries,
+    roll_up,
 )
-from tapeline.operators.summaries import interval_summaries
 from tapeline.operators.ticks import timed_ticks, traded_since, valid_ticks
 from tapeline.reporting import report
 from tapeline.sources.parquet import ParquetTable
 from tapeline.sources.topics import Topic
-from tapeline.workspace import cached, materialize
+from tapeline.workspace import cached, materialize, short_lived
 
 MODES = ("batch", "micro")
 LOOKBACK_MINUTES = 120
@@ -62,12 +61,14 @@ def run_batch(
     and a refresh takes the present moment. Running the job again, after success or failure, leaves
     the same rows.
     """
-    if mode == "batch":
-        outcome = rebuild(log, lake, serving, as_of)
-    elif mode == "micro":
-        outcome = refresh(log, lake, serving, as_of or datetime.now(timezone.utc), lookback_minutes)
-    else:
+    if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+    with short_lived(log.spark):
+        if mode == "batch":
+            outcome = rebuild(log, lake, serving, as_of)
+        else:
+            as_of = as_of or datetime.now(timezone.utc)
+            outcome = refresh(log, lake, serving, as_of, lookback_minutes)
     report(f"{mode} run", rows_read=outcome.rows_read, **outcome.rows_written)
     return outcome
 
@@ -98,14 +99,21 @@ def rebuild(
     # Spark may drop an observation along with a plan that yields no rows.
     read = seen.get if written["lake_raw"] else {"rows": records.count(), "newest_ms": 0}
 
-    summaries = _summaries(lake.raw.read())
-    totals = materialize(symbol_totals(_widest(summaries), lake.raw.read_dates([None])))
-    profiles = as_profiles(totals, as_of or from_epoch_ms(read["newest_ms"]))
+    as_of = as_of or from_epoch_ms(read["newest_ms"])
+    hour = F.when(is_time("event_ms"), floor_to("event_ms", min(STORED_INTERVALS.values())))
+    keys = ("symbol", hour.alias("bucket_ms"), _arrival())
+    parts = materialize(partial_summaries(lake.raw.read(), *keys))
+    summaries = materialize(roll_up(parts.where(F.isnotnull("bucket_ms")), STORED_INTERVALS))
+    totals = materialize(symbol_totals(parts))
     written |= _run_together(
         log.spark,
         _bucket_writes(summaries, lake, serving, ParquetTable.overwrite)
-        | _profile_writes(profiles, lake, serving),
+        | _profile_writes(as_profiles(totals, as_of), lake, serving)
+        | {"lake_totals": partial(lake.totals.overwrite, _by_arrival(parts))},
     )
+    lake.loaded_until.set(epoch_ms(as_of))
+    untimed = parts.where(F.isnull("bucket_ms")).agg(F.sum("trade_count")).first()[0]
+    report("ticks in no candle", without_usable_time=untimed or 0)
     return BatchReport(read["rows"], written, report_top_symbols(as_trade_summary(totals)))
 
 
@@ -124,27 +132,43 @@ def refresh(
 ) -> BatchReport:
     """Recompute the buckets from the cutoff on, and leave the older ones as they are.
 
-    The log is read from the cutoff only, so the lookback must reach back to the previous run.
-    Buckets are then computed from the lake, which also holds the ticks that arrived before the
-    cutoff with a clock that ran ahead.
+    If the last completed run is older than the lookback, the cutoff goes back to it, so that a
+    missed run loses nothing. Without any such run everything is built. Buckets are computed from
+    the lake, which also holds the ticks that arrived before the cutoff with a clock that ran ahead.
+    Profiles come from the totals by arrival, so they count a late tick whose candle is frozen.
     """
-    cutoff = refresh_cutoff(as_of, lookback_minutes)
-    with cached(log.read(cutoff, as_of)) as records:
-        rows_read = records.count()
-        written = {"lake_raw": load_raw_ticks(records, lake.raw)}
-    summaries = _summaries(traded_since(lake.raw.read_dates_from(cutoff.date()), cutoff))
-    buckets = _bucket_writes(summaries, lake, serving, ParquetTable.upsert)
-    written |= _run_together(log.spark, buckets)
-
-    all_candles, untimed = lake.candles[WIDEST_INTERVAL].read(), lake.raw.read_dates([None])
-    profiles = materialize(profiles_from_candles(all_candles, untimed, as_of))
+    loaded_until = lake.loaded_until.get()
+    if loaded_until is None:
+        return rebuild(log, lake, serving, as_of)
+    last_run = from_epoch_ms(loaded_until)
+    cutoff = min(refresh_cutoff(as_of, lookback_minutes), refresh_cutoff(last_run, 0))
+    with cached(parse_ticks(log.read(cutoff, as_of))) as ticks:
+        rows_read = ticks.count()
+        written = {"lake_raw": append_new(lake.raw, valid_ticks(ticks))}
+        recent = timed_ticks(traded_since(lake.raw.read_dates_from(cutoff.date()), cutoff))
+        summaries = materialize(interval_summaries(recent, STORED_INTERVALS))
+        arrived = _by_arrival(partial_summaries(valid_ticks(ticks), "symbol", _arrival()))
+        written |= _run_together(
+            log.spark,
+            _bucket_writes(summaries, lake, serving, ParquetTable.upsert)
+            | {"lake_totals": partial(lake.totals.upsert, arrived)},
+        )
+    profiles = materialize(as_profiles(merge_summaries(lake.totals.read(), "symbol"), as_of))
     written |= _run_together(log.spark, _profile_writes(profiles, lake, serving))
-    recent = as_trade_summary(symbol_totals(_widest(summaries)))
-    return BatchReport(rows_read, written, report_top_symbols(recent))
+    lake.loaded_until.set(epoch_ms(as_of))
+    recomputed = as_trade_summary(symbol_totals(_widest(summaries)))
+    return BatchReport(rows_read, written, report_top_symbols(recomputed))
 
 
-def _summaries(ticks: DataFrame) -> DataFrame:
-    return materialize(interval_summaries(timed_ticks(ticks), STORED_INTERVALS))
+def _arrival() -> Column:
+    """The bucket of arrival. A cutoff never splits one, so a refresh reads each of them whole."""
+    width_ms = STORED_INTERVALS[WIDEST_INTERVAL]
+    return floor_to(F.unix_millis("received_at"), width_ms).alias("arrival_ms")
+
+
+def _by_arrival(parts: DataFrame) -> DataFrame:
+    keys = ("symbol", "arrival_ms")
+    return merge_summaries(parts.select(*keys, "last_ms", "last_seq", "close", "volume"), *keys)
 
 
 def _widest(summaries: DataFrame) -> DataFrame:

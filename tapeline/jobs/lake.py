@@ -10,17 +10,24 @@ from tapeline.operators.candles import STORED_INTERVALS
 from tapeline.operators.messages import decode_records, parse_ticks
 from tapeline.operators.ticks import received_between, valid_ticks
 from tapeline.reporting import report
+from tapeline.sources.files import Mark
 from tapeline.sources.parquet import ParquetTable
-from tapeline.sources.specs import CANDLES, PROFILES, RAW_TICKS, STATS
+from tapeline.sources.specs import ARRIVAL_TOTALS, CANDLES, PROFILES, RAW_TICKS, STATS
 from tapeline.workspace import cached
 
 
 class Lake:
-    """The six datasets under one root. Candles and statistics have one per interval."""
+    """The six datasets under one root. Candles and statistics have one per interval.
+
+    For the next refresh it also keeps the raw ticks' ``totals`` by time of arrival, and the epoch
+    millisecond that the last completed run had ``loaded_until``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.raw = ParquetTable(spark, f"{root}/raw/ticks", RAW_TICKS)
         self.profiles = ParquetTable(spark, f"{root}/profiles", PROFILES)
+        self.totals = ParquetTable(spark, f"{root}/state/totals", ARRIVAL_TOTALS)
+        self.loaded_until = Mark(spark, f"{root}/state/loaded_until")
         self.candles = {
             label: ParquetTable(spark, f"{root}/candles/{label}", CANDLES)
             for label in STORED_INTERVALS
@@ -31,7 +38,7 @@ class Lake:
 
 
 def append_new(table: ParquetTable, rows: DataFrame) -> int:
-    """Append the records, told apart by ``seq``, that the table doesn't hold yet.
+    """Append the rows that the table doesn't hold yet. Whole rows count, as ``seq`` may be reused.
 
     No stored file is rewritten, and after an interruption the same call adds just what is missing.
     Only the stored rows with the dates and arrival times of ``rows`` are compared.
@@ -44,7 +51,8 @@ def append_new(table: ParquetTable, rows: DataFrame) -> int:
         if earliest_ms is None:
             return 0
         known = received_between(table.read_dates_of(rows), from_epoch_ms(earliest_ms))
-        return table.append(rows.join(known.select("seq"), "seq", "left_anti"))
+        known = known.drop("event_date")
+        return table.append(rows.select(*known.columns).exceptAll(known))
 
 
 def load_raw_ticks(records: DataFrame, raw: ParquetTable) -> int:

@@ -12,29 +12,18 @@ from tapeline.functions.numbers import pct_change_or_zero, round_to
 from tapeline.operators.candles import mean_price
 from tapeline.operators.merge import upsert_with_outcome
 from tapeline.operators.ranking import with_rank
-from tapeline.operators.summaries import merge_summaries, partial_summaries
+from tapeline.operators.summaries import merge_summaries, partial_summaries, summarize
 from tapeline.operators.ticks import valid_ticks
 from tapeline.workspace import materialize
 
 REPORTED_SYMBOLS = 20
 
 
-def _parts(ticks: DataFrame) -> DataFrame:
-    known_time = F.when(is_time("event_ms"), F.col("event_ms"))
-    return partial_summaries(valid_ticks(ticks).withColumn("event_ms", known_time), "symbol")
-
-
-def _totals(parts: DataFrame) -> DataFrame:
+def symbol_totals(parts: DataFrame) -> DataFrame:
+    """One summary per symbol, with its ``earliest_ms``, from summaries of disjoint ticks."""
     return merge_summaries(parts, "symbol", also=[F.min("first_ms").alias("earliest_ms")])
 
 
-def symbol_totals(summaries: DataFrame, untimed_ticks: DataFrame | None = None) -> DataFrame:
-    """One summary per symbol, from those of one interval and the ticks that are in no bucket."""
-    if untimed_ticks is None:
-        return _totals(summaries)
-    return _totals(summaries.unionByName(_parts(untimed_ticks), allowMissingColumns=True))
-
-
 def as_profiles(totals: DataFrame, as_of: datetime) -> DataFrame:
     """Shape each symbol's ``close`` and ``volume`` as a profile that has no predecessor."""
     return totals.select(
@@ -48,25 +37,7 @@ def as_profiles(totals: DataFrame, as_of: datetime) -> DataFrame:
 
 def symbol_profiles(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """Each symbol's last price and total volume. A tick without a time counts as the earliest."""
-    return as_profiles(_totals(_parts(ticks)), as_of)
-
-
-def profiles_from_candles(
-    candles: DataFrame, untimed_ticks: DataFrame, as_of: datetime
-) -> DataFrame:
-    """The same profiles from the candles of one interval and the ticks that are in no candle.
-
-    A refresh gets totals over all history this way without reading the old ticks again.
-    """
-    entries = candles.select("symbol", "open_time", "close", "volume").unionByName(
-        valid_ticks(untimed_ticks).select("symbol", "seq", F.col("price").alias("close"), "volume"),
-        allowMissingColumns=True,
-    )
-    totals = entries.groupBy("symbol").agg(
-        F.max_by("close", F.struct("open_time", "seq")).alias("close"),
-        F.sum("volume").alias("volume"),
-    )
-    return as_profiles(totals, as_of)
+    return as_profiles(summarize(valid_ticks(ticks), "symbol"), as_of)
 
 
 def update_profiles(stored: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -89,8 +60,10 @@ def as_trade_summary(totals: DataFrame) -> DataFrame:
 
 
 def trade_summary(ticks: DataFrame) -> DataFrame:
-    """Each symbol's number of trades, mean price, volume and time span."""
-    return as_trade_summary(_totals(_parts(ticks)))
+    """Each symbol's number of trades, mean price, volume and the span of its showable times."""
+    showable = F.when(is_time("event_ms"), F.col("event_ms"))
+    shown = valid_ticks(ticks).withColumn("event_ms", showable)
+    return as_trade_summary(symbol_totals(partial_summaries(shown, "symbol")))
 
 
 def rank_by_volume(summary: DataFrame) -> DataFrame:

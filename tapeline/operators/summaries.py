@@ -90,21 +90,21 @@ def bucket_series(ticks: DataFrame, width_ms: int) -> DataFrame:
     return merge_summaries(parts.repartition("symbol"), "symbol", "bucket_ms")
 
 
-def interval_parts(ticks: DataFrame, intervals: Mapping[str, int]) -> DataFrame:
-    """Partial summaries per symbol, ``interval`` label and bucket, from one pass over the ticks.
+def interval_summaries(ticks: DataFrame, intervals: Mapping[str, int]) -> DataFrame:
+    """One summary per symbol, ``interval`` label and bucket, from one pass over the ticks.
 
     ``intervals`` maps labels to widths in milliseconds; the result carries both.
     """
     parts = partial_summaries(ticks, "symbol", bucket_of(math.gcd(*intervals.values())))
+    return roll_up(parts, intervals)
+
+
+def roll_up(parts: DataFrame, intervals: Mapping[str, int]) -> DataFrame:
+    """The ``interval_summaries`` from parts whose buckets divide all the intervals."""
     labelled = (
         F.struct(F.lit(label).alias("interval"), F.lit(width).cast("long").alias("width_ms"))
         for label, width in intervals.items()
     )
     copies = parts.select("*", F.inline(F.array(*labelled)))
-    return copies.withColumn("bucket_ms", floor_to("bucket_ms", F.col("width_ms")))
-
-
-def interval_summaries(ticks: DataFrame, intervals: Mapping[str, int]) -> DataFrame:
-    """The ``interval_parts`` merged into exactly one summary per symbol, interval and bucket."""
-    parts = interval_parts(ticks, intervals)
-    return merge_summaries(parts, "bucket_ms", "symbol", "interval", "width_ms")
+    widened = copies.withColumn("bucket_ms", floor_to("bucket_ms", F.col("width_ms")))
+    return merge_summaries(widened, "bucket_ms", "symbol", "interval", "width_ms")

@@ -22,7 +22,7 @@ from tapeline.sources.specs import QUARANTINE, RAW_TICKS
 from tapeline.sources.tables import SCHEMAS
 from tapeline.sources.topics import FolderTopic
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import SESSION, START_MS, at, make_ticks
+from tests.rows import SESSION, START_MS, at, make_ticks, tick_rows, values
 
 
 @pytest.fixture
@@ -73,6 +73,25 @@ def test_refreshes_keep_up_with_a_rebuild(spark, tmp_path, lake, serving):
     assert_built_from(ticks, at(11 * HOUR), lake, serving)
 
 
+def test_a_refresh_after_a_long_gap_loses_nothing(spark, tmp_path, lake, serving):
+    ticks = make_ticks(spark, (("A", 1.0 + hour, 1.0, hour * HOUR) for hour in range(11)))
+    log = FolderTopic(spark, str(tmp_path / "log"))
+    log.append_batch(tick_messages(ticks), 0)
+    for as_of in (at(3 * HOUR), at(10 * HOUR + MINUTE)):
+        run_batch(log, lake, serving, "micro", as_of)
+    assert_built_from(ticks, as_of, lake, serving)
+
+
+def test_a_late_tick_changes_its_profile_but_no_frozen_candle(spark, tmp_path, lake, serving):
+    rows = [*tick_rows([("A", 1.0, 1.0, 0)]), (2, "A", 2.0, 5.0, START_MS + 1, at(10 * HOUR))]
+    log = FolderTopic(spark, str(tmp_path / "log"))
+    log.append_batch(tick_messages(spark.createDataFrame(rows, SCHEMAS["ticks"])), 0)
+    run_batch(log, lake, serving, "batch", at(10 * HOUR))
+    assert run_batch(log, lake, serving, "micro", at(10 * HOUR + MINUTE)).rows_read == 1
+    assert values(serving.profiles.read(), "last_price", "volume_total") == [(2, 6)]
+    assert values(serving.candles.read(), "volume") == [(1,), (1,)]
+
+
 def test_clocks_in_the_wrong_unit_stop_no_run(spark, tmp_path, lake, serving):
     clocks = [START_MS // 1000, START_MS, START_MS * 1000, START_MS * 10**6, -(2**63)]
     rows = [(seq, "A", float(seq), 1.0, ms, at(0)) for seq, ms in enumerate(clocks)]
@@ -83,7 +102,7 @@ def test_clocks_in_the_wrong_unit_stop_no_run(spark, tmp_path, lake, serving):
     assert run_batch(log, lake, serving, "micro", at(HOUR)).rows_written["candles"] == 4
     assert lake.raw.read().count() == 5
     assert serving.candles.read().count() == 6
-    assert serving.profiles.read().first().volume_total == 5
+    assert values(serving.profiles.read(), "last_price", "volume_total") == [(3, 5)]
     assert_holds(serving.profiles, symbol_profiles(ticks, at(HOUR)))
 
 

@@ -4,11 +4,13 @@ import io
 import json
 import uuid
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, HOUR
+from tapeline.jobs.lake import load_raw_ticks
 from tapeline.jobs.serving import ScreenedTable
 from tapeline.operators.alerts import match_alerts
 from tapeline.operators.candles import market_stats
@@ -16,8 +18,9 @@ from tapeline.operators.market import market_summary
 from tapeline.operators.messages import alert_messages, parse_ticks, tick_messages
 from tapeline.operators.rules import as_rules
 from tapeline.operators.ticks import finite_ticks
+from tapeline.plans.places import new_table
 from tapeline.sources.jdbc import Database, JdbcTable, configured_database, embedded_database
-from tapeline.sources.specs import STATS, TableSpec
+from tapeline.sources.specs import RAW_TICKS, STATS, TableSpec
 from tapeline.sources.timeseries import MARKET_DATA, InfluxSink, PointStore
 from tapeline.sources.topics import FolderTopic, from_kafka_rows, open_topic, to_kafka_rows
 from tests.compare import assert_same_rows
@@ -117,6 +120,17 @@ def test_ticks_survive_the_trip_through_kafka_rows(spark):
     assert numbers == sorted(set(numbers))
 
 
+def test_records_of_two_producers_with_one_number_both_reach_the_lake(spark):
+    ticks = make_ticks(spark, [("A", 1.0, 1.0, 0), ("B", 2.0, 1.0, 0)]).withColumn("seq", F.lit(7))
+    delivered = to_kafka_rows(tick_messages(ticks)).withColumns(
+        {"partition": F.lit(0), "offset": F.crc32("value"), "timestamp": F.lit(at(0))}
+    )
+    session = Mock(**{"read.format.return_value.options.return_value.load.return_value": delivered})
+    records, raw = open_topic(session, "kafka://a:9092/prices").read(), new_table(spark, RAW_TICKS)
+    assert [load_raw_ticks(some, raw) for some in (records.limit(1), records, records)] == [1, 1, 0]
+    assert values(raw.read(), "seq", "symbol") == [(7, "A"), (7, "B")]
+
+
 def test_topic_addresses(spark):
     assert open_topic(spark, "s3a://bucket/log") == FolderTopic(spark, "s3a://bucket/log")
     topic = open_topic(spark, "kafka://a:9092,b:9092/prices?minPartitions=64")
@@ -129,6 +143,7 @@ def test_topic_addresses(spark):
         "minPartitions": "64",
     }
     assert topic.read_options(since=at(0))["startingTimestamp"] == str(START_MS)
+    assert int(topic.stream_options()["maxOffsetsPerTrigger"]) > 0
 
 
 def test_an_alert_message_holds_the_non_null_fields(spark):
@@ -158,7 +173,7 @@ def test_the_serving_queries_run_on_the_point_store(spark, tmp_path):
     store.append_batch(finite_ticks(ticks).where("seq <= 4"), 1)
     points = store.read_range(at(2 * HOUR), 2 * HOUR)
     assert_same_rows(market_summary(points, at(2 * HOUR)), market_summary(ticks, at(2 * HOUR)))
-    assert {path.split("/")[-3] for path in points.inputFiles()} == {"event_date=2024-01-01"}
+    assert {path.split("/")[-2] for path in points.inputFiles()} == {"event_date=2024-01-01"}
 
 
 def test_points_are_posted_as_line_protocol(spark, tmp_path):
