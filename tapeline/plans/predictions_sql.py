@@ -1,6 +1,7 @@
 """What the plans in ``predictions`` return or forecast, as DuckDB SQL."""
 
 from tapeline.plans.common_sql import (
+    FINITE,
     POSITIVE,
     PREDICTED,
     TREND,
@@ -16,6 +17,20 @@ SELECT seq, symbol, price, volume, predicted_price, trend, confidence AS confide
 FROM {scored("ticks")}
 """
 
+CUSTOM_MODEL_FORECASTS = f"""
+SELECT symbol, epoch_ms(bucket_ms) AS minute_start, "close",
+    "close" + coalesce(drift, 0) AS predicted_price,
+    CASE WHEN drift > 0 THEN 'UP' WHEN drift <= 0 THEN 'DOWN' ELSE 'UNKNOWN' END AS trend,
+    CASE trend WHEN 'UP' THEN rises WHEN 'DOWN' THEN 15 - rises ELSE 0 END / 15 AS confidence_score
+FROM (
+    SELECT *, if(count(step) OVER recent = 15, quantile_disc(step, 0.5) OVER recent, NULL) AS drift,
+        count(*) FILTER (step > 0) OVER recent AS rises
+    FROM (
+        SELECT *, "close" - lag("close") OVER (PARTITION BY symbol ORDER BY bucket_ms) AS step
+        FROM {closes(60000, FINITE)})
+    WINDOW recent AS (PARTITION BY symbol ORDER BY bucket_ms ROWS 14 PRECEDING))
+"""
+
 PREDICTION_BACKTEST = f"""
 SELECT symbol, trend, count(*) AS prediction_count, count(outcome) AS resolved_count,
     count(*) FILTER (if(trend = 'DOWN', outcome <= price, outcome > price)) AS hit_count,

@@ -1,12 +1,38 @@
 """Every plan against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from tapeline.plans.catalog import PLANS, sql_of
+from tapeline.plans.defaults import AS_OF
+from tapeline.sources.parquet import ParquetTable
+from tapeline.sources.specs import RAW_TICKS
+from tapeline.sources.tables import read_table
+from tests.awkward import write_empty_tables, write_table
 from tests.compare import assert_matches_sql
 
 EXACT = [name for name in PLANS if sql_of(name)]
 ESTIMATED = [name for name in PLANS if not sql_of(name)]
+# Plans whose lookups drop rows early, which the corner cases should also meet as broadcasts.
+PRUNING = ["max_drawdown", "whale_trades", "live_request_prices", "match_alerts", "alert_cooldown"]
+SHOWING_NO_TIME = [
+    "symbol_profiles",
+    "profile_table_upsert",
+    "stream_resend_dedup",
+    "alerts_nearest_to_firing",
+    "prediction_backtest",
+    "stream_saved_model_scoring",
+]
+RECENT = [
+    "market_summary",
+    "market_breadth",
+    "active_symbols",
+    "price_history",
+    "latest_prices",
+    "chart_history_with_live",
+    "chart_range_stats",
+]
 QUADRATIC_OR_ROW_AT_A_TIME = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -25,6 +51,46 @@ def test_plan_on_corner_cases(spark, awkward_dir, as_if_huge, configure, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), sql_of(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", PRUNING)
+def test_plan_on_corner_cases_with_broadcasts(spark, awkward_dir, name):
+    assert_matches_sql(PLANS[name](spark, awkward_dir), sql_of(name), awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def nanosecond_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("nanoseconds")
+    clocks = [1_741_000_000_000 * 10**6 + 60_000, 1_741_000_000_000 * 10**6, 1_741_000_000_000]
+    write_table(folder, "ticks", [(n, "A", 1.0 + n, 1.0, ms, AS_OF) for n, ms in enumerate(clocks)])
+    write_table(folder, "user_alerts", [(1, 1, "A", "PRICE", "UP", 9.0, True, AS_OF)])
+    return write_empty_tables(folder)
+
+
+@pytest.mark.parametrize("name", SHOWING_NO_TIME)
+def test_a_clock_in_nanoseconds_counts(spark, nanosecond_dir, name):
+    assert_matches_sql(PLANS[name](spark, nanosecond_dir), sql_of(name), nanosecond_dir)
+
+
+def test_a_clock_in_nanoseconds_has_a_lag(spark, nanosecond_dir):
+    assert PLANS["approx_ingest_lag"](spark, nanosecond_dir).first().tick_count == 3
+
+
+@pytest.fixture(scope="module")
+def lake_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("lake")
+    lake = ParquetTable(spark, folder / "ticks.parquet", RAW_TICKS)
+    lake.append(read_table(spark, awkward_dir, "ticks"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", RECENT)
+def test_a_recent_view_opens_only_its_dates(spark, awkward_dir, lake_dir, name, capsys):
+    result = PLANS[name](spark, lake_dir)
+    result.explain()
+    filters = re.findall(r"PartitionFilters: \[(.{0,30})", capsys.readouterr().out)
+    assert filters and all("event_date" in found for found in filters)
+    assert_matches_sql(result, sql_of(name), awkward_dir)
+
+
 @pytest.mark.parametrize("name", ESTIMATED)
 def test_estimate_survives_corner_cases(spark, awkward_dir, as_if_huge, name):
     assert PLANS[name](spark, awkward_dir).toArrow().num_rows > 0
