@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-halves long chains with every step, and needs only aggregates and joins.
+halves long chains with every step, and needs only aggregates and joins. The aggregates are stored
+before they are joined, since only then can adaptive execution split the centre of a large star.
 """
 
 from __future__ import annotations
@@ -44,14 +45,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     neighbours = _both_ways(links)
     least = neighbours.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
     greater = neighbours.where(F.col("other") > F.col("node"))
-    return greater.join(least, "node").select(F.col("other").alias("node"), "root")
+    return greater.join(materialize(least), "node").select(F.col("other").alias("node"), "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     return (
-        links.join(least, "node")
+        links.join(materialize(least), "node")
         .select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()
