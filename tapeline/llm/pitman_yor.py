@@ -14,6 +14,8 @@ between the two, in which all restaurants see the root as the sweep before left
 
 from __future__ import annotations
 
+import io
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,21 +38,24 @@ from tapeline.llm.parcels import (
     send,
     shard_of,
 )
-from tapeline.llm.scratch import Scratch
+from tapeline.llm.scratch import Scratch, releasing_shuffles
 from tapeline.llm.texts import Texts
 from tapeline.reporting import report
 from tapeline.workspace import materialize
 
 END_HASH = 0
 ADDED_COUNT = 0.1
-# The receiver under which a pair shard stores its own dishes for the next sweep.
-SELF = -1
+# The receivers under which a shard or a block stores what it needs in a later step.
+DISHES, TOKENS, TEXTS = -1, -2, -3
 
 WORD = np.dtype([("hash", "u8"), ("count", "u4")])
 ENTRY = np.dtype([("id", "i8"), ("count", "i8")])
 PAIR = np.dtype([("context", "i8"), ("word", "i8"), ("customers", "u4")])
-DISH = np.dtype(
-    [("context", "i8"), ("word", "i8"), ("customers", "i8"), ("tables", "i8"), ("mean", "f4")]
+# Which of its block's pairs a token completes, and what is known of a text before the sampling.
+TOKEN = np.dtype("u4")
+TEXT = np.dtype(
+    [("doc_id", "i8"), ("has_id", "?"), ("held_out", "?")]
+    + [("n_tokens", "i8"), ("n_known", "i8"), ("log_counts", "f8")]
 )
 # A word's restaurant as far as one pair shard has it, and the tables there that serve the word.
 TALLY = np.dtype([("word", "i8"), ("customers", "i8"), ("tables", "i8"), ("served", "i8")])
@@ -58,7 +63,7 @@ OFFER = np.dtype([("customers", "i8"), ("tables", "i8"), ("openness", "f4"), ("i
 PROBABILITY = np.dtype("f4")
 CENSUS = "tokens long, words long, root_customers long, root_tables long, evidence array<double>"
 SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
 )
 
 
@@ -95,53 +100,61 @@ def score_documents(
         word_shards, pair_shards = blocks.shards(4 * block_bytes), blocks.shards(block_bytes)
         model = _Model(discount, burn_in, samples, seed, word_shards, pair_shards)
         entries = scratch.store(deliver(blocks.ask(model.send_words), model.number_words))
-        pairs = scratch.store(blocks.resume(entries, model.send_pairs))
-        state = scratch.store(deliver(pairs, model.open_restaurants))
+        corpus = scratch.store(blocks.resume(entries, model.send_pairs))
+        scratch.free(blocks.table, entries)
+        state = scratch.store(deliver(_sent(corpus), model.open_restaurants))
 
         sweep = None
         for number in range(burn_in + samples):
-            tallies = state.where(F.col("receiver") != SELF)
-            census = deliver(tallies, partial(model.take_census, sweep), CENSUS)
-            before, sweep = sweep, model.plan_sweep(number, census)
-            offers = deliver(tallies, partial(model.make_offers, before, sweep))
-            reseated = scratch.store(_at_dishes(state, offers, partial(model.reseat, sweep)))
+            with releasing_shuffles(docs.sparkSession):
+                census = deliver(_sent(state), partial(model.take_census, sweep), CENSUS)
+                before, sweep = sweep, model.plan_sweep(number, census)
+            offers = deliver(_sent(state), partial(model.make_offers, before, sweep))
+            reseated = scratch.store(_resume(state, offers, partial(model.reseat, sweep)))
             scratch.free(state)
             state = reseated
 
-        probabilities = scratch.store(_at_dishes(state, pairs, model.predict))
-        scratch.free(state, pairs)
-        mail = entries.withColumn("is_entry", F.lit(True)).unionByName(
-            probabilities.withColumn("is_entry", F.lit(False))
-        )
-        scores = materialize(blocks.resume(mail, partial(model.score, sweep), SCORES))
+        probabilities = scratch.store(_resume(state, _sent(corpus), model.predict))
+        scratch.free(state)
+        scores = materialize(_resume(corpus, probabilities, _score, SCORES))
+    log_whole = np.log10(sweep.tokens + ADDED_COUNT * (sweep.words + 1))
     return scores.select(
         *scores.columns[:4],
         F.lit(sweep.tokens).cast("long").alias("train_tokens"),
-        *scores.columns[4:],
+        (F.col("log_counts") - F.col("n_tokens") * float(log_whole)).alias("base_score"),
+        "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _at_dishes(state: DataFrame, mail: DataFrame, step) -> DataFrame:
-    """The parcels that ``step(shard, dishes, mail)`` sends from each pair shard."""
-
-    def each_shard(key, stored, received):
-        return step(key[0].as_py(), receive(stored, DISH)[1], received)
-
-    dishes = state.where(F.col("receiver") == SELF).groupBy("sender")
-    return dishes.cogroup(mail.groupBy("receiver")).applyInArrow(each_shard, PARCELS)
+def _sent(parcels: DataFrame) -> DataFrame:
+    return parcels.where(F.col("receiver") >= 0)
 
 
-def _pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(contexts + 1) + words.view(np.uint64))
+def _kept(sender: int, receiver: int, records: np.ndarray) -> pa.Table:
+    return send(sender, np.full(len(records), receiver, np.int8), records)
 
 
-def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs' contexts and words, in order, and which of them each pair is."""
-    ids, local = distinct(np.concatenate([contexts, words]))
-    keys = local[: len(words)] * len(ids) + local[len(words) :]
-    keys, pair = distinct(keys)
-    return ids[keys // len(ids)], ids[keys % len(ids)], pair
+def _resume(
+    parcels: DataFrame, mail: DataFrame, step: Callable, schema: str = PARCELS
+) -> DataFrame:
+    """The rows that ``step(sender, kept parcels, mail)`` makes for each sender of the parcels."""
+    kept = parcels.where(F.col("receiver") < 0).groupBy("sender")
+    together = kept.cogroup(mail.groupBy("receiver"))
+    return together.applyInArrow(lambda key, own, got: step(key[0].as_py(), own, got), schema)
+
+
+def _score(block: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
+    pair = receive(kept.filter(pc.field("receiver") == TOKENS), TOKEN)[1]
+    texts = receive(kept.filter(pc.field("receiver") == TEXTS), TEXT)[1]
+    logs = np.log10(receive(mail, PROBABILITY)[1], dtype=float)
+    return pa.table(
+        {
+            "doc_id": pa.array(texts["doc_id"].copy(), mask=~texts["has_id"]),
+            **{name: texts[name].copy() for name in TEXT.names[2:]},
+            "score": sums_within(logs[pair], bounds_of(texts["n_tokens"]), float),
+        }
+    )
 
 
 @dataclass
@@ -170,13 +183,39 @@ class _Tokens:
         self.is_learnt = np.repeat(~documents["held_out"].to_numpy(), words.counts + 1)
 
 
-class _Menu:
-    """A pair shard's ``words``, and which of them is the ``context`` and ``word`` of each dish."""
-
-    def __init__(self, dishes: np.ndarray):
-        both = np.concatenate([dishes["context"], dishes["word"]])
-        self.words, local = distinct(both)
-        self.context, self.word = np.split(local, 2)
+@dataclass
+class _Dishes:
+    """A pair shard's dishes. The ``context`` and ``word`` of each are places in its ``words``."""
+
+    words: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
+    customers: np.ndarray
+    tables: np.ndarray
+    mean: np.ndarray
+
+    @classmethod
+    def of_pairs(cls, pairs: np.ndarray) -> tuple[_Dishes, np.ndarray]:
+        """The dishes, without tables, and which of them each pair is."""
+        words, place = distinct(np.concatenate([pairs["context"], pairs["word"]]))
+        keys, dish = distinct(place[: len(pairs)] * len(words) + place[len(pairs) :])
+        customers, mean = totals(dish, pairs["customers"]), np.zeros(len(keys), PROBABILITY)
+        return cls(words, *np.divmod(keys, len(words)), customers, 0 * customers, mean), dish
+
+    def pack(self, shard: int) -> pa.Table:
+        counts = {name: values for name, values in vars(self).items() if name != "mean"}
+        narrow = {name: n.astype(np.min_scalar_type(n.max())) for name, n in counts.items()}
+        np.savez(raw := io.BytesIO(), mean=self.mean, **narrow)
+        size, payload = len(raw.getbuffer()), pa.compress(raw.getbuffer(), "zstd", asbytes=True)
+        parcel = {"sender": shard, "receiver": DISHES, "size": size, "payload": payload}
+        return pa.Table.from_pylist([parcel])
+
+    @classmethod
+    def unpack(cls, kept: pa.Table) -> _Dishes:
+        (parcel,) = kept.to_pylist()
+        arrays = np.load(io.BytesIO(pa.decompress(parcel["payload"], parcel["size"], "zstd")))
+        counts = {name: arrays[name].astype(np.int64) for name in arrays if name != "mean"}
+        return cls(mean=arrays["mean"], **counts)
 
 
 @dataclass
@@ -207,45 +246,50 @@ class _Model:
         ids = np.argsort(np.argsort(-counts, kind="stable")) * self.word_shards + shard
         return send(shard, blocks, as_records(ENTRY, ids[word], counts[word]))
 
-    def _read(self, documents: pa.Table, mail: pa.Table) -> tuple:
-        """A block's tokens, their entries, its distinct pairs, and each token's pair."""
+    def send_pairs(self, block: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
+        """Send the block's distinct pairs, and keep all that scoring needs of its texts."""
         tokens = _Tokens(documents)
         entries = answers(mail, ENTRY, shard_of(tokens.hashes, self.word_shards))
-        ids, local = distinct(entries["id"])
-        words = local[tokens.index]
+        ids, place = distinct(entries["id"])
+        words = place[tokens.index]
         # Each text ends with the end token, which is so also the context of every first word.
         keys, pair = distinct(np.roll(words, 1) * len(ids) + words)
-        customers = totals(pair, tokens.is_learnt)
-        pairs = as_records(PAIR, ids[keys // len(ids)], ids[keys % len(ids)], customers)
-        return tokens, entries, pairs, pair
-
-    def _owners(self, pairs: np.ndarray) -> np.ndarray:
-        return shard_of(_pair_hashes(pairs["context"], pairs["word"]), self.pair_shards)
-
-    def send_pairs(self, block: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
-        pairs = self._read(documents, mail)[2]
-        return send(block, self._owners(pairs), pairs)
+        context, word = (ids[side] for side in np.divmod(keys, len(ids)))
+        owners = shard_of(mix(mix(context + 1) + word.view(np.uint64)), self.pair_shards)
+        answer_no = np.empty(len(keys), TOKEN)
+        answer_no[np.argsort(owners, kind="stable")] = np.arange(len(keys))
+
+        counts, doc_ids = entries["count"], documents["doc_id"]
+        texts = as_records(
+            TEXT,
+            doc_ids.fill_null(0).to_numpy(),
+            doc_ids.is_valid().to_numpy(),
+            documents["held_out"].to_numpy(),
+            np.diff(tokens.bounds),
+            sums_within((counts > 0)[tokens.index], tokens.bounds),
+            sums_within(np.log10(counts + ADDED_COUNT)[tokens.index], tokens.bounds, float),
+        )
+        sent = send(block, owners, as_records(PAIR, context, word, totals(pair, tokens.is_learnt)))
+        kept = [_kept(block, TOKENS, answer_no[pair]), _kept(block, TEXTS, texts)]
+        return pa.concat_tables([*kept, sent])
 
     def open_restaurants(self, shard: int, mail: pa.Table) -> pa.Table:
         """A first seating, with tables that grow with the customers as the prior expects."""
-        pairs = receive(mail, PAIR)[1]
-        contexts, words, dish = _distinct_pairs(pairs["context"], pairs["word"])
-        customers = totals(dish, pairs["customers"])
-        tables = np.ceil(customers**self.discount)
-        dishes = as_records(DISH, contexts, words, customers, tables, 0)
-        return self._publish(shard, dishes, _Menu(dishes))
-
-    def _publish(self, shard: int, dishes: np.ndarray, menu: _Menu) -> pa.Table:
-        size = len(menu.words)
+        dishes = _Dishes.of_pairs(receive(mail, PAIR)[1])[0]
+        dishes.tables[:] = np.ceil(dishes.customers**self.discount)
+        return self._publish(shard, dishes)
+
+    def _publish(self, shard: int, dishes: _Dishes) -> pa.Table:
+        size = len(dishes.words)
         tallies = as_records(
             TALLY,
-            menu.words,
-            totals(menu.context, dishes["customers"], size),
-            totals(menu.context, dishes["tables"], size),
-            totals(menu.word, dishes["tables"], size),
+            dishes.words,
+            totals(dishes.context, dishes.customers, size),
+            totals(dishes.context, dishes.tables, size),
+            totals(dishes.word, dishes.tables, size),
         )
-        kept = send(shard, np.full(len(dishes), SELF, np.int8), dishes)
-        return pa.concat_tables([kept, send(shard, menu.words % self.word_shards, tallies)])
+        sent = send(shard, dishes.words % self.word_shards, tallies)
+        return pa.concat_tables([dishes.pack(shard), sent])
 
     def _seat_root(self, before: _Sweep | None, shard: int, mail: pa.Table) -> tuple:
         """Per tally its sender and word, and per word its summed tally and tables in the root."""
@@ -303,37 +347,25 @@ class _Model:
         at_new_table = (strength + self.discount * all_tables) * in_parent
         return (customers - self.discount * tables + at_new_table) / (strength + all_customers)
 
-    def reseat(self, sweep: _Sweep, shard: int, dishes: np.ndarray, mail: pa.Table) -> pa.Table:
-        """Add the present seating's probabilities to their mean, and draw the next seating."""
-        menu = _Menu(dishes)
-        offers = answers(mail, OFFER, menu.words % self.word_shards)
-        restaurant, in_root = offers.take(menu.context), offers["in_root"][menu.word].astype(float)
+    def reseat(self, sweep: _Sweep, shard: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
+        """Add the present seating's probabilities to their mean, and draw the next seating.
+
+        After the last sample, only the means are kept.
+        """
+        dishes = _Dishes.unpack(kept)
+        offers = answers(mail, OFFER, dishes.words % self.word_shards)
+        in_root = offers["in_root"].astype(float)[dishes.word]
         if sweep.number >= self.burn_in:
-            whole = (restaurant["customers"], restaurant["tables"], sweep.strength)
-            now = self._predictive(dishes["customers"], dishes["tables"], *whole, in_root)
-            dishes["mean"] += now / self.samples
-        pull, random = restaurant["openness"] * in_root, self._random("seats", sweep.number, shard)
-        dishes["tables"] = seating.draw_tables(dishes["customers"], pull, self.discount, random)
-        return self._publish(shard, dishes, menu)
-
-    def predict(self, shard: int, dishes: np.ndarray, mail: pa.Table) -> pa.Table:
+            whole = (offers[name][dishes.context] for name in ("customers", "tables"))
+            now = self._predictive(dishes.customers, dishes.tables, *whole, sweep.strength, in_root)
+            dishes.mean += now / self.samples
+        if sweep.number == self.burn_in + self.samples - 1:
+            return _kept(shard, DISHES, dishes.mean)
+        pull = offers["openness"][dishes.context] * in_root
+        random = self._random("seats", sweep.number, shard)
+        dishes.tables = seating.draw_tables(dishes.customers, pull, self.discount, random)
+        return self._publish(shard, dishes)
+
+    def predict(self, shard: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
         blocks, pairs = receive(mail, PAIR)
-        dish = _distinct_pairs(pairs["context"], pairs["word"])[2]
-        return send(shard, blocks, dishes["mean"][dish])
-
-    def score(self, sweep: _Sweep, block: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
-        is_entry = pc.field("is_entry")
-        tokens, entries, pairs, pair = self._read(documents, mail.filter(is_entry))
-        predicted = answers(mail.filter(~is_entry), PROBABILITY, self._owners(pairs))
-        counts = entries["count"]
-        base = (counts + ADDED_COUNT) / (sweep.tokens + ADDED_COUNT * (sweep.words + 1))
-        return pa.table(
-            {
-                "doc_id": documents["doc_id"],
-                "held_out": documents["held_out"],
-                "n_tokens": np.diff(tokens.bounds),
-                "n_known": sums_within((counts > 0)[tokens.index], tokens.bounds),
-                "base_score": sums_within(np.log10(base)[tokens.index], tokens.bounds, float),
-                "score": sums_within(np.log10(predicted, dtype=float)[pair], tokens.bounds, float),
-            }
-        )
+        return send(shard, blocks, receive(kept, PROBABILITY)[1][_Dishes.of_pairs(pairs)[1]])

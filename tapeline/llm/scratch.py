@@ -39,7 +39,7 @@ class Scratch:
         """Write the rows, release the shuffle files that led to them, and read them back."""
         folder = OwnFolder(self.spark, shared_folder(self.spark))
         try:
-            with _shuffle_cleanup(self.spark):
+            with releasing_shuffles(self.spark):
                 rows.write.options(**WRITE_OPTIONS).parquet(folder.path)
         except BaseException:
             folder.remove()
@@ -60,7 +60,8 @@ class Scratch:
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action inside the block drop its shuffle files as it ends, rather than later."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
