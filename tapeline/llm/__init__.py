@@ -4,10 +4,3 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an ope
 otherwise, it returns every input row with all its columns, adds its results, and replaces any
 input column that has the name of a result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The task code travels with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

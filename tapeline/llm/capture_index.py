@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tapeline.llm.arrays import ragged, run_starts
-from tapeline.llm.documents import tuck, uniform, untuck
+from tapeline.llm.documents import conformed, tuck, uniform, untuck
 from tapeline.operators.lookup import Lookup
 from tapeline.workspace import materialize
 
@@ -109,7 +109,8 @@ def capture_histories(captures: DataFrame, merge_rows: int = MERGE_ROWS) -> Data
     numbers = [StructField(name, LongType()) for name in ("merge", "in_merge", "in_history")]
     run = StructField("run", ArrayType(rows.schema))
     runs = rows.mapInArrow(sort_runs, StructType([numbers[0], run])).groupBy("merge")
-    merged = materialize(runs.applyInArrow(_merge, StructType([*rows.schema, *numbers])))
+    schema = StructType([*rows.schema, *numbers])
+    merged = materialize(runs.applyInArrow(lambda parts: conformed(_merge(parts), schema), schema))
     continued = F.when(F.col("key.url") == F.col("open_url"), F.col("open_captures")).otherwise(0)
     return untuck(
         Lookup(_carried(merged), ["merge"]).join(merged, "in_merge"),

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tapeline.llm.texts import pieces
@@ -38,6 +38,11 @@ def uniform(*keys: Column | str, seed: int = 0) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / 2.0**52
 
 
+def conformed(result: pa.Table, schema: StructType) -> pa.Table:
+    """Cast a task's result. Spark hands times over in the session's zone, but takes only UTC."""
+    return result.cast(to_arrow_schema(schema))
+
+
 def with_measures(
     docs: DataFrame,
     measure: Callable[[pa.Array], Mapping[str, object]],

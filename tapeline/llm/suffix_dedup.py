@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeline.llm.arrays import bounds_of, mix, ragged, row_keys, run_starts, totals
-from tapeline.llm.documents import tuck, untuck
+from tapeline.llm.documents import conformed, tuck, untuck
 from tapeline.llm.parcels import (
     BLOCK_BYTES,
     Blocks,
@@ -99,8 +99,8 @@ def remove_repeats(
     schema = StructType([tucked.schema["document"], *StructType.fromDDL(RESULT)])
     kept = F.col("kept").cast("string" if whole_characters else "binary")
     restored = F.col("document").withField("text", F.when(~F.col("document.text"), kept))
-    rows = blocks.resume(mail, job.cut, schema).withColumn("document", restored)
-    return untuck(rows, removed=F.col("removed"))
+    rows = blocks.resume(mail, lambda *block: conformed(job.cut(*block), schema), schema)
+    return untuck(rows.withColumn("document", restored), removed=F.col("removed"))
 
 
 class Parsing:

@@ -63,12 +63,12 @@ def write_archives(
     Rows that tie for the least id are all responses. A null id comes after all others. No rows give
     no archives, and other columns are ignored.
     """
-    given_time = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)
+    own_time = F.col("fetched_at") if ("fetched_at", "timestamp") in pages.dtypes else F.lit(None)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     captures = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce("url", F.lit(NO_URL)).alias("url"),
-        F.coalesce(given_time.try_cast("timestamp"), F.lit(crawled_at)).alias("fetched_at"),
+        F.coalesce(F.make_valid_utf8("url"), F.lit(NO_URL)).alias("url"),
+        F.coalesce(own_time, F.lit(crawled_at)).alias("fetched_at"),
         payload.alias("payload"),
         F.sha1(payload).alias("sha1"),
     )

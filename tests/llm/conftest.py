@@ -4,5 +4,5 @@ import pytest
 
 
 @pytest.fixture(autouse=True)
-def few_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": 3})
+def few_partitions_in_a_far_zone(configure):
+    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.session.timeZone": "Asia/Kathmandu"})

@@ -33,9 +33,10 @@ def table(spark: SparkSession, rows, schema: str = DOCUMENTS) -> DataFrame:
 
 
 def with_clutter(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns with the names that an operator might use for its own."""
+    """Add columns with the names that an operator might use for its own, and a nested one."""
     usual = ("document", "salt", "block", "key", "count", "found", "row", "odd name.")
-    return rows.select("*", *(F.lit("clutter").alias(name) for name in (*usual, *names)))
+    nested = F.expr("map('seen', array(TIMESTAMP '2025-01-01 00:00:00')) AS history")
+    return rows.select("*", nested, *(F.lit("clutter").alias(name) for name in (*usual, *names)))
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:
