@@ -46,6 +46,9 @@ class BatchedTable(ParquetTable):
     Without dates it is a log, which has a folder per batch and is never compacted.
     """
 
+    # Small pages let ``read_around`` skip nearly everything outside its minutes.
+    write_options = {"parquet.page.row.count.limit": 2000}
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         super().__init__(spark, path, spec)
         self.schema.add("batch_id", LongType())

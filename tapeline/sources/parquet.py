@@ -31,6 +31,8 @@ _own_stages: dict[str, files.OwnFolder] = {}
 class ParquetTable:
     """A folder of Parquet files laid out by a ``TableSpec``. Writes return their row count."""
 
+    write_options: dict[str, int] = {}
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -217,7 +219,7 @@ class ParquetTable:
         return written.get["rows"]
 
     def _save(self, rows: DataFrame, mode: Mode, path: str) -> None:
-        writer = rows.write.mode("append")
+        writer = rows.write.options(**self.write_options).mode("append")
         if mode != "append":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self._partitions).parquet(path)
