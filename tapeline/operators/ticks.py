@@ -49,10 +49,10 @@ def traded_within(ticks: DataFrame, as_of: datetime, span_ms: int) -> DataFrame:
 
     Of a lake that is partitioned by ``event_date``, only those dates are opened.
     """
-    first, last = F.lit(epoch_ms(as_of) - span_ms), F.lit(epoch_ms(as_of) - 1)
+    start, end = F.lit(epoch_ms(as_of) - span_ms), F.lit(epoch_ms(as_of))
     if "event_date" in ticks.columns:
-        ticks = ticks.where(F.col("event_date").between(to_date(first), to_date(last)))
-    return ticks.where(F.col("event_ms").between(first, last))
+        ticks = ticks.where(F.col("event_date").between(to_date(start), to_date(end - 1)))
+    return ticks.where((F.col("event_ms") >= start) & (F.col("event_ms") < end))
 
 
 def received_between(

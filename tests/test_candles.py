@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import HOUR, MINUTE
 from tapeline.operators import candles, profiles
 from tapeline.operators.ranking import with_rank
-from tapeline.operators.summaries import interval_summaries, summarize
+from tapeline.operators.summaries import interval_summaries, partial_summaries, summarize
+from tapeline.operators.ticks import valid_ticks
 from tapeline.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
 from tests.rows import at, make_ticks, values
@@ -83,11 +84,11 @@ def test_empty_hours_repeat_the_last_close(spark):
     ]
 
 
-def test_profiles_from_candles_equal_those_from_ticks(spark, awkward_dir):
+def test_profiles_from_totals_by_arrival_equal_those_from_ticks(spark, awkward_dir):
     ticks = read_table(spark, awkward_dir, "ticks")
-    four_hour = candles.ohlcv_candles(ticks, {"4h": 4 * HOUR})
+    by_arrival = partial_summaries(valid_ticks(ticks), "symbol", F.to_date("received_at"))
     assert_same_rows(
-        profiles.profiles_from_candles(four_hour, ticks.where(F.col("event_ms").isNull()), at(0)),
+        profiles.as_profiles(profiles.symbol_totals(by_arrival), at(0)),
         profiles.symbol_profiles(ticks, at(0)),
     )
 
