@@ -90,8 +90,10 @@ def rebuild(
 ) -> BatchReport:
     """Overwrite the lake from the log, and upsert the results into the serving tables.
 
-    The log is parsed once, on its way into the lake, and the lake's ticks are read once.
+    The log is parsed once, on its way into the lake, and the lake's ticks are read once. If the
+    rebuild is cut short, the next refresh starts from the beginning of the log.
     """
+    lake.loaded_until.set(0)
     records, seen = log.read(until=as_of), Observation()
     newest = F.unix_millis(F.max("received_at")).alias("newest_ms")
     counted = records.observe(seen, F.count("*").alias("rows"), newest)

@@ -61,10 +61,11 @@ class BatchedTable(ParquetTable):
         return self._folded(self.read_or_empty())
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of at least the minutes in which ``rows`` fall.
+        """For the table's writer: the stored rows of at least the minutes in which ``rows`` fall.
 
         Files are sorted by time, so Parquet's statistics skip the rest of those dates.
         """
+        self.finish_interrupted_write()
         cell = F.shiftright(self._event_ms(), CELL_BITS)
         cells = self._dated(rows).select(cell, F.col("event_date").cast("string")).distinct()
         touched = cells.take(MAX_CELLS + 1)

@@ -57,9 +57,9 @@ class ParquetTable:
         return self._read_folders([self.path] if self.exists() else [])
 
     def read_dates(self, dates: Iterable[date | str | None]) -> DataFrame:
-        """The rows of some dates, ``None`` being the undated ones. No other folder is listed."""
-        folders = (f"{self.path}/{DATE_FOLDER}{day or NO_DATE}" for day in dates)
-        return self._read_folders([path for path in folders if files.exists(self.spark, path)])
+        """The rows of some dates, ``None`` being the undated ones. No other date is opened."""
+        wanted = {str(day or NO_DATE) for day in dates}.intersection(self._stored_dates())
+        return self._read_folders([f"{self.path}/{DATE_FOLDER}{day}" for day in sorted(wanted)])
 
     def read_dates_from(self, first: date) -> DataFrame:
         """The rows of ``first`` and all later dates."""
