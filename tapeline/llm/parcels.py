@@ -112,7 +112,8 @@ def send(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     rows = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     starts = np.flatnonzero(run_starts(receivers))
     sizes = np.diff(starts, append=len(rows))
-    payloads = [_encode(rows[start : start + size]) for start, size in zip(starts, sizes)]
+    used = _used_columns(rows)
+    payloads = [_encode(rows[start : start + size], used) for start, size in zip(starts, sizes)]
     return pa.table(
         {
             "sender": np.full(len(starts), sender, np.int64),
@@ -128,9 +129,9 @@ def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(parcels["sender"].to_numpy())
     senders, sizes = parcels["sender"].to_numpy()[order], parcels["size"].to_numpy()[order]
     payloads, bounds = parcels["payload"].to_pylist(), bounds_of(sizes)
-    rows = np.empty((bounds[-1], layout.itemsize), np.uint8)
+    rows = np.zeros((bounds[-1], layout.itemsize), np.uint8)
     for parcel, start, size in zip(order, bounds, sizes):
-        rows[start : start + size] = _decode(payloads[parcel], size, layout.itemsize)
+        _decode(payloads[parcel], into=rows[start : start + size])
     return np.repeat(senders, sizes), rows.ravel().view(layout)
 
 
@@ -141,15 +142,25 @@ def answers(parcels: pa.Table, layout: np.dtype, receivers: np.ndarray) -> np.nd
     return result
 
 
-def _encode(rows: np.ndarray) -> bytes:
+def _used_columns(rows: np.ndarray) -> np.ndarray:
+    """Which columns of bytes are not all zero. Folding halves is faster than a plain reduction."""
+    while len(rows) > 1:
+        half = (len(rows) + 1) // 2
+        rows = rows[:half] | rows[-half:]
+    return rows.any(axis=0)
+
+
+def _encode(rows: np.ndarray, used: np.ndarray) -> bytes:
     if len(rows) < MIN_COMPRESSED_RECORDS:
         return rows.tobytes()
     # The same byte of neighbouring records is alike, so columns of bytes compress well.
-    return pa.compress(rows.T.copy().ravel(), "zstd", asbytes=True)
+    return used.tobytes() + pa.compress(rows.T[used].ravel(), "zstd", asbytes=True)
 
 
-def _decode(payload: bytes, size: int, width: int) -> np.ndarray:
+def _decode(payload: bytes, into: np.ndarray) -> None:
+    size, width = into.shape
     if size < MIN_COMPRESSED_RECORDS:
-        return np.frombuffer(payload, np.uint8).reshape(size, width)
-    columns = pa.decompress(payload, size * width, "zstd")
-    return np.frombuffer(columns, np.uint8).reshape(width, size).T
+        into[:] = np.frombuffer(payload, np.uint8).reshape(size, width)
+    elif (used := np.frombuffer(payload, bool, width)).any():
+        columns = pa.decompress(payload[width:], size * np.count_nonzero(used), "zstd")
+        into.T[used] = np.frombuffer(columns, np.uint8).reshape(-1, size)

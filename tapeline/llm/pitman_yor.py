@@ -14,9 +14,8 @@ between the two, in which all restaurants see the root as the sweep before left
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
@@ -45,8 +44,6 @@ from tapeline.workspace import materialize
 
 END_HASH = 0
 ADDED_COUNT = 0.1
-# The receivers under which a shard or a block stores what it needs in a later step.
-DISHES, TOKENS, TEXTS = -1, -2, -3
 
 WORD = np.dtype([("hash", "u8"), ("count", "u4")])
 ENTRY = np.dtype([("id", "i8"), ("count", "i8")])
@@ -97,7 +94,7 @@ def score_documents(
     )
     with Scratch(docs.sparkSession) as scratch:
         blocks = Blocks.store(texts, scratch, block_bytes)
-        word_shards, pair_shards = blocks.shards(4 * block_bytes), blocks.shards(block_bytes)
+        word_shards, pair_shards = blocks.shards(8 * block_bytes), blocks.shards(2 * block_bytes)
         model = _Model(discount, burn_in, samples, seed, word_shards, pair_shards)
         entries = scratch.store(deliver(blocks.ask(model.send_words), model.number_words))
         corpus = scratch.store(blocks.resume(entries, model.send_pairs))
@@ -131,8 +128,15 @@ def _sent(parcels: DataFrame) -> DataFrame:
     return parcels.where(F.col("receiver") >= 0)
 
 
-def _kept(sender: int, receiver: int, records: np.ndarray) -> pa.Table:
-    return send(sender, np.full(len(records), receiver, np.int8), records)
+def _keep(sender: int, *arrays: np.ndarray) -> pa.Table:
+    """Parcels with negative receivers, in which a shard or block keeps arrays for a later step."""
+    receivers = (np.full(len(array), ~number, np.int8) for number, array in enumerate(arrays))
+    return pa.concat_tables(send(sender, *parcel) for parcel in zip(receivers, arrays))
+
+
+def _kept(parcels: pa.Table, *layouts: np.dtype) -> list[np.ndarray]:
+    own = (parcels.filter(pc.equal(parcels["receiver"], ~number)) for number in range(len(layouts)))
+    return [receive(*parcel)[1] for parcel in zip(own, layouts)]
 
 
 def _resume(
@@ -145,8 +149,7 @@ def _resume(
 
 
 def _score(block: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
-    pair = receive(kept.filter(pc.field("receiver") == TOKENS), TOKEN)[1]
-    texts = receive(kept.filter(pc.field("receiver") == TEXTS), TEXT)[1]
+    pair, texts = _kept(kept, TOKEN, TEXT)
     logs = np.log10(receive(mail, PROBABILITY)[1], dtype=float)
     return pa.table(
         {
@@ -203,19 +206,12 @@ class _Dishes:
         return cls(words, *np.divmod(keys, len(words)), customers, 0 * customers, mean), dish
 
     def pack(self, shard: int) -> pa.Table:
-        counts = {name: values for name, values in vars(self).items() if name != "mean"}
-        narrow = {name: n.astype(np.min_scalar_type(n.max())) for name, n in counts.items()}
-        np.savez(raw := io.BytesIO(), mean=self.mean, **narrow)
-        size, payload = len(raw.getbuffer()), pa.compress(raw.getbuffer(), "zstd", asbytes=True)
-        parcel = {"sender": shard, "receiver": DISHES, "size": size, "payload": payload}
-        return pa.Table.from_pylist([parcel])
+        return _keep(shard, *vars(self).values())
 
     @classmethod
     def unpack(cls, kept: pa.Table) -> _Dishes:
-        (parcel,) = kept.to_pylist()
-        arrays = np.load(io.BytesIO(pa.decompress(parcel["payload"], parcel["size"], "zstd")))
-        counts = {name: arrays[name].astype(np.int64) for name in arrays if name != "mean"}
-        return cls(mean=arrays["mean"], **counts)
+        counts = [np.dtype(np.int64)] * (len(fields(cls)) - 1)
+        return cls(*_kept(kept, *counts, PROBABILITY))
 
 
 @dataclass
@@ -270,8 +266,7 @@ class _Model:
             sums_within(np.log10(counts + ADDED_COUNT)[tokens.index], tokens.bounds, float),
         )
         sent = send(block, owners, as_records(PAIR, context, word, totals(pair, tokens.is_learnt)))
-        kept = [_kept(block, TOKENS, answer_no[pair]), _kept(block, TEXTS, texts)]
-        return pa.concat_tables([*kept, sent])
+        return pa.concat_tables([_keep(block, answer_no[pair], texts), sent])
 
     def open_restaurants(self, shard: int, mail: pa.Table) -> pa.Table:
         """A first seating, with tables that grow with the customers as the prior expects."""
@@ -354,18 +349,20 @@ class _Model:
         """
         dishes = _Dishes.unpack(kept)
         offers = answers(mail, OFFER, dishes.words % self.word_shards)
-        in_root = offers["in_root"].astype(float)[dishes.word]
+        in_root = offers["in_root"].astype(float)
         if sweep.number >= self.burn_in:
             whole = (offers[name][dishes.context] for name in ("customers", "tables"))
-            now = self._predictive(dishes.customers, dishes.tables, *whole, sweep.strength, in_root)
-            dishes.mean += now / self.samples
+            seated = (dishes.customers, dishes.tables, *whole, sweep.strength)
+            dishes.mean += self._predictive(*seated, in_root[dishes.word]) / self.samples
         if sweep.number == self.burn_in + self.samples - 1:
-            return _kept(shard, DISHES, dishes.mean)
-        pull = offers["openness"][dishes.context] * in_root
-        random = self._random("seats", sweep.number, shard)
-        dishes.tables = seating.draw_tables(dishes.customers, pull, self.discount, random)
+            return _keep(shard, dishes.mean)
+        shared = np.flatnonzero(dishes.customers > 1)
+        pull = offers["openness"][dishes.context[shared]] * in_root[dishes.word[shared]]
+        customers, random = dishes.customers[shared], self._random("seats", sweep.number, shard)
+        dishes.tables[shared] = seating.draw_tables(customers, pull, self.discount, random)
         return self._publish(shard, dishes)
 
     def predict(self, shard: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
         blocks, pairs = receive(mail, PAIR)
-        return send(shard, blocks, receive(kept, PROBABILITY)[1][_Dishes.of_pairs(pairs)[1]])
+        (means,) = _kept(kept, PROBABILITY)
+        return send(shard, blocks, means[_Dishes.of_pairs(pairs)[1]])
