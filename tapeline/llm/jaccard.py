@@ -29,7 +29,6 @@ from tapeline.llm.parcels import (
     Blocks,
     answers,
     as_records,
-    deliver,
     receive,
     send,
     shard_of,
@@ -127,7 +126,7 @@ class _Join:
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         blocks = Blocks.store(texts, scratch, block_bytes)
         sets = _Sets(words, self.threshold, blocks.shards(2 * block_bytes))
-        bands = scratch.store(deliver(blocks.ask(sets.send_shingles), sets.count))
+        bands = scratch.store(blocks.exchange(blocks.ask(sets.send_shingles), sets.count))
         self.sets = scratch.store(blocks.resume(bands, sets.order, SETS))
         scratch.free(blocks.table, bands)
 

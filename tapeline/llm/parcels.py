@@ -4,12 +4,17 @@ The corpus is stored in *blocks* of a few megabytes. A block reduces its keys to
 sends them to the *shards* that own them, packed into one row, a *parcel*, per shard. A shard
 answers record for record, so the keys do not travel back. However frequent a key is, a shard gets
 it once per block at most, and the number of shards grows with the corpus.
+
+With very many shards, a block would have hardly a record for each. It then packs a parcel per
+*lane* of shards, and relays that each hear from many blocks repack those by shard. Two such hops
+keep parcels at a hundred records for a hundred terabytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +27,20 @@ from tapeline.llm.arrays import bounds_of, run_starts
 from tapeline.llm.scratch import Scratch
 from tapeline.llm.texts import pieces
 
-PARCELS = "sender long, receiver long, size long, payload binary"
+# ``addresses`` has each record's receiver on the way to a relay, and its sender on the way from it.
+PARCELS = "sender long, receiver long, size long, width long, payload binary, addresses binary"
 BLOCK_BYTES = 4 * 2**20
 MIN_COMPRESSED_RECORDS = 16
+MAX_DIRECT_RECEIVERS = 2**15
+LANES = 4093
 
 
 @dataclass
 class Blocks:
-    """Stored documents, as a compressed Arrow batch per row, and the bytes of all their texts."""
+    """Stored documents as ``count`` compressed Arrow batches, and the bytes of all their texts."""
 
     table: DataFrame
+    count: int
     text_bytes: int
 
     @classmethod
@@ -49,11 +58,30 @@ class Blocks:
 
         packed = docs.mapInArrow(pack, "block long, text_bytes long, documents binary")
         table = scratch.store(packed)
-        return cls(table, table.agg(F.sum("text_bytes")).first()[0] or 0)
+        count, text_bytes = table.agg(F.count("*"), F.sum("text_bytes")).first()
+        return cls(table, count, text_bytes or 0)
+
+    @property
+    def is_relayed(self) -> bool:
+        """Whether there are too many blocks and shards for each to send to each."""
+        return 2 * self.count > MAX_DIRECT_RECEIVERS
 
     def shards(self, text_bytes_per_shard: int) -> int:
-        """How many shards it takes for each to serve no more than so much text."""
-        return self.text_bytes // text_bytes_per_shard + 1
+        """How many shards it takes for each to serve about so much text."""
+        wanted = self.text_bytes // text_bytes_per_shard + 1
+        return wanted if self.is_relayed else min(wanted, MAX_DIRECT_RECEIVERS)
+
+    def route(self, parcels: DataFrame) -> DataFrame:
+        """Parcels as ``send`` made them, addressed to their final receivers."""
+        if not self.is_relayed:
+            return parcels
+        lane = F.pmod("receiver", F.lit(LANES))
+        district = F.pmod(F.xxhash64("sender"), F.lit(self.count // LANES + 1))
+        return parcels.groupBy(lane, district).applyInArrow(_relay, PARCELS)
+
+    def exchange(self, parcels: DataFrame, serve: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+        """Bring questions to their shards, and route what ``serve(shard, parcels)`` answers."""
+        return self.route(deliver(self.route(parcels), serve))
 
     def ask(self, questions: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         """The parcels that ``questions(block, documents)`` sends for each block."""
@@ -106,33 +134,20 @@ def as_records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
 
 
 def send(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """Pack the records into a parcel for each of their receivers."""
-    order = np.argsort(receivers, kind="stable")
-    receivers = receivers[order]
-    rows = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    starts = np.flatnonzero(run_starts(receivers))
-    sizes = np.diff(starts, append=len(rows))
-    used = _used_columns(rows)
-    payloads = [_encode(rows[start : start + size], used) for start, size in zip(starts, sizes)]
-    return pa.table(
-        {
-            "sender": np.full(len(starts), sender, np.int64),
-            "receiver": receivers[starts].astype(np.int64),
-            "size": sizes,
-            "payload": pa.array(payloads, pa.binary()),
-        }
-    )
+    """Pack the records into a parcel for each of their receivers, or else for each lane."""
+    receivers, rows = _sorted_by(receivers, _as_bytes(records))
+    if np.count_nonzero(run_starts(receivers)) <= MAX_DIRECT_RECEIVERS:
+        return _pack(sender, receivers, rows)
+    receivers = receivers.astype(np.int64)
+    return _pack(sender, *_sorted_by(receivers % LANES, rows, receivers))
 
 
 def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record, and the records, in an order that arrival does not affect."""
-    order = np.argsort(parcels["sender"].to_numpy())
-    senders, sizes = parcels["sender"].to_numpy()[order], parcels["size"].to_numpy()[order]
-    payloads, bounds = parcels["payload"].to_pylist(), bounds_of(sizes)
-    rows = np.zeros((bounds[-1], layout.itemsize), np.uint8)
-    for parcel, start, size in zip(order, bounds, sizes):
-        _decode(payloads[parcel], into=rows[start : start + size])
-    return np.repeat(senders, sizes), rows.ravel().view(layout)
+    senders, rows = _unpack(parcels.sort_by("sender"), layout.itemsize, "sender")
+    if parcels["addresses"].null_count < len(parcels):
+        senders, rows = _sorted_by(senders, rows)
+    return senders, rows.ravel().view(layout)
 
 
 def answers(parcels: pa.Table, layout: np.dtype, receivers: np.ndarray) -> np.ndarray:
@@ -142,6 +157,57 @@ def answers(parcels: pa.Table, layout: np.dtype, receivers: np.ndarray) -> np.nd
     return result
 
 
+def _relay(parcels: pa.Table) -> pa.Table:
+    receivers, rows = _unpack(parcels, parcels["width"][0].as_py(), "receiver")
+    senders = np.repeat(parcels["sender"].to_numpy(), parcels["size"].to_numpy())
+    return _pack(0, *_sorted_by(receivers, rows, senders))
+
+
+def _sorted_by(keys: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    return [array.take(order, axis=0) for array in (keys, *others)]
+
+
+def _as_bytes(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(-1, records.itemsize)
+
+
+def _pack(
+    sender: int, receivers: np.ndarray, rows: np.ndarray, addresses: np.ndarray | None = None
+) -> pa.Table:
+    starts = np.flatnonzero(run_starts(receivers))
+    sizes = np.diff(starts, append=len(rows))
+
+    def encoded(matrix: np.ndarray) -> pa.Array:
+        used, parts = _used_columns(matrix), zip(starts, starts + sizes)
+        return pa.array([_encode(matrix[start:end], used) for start, end in parts], pa.binary())
+
+    unaddressed = pa.nulls(len(starts), pa.binary())
+    return pa.table(
+        {
+            "sender": np.full(len(starts), sender, np.int64),
+            "receiver": receivers[starts].astype(np.int64),
+            "size": sizes,
+            "width": np.full(len(starts), rows.shape[1]),
+            "payload": encoded(rows),
+            "addresses": unaddressed if addresses is None else encoded(_as_bytes(addresses)),
+        }
+    )
+
+
+def _unpack(parcels: pa.Table, width: int, default: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each record's address, which without its own is the parcel's ``default``, and its bytes."""
+    sizes = parcels["size"].to_numpy()
+    addresses = np.repeat(parcels[default].to_numpy(), sizes)
+    rows, address_bytes = np.empty((len(addresses), width), np.uint8), _as_bytes(addresses)
+    contents = (parcels[name].to_pylist() for name in ("payload", "addresses"))
+    for (start, end), payload, own in zip(pairwise(bounds_of(sizes)), *contents):
+        _decode(payload, into=rows[start:end])
+        if own is not None:
+            _decode(own, into=address_bytes[start:end])
+    return addresses, rows
+
+
 def _used_columns(rows: np.ndarray) -> np.ndarray:
     """Which columns of bytes are not all zero. Folding halves is faster than a plain reduction."""
     while len(rows) > 1:
@@ -159,6 +225,7 @@ def _encode(rows: np.ndarray, used: np.ndarray) -> bytes:
 
 def _decode(payload: bytes, into: np.ndarray) -> None:
     size, width = into.shape
+    into.fill(0)
     if size < MIN_COMPRESSED_RECORDS:
         into[:] = np.frombuffer(payload, np.uint8).reshape(size, width)
     elif (used := np.frombuffer(payload, bool, width)).any():

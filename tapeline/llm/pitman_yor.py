@@ -96,22 +96,24 @@ def score_documents(
         blocks = Blocks.store(texts, scratch, block_bytes)
         word_shards, pair_shards = blocks.shards(8 * block_bytes), blocks.shards(2 * block_bytes)
         model = _Model(discount, burn_in, samples, seed, word_shards, pair_shards)
-        entries = scratch.store(deliver(blocks.ask(model.send_words), model.number_words))
+        entries = scratch.store(blocks.exchange(blocks.ask(model.send_words), model.number_words))
         corpus = scratch.store(blocks.resume(entries, model.send_pairs))
         scratch.free(blocks.table, entries)
-        state = scratch.store(deliver(_sent(corpus), model.open_restaurants))
+        pairs = blocks.route(_sent(corpus))
+        state = scratch.store(deliver(pairs, model.open_restaurants))
 
         sweep = None
         for number in range(burn_in + samples):
             with releasing_shuffles(docs.sparkSession):
-                census = deliver(_sent(state), partial(model.take_census, sweep), CENSUS)
+                tallies = blocks.route(_sent(state))
+                census = deliver(tallies, partial(model.take_census, sweep), CENSUS)
                 before, sweep = sweep, model.plan_sweep(number, census)
-            offers = deliver(_sent(state), partial(model.make_offers, before, sweep))
+            offers = blocks.exchange(_sent(state), partial(model.make_offers, before, sweep))
             reseated = scratch.store(_resume(state, offers, partial(model.reseat, sweep)))
             scratch.free(state)
             state = reseated
 
-        probabilities = scratch.store(_resume(state, _sent(corpus), model.predict))
+        probabilities = scratch.store(blocks.route(_resume(state, pairs, model.predict)))
         scratch.free(state)
         scores = materialize(_resume(corpus, probabilities, _score, SCORES))
     log_whole = np.log10(sweep.tokens + ADDED_COUNT * (sweep.words + 1))

@@ -36,7 +36,6 @@ from tapeline.llm.parcels import (
     Blocks,
     answers,
     as_records,
-    deliver,
     receive,
     send,
     shard_of,
@@ -89,9 +88,9 @@ def remove_repeats(
             hot_occurrences=hot_occurrences,
             whole_characters=whole_characters,
         )
-        frequencies = scratch.store(deliver(blocks.ask(job.send_triggers), job.count))
+        frequencies = scratch.store(blocks.exchange(blocks.ask(job.send_triggers), job.count))
         contexts = blocks.resume(frequencies, job.send_contexts)
-        extents = scratch.store(deliver(contexts, job.find_repeats))
+        extents = scratch.store(blocks.exchange(contexts, job.find_repeats))
         scratch.keep(blocks.table, frequencies, extents)
     mail = frequencies.withColumn("is_extent", F.lit(False)).unionByName(
         extents.withColumn("is_extent", F.lit(True))

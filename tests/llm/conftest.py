@@ -2,7 +2,16 @@
 
 import pytest
 
+from tapeline.llm import parcels
+
 
 @pytest.fixture(autouse=True)
 def few_partitions_in_a_far_zone(configure):
     configure({"spark.sql.shuffle.partitions": 3, "spark.sql.session.timeZone": "Asia/Kathmandu"})
+
+
+@pytest.fixture
+def relayed(monkeypatch):
+    """Make a corpus of a few blocks send its parcels through relays, as a huge one does."""
+    monkeypatch.setattr(parcels, "MAX_DIRECT_RECEIVERS", 3)
+    monkeypatch.setattr(parcels, "LANES", 3)

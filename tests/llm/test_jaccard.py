@@ -38,7 +38,7 @@ def variants(seed, count, n_words, most_edits):
     return [edited(original, *chosen, mark=f"v{n}_") for n, chosen in enumerate(places)]
 
 
-def test_awkward_rows_chains_and_crowds(spark, monkeypatch):
+def test_awkward_rows_chains_and_crowds(spark, relayed, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_SETS", 16)
     long, stream = prose(1, 20_000), [f"w{n}" for n in range(200)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two WORDS", "two\twords", "two words more", "é", "É"]

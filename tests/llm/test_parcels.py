@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapeline.llm.arrays import distinct, order_of
-from tapeline.llm.parcels import answers, as_records, receive, send
+from tapeline.llm.parcels import LANES, _relay, answers, as_records, receive, send
 from tapeline.llm.scratch import Scratch
 from tapeline.llm.texts import Texts, pieces
 from tests.llm.corpus import words_of
@@ -58,6 +58,17 @@ def test_answers_come_back_in_the_order_of_the_questions(size):
     assert (answers(mail, layout, shards) == records).all()
 
 
+def test_a_relay_brings_each_record_to_its_own_among_many_blocks():
+    blocks = np.arange(100_000) // 4 << 32 | np.arange(100_000) % 4
+    by_lane = pa.concat_tables([send(shard, blocks, blocks + shard) for shard in (700, 300)])
+    assert len(by_lane) == 2 * LANES
+    delivered = _relay(by_lane.filter(by_lane["receiver"].to_numpy() == 1000))
+    assert delivered["receiver"].to_pylist() == blocks[blocks % LANES == 1000].tolist()
+    for row, block in enumerate(delivered["receiver"].to_pylist()):
+        senders, records = receive(delivered.slice(row, 1), blocks.dtype)
+        assert (senders.tolist(), records.tolist()) == ([300, 700], [block + 300, block + 700])
+
+
 def test_a_failed_job_leaves_no_tables(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/*.parquet"))

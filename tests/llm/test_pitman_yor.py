@@ -85,6 +85,13 @@ def test_reruns_agree(spark):
     assert sorted(first) == sorted(second)
 
 
+def test_relays_change_no_score(spark, request):
+    docs = table(spark, [(n, prose(n, 300)) for n in range(40)])
+    direct = score_documents(docs, block_bytes=2_000, **QUICK).collect()
+    request.getfixturevalue("relayed")
+    assert sorted(score_documents(docs, block_bytes=2_000, **QUICK).collect()) == sorted(direct)
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     docs = table(spark, [(1, "all unknown")])
     row = score_documents(docs, F.lit(True), burn_in=0, samples=1).first()

@@ -56,11 +56,11 @@ def test_awkward_texts_in_many_blocks(spark, hot_occurrences):
 
 
 @pytest.mark.parametrize("window", [8, 21, 150])
-def test_texts_of_two_letters(spark, window):
+def test_texts_of_two_letters(spark, relayed, window):
     chance = random.Random(window)
     bits = ["".join(chance.choices("ab", k=chance.randint(1, window))) for _ in range(6)]
     rows = [(n, "".join(chance.choices(bits, k=chance.randint(0, 9)))) for n in range(150)]
-    assert_exact(spark, rows, window, hot_occurrences=20, block_bytes=4_000)
+    assert_exact(spark, rows, window, hot_occurrences=20, block_bytes=2_000)
 
 
 def test_every_window_holds_a_trigger():
