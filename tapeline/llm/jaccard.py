@@ -36,6 +36,7 @@ from tapeline.llm.parcels import (
 from tapeline.llm.scratch import Scratch
 from tapeline.llm.texts import Texts, window_hashes
 from tapeline.operators.components import component_roots
+from tapeline.operators.lookup import Lookup
 from tapeline.workspace import materialize
 
 TALLY = np.dtype([("fingerprint", "u4"), ("documents", "u4")])
@@ -131,15 +132,16 @@ class _Join:
         scratch.free(blocks.table, bands)
 
         linkable = self.sets.where((F.col("prefix") > 0) & F.isnotnull("doc_id"))
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        self.copies = scratch.store(
-            linkable.select("digest", F.col("doc_id").alias("right_id"))
-            .join(firsts.withColumnRenamed("doc_id", "left_id"), "digest")
-            .where(F.col("left_id") != F.col("right_id"))
-            .select("left_id", "right_id", F.lit(1.0).alias("similarity"))
+        repeated = (
+            linkable.groupBy("digest")
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
         )
-        first_rows = linkable.join(firsts, ["digest", "doc_id"], "left_semi")
-        self.distinct = scratch.store(first_rows.dropDuplicates(["digest", "doc_id"]))
+        marked = Lookup(repeated.drop("copies"), ["digest"]).join(linkable, "doc_id", "left")
+        is_copy = F.coalesce("first_id", "doc_id") != F.col("doc_id")
+        links = marked.where(is_copy).select("first_id", "doc_id", F.lit(1.0))
+        self.copies = scratch.store(links.toDF("left_id", "right_id", "similarity"))
+        self.distinct = scratch.store(marked.where(~is_copy).dropDuplicates(["digest"]))
 
     @property
     def postings(self) -> DataFrame:
@@ -162,22 +164,23 @@ class _Join:
 
     def component_roots(self) -> DataFrame:
         """Each linked ``doc_id`` with the least one it is connected to, unless that is itself."""
-        verdicts = self.scratch.spark.createDataFrame([], VERDICTS).limit(0)
+        verdicts = self.copies.limit(0)
+        roots = _links(verdicts)
         members = self.postings.withColumn("group", F.col("set.id"))
         outsiders = self._outsiders(members)
         while _is_crowded(outsiders):
             latest = self.scratch.store(self.verify(self._leader_pairs(outsiders, verdicts)))
             verdicts = verdicts.unionByName(latest)
-            if latest.dropna().isEmpty():
+            if _links(latest).isEmpty():
                 break
-            roots = component_roots(verdicts.dropna().drop("similarity"))
+            roots = component_roots(roots.union(_links(latest)))
             members = self.postings.join(roots, F.col("set.id") == F.col("node"), "left").select(
                 "shingle", "set", F.coalesce("root", "set.id").alias("group")
             )
             outsiders = self._outsiders(members)
-        remaining = _untried(self.candidates(outsiders, members), verdicts)
-        verdicts = verdicts.unionByName(self.scratch.store(self.verify(remaining)))
-        return component_roots(verdicts.dropna().unionByName(self.copies).drop("similarity"))
+        remaining = self.verify(_untried(self.candidates(outsiders, members), verdicts))
+        last_links = _links(self.scratch.store(remaining).unionByName(self.copies))
+        return component_roots(roots.union(last_links))
 
     def _outsiders(self, members: DataFrame) -> DataFrame:
         """The postings that are not connected to their shingle's ``leader``.
@@ -187,7 +190,8 @@ class _Join:
         leaders = members.groupBy("shingle").agg(
             F.min(F.struct("set", "group")).alias("leader"), F.count("*").alias("n_members")
         )
-        led = members.join(leaders.where(F.col("n_members") > 1), "shingle")
+        # Stored first: adaptive execution can't split a hot key in a join that has an aggregate.
+        led = members.join(self.scratch.store(leaders.where(F.col("n_members") > 1)), "shingle")
         return self.scratch.store(led.where(F.col("group") != F.col("leader.group")))
 
     def _leader_pairs(self, outsiders: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -209,7 +213,7 @@ class _Join:
         def tiles(postings: DataFrame, name: str) -> DataFrame:
             return postings.groupBy("shingle").agg(F.ceil(F.count("*") / TILE_SETS).alias(name))
 
-        grid = tiles(probes, "rows").join(tiles(members, "columns"), "shingle")
+        grid = self.scratch.store(tiles(probes, "rows").join(tiles(members, "columns"), "shingle"))
 
         def dealt(postings: DataFrame, name: str, own: str, every: str) -> DataFrame:
             return postings.join(grid, "shingle").select(
@@ -224,7 +228,8 @@ class _Join:
         )
         probe, member = F.col("probe.set"), F.col("member.set")
         apart = F.col("probe.group") != F.col("member.group")
-        return met.where(apart & self._may_link(probe, member)).select(*_pair(probe, member)).distinct()
+        passed = met.where(apart & self._may_link(probe, member))
+        return passed.select(*_pair(probe, member)).distinct()
 
     def _may_link(self, one: Column, other: Column) -> Column:
         """Whether two sets whose first common shingle this is can still be similar enough."""
@@ -260,6 +265,10 @@ def _pair(one: Column, other: Column) -> tuple[Column, Column]:
     return F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")
 
 
+def _links(verdicts: DataFrame) -> DataFrame:
+    return verdicts.dropna().drop("similarity")
+
+
 def _untried(pairs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return pairs.join(verdicts, ["left_id", "right_id"], "left_anti")
 
@@ -271,7 +280,7 @@ def _is_crowded(outsiders: DataFrame) -> bool:
 
 @dataclass
 class _Set:
-    """A set's size, and its shingles that other sets have too, of which ``prefix`` are its prefix."""
+    """A set's size, and the shingles that others have too. The first ``prefix`` are its prefix."""
 
     size: int
     prefix: int
@@ -368,7 +377,7 @@ class _Sets:
             {
                 "doc_id": documents["doc_id"],
                 "size": sizes,
-                "digest": pa.StructArray.from_arrays([d.view("i8") for d in digest], ["low", "high"]),
+                "digest": pa.StructArray.from_arrays(np.array(digest).view("i8"), ["low", "high"]),
                 "shared": lists(bounds_of(np.bincount(row, minlength=rows)), shared),
                 "prefix": prefix.astype(np.int32),
                 "parity": lists(np.arange(rows + 1) * PARITY_WORDS, parity.view(np.int64)),
