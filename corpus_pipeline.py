@@ -35,7 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out what earlier documents hold, update ``n_chars``, and drop null or blank texts."""
-    cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeats(docs.select(other_columns, "doc_id", "text"))
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
     return cut.where(F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
