@@ -31,7 +31,7 @@ def judge_by_rules(
     Every row is counted and judged, whether its id is null or repeated. No rows give no rows, and
     other columns are ignored.
     """
-    signals = materialize(with_signals(docs.select("doc_id", "text")))
+    signals = materialize(with_signals(docs.select("doc_id", "text")).drop("text"))
     model = LabelModel.fit(signals, rules)
     for rule, on_good, on_bad in zip(rules, model.on_good, model.on_bad):
         report("quality_rules", rule=rule.name, on_good=round(on_good, 4), on_bad=round(on_bad, 4))
