@@ -4,50 +4,75 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tapeline.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
-# Copies of a salted table may fill this share of the broadcast limit in each shuffle partition.
-COPIES_SHARE = 0.25
-MIN_SALTS = 2
+# Keys are counted in hash buckets, so the counts have this many rows at most for each task.
+BUCKETS_PER_TASK = 16
+MAX_TASKS = 2**16
 FIELD_BYTES = 8
 
 
 class Lookup:
     """A table that is computed and measured once, and then joined on ``keys``.
 
-    If it fits the broadcast limit, the other side is not shuffled at all. Beyond the limit the
-    join is salted: the table is copied as often as the cluster has room for, and the rows of a
-    key are dealt out among the copies. Adaptive execution splits whatever skew is left.
+    If it fits the broadcast limit, the other side is not shuffled at all. Beyond the limit, a pass
+    over the other side's keys finds those with more rows than a task's share. Their rows are dealt
+    out among as many salts as they fill tasks, and only their part of the table is copied.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         conf = table.sparkSession.conf
         self.table = materialize(table)
         self.keys = list(keys)
-        size = _size_in_bytes(self.table)
         limit = int(conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-        room = COPIES_SHARE * limit * int(conf.get("spark.sql.shuffle.partitions"))
-        self.is_broadcast = size <= limit
-        self.salts = 1 if self.is_broadcast else max(MIN_SALTS, int(room / size))
+        self.is_broadcast = _size_in_bytes(self.table) <= limit
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join. ``spread_by`` is a column that varies within a key."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(self.salts)))
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        copies = self.table.withColumn("salt", every_salt).hint("merge")
-        return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
+        if rows.isStreaming:
+            # A stream cannot be counted ahead, and the size of its batches bounds every key.
+            return rows.join(self.table.hint("merge"), self.keys, how)
+        rows, table = self._with_salt_counts(rows)
+        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.col("salt")))
+        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salt") - 1)))
+        return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
     def narrow(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows with a match, computed once."""
         return materialize(self.join(rows, spread_by, "left_semi"))
 
+    def _with_salt_counts(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows and the table, each with the number of its key's salts as ``salt``."""
+        tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
+        # Equal keys hash alike only if they have the same type on both sides.
+        common = rows.select(*self.keys).union(self.table.select(*self.keys)).schema
+        hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+        bucket = F.pmod(hashed, F.lit(BUCKETS_PER_TASK * tasks))
+        crowded = F.broadcast(_crowded_buckets(rows, bucket, tasks))
+        return [
+            side.join(crowded, bucket == F.col("salt_bucket"), "left")
+            .withColumn("salt", F.coalesce("salt", F.lit(1)))
+            .drop("salt_bucket")
+            for side in (rows, self.table)
+        ]
+
+
+def _crowded_buckets(rows: DataFrame, bucket: Column, tasks: int) -> DataFrame:
+    """The buckets that fill more than one task, of which there are fewer than ``tasks``."""
+    buckets, counts = (column.to_numpy() for column in rows.groupBy(bucket).count().toArrow())
+    salts = np.ceil(counts / max(counts.sum(), 1) * tasks).astype(np.int32)
+    crowded = pa.table({"salt_bucket": buckets[salts > 1], "salt": salts[salts > 1]})
+    return rows.sparkSession.createDataFrame(crowded)
+
 
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(FIELD_BYTES * (len(table.columns) + 1)).cast("long")
