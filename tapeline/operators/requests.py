@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import HOUR, MINUTE, floor_to, last_ms_before, to_time
-from tapeline.functions.numbers import round_to
+from tapeline.functions.numbers import log_band, round_to
 from tapeline.functions.symbols import matches_search
 from tapeline.operators.asof import last_price_until
 from tapeline.operators.charts import DEFAULT_RANGE_MINUTES
@@ -14,6 +14,8 @@ from tapeline.operators.lookup import Lookup
 from tapeline.operators.market import PAGE_SIZE, SORT_COLUMNS
 from tapeline.operators.points import downsample, to_points
 from tapeline.operators.prices import FRESH_MS, PRICE_DECIMALS
+from tapeline.operators.ranking import BAND_RESOLUTION
+from tapeline.operators.slices import sum_of, with_running_totals
 from tapeline.operators.ticks import finite_ticks
 from tapeline.workspace import materialize
 
@@ -99,7 +101,8 @@ def answer_board(requests: DataFrame, summary: DataFrame, page_size: int = PAGE_
 
     The board is searched and ranked once per distinct search and order, not once per request.
     A search meets only the symbols that contain its opening characters, through an index of
-    short pieces, and is then checked against them in full.
+    short pieces, and is then checked against them in full. The symbols that it finds are ranked in
+    slices, by the size of their measure or else by their opening characters.
     """
     view, sort_by = ["search", "sort_by", "descending"], F.col("sort_by")
     calls = _calls(
@@ -119,19 +122,22 @@ def answer_board(requests: DataFrame, summary: DataFrame, page_size: int = PAGE_
         *(F.when(sort_by == order, F.col(name)) for order, name in SORT_COLUMNS.items())
     )
     sort_key = F.when(F.col("descending"), 0.0 - measure).otherwise(measure)
-    ranked = (
+    opening = F.when(F.isnull(sort_key), F.substring("id", 1, GRAM_LENGTH))
+    found = materialize(
         calls.select(*view)
         .distinct()
         .withColumn("gram", F.substring("search", 1, GRAM_LENGTH))
         .join(index, "gram")
         .where(matches_search("id", F.col("search")))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*view).orderBy(sort_key, "id")))
-        .withColumn("page", F.floor((F.col("rank") - 1) / page_size))
+        .withColumn("slice", F.struct(log_band(sort_key, BAND_RESOLUTION), opening))
+        .drop("gram")
     )
-    pages = Lookup(ranked.drop("gram"), [*view, "page"])
+    ranked = with_running_totals(found, view, [sort_key, "id"], rank=sum_of(F.lit(1))).drop("slice")
+    page = F.floor((F.col("rank") - 1) / page_size)
+    pages = Lookup(ranked.withColumn("page", page), [*view, "page"])
     return pages.join(calls, "request_id").select(
         "request_id",
-        F.col("rank").cast("long").alias("board_rank"),
+        F.col("rank").alias("board_rank"),
         F.col("id").alias("symbol"),
         *SORT_COLUMNS.values(),
     )
