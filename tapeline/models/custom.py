@@ -8,13 +8,14 @@ from collections.abc import Callable
 from itertools import pairwise
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, to_time
 from tapeline.functions.json import parse_object
 from tapeline.operators.scoring import PREDICTION_SCHEMA, Scorer, python_scorer, score_with
-from tapeline.operators.summaries import bucket_series
+from tapeline.operators.stretches import along_stretch, in_stretches, own_rows
+from tapeline.operators.summaries import bucket_summaries
 from tapeline.operators.ticks import finite_ticks
 
 # Takes closes, oldest first, and answers with a JSON object.
@@ -59,12 +60,10 @@ def window_forecasts(
     def ask(windows: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"answer": [attempt(closes.tolist()) for closes in windows]})
 
-    recent = Window.partitionBy("symbol").orderBy("bucket_ms").rowsBetween(1 - window, 0)
-    minutes = bucket_series(finite_ticks(ticks), MINUTE).select(
-        "symbol",
-        to_time("bucket_ms").alias("minute_start"),
-        "close",
-        F.collect_list("close").over(recent).alias("closes"),
+    series = bucket_summaries(finite_ticks(ticks), MINUTE).select("symbol", "bucket_ms", "close")
+    recent = F.collect_list("close").over(along_stretch().rowsBetween(1 - window, 0))
+    minutes = own_rows(in_stretches(series, window - 1).withColumn("closes", recent)).select(
+        "symbol", to_time("bucket_ms").alias("minute_start"), "close", "closes"
     )
     # The model is the costly part, so its calls are dealt out evenly rather than by symbol.
     asked = score_with(minutes.hint("rebalance"), python_scorer(ask, ["closes"], "answer string"))

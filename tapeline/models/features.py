@@ -6,13 +6,14 @@ columns whose names begin with ``next_`` do look ahead: they are what is forecas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import HOUR, MINUTE
 from tapeline.functions.numbers import clamp, round_to
 from tapeline.operators.candles import METRIC_DECIMALS, mean_price, volatility
-from tapeline.operators.summaries import bucket_series
+from tapeline.operators.stretches import along_stretch, in_stretches, own_rows
+from tapeline.operators.summaries import bucket_summaries
 from tapeline.operators.ticks import positive_ticks
 
 # Log moves: one beyond which a lone close is taken for a bad print, and the largest that counts.
@@ -23,23 +24,22 @@ DRIFT_SPANS = (1, 3, 10)
 MOVE_FEATURES = (*(f"drift_{span}" for span in DRIFT_SPANS), "above_mean", "market_drift")
 DIRECTION_FEATURES = (*(f"relative_{name}" for name in MOVE_FEATURES), "flat_share")
 CALM_MINUTES = 30
+# The earlier closes that a feature can depend on, with the two that judge a bad print.
+FEATURE_REACH = max(CALM_MINUTES, *DRIFT_SPANS) + 2
 
 # Added to a volatility, in percent, before its logarithm is taken.
 VOLATILITY_FLOOR = 0.01
+SHORT_HOURS, LONG_HOURS = 6, 48
 VOLATILITY_FEATURES = ("level", "to_short_mean", "to_long_mean", "market_to_long_mean", "activity")
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("symbol").orderBy("bucket_ms")
-
-
 def _trailing_mean(value: Column, rows: int) -> Column:
-    return F.avg(value).over(_in_order().rowsBetween(1 - rows, 0))
+    return F.avg(value).over(along_stretch().rowsBetween(1 - rows, 0))
 
 
 def _following(name: str, width_ms: int) -> Column:
-    adjacent = F.lead("bucket_ms").over(_in_order()) == F.col("bucket_ms") + width_ms
-    return F.when(adjacent, F.lead(name).over(_in_order()))
+    adjacent = F.lead("bucket_ms").over(along_stretch()) == F.col("bucket_ms") + width_ms
+    return F.when(adjacent, F.lead(name).over(along_stretch()))
 
 
 def _market_mean(name: str) -> Column:
@@ -54,7 +54,7 @@ def minute_features(ticks: DataFrame) -> DataFrame:
     """
 
     def earlier(name: str, rows: int = 1) -> Column:
-        return F.lag(name, rows).over(_in_order())
+        return F.lag(name, rows).over(along_stretch())
 
     def drift(span: int) -> Column:
         minutes = (F.col("bucket_ms") - earlier("bucket_ms", span)) / MINUTE
@@ -66,16 +66,16 @@ def minute_features(ticks: DataFrame) -> DataFrame:
     moves = {f"drift_{span}": drift(span) for span in DRIFT_SPANS}
     above_mean = F.log(F.col("close") / mean_price())
     is_orderly = F.log(F.col("high") / F.col("low")) < BAD_PRINT
+    minutes = bucket_summaries(positive_ticks(ticks), MINUTE).select(
+        "symbol",
+        "bucket_ms",
+        "close",
+        F.when(is_orderly, above_mean).otherwise(0.0).alias("above_mean"),
+    )
+    anchor = F.when(misprint, earlier("close")).otherwise(F.col("close"))
     return (
-        bucket_series(positive_ticks(ticks), MINUTE)
-        .select(
-            "symbol",
-            "bucket_ms",
-            "close",
-            _following("close", MINUTE).alias("next_close"),
-            F.when(misprint, earlier("close")).otherwise(F.col("close")).alias("anchor"),
-            F.when(is_orderly, above_mean).otherwise(0.0).alias("above_mean"),
-        )
+        in_stretches(minutes, FEATURE_REACH, following=1)
+        .withColumns({"next_close": _following("close", MINUTE), "anchor": anchor})
         .withColumns(moves)
         .withColumns({name: clamp(name, -MAX_MOVE, MAX_MOVE) for name in [*moves, "above_mean"]})
         .withColumns(
@@ -84,6 +84,7 @@ def minute_features(ticks: DataFrame) -> DataFrame:
                 "flat_share": _trailing_mean((F.col("drift_1") == 0).cast("int"), CALM_MINUTES),
             }
         )
+        .transform(own_rows)
         .withColumn("market_drift", _market_mean("drift_1"))
         .withColumns(
             {f"relative_{name}": F.atan2(name, 2 * F.col("usual_move")) for name in MOVE_FEATURES}
@@ -102,20 +103,22 @@ def hourly_features(ticks: DataFrame) -> DataFrame:
     Volatility returns to a symbol's usual level, unless the whole market has left its own.
     """
     level = F.col("level")
-    return (
-        bucket_series(positive_ticks(ticks), HOUR)
+    hours = (
+        bucket_summaries(positive_ticks(ticks), HOUR)
         .where(F.col("trade_count") > 1)
         .withColumn("volatility", round_to(volatility(), METRIC_DECIMALS))
+        .select("symbol", "bucket_ms", "volatility", F.log("trade_count").alias("activity"))
         .withColumn("level", log_volatility("volatility"))
-        .select(
-            "symbol",
-            "bucket_ms",
-            "volatility",
-            _following("volatility", HOUR).alias("next_volatility"),
-            "level",
-            (_trailing_mean(level, 6) - level).alias("to_short_mean"),
-            (_trailing_mean(level, 48) - level).alias("to_long_mean"),
-            F.log("trade_count").alias("activity"),
+    )
+    return (
+        in_stretches(hours, LONG_HOURS - 1, following=1)
+        .withColumns(
+            {
+                "next_volatility": _following("volatility", HOUR),
+                "to_short_mean": _trailing_mean(level, SHORT_HOURS) - level,
+                "to_long_mean": _trailing_mean(level, LONG_HOURS) - level,
+            }
         )
+        .transform(own_rows)
         .withColumn("market_to_long_mean", _market_mean("to_long_mean"))
     )

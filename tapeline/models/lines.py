@@ -11,6 +11,7 @@ from tapeline.functions.clock import MINUTE, to_time
 from tapeline.functions.numbers import clamp, is_finite, round_to
 from tapeline.operators.indicators import intraday_returns, minute_closes
 from tapeline.operators.lookup import Lookup
+from tapeline.operators.stretches import along_stretch, in_stretches, own_rows
 from tapeline.operators.prices import PRICE_DECIMALS
 
 MIN_PAIRS = 20
@@ -20,16 +21,14 @@ LINE_SCHEMA = "symbol string, pair_count bigint, intercept double, slope double"
 
 
 def fit_successive(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group with enough pairs, the line that leads from one ``value`` to the next.
+    """Per group with enough pairs, the line that leads from ``previous`` to ``value``.
 
     Where the earlier values are all equal, ``varies`` is false and the line is flat.
     """
-    previous = F.lag(value).over(Window.partitionBy(*keys).orderBy("bucket_ms"))
     varies = F.min("previous") < F.max("previous")
     slope = F.when(varies, F.regr_slope(value, "previous")).otherwise(0.0)
     return (
-        series.withColumn("previous", previous)
-        .where(F.col("previous").isNotNull())
+        series.where(F.col("previous").isNotNull())
         .groupBy(*keys)
         .agg(
             F.count("*").alias("pair_count"),
@@ -50,7 +49,9 @@ class PriceLines:
     @classmethod
     def fit(cls, ticks: DataFrame) -> PriceLines:
         """Fit the lines from each minute close of ``ticks`` to the next."""
-        lines = fit_successive(minute_closes(ticks), ["symbol"], "close")
+        closes = in_stretches(minute_closes(ticks), preceding=1)
+        pairs = own_rows(closes.withColumn("previous", F.lag("close").over(along_stretch())))
+        lines = fit_successive(pairs, ["symbol"], "close")
         return cls(lines.where("varies").drop("varies"))
 
     @classmethod
@@ -104,7 +105,8 @@ def walk_forward(ticks: DataFrame) -> DataFrame:
     """Forecast each next close from the latest return, with the line fitted to the day before."""
     day = ["symbol", "trade_date"]
     returns = intraday_returns(ticks, MINUTE)
-    fits = fit_successive(returns, day, "log_return")
+    previous = F.lag("log_return").over(Window.partitionBy(*day).orderBy("bucket_ms"))
+    fits = fit_successive(returns.withColumn("previous", previous), day, "log_return")
     move = F.col("intercept") + F.col("slope") * F.col("log_return")
     return returns.join(fits.withColumn("trade_date", F.date_add("trade_date", 1)), day).select(
         "symbol",

@@ -13,6 +13,7 @@ from tapeline.functions.clock import HOUR, MINUTE, epoch_ms, floor_to, instant,
 from tapeline.functions.numbers import direction, pct_change, round_to
 from tapeline.operators.points import downsample, to_points
 from tapeline.operators.prices import FRESH_MS, PRICE_DECIMALS, live_feed, price_history
+from tapeline.operators.stretches import along_stretch, in_stretches, own_rows
 from tapeline.operators.ticks import traded_within
 
 # The chart's limits: points held, ranges offered, and points shown before a scrubbed position.
@@ -105,7 +106,7 @@ def scrub_windows(ticks: DataFrame, preceding: int = SCRUB_PRECEDING) -> DataFra
     Spark evaluates a sliding frame anew for each row. A view is therefore covered by short runs,
     which takes about twice the root of its length in steps instead of the whole length.
     """
-    in_order = Window.partitionBy("symbol").orderBy("point_time")
+    in_order = along_stretch()
     run_length = math.isqrt(preceding + 1)
     run = in_order.rowsBetween(1 - run_length, 0)
     oldest_run = preceding + 1 - run_length
@@ -114,28 +115,21 @@ def scrub_windows(ticks: DataFrame, preceding: int = SCRUB_PRECEDING) -> DataFra
         offsets = [*range(run_length, oldest_run, run_length), oldest_run]
         return [F.col(name), *(F.lag(name, offset).over(in_order) for offset in offsets)]
 
-    series = downsample(to_points(ticks)).select(
-        "symbol",
-        to_time(F.col("bucket_ms") + MINUTE).alias("point_time"),
-        F.col("mean_price").alias("price"),
-    )
-    start = F.coalesce(
-        F.lag("point_time", preceding).over(in_order), F.first("point_time").over(in_order)
-    )
-    return (
-        index_series(series)
-        .withColumns({"run_high": F.max("price").over(run), "run_low": F.min("price").over(run)})
-        .select(
-            "symbol",
-            "point_index",
-            "point_time",
-            "price",
-            (F.least("point_index", F.lit(preceding)) + 1).alias("view_count"),
-            start.alias("view_start"),
-            F.greatest(*runs("run_high")).alias("view_high"),
-            F.least(*runs("run_low")).alias("view_low"),
-        )
-    )
+    series = downsample(to_points(ticks)).select("symbol", "bucket_ms", "mean_price")
+    time, price = to_time(F.col("bucket_ms") + MINUTE), F.col("mean_price")
+    start = F.coalesce(F.lag(time, preceding).over(in_order), F.first(time).over(in_order))
+    view = {
+        "point_index": F.col("position"),
+        "point_time": time,
+        "price": price,
+        "view_count": F.least("position", F.lit(preceding)) + 1,
+        "view_start": start,
+        "view_high": F.greatest(*runs("run_high")),
+        "view_low": F.least(*runs("run_low")),
+    }
+    extremes = {"run_high": F.max(price).over(run), "run_low": F.min(price).over(run)}
+    views = in_stretches(series, preceding).withColumns(extremes).withColumns(view)
+    return own_rows(views).select("symbol", *view)
 
 
 def extremes_downsample(ticks: DataFrame, max_points: int = BUFFER_POINTS) -> DataFrame:

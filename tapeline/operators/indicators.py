@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, HOUR, MINUTE, to_date, to_time
 from tapeline.functions.numbers import pct_change, positive_or_zero
-from tapeline.operators.summaries import bucket_series
+from tapeline.operators.stretches import STRETCH, along_stretch, in_stretches, own_rows
+from tapeline.operators.summaries import bucket_series, bucket_summaries
 from tapeline.operators.ticks import positive_ticks
 
 # Weights inside an averaging block grow to at most e to this power, well within a double.
@@ -18,17 +19,18 @@ MAX_LOG_WEIGHT = 300
 
 def minute_closes(ticks: DataFrame) -> DataFrame:
     """The last positive price of every symbol and non-empty minute."""
-    return bucket_series(positive_ticks(ticks), MINUTE).select("symbol", "bucket_ms", "close")
+    return bucket_summaries(positive_ticks(ticks), MINUTE).select("symbol", "bucket_ms", "close")
 
 
-def _by_minute(series: DataFrame, *columns: Column | str) -> DataFrame:
-    return series.select("symbol", to_time("bucket_ms").alias("minute_start"), "close", *columns)
+def _by_minute(stretches: DataFrame, *columns: Column | str) -> DataFrame:
+    minute_start = to_time("bucket_ms").alias("minute_start")
+    return own_rows(stretches).select("symbol", minute_start, "close", *columns)
 
 
 def moving_average_bands(ticks: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
     """The mean of the last ``length`` minute closes, with a band on either side of it."""
-    recent = Window.partitionBy("symbol").orderBy("bucket_ms").rowsBetween(1 - length, 0)
-    measured = minute_closes(ticks).withColumns(
+    recent = along_stretch().rowsBetween(1 - length, 0)
+    measured = in_stretches(minute_closes(ticks), length - 1).withColumns(
         {
             "moving_avg": F.when(F.count("*").over(recent) == length, F.avg("close").over(recent)),
             "width": deviations * F.stddev_pop("close").over(recent),
@@ -42,40 +44,44 @@ def moving_average_bands(ticks: DataFrame, length: int = 20, deviations: float =
     )
 
 
-def _with_ema(numbered: DataFrame, span: int, name: str) -> DataFrame:
+def _block_rows(span: int) -> int:
+    """How many closes an average can sum up before its weights grow too large."""
+    if span < 2:
+        raise ValueError("an exponential moving average needs a span of at least 2")
+    return int(MAX_LOG_WEIGHT / -math.log1p(-2 / (span + 1)))
+
+
+def _with_ema(stretches: DataFrame, span: int, name: str) -> DataFrame:
     """Add the exponential moving average of ``close`` as a weighted running sum.
 
     The weights grow geometrically, so the sum restarts in blocks before they could overflow, and
     each block takes over the decaying result of the one before. Anything older has by then faded
     by a factor of e^300, far beyond the precision of a double.
     """
-    if span < 2:
-        raise ValueError("an exponential moving average needs a span of at least 2")
     weight = 2 / (span + 1)
     log_decay = math.log1p(-weight)
-    block_rows = int(MAX_LOG_WEIGHT / -log_decay)
+    block_rows = _block_rows(span)
 
     step = F.col("position") % block_rows
     fade = F.exp((step + 1) * log_decay)
     share = F.when(F.col("position") == 0, 1.0).otherwise(weight)
-    in_block = Window.partitionBy("symbol", F.col("position") - step).orderBy("position")
-    before = Window.partitionBy("symbol").orderBy("position")
+    in_block = Window.partitionBy(*STRETCH, F.col("position") - step).orderBy("position")
     own = F.sum(share * F.col("close") / fade).over(
         in_block.rowsBetween(Window.unboundedPreceding, 0)
     )
     inherited = F.last(F.when(step == block_rows - 1, F.col(name)), ignorenulls=True).over(
-        before.rowsBetween(Window.unboundedPreceding, -1)
+        along_stretch().rowsBetween(Window.unboundedPreceding, -1)
     )
-    return numbered.withColumn(
+    return stretches.withColumn(
         name, F.when(F.col("position") == 0, F.col("close")).otherwise(own * fade)
     ).withColumn(name, F.col(name) + F.coalesce(inherited * fade, F.lit(0.0)))
 
 
 def ema_trend(ticks: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
     """Fast and slow exponential moving averages over each symbol's whole minute series."""
-    position = F.row_number().over(Window.partitionBy("symbol").orderBy("bucket_ms")) - 1
-    numbered = minute_closes(ticks).withColumn("position", position)
-    averaged = _with_ema(_with_ema(numbered, fast, "ema_fast"), slow, "ema_slow")
+    own_block_and_one_before = 2 * max(_block_rows(fast), _block_rows(slow))
+    closes = in_stretches(minute_closes(ticks), own_block_and_one_before)
+    averaged = _with_ema(_with_ema(closes, fast, "ema_fast"), slow, "ema_slow")
     return _by_minute(averaged, "ema_fast", "ema_slow")
 
 

@@ -26,6 +26,11 @@ PROBES_PER_SLICE = 100
 EXACT_IN_DOUBLE = 2**53
 
 
+def min_slice_rows(rows: DataFrame) -> int:
+    """The fewest rows that are worth a slice of their own in this session."""
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+
+
 def with_time_slices(rows: DataFrame, time: str = "event_ms", tie: str = "seq") -> DataFrame:
     """Add ``slice``, which never falls along (time, tie) and splits the rows about evenly.
 
@@ -35,9 +40,8 @@ def with_time_slices(rows: DataFrame, time: str = "event_ms", tie: str = "seq")
     Finding them takes one pass over the two columns, neither of which may be null, and a second
     if some millisecond is crowded.
     """
-    conf = rows.sparkSession.conf
-    slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    most = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = min_slice_rows(rows)
+    most = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, PROBES_PER_SLICE / slice_rows)
     probes = rows.select(time, tie).sample(share, seed=0)
     steps = F.expr(f"array({', '.join(f'{step / most}D' for step in range(most))})")

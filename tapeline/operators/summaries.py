@@ -80,11 +80,17 @@ def bucket_of(width_ms: int) -> Column:
     return floor_to("event_ms", width_ms).alias("bucket_ms")
 
 
+def bucket_summaries(ticks: DataFrame, width_ms: int) -> DataFrame:
+    """One summary per symbol and non-empty bucket (``bucket_ms``)."""
+    parts = partial_summaries(ticks, "symbol", bucket_of(width_ms))
+    return merge_summaries(parts, "symbol", "bucket_ms")
+
+
 def bucket_series(ticks: DataFrame, width_ms: int) -> DataFrame:
-    """One summary per symbol and non-empty bucket (``bucket_ms``), partitioned by symbol.
+    """The ``bucket_summaries`` partitioned by symbol, so that windows need no further shuffle.
 
-    Meant for buckets of a minute or more. A symbol then has at most 1,440 rows a day however much
-    it trades, so windows over its series are safe, and they need no further shuffle.
+    Meant for hours, or for the minutes of a bounded range. A whole history of minutes belongs
+    ``in_stretches``.
     """
     parts = partial_summaries(ticks, "symbol", bucket_of(width_ms))
     return merge_summaries(parts.repartition("symbol"), "symbol", "bucket_ms")

@@ -1,14 +1,22 @@
 """The building blocks that keep a hot key from ending up in one task."""
 
+from functools import partial
 from itertools import accumulate
 from random import Random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import MINUTE
+from tapeline.models.anomalies import unusual_minutes
+from tapeline.models.features import hourly_features, minute_features
 from tapeline.operators.asof import last_price_until, with_later_price
+from tapeline.operators.charts import scrub_windows
+from tapeline.operators.indicators import ema_trend, moving_average_bands
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.slices import max_of, sum_of, with_running_totals, with_time_slices
+from tapeline.operators.stretches import along_stretch, in_stretches, own_rows
 from tests.rows import START_MS, make_ticks, values
 
 
@@ -99,3 +107,50 @@ def test_a_hot_key_is_spread_further_on_a_larger_cluster(spark, configure):
     sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000
     assert max(sizes) < 3000 / 4
+
+
+def test_a_hot_key_is_spread_however_large_the_table(spark, as_if_huge, configure):
+    configure({"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.enabled": False})
+    lookup = Lookup(spark.range(9000).toDF("key"), ["key"])
+    narrower_keys = spark.range(9000).selectExpr("id", "int(if(id % 3 = 0, 7, id)) AS key")
+    joined = lookup.join(narrower_keys, "id")
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000
+    assert max(sizes) < 9000 / 12
+
+
+def test_stretches_are_bounded_and_reach_across_gaps(spark, as_if_huge):
+    times = [n**3 * MINUTE for n in range(-10, 30)]
+    rows = [("A", time) for time in times] + [("B", 0)]
+    stretches = in_stretches(spark.createDataFrame(rows, "symbol string, bucket_ms long"), 4, 1)
+    assert max(values(stretches.groupBy("symbol", "stretch").count(), "count")) == (4 + 4 + 1,)
+    near = F.collect_list("bucket_ms").over(along_stretch().rowsBetween(-4, 1))
+    expected = [("A", time, times[max(n - 4, 0) : n + 2]) for n, time in enumerate(times)]
+    assert values(own_rows(stretches.withColumn("near", near))) == [*expected, ("B", 0, [0])]
+
+
+SERIES_OPERATORS = {
+    "bands": moving_average_bands,
+    "averages": partial(ema_trend, fast=2, slow=3),
+    "scrubbing": scrub_windows,
+    "minute features": minute_features,
+    "hourly features": hourly_features,
+    "unusual minutes": unusual_minutes,
+}
+
+
+@pytest.mark.parametrize("name", SERIES_OPERATORS)
+def test_a_series_gives_the_same_in_one_stretch_and_in_many(spark, configure, name):
+    random = Random(7)
+    offsets = accumulate(random.choice([1, 1, 1, 20]) * MINUTE for _ in range(2000))
+    prices = (random.gauss(100, 0.2) * (2 if random.random() < 0.02 else 1) for _ in range(2000))
+    ticks = make_ticks(spark, (("A", price, 1.0, at) for price, at in zip(prices, offsets)))
+
+    def result() -> pd.DataFrame:
+        rows = SERIES_OPERATORS[name](ticks).toPandas()
+        return rows.sort_values(list(rows.columns[:2]), ignore_index=True)
+
+    whole = result()
+    configure({"spark.tapeline.minSliceRows": 3})
+    assert len(whole)
+    pd.testing.assert_frame_equal(result(), whole, rtol=1e-12, atol=1e-15)
