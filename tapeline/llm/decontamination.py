@@ -22,6 +22,9 @@ from tapeline.workspace import materialize
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # Tells rows apart even where ids are null or repeated.
 ROW_KEY = ["id_key", "text_key"]
+# A Bloom filter of this many 64-bit cells, in which these parts of a seed each pick a bit.
+FILTER_CELLS = 2**21
+FILTER_SHIFTS = (40, 46, 52)
 
 
 @dataclass(frozen=True)
@@ -112,15 +115,32 @@ def _seeds(rows: DataFrame, keys: list[str], seeding: Seeding) -> DataFrame:
     return hashed.where(F.isnotnull("seed"))
 
 
+def _screened(seeds: DataFrame, index: DataFrame) -> DataFrame:
+    """All seeds that the index has, and few others, found without shuffling them.
+
+    The filter has ``FILTER_CELLS`` rows at most, whatever the size of the index. For a benchmark of
+    ten million words it lets about one in twenty of the other seeds pass.
+    """
+    cell = F.pmod("seed", F.lit(FILTER_CELLS)).alias("cell")
+    picks = (f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in FILTER_SHIFTS)
+    bits = F.expr(" | ".join(picks))
+    cells = index.groupBy(cell).agg(F.bit_or(bits).alias("known"))
+    probed = seeds.select("*", cell).join(F.broadcast(cells), "cell")
+    return probed.where(F.col("known").bitwiseAND(bits) == bits).select(*seeds.columns)
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).distinct()
     items = materialize(items.withColumn("item_key", F.xxhash64("item_id", "words")))
-    index = _seeds(items, ["item_key"], seeding).withColumnRenamed("position", "item_position")
+    item_seeds = _seeds(items, ["item_key"], seeding).withColumnRenamed("position", "item_position")
+    index = Lookup(item_seeds, ["seed"])
 
     texts = docs.select("doc_id", "text").withColumns(_row_key())
     seeds = _seeds(texts.withColumn("words", _words()), ROW_KEY, seeding)
+    if not index.is_broadcast:
+        seeds = materialize(_screened(seeds, index.table))
     shift = (F.col("position") - F.col("item_position")).alias("shift")
-    hits = Lookup(index, ["seed"]).join(seeds, "position").select(*ROW_KEY, "item_key", shift)
+    hits = index.join(seeds, "position").select(*ROW_KEY, "item_key", shift)
 
     item_words = Lookup(items.withColumnRenamed("words", "item_words"), ["item_key"])
     aligned = materialize(item_words.join(hits.distinct(), "id_key"))

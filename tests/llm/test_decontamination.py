@@ -5,13 +5,14 @@ import re
 
 import pytest
 
-from tapeline.llm import queries
+from tapeline.llm import decontamination, queries
 from tapeline.llm.decontamination import (
     Seeding,
     drop_contaminated,
     find_overlaps,
     flag_contamination,
 )
+from tapeline.operators.lookup import Lookup
 from tests.llm.corpus import ODD_TEXTS, data_dir, edited, prose, table, with_clutter
 
 ITEMS = "item_id long, text string"
@@ -44,6 +45,24 @@ def test_overlaps_with_substitutions(spark, configure, broadcast_bytes):
     assert 30 < len(expected) < 120
 
 
+def test_a_benchmark_too_large_to_broadcast_meets_few_seeds(spark, as_if_huge, monkeypatch):
+    shuffled, join = [], Lookup.join
+
+    def counting(lookup, rows, *options):
+        if lookup.keys == ["seed"]:
+            shuffled.append(rows.count())
+        return join(lookup, rows, *options)
+
+    monkeypatch.setattr(Lookup, "join", counting)
+    # About ten seeds to a cell, as with a benchmark of ten million words.
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", 128)
+    items = [(n, prose(n, 40)) for n in range(20)]
+    texts = [items[3][1], *(prose(n, 500) for n in range(100, 120))]
+    found = find_overlaps(table(spark, enumerate(texts)), table(spark, items, ITEMS)).collect()
+    assert [(row.doc_id, row.item_id, row.n_matched) for row in found] == [(0, 3, 40)]
+    assert 0 < sum(shuffled) < 0.1 * (2 * 500 * 20)
+
+
 def test_every_row_is_judged_by_its_own_whole_text(spark):
     item = prose(1, 30)
     leak = f"{prose(2, 20_000)} {edited(item, 15)}"
