@@ -6,13 +6,19 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import HOUR, MINUTE
+from tapeline.functions.clock import DAY, HOUR, MINUTE
 from tapeline.operators import candles, profiles
 from tapeline.operators.ranking import with_rank
-from tapeline.operators.summaries import interval_summaries, partial_summaries, summarize
+from tapeline.operators.summaries import (
+    bucket_summaries,
+    interval_summaries,
+    partial_summaries,
+    summarize,
+)
 from tapeline.operators.ticks import valid_ticks
 from tapeline.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
+from tests.execution import final_plan, shuffled_rows
 from tests.rows import at, make_ticks, values
 
 
@@ -73,6 +79,31 @@ def test_every_resolution_accounts_for_the_same_trades(spark, market_dir):
     assert set(values(agreeing, "sound", "count")) == {(True, len(candles.CHART_INTERVALS))}
 
 
+def test_rollups_scan_once_and_never_multiply_the_minutes(spark):
+    minutes = 3000
+    ticks = make_ticks(spark, (("A", 1.0 + n, 1.0, n * MINUTE) for n in range(minutes)))
+    plan = final_plan(candles.candle_rollups(ticks))
+    assert max(shuffled_rows(plan)) == minutes
+    assert "Generate" not in plan
+    assert plan.count("Scan ") == 1
+    assert plan.count("Sort (") == len(candles.CHART_INTERVALS)
+
+
+@pytest.mark.parametrize(
+    "widths",
+    [[MINUTE, HOUR, DAY], [7 * MINUTE, 4 * HOUR], [HOUR - 1, HOUR, DAY - 1, DAY + 1]],
+    ids=["nested", "overlapping", "never lining up"],
+)
+def test_rolled_up_intervals_equal_those_made_alone(spark, widths):
+    random = Random(4)
+    trades = [(s, random.random(), 1.0, random.randrange(-2 * DAY, 2 * DAY)) for s in "AB" * 500]
+    ticks = make_ticks(spark, trades)
+    together = interval_summaries(ticks, {str(width): width for width in widths})
+    for width in widths:
+        rolled_up = together.where(F.col("width_ms") == width).drop("interval", "width_ms")
+        assert_same_rows(rolled_up, bucket_summaries(ticks, width).select(*rolled_up.columns))
+
+
 def test_empty_hours_repeat_the_last_close(spark):
     ticks = make_ticks(spark, [("A", 1.0, None, HOUR), ("A", 2.0, 5.0, 3 * HOUR)])
     filled = candles.gap_filled_candles(ticks, at(0), at(5 * HOUR))
