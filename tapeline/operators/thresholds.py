@@ -62,6 +62,28 @@ def _where_fired(pairs: DataFrame) -> DataFrame:
     return pairs.where(fires).drop("lowest", "highest")
 
 
+def _firing_readings(ticks: DataFrame, rules: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``_readings`` that fire a rule: those that meet their symbol's loosest target of a kind.
+
+    If even a row per symbol is too much to broadcast, all are kept, as sifting would shuffle them.
+    """
+    keys = ["symbol", *by]
+    kinds = {f"loosest_{kind.alert_type}_{kind.alert_condition}": kind for kind in KINDS}
+    targets = (
+        F.min(F.when(kind.applies(), kind.sign * F.col("target_value"))).alias(name)
+        for name, kind in kinds.items()
+    )
+    loosest = Lookup(rules.groupBy(*keys).agg(*targets), keys)
+    if not loosest.is_broadcast:
+        return _readings(ticks)
+    fired_types = [
+        F.when(kind.sign * F.col(kind.measure) >= F.col(name), kind.alert_type)
+        for name, kind in kinds.items()
+    ]
+    firing = loosest.join(ticks, spread_by="seq").where(F.coalesce(*fired_types).isNotNull())
+    return _readings(firing).where(F.col("alert_type").isin(fired_types)).drop(*kinds)
+
+
 def firings(
     ticks: DataFrame, rules: DataFrame, by: Sequence[str] = (), applies: Column | None = None
 ) -> DataFrame:
@@ -69,6 +91,7 @@ def firings(
 
     A rule is joined only to the bands in which it fires, which it finds zone by zone. In all but
     the band of its own target it fires on every tick, so the work follows the size of the result.
+    If the rules are too many to broadcast, only the readings that fire one of them are shuffled.
     ``applies`` can confine rules to some values of the tick columns ``by`` beforehand.
     """
     readings = _readings(ticks)
@@ -86,9 +109,11 @@ def firings(
     if applies is not None:
         in_zones = in_zones.where(applies)
     reached = _where_fired(in_zones.select(*rules.columns, *by, "sign", F.inline("bands")))
+    by_band = Lookup(reached, [*MEASURED, *by, "band"])
+    if not by_band.is_broadcast:
+        readings = _firing_readings(ticks, by_band.table, by)
     return (
-        Lookup(reached, [*MEASURED, *by, "band"])
-        .join(readings, spread_by="seq")
+        by_band.join(readings, spread_by="seq")
         .where(_meets_target("reading"))
         .drop("band", "reading", "sign")
     )

@@ -1,5 +1,7 @@
 """Alert matching, thinning and rule upkeep."""
 
+from itertools import product
+from math import inf, nan
 from random import Random
 
 import pytest
@@ -8,10 +10,11 @@ from tapeline.functions.clock import DAY
 from tapeline.operators import alerts
 from tapeline.operators.cooldown import cooled_alerts
 from tapeline.operators.point_in_time import alerts_as_rules_stood
-from tapeline.operators.rules import apply_edits, as_rules
+from tapeline.operators.rules import apply_edits, as_rules, rule_fires
 from tapeline.plans.alerts_sql import ALERTS_POINT_IN_TIME
 from tapeline.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.execution import final_plan, shuffled_rows
 from tests.rows import at, make_rules, make_ticks, values
 
 RULES = [
@@ -31,6 +34,8 @@ REPLANNED_JOINS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "4k",
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
+# A row for each of a few symbols can be broadcast, but their rules cannot.
+MANY_RULES = {"spark.tapeline.broadcastBytes": 4000, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def test_targets_are_inclusive_and_text_is_exact(spark):
@@ -43,6 +48,36 @@ def test_paused_rules_fire_only_on_request(spark):
     assert values(fired, "alert_id", "seq") == [*FIRED, (5, 8)]
 
 
+def test_only_readings_that_fire_are_shuffled(spark, configure):
+    configure(MANY_RULES)
+    ticks = make_ticks(spark, (("A", float(n), float(n % 1000), n) for n in range(1, 3001)))
+    rules = [
+        *(("A", "PRICE", "UP", 3000.0 - n, True) for n in range(40)),
+        *(("A", "PRICE", "DOWN", 1.0 + n, True) for n in range(3)),
+        ("A", "VOLUME", "UP", 900.0, True),
+        ("A", "PRICE", "UP", 1.0, False),
+    ]
+    fired = alerts.match_alerts(ticks, make_rules(spark, rules))
+    assert max(shuffled_rows(final_plan(fired))) == 40 + 3 + 300
+    assert fired.count() == sum(range(41)) + sum(range(4)) + 300
+
+
+def test_many_rules_give_the_alerts_of_a_plain_join(spark, configure):
+    configure(MANY_RULES)
+    edges = [None, nan, -inf, -2.0, -0.0, 0.0, 1.0, 1.0001, 3.0, inf]
+    ticks = make_ticks(spark, product(["A", "B", "C", "D", None], edges, edges, [0]))
+    watches = [
+        *product("A", ["PRICE", "VOLUME"], ["UP", "DOWN"], edges, [True]),
+        *product("BB", ["PRICE", "VOLUME"], ["UP"], [1.0001, 3.0], [True]),
+        ("C", "PRICE", "DOWN", 0.0, True),
+    ]
+    rules = make_rules(spark, watches)
+    fired = alerts.match_alerts(ticks, rules)
+    expected = ticks.where("price IS NOT NULL").join(rules, "symbol").where(rule_fires())
+    assert_same_rows(fired.select(*expected.columns), expected)
+    assert sorted(fired.columns) == sorted(expected.columns)
+
+
 def test_crossings_of_every_size(spark):
     path = [1.0, 1.0000001, 1.0, 1e300, 5e-324, 2.0, 2.0, 1.5]
     targets = [1e-300, 1.0, 1.00000005, 1.5, 2.0, 1e200]
@@ -91,6 +126,15 @@ def test_restless_rules_give_the_same_alerts(spark, awkward_dir, as_if_huge, cal
     assert_matches_sql(due, ALERTS_POINT_IN_TIME, awkward_dir)
 
 
+@pytest.mark.parametrize("calm_states_per_day", [0, 32])
+def test_many_edited_rules_give_the_same_alerts(spark, awkward_dir, configure, calm_states_per_day):
+    configure(MANY_RULES)
+    names = ("ticks", "user_alerts", "alert_edits")
+    ticks, rules, edits = (read_table(spark, awkward_dir, name) for name in names)
+    due = alerts_as_rules_stood(ticks, as_rules(rules), edits, calm_states_per_day)
+    assert_matches_sql(due, ALERTS_POINT_IN_TIME, awkward_dir)
+
+
 def test_applying_the_same_edits_again_changes_nothing(spark, awkward_dir):
     edits = read_table(spark, awkward_dir, "alert_edits")
     once = apply_edits(as_rules(read_table(spark, awkward_dir, "user_alerts")), edits)
