language_model_scores: sweep only the word pairs that repeat

Symptom: Scoring 0.10 GB of documents wrote and read 993 MB of shuffle.
Evidence: All seven Gibbs sweeps shuffled every word pair (317 MB), an offer for each of its words (170 MB) and their tallies (109 MB), although a pair seen once or never has only one possible seating.
Fix: Tally those pairs once, carry only the repeated ones through the sweeps, and compute all probabilities at the end from the sampled seatings. Draws and scores stay the same.
Effect: at 0.6 GB of input CPU 756 -> 595 s, shuffle 5.67 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 6.23 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4840 -> 3926 s, shuffle 58.38 -> 38.93 GB, spill 0.00 -> 0.00 GB, read 92.93 -> 67.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 391 -> 319 s, shuffle 1.65 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 1.75 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -10,13 +10,17 @@ Every word and pair of the corpus is in the model, and none of it is broadcast.
 shards*, by the hash of context and word, so the restaurant of a frequent word spreads over all of
 them. Restaurants' totals and the root's dishes live in *word shards*. A sweep is one exchange
 between the two, in which all restaurants see the root as the sweep before left it.
+
+Most dishes have one customer or none, and so only one possible seating. They are tallied once and
+stay out of the sweeps, which carry just the *shared* dishes. The probabilities of all dishes are
+worked out at the end, from the seatings of the sampled sweeps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +60,10 @@ TEXT = np.dtype(
 )
 # A word's restaurant as far as one pair shard has it, and the tables there that serve the word.
 TALLY = np.dtype([("word", "i8"), ("customers", "i8"), ("tables", "i8"), ("served", "i8")])
-OFFER = np.dtype([("customers", "i8"), ("tables", "i8"), ("openness", "f4"), ("in_root", "f4")])
+# What a pair shard has to know of a word to reseat its dishes, and to predict them.
+OFFER = np.dtype([("openness", "f4"), ("in_root", "f4")])
+STANDING = np.dtype([("customers", "i8"), ("tables", "i8"), ("in_root", "f4")])
+COUNT = np.dtype("i8")
 PROBABILITY = np.dtype("f4")
 CENSUS = "tokens long, words long, root_customers long, root_tables long, evidence array<double>"
 SCORES = (
@@ -99,22 +106,9 @@ def score_documents(
         entries = scratch.store(blocks.exchange(blocks.ask(model.send_words), model.number_words))
         corpus = scratch.store(blocks.resume(entries, model.send_pairs))
         scratch.free(blocks.table, entries)
-        pairs = blocks.route(_sent(corpus))
-        state = scratch.store(deliver(pairs, model.open_restaurants))
-
-        sweep = None
-        for number in range(burn_in + samples):
-            with releasing_shuffles(docs.sparkSession):
-                tallies = blocks.route(_sent(state))
-                census = deliver(tallies, partial(model.take_census, sweep), CENSUS)
-                before, sweep = sweep, model.plan_sweep(number, census)
-            offers = blocks.exchange(_sent(state), partial(model.make_offers, before, sweep))
-            reseated = scratch.store(_resume(state, offers, partial(model.reseat, sweep)))
-            scratch.free(state)
-            state = reseated
-
-        probabilities = scratch.store(blocks.route(_resume(state, pairs, model.predict)))
-        scratch.free(state)
+        with Scratch(docs.sparkSession) as seatings:
+            predicted, sweep = _learn(model, blocks, blocks.route(_sent(corpus)), seatings)
+            probabilities = scratch.store(blocks.route(predicted))
         scores = materialize(_resume(corpus, probabilities, _score, SCORES))
     log_whole = np.log10(sweep.tokens + ADDED_COUNT * (sweep.words + 1))
     return scores.select(
@@ -126,10 +120,54 @@ def score_documents(
     )
 
 
+def _learn(
+    model: _Model, blocks: Blocks, pairs: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, _Sweep]:
+    """Run the sweeps. Return the parcels with each pair's probability, and the last sweep."""
+    state = opened = scratch.store(deliver(pairs, model.open_restaurants))
+    fixed = _sent(opened).where(F.col("sender") < 0)
+    fixed_sums = scratch.store(deliver(blocks.route(fixed), _sum_fixed_tallies))
+
+    sweep, sampled, mail = None, [], {"pairs": pairs}
+    for number in range(model.burn_in + model.samples):
+        shared = _sent(state).where(F.col("sender") >= 0)
+        tallies = shared.union(fixed_sums)
+        with releasing_shuffles(scratch.spark):
+            census = deliver(blocks.route(tallies), partial(model.take_census, sweep), CENSUS)
+            before, sweep = sweep, model.plan_sweep(number, census)
+        if number >= model.burn_in:
+            sampled.append(sweep)
+            describe = partial(model.describe_words, before, sweep)
+            mail[f"standings {number}"] = blocks.exchange(shared.union(fixed), describe)
+            mail[f"tables {number}"] = _tables_to_self(state)
+        if len(sampled) < model.samples:
+            offers = blocks.exchange(tallies, partial(model.make_offers, before, sweep))
+            reseated = scratch.store(_resume(state, offers, partial(model.reseat, sweep)))
+            if state is not opened and not sampled:
+                scratch.free(state)
+            state = reseated
+    return deliver(_with_subjects(mail), partial(model.predict, sampled)), sweep
+
+
 def _sent(parcels: DataFrame) -> DataFrame:
     return parcels.where(F.col("receiver") >= 0)
 
 
+def _tables_to_self(state: DataFrame) -> DataFrame:
+    """The ``tables`` of each shard's dishes, the first array that it keeps, as mail to itself."""
+    return state.where(F.col("receiver") == ~0).withColumn("receiver", F.col("sender"))
+
+
+def _with_subjects(mail: dict[str, DataFrame]) -> DataFrame:
+    """Parcels of several kinds as one delivery, which ``_about`` takes apart again."""
+    labelled = (parcels.withColumn("subject", F.lit(subject)) for subject, parcels in mail.items())
+    return reduce(DataFrame.union, labelled)
+
+
+def _about(mail: pa.Table, subject: str) -> pa.Table:
+    return mail.filter(pc.equal(mail["subject"], subject))
+
+
 def _keep(sender: int, *arrays: np.ndarray) -> pa.Table:
     """Parcels with negative receivers, in which a shard or block keeps arrays for a later step."""
     receivers = (np.full(len(array), ~number, np.int8) for number, array in enumerate(arrays))
@@ -150,6 +188,19 @@ def _resume(
     return together.applyInArrow(lambda key, own, got: step(key[0].as_py(), own, got), schema)
 
 
+def _sum_tallies(mail: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per tally its sender and word, and per word its summed tally."""
+    senders, tallies = receive(mail, TALLY)
+    words, word = distinct(tallies["word"])
+    sums = as_records(TALLY, words, *(totals(word, tallies[n]) for n in TALLY.names[1:]))
+    return senders, word, sums
+
+
+def _sum_fixed_tallies(shard: int, mail: pa.Table) -> pa.Table:
+    sums = _sum_tallies(mail)[2]
+    return send(~shard, np.full(len(sums), shard), sums)
+
+
 def _score(block: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
     pair, texts = _kept(kept, TOKEN, TEXT)
     logs = np.log10(receive(mail, PROBABILITY)[1], dtype=float)
@@ -192,28 +243,47 @@ class _Tokens:
 class _Dishes:
     """A pair shard's dishes. The ``context`` and ``word`` of each are places in its ``words``."""
 
+    tables: np.ndarray
+    customers: np.ndarray
     words: np.ndarray
     context: np.ndarray
     word: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
-    mean: np.ndarray
 
     @classmethod
     def of_pairs(cls, pairs: np.ndarray) -> tuple[_Dishes, np.ndarray]:
-        """The dishes, without tables, and which of them each pair is."""
+        """The dishes, the shared ones still without tables, and which of them each pair is."""
         words, place = distinct(np.concatenate([pairs["context"], pairs["word"]]))
         keys, dish = distinct(place[: len(pairs)] * len(words) + place[len(pairs) :])
-        customers, mean = totals(dish, pairs["customers"]), np.zeros(len(keys), PROBABILITY)
-        return cls(words, *np.divmod(keys, len(words)), customers, 0 * customers, mean), dish
+        customers = totals(dish, pairs["customers"])
+        tables = (customers == 1).astype(COUNT)
+        return cls(tables, customers, words, *np.divmod(keys, len(words))), dish
+
+    @property
+    def is_shared(self) -> np.ndarray:
+        return self.customers > 1
+
+    def shared(self) -> _Dishes:
+        """The shared dishes in their order, with only their own words."""
+        own = self.is_shared
+        used, place = distinct(np.concatenate([self.context[own], self.word[own]]))
+        return _Dishes(self.tables[own], self.customers[own], self.words[used], *np.split(place, 2))
+
+    def tallies(self, with_customers: bool) -> np.ndarray:
+        size = len(self.words)
+        return as_records(
+            TALLY,
+            self.words,
+            totals(self.context, self.customers, size) if with_customers else 0,
+            totals(self.context, self.tables, size),
+            totals(self.word, self.tables, size),
+        )
 
     def pack(self, shard: int) -> pa.Table:
         return _keep(shard, *vars(self).values())
 
     @classmethod
     def unpack(cls, kept: pa.Table) -> _Dishes:
-        counts = [np.dtype(np.int64)] * (len(fields(cls)) - 1)
-        return cls(*_kept(kept, *counts, PROBABILITY))
+        return cls(*_kept(kept, *[COUNT] * len(fields(cls))))
 
 
 @dataclass
@@ -271,31 +341,27 @@ class _Model:
         return pa.concat_tables([_keep(block, answer_no[pair], texts), sent])
 
     def open_restaurants(self, shard: int, mail: pa.Table) -> pa.Table:
-        """A first seating, with tables that grow with the customers as the prior expects."""
+        """A first seating, with tables that grow with the customers as the prior expects.
+
+        No sweep changes the customers, or the tables of dishes that are not shared. Their *fixed*
+        tallies are sent just this once, under the negative sender ``~shard``.
+        """
         dishes = _Dishes.of_pairs(receive(mail, PAIR)[1])[0]
-        dishes.tables[:] = np.ceil(dishes.customers**self.discount)
-        return self._publish(shard, dishes)
+        fixed = send(~shard, dishes.words % self.word_shards, dishes.tallies(with_customers=True))
+        shared = dishes.shared()
+        shared.tables[:] = np.ceil(shared.customers**self.discount)
+        return pa.concat_tables([fixed, self._publish(shard, shared)])
 
-    def _publish(self, shard: int, dishes: _Dishes) -> pa.Table:
-        size = len(dishes.words)
-        tallies = as_records(
-            TALLY,
-            dishes.words,
-            totals(dishes.context, dishes.customers, size),
-            totals(dishes.context, dishes.tables, size),
-            totals(dishes.word, dishes.tables, size),
-        )
-        sent = send(shard, dishes.words % self.word_shards, tallies)
-        return pa.concat_tables([dishes.pack(shard), sent])
+    def _publish(self, shard: int, shared: _Dishes) -> pa.Table:
+        sent = send(shard, shared.words % self.word_shards, shared.tallies(with_customers=False))
+        return pa.concat_tables([shared.pack(shard), sent])
 
     def _seat_root(self, before: _Sweep | None, shard: int, mail: pa.Table) -> tuple:
         """Per tally its sender and word, and per word its summed tally and tables in the root."""
-        senders, tallies = receive(mail, TALLY)
-        words, word = distinct(tallies["word"])
-        sums = as_records(TALLY, words, *(totals(word, tallies[n]) for n in TALLY.names[1:]))
+        senders, word, sums = _sum_tallies(mail)
         if before is None:
             return senders, word, sums, np.minimum(sums["served"], 1)
-        pull = np.full(len(words), before.root_openness / (before.words + 1))
+        pull = np.full(len(sums), before.root_openness / (before.words + 1))
         random = self._random("root", before.number, shard)
         return senders, word, sums, seating.draw_tables(sums["served"], pull, self.discount, random)
 
@@ -328,16 +394,31 @@ class _Model:
         report("pitman_yor", sweep=number, tokens=tokens, tables=customers, strength=strength)
         return _Sweep(number, tokens, words, customers, tables, strength, root_strength, openness)
 
-    def make_offers(
-        self, before: _Sweep | None, sweep: _Sweep, shard: int, mail: pa.Table
-    ) -> pa.Table:
+    def _ask_root(self, before: _Sweep | None, sweep: _Sweep, shard: int, mail: pa.Table) -> tuple:
+        """Per tally its sender and word, and per word its summed tally and chance in the root."""
         senders, word, sums, root_tables = self._seat_root(before, shard, mail)
         root = (sweep.root_customers, sweep.root_tables, sweep.root_strength)
         in_root = self._predictive(sums["served"], root_tables, *root, 1 / (sweep.words + 1))
+        return senders, word, sums, in_root
+
+    def make_offers(
+        self, before: _Sweep | None, sweep: _Sweep, shard: int, mail: pa.Table
+    ) -> pa.Table:
+        """Answer the tallies of shared dishes."""
+        senders, word, sums, in_root = self._ask_root(before, sweep, shard, mail)
         random = self._random("openness", sweep.number, shard)
         openness = seating.draw_openness(sums["tables"], sweep.strength, self.discount, random)
-        offers = as_records(OFFER, sums["customers"], sums["tables"], openness, in_root)
-        return send(shard, senders, offers.take(word))
+        shared = senders >= 0
+        return send(shard, senders[shared], as_records(OFFER, openness, in_root).take(word[shared]))
+
+    def describe_words(
+        self, before: _Sweep | None, sweep: _Sweep, shard: int, mail: pa.Table
+    ) -> pa.Table:
+        """Answer the fixed tallies, which name every word of their pair shard."""
+        senders, word, sums, in_root = self._ask_root(before, sweep, shard, mail)
+        standings = as_records(STANDING, sums["customers"], sums["tables"], in_root)
+        fixed = senders < 0
+        return send(shard, ~senders[fixed], standings.take(word[fixed]))
 
     def _predictive(self, customers, tables, all_customers, all_tables, strength, in_parent):
         """The probability that a restaurant's next customer eats a dish."""
@@ -345,26 +426,25 @@ class _Model:
         return (customers - self.discount * tables + at_new_table) / (strength + all_customers)
 
     def reseat(self, sweep: _Sweep, shard: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
-        """Add the present seating's probabilities to their mean, and draw the next seating.
-
-        After the last sample, only the means are kept.
-        """
-        dishes = _Dishes.unpack(kept)
-        offers = answers(mail, OFFER, dishes.words % self.word_shards)
-        in_root = offers["in_root"].astype(float)
-        if sweep.number >= self.burn_in:
-            whole = (offers[name][dishes.context] for name in ("customers", "tables"))
+        """Draw the next seating of the shared dishes."""
+        shared = _Dishes.unpack(kept)
+        offers = answers(mail, OFFER, shared.words % self.word_shards)
+        pull = offers["openness"][shared.context] * offers["in_root"].astype(float)[shared.word]
+        random = self._random("seats", sweep.number, shard)
+        shared.tables = seating.draw_tables(shared.customers, pull, self.discount, random)
+        return self._publish(shard, shared)
+
+    def predict(self, sampled: list[_Sweep], shard: int, mail: pa.Table) -> pa.Table:
+        """Answer each pair with its mean probability over the sampled sweeps."""
+        blocks, pairs = receive(_about(mail, "pairs"), PAIR)
+        dishes, dish = _Dishes.of_pairs(pairs)
+        owners, mean = dishes.words % self.word_shards, np.zeros(len(dishes.tables), PROBABILITY)
+        for sweep in sampled:
+            _, tables = receive(_about(mail, f"tables {sweep.number}"), COUNT)
+            dishes.tables[dishes.is_shared] = tables
+            standings = answers(_about(mail, f"standings {sweep.number}"), STANDING, owners)
+            whole = (standings[name][dishes.context] for name in ("customers", "tables"))
+            in_root = standings["in_root"].astype(float)[dishes.word]
             seated = (dishes.customers, dishes.tables, *whole, sweep.strength)
-            dishes.mean += self._predictive(*seated, in_root[dishes.word]) / self.samples
-        if sweep.number == self.burn_in + self.samples - 1:
-            return _keep(shard, dishes.mean)
-        shared = np.flatnonzero(dishes.customers > 1)
-        pull = offers["openness"][dishes.context[shared]] * in_root[dishes.word[shared]]
-        customers, random = dishes.customers[shared], self._random("seats", sweep.number, shard)
-        dishes.tables[shared] = seating.draw_tables(customers, pull, self.discount, random)
-        return self._publish(shard, dishes)
-
-    def predict(self, shard: int, kept: pa.Table, mail: pa.Table) -> pa.Table:
-        blocks, pairs = receive(mail, PAIR)
-        (means,) = _kept(kept, PROBABILITY)
-        return send(shard, blocks, means[_Dishes.of_pairs(pairs)[1]])
+            mean += self._predictive(*seated, in_root) / self.samples
+        return send(shard, blocks, mean[dish])

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.llm import queries, seating
+from tapeline.llm import pitman_yor, queries, seating
+from tapeline.llm.parcels import PARCELS
 from tapeline.llm.pitman_yor import score_documents
 from tests.llm.corpus import ODD_TEXTS, data_dir, prose, table, with_clutter, words_of
 
@@ -92,6 +93,32 @@ def test_relays_change_no_score(spark, request):
     assert sorted(score_documents(docs, block_bytes=2_000, **QUICK).collect()) == sorted(direct)
 
 
+def test_sweeps_carry_only_the_pairs_that_repeat(spark, monkeypatch):
+    resume, carried = pitman_yor._resume, []
+
+    def counting(parcels, mail, step, schema=PARCELS):
+        if schema == PARCELS:
+            shuffled = parcels.where("receiver < 0").union(mail)
+            carried.append(shuffled.agg(F.sum("size")).first()[0])
+        return resume(parcels, mail, step, schema)
+
+    monkeypatch.setattr(pitman_yor, "_resume", counting)
+    docs = table(spark, [(1, " ".join(f"w{n}" for n in range(5000))), (2, "a b a b")])
+    assert score_documents(docs, **QUICK).count() == 2
+    assert 0 < max(carried) < 20
+
+
+def test_scores_of_odd_rows_are_those_of_sweeps_over_every_dish(spark):
+    rows = [*enumerate([*ODD_TEXTS, *(prose(n, 60) for n in range(24))]), (None, "no id")]
+    docs = table(spark, [*rows, rows[9], rows[9]])
+    held_out = F.col("doc_id") % 4 == 0
+    found = score_documents(docs, held_out, burn_in=2, samples=2, block_bytes=500).collect()
+    scores = {row.doc_id: row.score for row in found}
+    expected = {None: -3.192657534, 0: -1.4608365999, 8: -162.8385036717, 9: -31.4839254868}
+    assert {doc_id: scores[doc_id] for doc_id in expected} == pytest.approx(expected, rel=1e-9)
+    assert sum(row.score for row in found) == pytest.approx(-2192.5759428989, rel=1e-9)
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     docs = table(spark, [(1, "all unknown")])
     row = score_documents(docs, F.lit(True), burn_in=0, samples=1).first()
