@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, floor_to, to_date, to_time
 from tapeline.functions.numbers import is_finite, pct_change
+from tapeline.operators.lookup import Lookup
 from tapeline.operators.rules import PRICE_DOWN, PRICE_UP, firable_rules
 from tapeline.operators.slices import max_of, min_of, sum_of, with_preceding
 from tapeline.operators.summaries import summarize
 from tapeline.operators.thresholds import crossings, firing_totals, firings
 from tapeline.operators.ticks import positive_ticks, timed_ticks, valid_ticks
+from tapeline.workspace import materialize
+
+BEFORE_ANY_ARRIVAL = -(2**63)
 
 
 def match_alerts(ticks: DataFrame, rules: DataFrame, active_only: bool = True) -> DataFrame:
@@ -56,9 +60,18 @@ def backtest_rules(ticks: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def first_alerts(ticks: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each active rule that fires, with the first tick to arrive that meets it."""
+    """Each active rule that fires, with the first tick to arrive that meets it.
+
+    Spark sorts every row to find the least struct, but not to find the least number. So one pass
+    finds when each rule first fires, and only the ticks of those moments are compared whole.
+    """
+    arrival = F.coalesce(F.unix_micros(F.to_timestamp("received_at")), F.lit(BEFORE_ANY_ARRIVAL))
+    ticks = valid_ticks(ticks).withColumn("arrival_us", arrival)
+    due = materialize(firing_totals(ticks, firable_rules(rules), arrival_us=min_of("arrival_us")))
+    moment = ["symbol", "arrival_us"]
+    earliest = Lookup(due.select(*moment).distinct(), moment).narrow(ticks, spread_by="seq")
     tick = F.struct("received_at", "seq", "price", "volume", "event_ms")
-    fired = firing_totals(valid_ticks(ticks), firable_rules(rules), first_tick=min_of(tick))
+    fired = firing_totals(earliest, due, first_tick=min_of(tick))
     return fired.select(*rules.columns, "first_tick.*")
 
 

@@ -5,9 +5,10 @@ from math import inf, nan
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY
-from tapeline.operators import alerts
+from tapeline.operators import alerts, thresholds
 from tapeline.operators.cooldown import cooled_alerts
 from tapeline.operators.point_in_time import alerts_as_rules_stood
 from tapeline.operators.rules import apply_edits, as_rules, rule_fires
@@ -78,6 +79,41 @@ def test_many_rules_give_the_alerts_of_a_plain_join(spark, configure):
     assert sorted(fired.columns) == sorted(expected.columns)
 
 
+def test_first_alerts_do_not_sort_all_ticks(spark, monkeypatch):
+    materialize, plans = thresholds.materialize, []
+
+    def explaining(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(thresholds, "materialize", explaining)
+    trade = ("'A' AS symbol", "double(id) AS price", "1D AS volume", "id AS event_ms")
+    ticks = spark.range(3000).selectExpr("id AS seq", *trade, "timestamp_millis(id) AS received_at")
+    fired = alerts.first_alerts(ticks, make_rules(spark, [("A", "PRICE", "UP", 2000.5, True)]))
+    assert values(fired, "alert_id", "seq") == [(1, 2001)]
+    over_all_ticks = [plan for plan in plans if "Range" in plan]
+    assert over_all_ticks and not any("Sort" in plan for plan in over_all_ticks)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_first_alerts_of_odd_tied_and_repeated_rows_are_those_of_a_plain_join(
+    spark, configure, broadcast_bytes
+):
+    configure({"spark.tapeline.broadcastBytes": broadcast_bytes})
+    random, edges = Random(3), [None, nan, -inf, -2.0, 0.0, 1.0, 1.0001, 3.0, inf]
+    arrivals = [None, *(at(offset) for offset in range(12))]
+    trades = enumerate(product(["A", "B", None], edges, edges))
+    rows = [(n % 50, *trade, None, random.choice(arrivals)) for n, trade in trades]
+    ticks = spark.createDataFrame(rows * 2, SCHEMAS["ticks"]).coalesce(2)
+    watches = product(["A", "B", "C", None], ["PRICE", "VOLUME"], ["UP", "DOWN"], edges, [True])
+    rules = make_rules(spark, watches).coalesce(2)
+    tick = F.struct("received_at", "seq", "price", "volume", "event_ms")
+    pairs = ticks.where("price IS NOT NULL").join(rules, "symbol").where(rule_fires())
+    firsts = pairs.groupBy(*rules.columns).agg(F.min(tick).alias("tick"))
+    expected = firsts.select(*rules.columns, "tick.*")
+    assert_same_rows(alerts.first_alerts(ticks, rules.union(rules)), expected.union(expected))
+
+
 def test_crossings_of_every_size(spark):
     path = [1.0, 1.0000001, 1.0, 1e300, 5e-324, 2.0, 2.0, 1.5]
     targets = [1e-300, 1.0, 1.00000005, 1.5, 2.0, 1e200]
