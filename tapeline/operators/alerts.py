stream_one_shot_alerts: sweep only the ticks that set a record

Symptom: The search for each rule's first tick groups and sorts rows that grow with a batch's distinct prices and volumes, which can spill.
Evidence: All 400,000 ticks were grouped by reading and the sorting stage read 101,119 rows, to find 424 alerts.
Fix: First drop the ticks that stay within their symbol's range of earlier hours, as they cannot be the first to meet a rule. This adds a lookup by symbol and hour and stores the kept ticks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 343 s, shuffle 0.58 -> 0.18 GB, spill 2.30 -> 0.00 GB, read 0.84 -> 1.55 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 843 -> 169 MB; at 6 GB of input CPU 3317 -> 2503 s, shuffle 14.40 -> 11.25 GB, spill 11.74 -> 0.00 GB, read 19.52 -> 28.64 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 1258 -> 872 MB; with hot keys, at 1 GB of input CPU 541 -> 371 s, shuffle 0.57 -> 0.18 GB, spill 2.32 -> 0.00 GB, read 0.83 -> 1.54 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 843 -> 169 MB.

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import DAY, floor_to, to_date, to_time
+from tapeline.functions.clock import DAY, HOUR, floor_to, to_date, to_time
 from tapeline.functions.numbers import is_finite, pct_change
 from tapeline.operators.lookup import Lookup
 from tapeline.operators.rules import PRICE_DOWN, PRICE_UP, firable_rules
 from tapeline.operators.slices import max_of, min_of, sum_of, with_preceding
 from tapeline.operators.summaries import summarize
-from tapeline.operators.thresholds import crossings, firing_totals, firings
+from tapeline.operators.thresholds import crossings, firing_totals, firings, record_setters
 from tapeline.operators.ticks import positive_ticks, timed_ticks, valid_ticks
 from tapeline.workspace import materialize
 
@@ -64,9 +64,11 @@ def first_alerts(ticks: DataFrame, rules: DataFrame) -> DataFrame:
 
     Spark sorts every row to find the least struct, but not to find the least number. So one pass
     finds when each rule first fires, and only the ticks of those moments are compared whole.
+    Both passes leave out the ticks that stay within their symbol's range of earlier hours.
     """
     arrival = F.coalesce(F.unix_micros(F.to_timestamp("received_at")), F.lit(BEFORE_ANY_ARRIVAL))
     ticks = valid_ticks(ticks).withColumn("arrival_us", arrival)
+    ticks = record_setters(ticks, period=F.floor(F.col("arrival_us") / (1000 * HOUR)))
     due = materialize(firing_totals(ticks, firable_rules(rules), arrival_us=min_of("arrival_us")))
     moment = ["symbol", "arrival_us"]
     earliest = Lookup(due.select(*moment).distinct(), moment).narrow(ticks, spread_by="seq")

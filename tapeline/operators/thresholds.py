@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import floor_to
@@ -163,6 +163,32 @@ def firing_totals(
     return reached.join(at_targets, target).select(*rules.columns, *by, *totals)
 
 
+def record_setters(ticks: DataFrame, period: Column) -> DataFrame:
+    """The ticks with a reading beyond all that their symbol had in earlier periods.
+
+    Any rule that another tick meets was met in an earlier period, so only these can be the first.
+    ``period`` may not be null. If the records are too many to broadcast, all ticks are kept, as
+    sifting would shuffle them.
+    """
+    keys = ["symbol", "period"]
+    signed = {
+        f"record_{k.alert_type}_{k.alert_condition}": k.sign * F.nanvl(k.measure, F.lit(None))
+        for k in KINDS
+    }
+    dated = ticks.withColumn("period", period)
+    in_order = Window.partitionBy("symbol").orderBy("period")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    best = dated.groupBy(*keys).agg(*(F.max(value).alias(name) for name, value in signed.items()))
+    records = Lookup(best.withColumns({name: F.max(name).over(earlier) for name in signed}), keys)
+    if not records.is_broadcast:
+        return ticks
+    sets_record = F.lit(False)
+    for name, value in signed.items():
+        sets_record |= F.coalesce(value > F.col(name), value.isNotNull())
+    setters = records.join(dated, spread_by="seq").where(sets_record)
+    return materialize(setters.select(*ticks.columns))
+
+
 def crossings(moves: DataFrame, rules: DataFrame) -> DataFrame:
     """One row for every price rule and move, from ``previous_price`` to ``price``, across it.
 

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import DAY
+from tapeline.functions.clock import DAY, HOUR
 from tapeline.operators import alerts, thresholds
 from tapeline.operators.cooldown import cooled_alerts
 from tapeline.operators.point_in_time import alerts_as_rules_stood
@@ -114,6 +114,28 @@ def test_first_alerts_of_odd_tied_and_repeated_rows_are_those_of_a_plain_join(
     assert_same_rows(alerts.first_alerts(ticks, rules.union(rules)), expected.union(expected))
 
 
+def test_only_ticks_beyond_the_range_of_earlier_periods_set_records(spark):
+    readings = [(5.0, 2.0), (7.0, nan), (6.0, 2.0), (7.0, None), (nan, 1.0), (4.0, 1.0), (6.0, 3.0)]
+    ticks = make_ticks(spark, (("A", *reading, n) for n, reading in enumerate(readings)))
+    kept = thresholds.record_setters(ticks, period=F.col("seq"))
+    assert sorted(tick.seq for tick in kept.collect()) == [1, 2, 6, 7]
+
+
+def test_first_alerts_of_odd_rows_over_many_hours_are_those_of_a_plain_join(spark):
+    random, edges = Random(5), [None, nan, -inf, -2.0, 0.0, 1.0, 1.0001, 3.0, inf]
+    arrivals = [None, *(at(step * HOUR // 2) for step in range(40))]
+    trades = enumerate(product(["A", "B", None], edges, edges))
+    rows = [(n % 50, *trade, None, random.choice(arrivals)) for n, trade in trades]
+    ticks = spark.createDataFrame(rows * 2, SCHEMAS["ticks"]).coalesce(2)
+    watches = product(["A", "B", None], ["PRICE", "VOLUME"], ["UP", "DOWN"], edges, [True])
+    rules = make_rules(spark, watches).coalesce(2)
+    tick = F.struct("received_at", "seq", "price", "volume", "event_ms")
+    pairs = ticks.where("price IS NOT NULL").join(rules, "symbol").where(rule_fires())
+    firsts = pairs.groupBy(*rules.columns).agg(F.min(tick).alias("tick"))
+    assert_same_rows(alerts.first_alerts(ticks, rules), firsts.select(*rules.columns, "tick.*"))
+    assert thresholds.record_setters(ticks.limit(0), period=F.col("seq")).isEmpty()
+
+
 def test_crossings_of_every_size(spark):
     path = [1.0, 1.0000001, 1.0, 1e300, 5e-324, 2.0, 2.0, 1.5]
     targets = [1e-300, 1.0, 1.00000005, 1.5, 2.0, 1e200]
